@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -85,3 +86,9 @@ def narrow_numerics(table: DataFrame, keep: Collection[str] = (ID,)) -> DataFram
             checked = F.when(~value.between(*_INT_RANGE), overflow).otherwise(value)
             narrowed[name] = checked.cast("int")
     return table.withColumns(narrowed)
+
+
+def stack_by(name: str, tables: Mapping[int | str, DataFrame]) -> DataFrame:
+    """Stack like tables, with each one's key in a first column called ``name``."""
+    tagged = (table.select(F.lit(key).alias(name), "*") for key, table in tables.items())
+    return reduce(DataFrame.unionByName, tagged)

@@ -25,7 +25,7 @@ from skipcast.operators.lookup import SizedTable, lookup, row_bytes
 from skipcast.operators.ordered_groups import scan_table
 from skipcast.operators.splits import FOLDS
 from skipcast.runtime import limits
-from skipcast.runtime.storage import materialize, materialize_and_measure
+from skipcast.runtime.storage import materialize
 from skipcast.schema import PLAY_KEY
 from skipcast.sources.outputs import read_manifest, write_manifest, write_table
 
@@ -129,8 +129,8 @@ class Encoder:
                 order=[CATEGORY],
                 step=lambda scan: {"code": (scan.position() - 1).cast("int")},
             )
-        table, sizes = materialize_and_measure(table, **_size_measures(table, encodings))
-        return cls(dict(encodings), table, prior, sizes)
+        table = materialize(table)
+        return cls(dict(encodings), table, prior, _column_bytes(table, encodings))
 
     def transform(self, plays: DataFrame, onto: DataFrame | None = None) -> DataFrame:
         """Add every encoding; one that is named like its column replaces that column.
@@ -182,8 +182,7 @@ class Encoder:
             for name, fields in manifest["encodings"].items()
         }
         table = spark.read.parquet(f"{folder}/categories")
-        measures = [size.alias(name) for name, size in _size_measures(table, encodings).items()]
-        return cls(encodings, table, manifest["prior"], table.agg(*measures).first().asDict())
+        return cls(encodings, table, manifest["prior"], _column_bytes(table, encodings))
 
     def _with_absent_inputs(self, plays: DataFrame) -> DataFrame:
         """Plays that arrive after fitting have no folds, and may lack a column."""
@@ -248,9 +247,6 @@ def _one_per_column(encodings: Sequence[Encoding], option: str) -> dict:
     return chosen
 
 
-def _size_measures(table: DataFrame, encodings: Mapping[str, Encoding]) -> dict[str, Column]:
-    size, column_name = row_bytes(table.schema), F.col(COLUMN_NAME)
-    return {
-        column: F.zeroifnull(F.sum(F.when(column_name == column, size)))
-        for column in _columns(encodings)
-    }
+def _column_bytes(table: DataFrame, encodings: Mapping[str, Encoding]) -> dict[str, int]:
+    sizes = dict(table.groupBy(COLUMN_NAME).agg(F.sum(row_bytes(table.schema))).collect())
+    return {column: sizes.get(column, 0) for column in _columns(encodings)}

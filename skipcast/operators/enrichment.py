@@ -56,6 +56,17 @@ def dedupe_first(table: DataFrame, key: str, order: str = SOURCE_ORDER) -> DataF
     return rows.select("_first.*", "copies")
 
 
+def attribute_table(table: DataFrame, attributes: Mapping[str, str], key: str = TRACK) -> DataFrame:
+    """One row per key with whichever of ``attributes`` the table has, renamed and without NaN."""
+    types = dict(table.dtypes)
+
+    def clean(name: str) -> Column:
+        return nan_to_null(F.col(name)) if types[name] in ("double", "float") else F.col(name)
+
+    values = [clean(name).alias(new) for name, new in attributes.items() if name in types]
+    return dedupe_first(table.select(SOURCE_ORDER, key, *values), key).drop(SOURCE_ORDER, "copies")
+
+
 def enrich(
     plays: DataFrame,
     table: DataFrame | None,
@@ -63,19 +74,11 @@ def enrich(
     play_key: str = TRACK,
     table_key: str = TRACK,
 ) -> DataFrame:
-    """Attach whichever of ``attributes`` the table has, under their new names and without NaN."""
+    """Attach the ``attribute_table`` of a side table to every play."""
     if table is None or table_key not in table.columns or play_key not in plays.columns:
         return plays
-    types = dict(table.dtypes)
-
-    def clean(name: str) -> Column:
-        return nan_to_null(F.col(name)) if types[name] in ("double", "float") else F.col(name)
-
-    values = [clean(name).alias(new) for name, new in attributes.items() if name in types]
-    if not values:
-        return plays
-    side = table.select(SOURCE_ORDER, F.col(table_key).alias(play_key), *values)
-    return lookup(plays, dedupe_first(side, play_key).drop(SOURCE_ORDER, "copies"), [play_key])
+    side = attribute_table(table, attributes, table_key).withColumnRenamed(table_key, play_key)
+    return lookup(plays, side, [play_key]) if len(side.columns) > 1 else plays
 
 
 def enrich_tracks(plays: DataFrame, tracks: DataFrame | None) -> DataFrame:

@@ -26,6 +26,16 @@ def derive_label(plays: DataFrame, skip_outcome: str = SKIP_OUTCOME) -> DataFram
     return _label(plays, F.col(IS_TEST) == 0, skip_outcome)
 
 
+def as_training_plays(log: DataFrame) -> DataFrame:
+    """Tag and label a training log that is used on its own."""
+    return derive_label(log.withColumn(IS_TEST, F.lit(0)))
+
+
+def as_test_plays(log: DataFrame) -> DataFrame:
+    """Tag a log of plays to score that is used on its own."""
+    return log.withColumns({IS_TEST: F.lit(1), TARGET: F.lit(None).cast("int")}).drop(OUTCOME)
+
+
 def flag_unlabelled(plays: DataFrame, skip_outcome: str = SKIP_OUTCOME) -> DataFrame:
     """Label the plays whose outcome is known, in either log, and flag the rest. Drops the outcome."""
     flagged = plays.withColumn(UNLABELLED, F.isnull(OUTCOME).cast("int"))

@@ -16,7 +16,7 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 from skipcast.functions.keys import same_keys
 from skipcast.operators.hot_groups import PIECES, sample_for_hot_groups
 from skipcast.runtime import limits
-from skipcast.runtime.storage import materialize_and_measure
+from skipcast.runtime.storage import materialize
 from skipcast.schema import ID
 
 _SALT = "_salt"
@@ -33,11 +33,10 @@ class SizedTable:
 
     @classmethod
     def of(cls, rows: DataFrame) -> SizedTable:
-        """Compute ``rows`` once and measure them on the way."""
-        stored, size = materialize_and_measure(
-            rows, count=F.count("*"), bytes=F.sum(row_bytes(rows.schema))
-        )
-        return cls(stored, size["bytes"] or 0, size["count"])
+        """Compute ``rows`` once and measure them."""
+        stored = materialize(rows)
+        size, count = stored.agg(F.sum(row_bytes(rows.schema)), F.count("*")).first()
+        return cls(stored, size or 0, count)
 
     @property
     def is_small(self) -> bool:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from skipcast.functions.keys import seeded_hash, seeded_uniform
 from skipcast.operators.history import earlier_labelled, scan_histories
 from skipcast.operators.labels import is_labelled
+from skipcast.operators.lookup import lookup
 from skipcast.operators.ordered_groups import Scan
 from skipcast.operators.shuffling import find_cuts, piece_number
 from skipcast.runtime.session import small_table
@@ -161,6 +162,15 @@ def stratified_group_kfold(
     return _with_placed_folds(plays, name, bundle, placed, F.lit(None))
 
 
+def first_id_folds(
+    plays: DataFrame, name: str = FOLD, group: str = USER, folds: int = FOLDS
+) -> DataFrame:
+    """Take a group's fold from its smallest labelled id. Not balanced, but stable as the log grows."""
+    by_group = plays.where(is_labelled()).groupBy(group)
+    placed = by_group.agg(F.pmod(F.min(ID), F.lit(folds)).cast("int").alias(name))
+    return _with_split(lookup(plays, placed, [group]), name, F.col(name))
+
+
 def describe_folds(plays: DataFrame, fold: str = FOLD, group: str = USER) -> DataFrame:
     """One row per fold with its groups, plays, skips and skip rate."""
     return (

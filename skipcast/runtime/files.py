@@ -16,6 +16,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Tell whether a path names a single file."""
+    file_system, location = _resolve(spark, path)
+    return file_system.isFile(location)
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """List a folder's entries, sorted. A file lists itself and a missing path lists nothing."""
     file_system, location = _resolve(spark, path)

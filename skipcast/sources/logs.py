@@ -17,19 +17,23 @@ CATALOG_PREFIX = "table:"
 _TEXT_LOG = re.compile(r"\.(txt|tsv)(\.(gz|bz2|zst))?/*\Z", re.IGNORECASE)
 
 
-def read_event_log(spark: SparkSession, location: str) -> DataFrame:
+def read_event_log(spark: SparkSession, location: str, multiline: bool = False) -> DataFrame:
     """Read a log by column name, with the known columns typed but times not yet parsed.
 
     ``location`` is ``table:<name>`` for a catalog table, a path ending in ``.txt`` or ``.tsv``
     for tab-separated text with a header, or any other path for Parquet. Text is converted to
-    Parquet once, because the jobs make several passes over a few columns each.
+    Parquet once, because the jobs make several passes over a few columns each. ``multiline``
+    allows line breaks in quoted fields, at the price of reading each file in one task.
     """
     if location.startswith(CATALOG_PREFIX):
         return _conform(spark.read.table(location.removeprefix(CATALOG_PREFIX)))
     if not _TEXT_LOG.search(location):
         return _conform(spark.read.parquet(location))
 
-    log = _conform(spark.read.csv(location, sep="\t", header=True, escape='"', enforceSchema=False))
+    text = spark.read.csv(
+        location, sep="\t", header=True, escape='"', multiLine=multiline, enforceSchema=False
+    )
+    log = _conform(text)
     no_id = F.raise_error(f"A line of {location} has no valid {ID}")
     return stage(log.withColumn(ID, F.coalesce(ID, no_id)), "log")
 

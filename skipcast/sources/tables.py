@@ -8,7 +8,7 @@ and can be repeated under the same number without effect. There must be one writ
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +27,6 @@ _FOLDER = re.compile(r"(\d{12})-(changes|snapshot)\Z")
 @dataclass(frozen=True)
 class _Write:
     version: int
-    is_snapshot: bool
     folder: str
 
 
@@ -38,23 +37,23 @@ class _VersionedFolder:
 
     def version(self) -> int:
         """The number of the last finished write; -1 before the first."""
-        writes = self._live_writes()
-        return writes[-1].version if writes else -1
+        return next((write.version for write in self._newest_first()), -1)
 
     def exists(self) -> bool:
         """Whether any write has finished."""
         return self.version() >= 0
 
-    def _live_writes(self) -> list[_Write]:
-        """The finished writes from the last snapshot on, oldest first."""
-        writes = []
+    def _newest_first(self) -> Iterator[_Write]:
+        """The finished writes, back to the last snapshot."""
         for name in reversed(files.list_names(self.spark, self.path)):
             match, folder = _FOLDER.match(name), f"{self.path}/{name}"
             if match and files.is_complete(self.spark, folder):
-                writes.append(_Write(int(match[1]), match[2] == "snapshot", folder))
-                if writes[-1].is_snapshot:
-                    break
-        return writes[::-1]
+                yield _Write(int(match[1]), folder)
+                if match[2] == "snapshot":
+                    return
+
+    def _live_writes(self) -> list[_Write]:
+        return list(self._newest_first())[::-1]
 
     def _writes_to_read(self) -> list[_Write]:
         writes = self._live_writes()
