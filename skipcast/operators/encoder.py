@@ -24,7 +24,7 @@ from skipcast.operators.labels import label_prior
 from skipcast.operators.lookup import SizedTable, lookup, row_bytes
 from skipcast.operators.ordered_groups import scan_table
 from skipcast.operators.splits import FOLDS
-from skipcast.runtime import limits
+from skipcast.runtime import files, limits
 from skipcast.runtime.storage import materialize
 from skipcast.schema import PLAY_KEY
 from skipcast.sources.outputs import read_manifest, write_manifest, write_table
@@ -173,6 +173,11 @@ class Encoder:
         manifest = {"prior": self.prior, "encodings": encodings}
         write_manifest(self.table.sparkSession, manifest, f"{folder}/manifest")
 
+    @staticmethod
+    def is_saved(spark: SparkSession, folder: str) -> bool:
+        """Tell whether a ``save`` to ``folder`` ran to its end."""
+        return files.is_complete(spark, f"{folder}/manifest")
+
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Encoder:
         """Read what ``save`` wrote."""

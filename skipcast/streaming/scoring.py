@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skipcast.models.boosting import fit_boosted_trees
 from skipcast.models.matrix import Matrix
 from skipcast.models.settings import HOLDOUT_BOOSTING, override
-from skipcast.operators.columns import calendar_features, flags_to_int, parse_times
+from skipcast.operators.columns import calendar_features, flags_to_int, parse_times, select_features
 from skipcast.operators.encoder import Encoder, Ordinal
 from skipcast.operators.encoding import target_encodings
 from skipcast.operators.enrichment import TRACK_ATTRIBUTES, attribute_table
@@ -34,6 +34,7 @@ ENCODINGS = {
     COUNTRY: Ordinal(COUNTRY),
 }
 ATTRIBUTES = {name: TRACK_ATTRIBUTES[name] for name in ("energy", "tempo", "popularity")}
+ENCODED_COLUMNS = (ID, "hour", "dow", "shuffle", *ENCODINGS, *ATTRIBUTES.values())
 
 
 class EncodingJob(StreamingJob):
@@ -43,19 +44,21 @@ class EncodingJob(StreamingJob):
         super().__init__(spark, folder)
         self.encoded = AppendTable(spark, f"{folder}/encoded")
 
-    def fit_once(self, train: DataFrame, tracks: DataFrame) -> None:
+    def fit_once(self, train: DataFrame, tracks: DataFrame | None = None) -> None:
         """Fit and save the lookups, unless an earlier run has: a restart must use the same ones."""
-        if not files.is_complete(self.spark, f"{self.folder}/tracks"):
-            Encoder.fit(as_training_plays(train), ENCODINGS).save(f"{self.folder}/encoder")
+        if Encoder.is_saved(self.spark, f"{self.folder}/encoder"):
+            return
+        if tracks is not None and TRACK in tracks.columns:
             write_table(attribute_table(tracks, ATTRIBUTES), f"{self.folder}/tracks")
+        Encoder.fit(as_training_plays(train), ENCODINGS).save(f"{self.folder}/encoder")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return flags_to_int(calendar_features(parse_times(stream)))
 
     def process(self, batch: DataFrame, number: int) -> None:
-        rows = self._encoder.transform(batch, onto=lookup(batch, self._tracks, [TRACK]))
-        attributes = self._tracks.rows.drop(TRACK).columns
-        self.encoded.append(rows.select(ID, "hour", "dow", "shuffle", *ENCODINGS, *attributes), number)
+        enriched = lookup(batch, self._tracks, [TRACK]) if self._tracks else batch
+        rows = self._encoder.transform(batch, onto=enriched)
+        self.encoded.append(select_features(rows, ENCODED_COLUMNS), number)
 
     def result(self) -> DataFrame:
         """One encoded row per play."""
@@ -66,7 +69,9 @@ class EncodingJob(StreamingJob):
         return Encoder.load(self.spark, f"{self.folder}/encoder")
 
     @cached_property
-    def _tracks(self) -> SizedTable:
+    def _tracks(self) -> SizedTable | None:
+        if not files.is_complete(self.spark, f"{self.folder}/tracks"):
+            return None
         return SizedTable.of(self.spark.read.parquet(f"{self.folder}/tracks"))
 
 
