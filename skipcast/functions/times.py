@@ -38,7 +38,7 @@ def from_epoch_seconds(seconds: Column) -> Column:
     return F.timestamp_seconds(F.when(plausible, seconds))
 
 
-def seconds_between(earlier: Column, later: Column) -> Column:
+def seconds_between(earlier: Column | str, later: Column | str) -> Column:
     """Seconds, with fraction, from one instant to another."""
     return (F.unix_micros(later) - F.unix_micros(earlier)) / 1e6
 

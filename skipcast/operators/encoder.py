@@ -12,14 +12,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skipcast.operators.category_stats import (
-    CATEGORY,
-    CATEGORY_KEY,
-    COLUMN_NAME,
-    key_stats,
-    melt,
-    smoothed_rate,
-)
+from skipcast.operators.category_stats import CATEGORY, COLUMN_NAME, key_stats, smoothed_rate
 from skipcast.operators.labels import label_prior
 from skipcast.operators.lookup import SizedTable, lookup, row_bytes
 from skipcast.operators.ordered_groups import scan_table
@@ -31,7 +24,9 @@ from skipcast.sources.outputs import read_manifest, write_manifest, write_table
 
 UNKNOWN_CODE = -1
 
-_STATS = "_stats"
+_ENCODED = "_encoded_"
+# Up to this many large lookups, a shuffle for each is cheaper than one shared join and a regroup.
+_MAX_SEPARATE_SHUFFLES = 4
 
 
 @dataclass(frozen=True)
@@ -40,6 +35,8 @@ class Frequency:
 
     column: str
 
+    needs = ("plays",)
+
     def value(self, stats: Column, prior: float) -> Column:
         return stats["plays"]
 
@@ -61,6 +58,10 @@ class SkipRate:
     fold: str | None = None
     prior_outside_folds: bool = False
 
+    @property
+    def needs(self) -> tuple[str, ...]:
+        return ("plays", "skips", "fold_plays", "fold_skips") if self.fold else ("plays", "skips")
+
     def value(self, stats: Column, prior: float) -> Column:
         in_sample = smoothed_rate(stats["skips"], stats["plays"], prior, self.smoothing)
         if self.fold is None:
@@ -85,6 +86,8 @@ class Ordinal:
     column: str
     with_unlabelled: bool = False
 
+    needs = ("code",)
+
     def value(self, stats: Column, prior: float) -> Column:
         return stats["code"]
 
@@ -92,7 +95,11 @@ class Ordinal:
         return UNKNOWN_CODE
 
 
+# An encoding names the fields of a category's statistics that it needs, computes its value from
+# them, and has a fallback for when that value is null.
 Encoding = Frequency | SkipRate | Ordinal
+Encodings = Mapping[str, Encoding]
+
 _KINDS = {kind.__name__: kind for kind in (Frequency, SkipRate, Ordinal)}
 
 
@@ -100,18 +107,14 @@ _KINDS = {kind.__name__: kind for kind in (Frequency, SkipRate, Ordinal)}
 class Encoder:
     """Encodings by output name, with the per-category ``table`` and the prior that serve them."""
 
-    encodings: Mapping[str, Encoding]
+    encodings: Encodings
     table: DataFrame
     prior: float
     column_bytes: Mapping[str, int]
 
     @classmethod
     def fit(
-        cls,
-        plays: DataFrame,
-        encodings: Mapping[str, Encoding],
-        folds: int = FOLDS,
-        prior: float | None = None,
+        cls, plays: DataFrame, encodings: Encodings, folds: int = FOLDS, prior: float | None = None
     ) -> Encoder:
         """Learn from the labelled plays. ``prior`` defaults to their skip rate."""
         if not encodings:
@@ -135,33 +138,33 @@ class Encoder:
     def transform(self, plays: DataFrame, onto: DataFrame | None = None) -> DataFrame:
         """Add every encoding; one that is named like its column replaces that column.
 
-        As many columns as fit into the broadcast limit together are looked up in place. The
-        others share one salted join, so the plays are shuffled once at most. ``onto`` may be
-        ``plays`` with further columns; it then receives the results and is read only once.
+        The smallest lookups are broadcast, as many as fit into the limit together. If many others
+        remain they share one join, so that the plays are not shuffled for each. ``onto`` may be
+        ``plays`` with further columns; it then receives the results and is computed only once.
         """
         rows = plays if onto is None else onto
         output = list(dict.fromkeys([*rows.columns, *self.encodings]))
-        rows = self._with_absent_inputs(rows)
+        plays, rows = self._with_inputs(plays), self._with_inputs(rows)
         small, large = self._split_by_size()
-        small_table = self.table
-        if large:
-            rows = self._join_large(rows, self._with_absent_inputs(plays), large)
-        if large and small:
-            small_table = materialize(self.table.where(F.col(COLUMN_NAME).isin(*small)))
-
-        values = {}
-        for number, column in enumerate(small):
-            key, stats = f"_category_{number}", f"{_STATS}_{number}"
-            side = small_table.where(F.col(COLUMN_NAME) == column)
-            side = side.select(F.col(CATEGORY).alias(key), self._stats([column]).alias(stats))
-            rows = rows.join(F.broadcast(side), F.col(column).cast("string") == F.col(key), "left")
-            values |= self._values([column], F.col(stats))
-        values |= {name: F.col(f"_encoded_{name}") for name in self._encodings_of(large)}
-        filled = {
-            name: F.coalesce(values[name], F.lit(encoding.fallback(self.prior)))
-            for name, encoding in self.encodings.items()
-        }
-        return rows.withColumns(filled).select(*output)
+        values = {name: F.col(_ENCODED + name) for name in _only(self.encodings, large)}
+        if len(large) > _MAX_SEPARATE_SHUFFLES:
+            play_key = [name for name in PLAY_KEY if name in plays.columns]
+            rows = rows.join(self._encode_together(plays, play_key, large), play_key, "left")
+        else:
+            for column in large:
+                rows, found = self._look_up(column, self.table, plays, rows)
+                rows = rows.withColumns({_ENCODED + name: value for name, value in found.items()})
+
+        table = self.table
+        if large and len(small) > 1:
+            table = materialize(_categories_of(table, small))
+        for column in small:
+            rows, found = self._look_up(column, table, plays, rows)
+            values |= found
+
+        for name, encoding in self.encodings.items():
+            values[name] = F.coalesce(values[name], F.lit(encoding.fallback(self.prior)))
+        return rows.withColumns(values).select(*output)
 
     def save(self, folder: str) -> None:
         """Write the lookup table, the prior and the encodings, replacing earlier output."""
@@ -189,7 +192,7 @@ class Encoder:
         table = spark.read.parquet(f"{folder}/categories")
         return cls(encodings, table, manifest["prior"], _column_bytes(table, encodings))
 
-    def _with_absent_inputs(self, plays: DataFrame) -> DataFrame:
+    def _with_inputs(self, plays: DataFrame) -> DataFrame:
         """Plays that arrive after fitting have no folds, and may lack a column."""
         inputs = dict.fromkeys(_columns(self.encodings), "string")
         inputs |= dict.fromkeys(_fold_columns(self.encodings).values(), "int")
@@ -204,40 +207,54 @@ class Encoder:
             (small if room >= 0 else large).append(column)
         return small, large
 
-    def _encodings_of(self, columns: Sequence[str]) -> dict[str, Encoding]:
-        return {name: e for name, e in self.encodings.items() if e.column in columns}
-
-    def _values(self, columns: Sequence[str], stats: Column) -> dict[str, Column]:
-        return {name: e.value(stats, self.prior) for name, e in self._encodings_of(columns).items()}
-
-    def _stats(self, columns: Sequence[str]) -> Column:
-        """The counts and the code as one struct, with the counts by fold only if they are used."""
-        by_fold = () if _fold_columns(self._encodings_of(columns)) else ("fold_plays", "fold_skips")
-        return F.struct(*(c for c in self.table.columns if c not in (*CATEGORY_KEY, *by_fold)))
+    def _look_up(
+        self, column: str, table: DataFrame, plays: DataFrame, rows: DataFrame
+    ) -> tuple[DataFrame, dict[str, Column]]:
+        """Join one column's statistics to ``rows``; also returns the values that they give."""
+        encodings, stats = _only(self.encodings, [column]), f"_stats_{column}"
+        side = _categories_of(table, [column]).select(
+            F.col(CATEGORY).alias(column), F.struct(*_needs(encodings)).alias(stats)
+        )
+        joined = lookup(plays, SizedTable(side, self.column_bytes[column]), [column], onto=rows)
+        return joined, {name: e.value(F.col(stats), self.prior) for name, e in encodings.items()}
 
-    def _join_large(self, rows: DataFrame, plays: DataFrame, columns: Sequence[str]) -> DataFrame:
+    def _encode_together(
+        self, plays: DataFrame, play_key: Sequence[str], columns: Sequence[str]
+    ) -> DataFrame:
         """Look up the non-null values of all ``columns`` in one join and regroup them by play."""
-        encodings = self._encodings_of(columns)
-        play_key = [name for name in PLAY_KEY if name in plays.columns]
-        values = melt(plays, columns, [*play_key, *set(_fold_columns(encodings).values())])
-        table = self.table.where(F.col(COLUMN_NAME).isin(*columns))
-        sized = SizedTable(
-            table.select(*CATEGORY_KEY, self._stats(columns).alias(_STATS)),
-            bytes=sum(self.column_bytes[column] for column in columns),
+        encodings = _only(self.encodings, columns)
+        number, stats, key = F.col("_column"), F.col("_stats"), ["_column", CATEGORY]
+        folds = set(_fold_columns(encodings).values())
+        values = plays.select(*play_key, *folds, F.posexplode(F.array(*columns)).alias(*key))
+        table = _categories_of(self.table, columns).select(
+            (F.array_position(F.lit(list(columns)), F.col(COLUMN_NAME)) - 1).alias("_column"),
+            CATEGORY,
+            F.struct(*_needs(encodings)).alias("_stats"),
         )
-        found = lookup(values.where(F.isnotnull(CATEGORY)), sized, CATEGORY_KEY, how="inner")
-        encoded = [
-            F.max(F.when(F.col(COLUMN_NAME) == encodings[name].column, value)).alias(f"_encoded_{name}")
-            for name, value in self._values(columns, F.col(_STATS)).items()
-        ]
-        return rows.join(found.groupBy(*play_key).agg(*encoded), play_key, "left")
+        sized = SizedTable(table, sum(self.column_bytes[column] for column in columns))
+        found = lookup(values.where(F.isnotnull(CATEGORY)), sized, key, how="inner")
+        encoded = {
+            _ENCODED + name: F.when(number == columns.index(e.column), e.value(stats, self.prior))
+            for name, e in encodings.items()
+        }
+        # A play's values are now in different tasks, so nothing can be combined before the shuffle.
+        regrouped = found.withColumns(encoded).repartition(*play_key).groupBy(*play_key)
+        return regrouped.agg(*(F.max(name).alias(name) for name in encoded))
+
+
+def _only(encodings: Encodings, columns: Sequence[str]) -> dict[str, Encoding]:
+    return {name: encoding for name, encoding in encodings.items() if encoding.column in columns}
 
 
-def _columns(encodings: Mapping[str, Encoding]) -> list[str]:
+def _columns(encodings: Encodings) -> list[str]:
     return list(dict.fromkeys(encoding.column for encoding in encodings.values()))
 
 
-def _fold_columns(encodings: Mapping[str, Encoding]) -> dict[str, str]:
+def _needs(encodings: Encodings) -> list[str]:
+    return list(dict.fromkeys(field for encoding in encodings.values() for field in encoding.needs))
+
+
+def _fold_columns(encodings: Encodings) -> dict[str, str]:
     by_fold = [e for e in encodings.values() if isinstance(e, SkipRate) and e.fold]
     return _one_per_column(by_fold, "fold")
 
@@ -252,6 +269,17 @@ def _one_per_column(encodings: Sequence[Encoding], option: str) -> dict:
     return chosen
 
 
-def _column_bytes(table: DataFrame, encodings: Mapping[str, Encoding]) -> dict[str, int]:
-    sizes = dict(table.groupBy(COLUMN_NAME).agg(F.sum(row_bytes(table.schema))).collect())
-    return {column: sizes.get(column, 0) for column in _columns(encodings)}
+def _categories_of(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return table.where(F.col(COLUMN_NAME).isin(*columns))
+
+
+def _column_bytes(table: DataFrame, encodings: Encodings) -> dict[str, int]:
+    """The size of each column's lookup, counting only the fields that its encodings need."""
+    needs = {column: tuple(_needs(_only(encodings, [column]))) for column in _columns(encodings)}
+    layouts = list(set(needs.values()))
+    sizes = [F.sum(row_bytes(table.select(CATEGORY, *fields).schema)) for fields in layouts]
+    measured = dict(table.groupBy(COLUMN_NAME).agg(F.array(*sizes)).collect())
+    return {
+        column: measured[column][layouts.index(fields)] if column in measured else 0
+        for column, fields in needs.items()
+    }

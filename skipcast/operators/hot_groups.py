@@ -12,14 +12,44 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skipcast.functions.keys import seeded_uniform
 from skipcast.runtime import limits
+from skipcast.runtime.storage import materialize
 
 PIECES = "_pieces"
 CUTS = "_cuts"
+GROUP_NUMBER = "_hot_group"
 
 # Pieces are smaller than the limit, so that a task which receives several still keeps up.
-_PIECES_PER_LIMIT = 4
+_PIECES_PER_LIMIT = 8
 _SAMPLES_PER_PIECE = 16
+# Unlike any seed of a split, so that a sample or fold of the rows is itself sampled evenly.
+_SEED = -1
+# Twice the number of pieces that a table has if all of its rows are in hot groups.
+_MAX_PIECES = 2 * _PIECES_PER_LIMIT * limits.MAX_HOT_GROUPS
+
+
+@dataclass(frozen=True)
+class HotGroups:
+    """One row per hot group, with the total and the largest number of their ``PIECES``."""
+
+    rows: DataFrame
+    all_pieces: int
+    most_pieces: int
+
+    @classmethod
+    def among(cls, groups: DataFrame) -> HotGroups | None:
+        """Keep the groups with more pieces than fit into the limit; None if there are none."""
+        rows = materialize(groups.where(F.col(PIECES) > _PIECES_PER_LIMIT))
+        all_pieces, most_pieces = rows.agg(F.sum(PIECES), F.max(PIECES)).first()
+        return cls(rows, all_pieces, most_pieces) if all_pieces else None
+
+    def for_join(self, per_piece: DataFrame) -> DataFrame:
+        """Mark for broadcast a table with one entry per piece at most.
+
+        Pieces grow with the data rather than in number, so the bound checked here holds at any size.
+        """
+        return F.broadcast(per_piece) if self.all_pieces <= _MAX_PIECES else per_piece
 
 
 @dataclass(frozen=True)
@@ -29,23 +59,20 @@ class RowSample:
     rows: DataFrame
     per_piece: int
 
-    def pieces(self, keys: Sequence[str]) -> DataFrame:
-        """One row per hot group, with the number of pieces to spread it over."""
-        return (
-            self.rows.groupBy(*keys)
-            .agg(F.ceil(F.count("*") / self.per_piece).alias(PIECES))
-            .where(F.col(PIECES) > _PIECES_PER_LIMIT)
-        )
+    def hot_keys(self, keys: Sequence[str]) -> HotGroups | None:
+        """The hot groups, each with the number of pieces to spread it over."""
+        pieces = F.ceil(F.count("*") / self.per_piece)
+        return HotGroups.among(self.rows.groupBy(*keys).agg(pieces.alias(PIECES)))
 
-    def cuts(self, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-        """One row per hot group, with the ascending sort keys at which its next pieces start."""
+    def hot_ranges(self, keys: Sequence[str], order: Sequence[str]) -> HotGroups | None:
+        """The hot groups, numbered, with the ascending sort keys (``CUTS``) between their pieces."""
         place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-        return (
+        return HotGroups.among(
             self.rows.withColumn("_place", place)
             .where(F.col("_place") % self.per_piece == 0)
             .groupBy(*keys)
             .agg(F.sort_array(F.collect_list(F.struct(*order))).alias(CUTS))
-            .where(F.size(CUTS) >= _PIECES_PER_LIMIT)
+            .withColumns({PIECES: F.size(CUTS) + 1, GROUP_NUMBER: F.monotonically_increasing_id()})
         )
 
 
@@ -57,5 +84,4 @@ def sample_for_hot_groups(rows: DataFrame, row_id: Sequence[str]) -> RowSample |
         return None
     piece_rows = max(limit // _PIECES_PER_LIMIT, 1)
     per_piece = min(_SAMPLES_PER_PIECE, piece_rows)
-    is_drawn = F.pmod(F.xxhash64(*row_id), F.lit(piece_rows // per_piece)) == 0
-    return RowSample(rows.where(is_drawn), per_piece)
+    return RowSample(rows.where(seeded_uniform(_SEED, *row_id) < per_piece / piece_rows), per_piece)

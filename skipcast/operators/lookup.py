@@ -7,7 +7,7 @@ in which the rows of each hot key are salted over as many tasks as they need.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,8 +44,15 @@ class SizedTable:
         return self.bytes <= limits.broadcast_bytes(self.rows.sparkSession)
 
     def for_join(self) -> DataFrame:
-        """The rows, marked for broadcast if they are small."""
-        return F.broadcast(self.rows) if self.is_small else self.rows
+        """The rows, marked for the cheapest kind of join that their size allows.
+
+        That is a broadcast, else a hash table per partition, which spares sorting the other side.
+        """
+        if self.is_small:
+            return F.broadcast(self.rows)
+        if self.bytes <= limits.hash_join_bytes(self.rows.sparkSession):
+            return self.rows.hint("shuffle_hash")
+        return self.rows
 
 
 def row_bytes(schema: StructType) -> Column:
@@ -86,24 +93,29 @@ def lookup(
     rows: DataFrame,
     table: DataFrame | SizedTable,
     keys: Sequence[str],
-    row_id: Sequence[str] = (ID,),
+    *,
     how: str = "left",
+    row_id: Sequence[str] = (ID,),
+    onto: DataFrame | None = None,
 ) -> DataFrame:
     """Attach the columns of ``table``, which has one row per key. Null keys match each other.
 
-    ``row_id`` names columns that tell the rows of one key apart; they spread a hot key.
-    ``how`` may also be ``inner``, ``left_semi`` or ``left_anti``.
+    ``how`` may also be ``inner``, ``left_semi`` or ``left_anti``. ``row_id`` names columns that
+    tell the rows of one key apart; they spread a hot key. ``onto`` may be ``rows`` with further
+    columns: it is then joined in their place, while the cheaper ``rows`` show the hot keys.
     """
+    onto = rows if onto is None else onto
     sized = table if isinstance(table, SizedTable) else SizedTable.of(table)
     sample = None if sized.is_small else sample_for_hot_groups(rows, row_id)
-    hot = None if sample is None else SizedTable.of(sample.pieces(keys))
-    if hot is None or hot.count == 0:
-        return join_on(rows, sized.for_join(), keys, how)
+    hot = sample.hot_keys(keys) if sample else None
+    if hot is None:
+        return join_on(onto, sized.for_join(), keys, how)
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return join_on(side, hot.for_join(), keys, "left").withColumn(_SALT, salt).drop(PIECES)
+        marked = join_on(side, hot.for_join(hot.rows), keys, "left")
+        return marked.withColumn(_SALT, salt).drop(PIECES)
 
     pieces = F.coalesce(PIECES, F.lit(1))
-    spread = salted(rows, F.pmod(F.xxhash64(*row_id), pieces))
-    copied = salted(sized.rows, F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return join_on(spread, copied, [*keys, _SALT], how).drop(_SALT)
+    spread = salted(onto, F.pmod(F.xxhash64(*row_id), pieces))
+    copied = replace(sized, rows=salted(sized.rows, F.explode(F.sequence(F.lit(0), pieces - 1))))
+    return join_on(spread, copied.for_join(), [*keys, _SALT], how).drop(_SALT)

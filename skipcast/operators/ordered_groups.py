@@ -9,18 +9,26 @@ Without a hot group the plan is the plain window and nothing else.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skipcast.operators.hot_groups import CUTS, sample_for_hot_groups
+from skipcast.operators.hot_groups import (
+    CUTS,
+    GROUP_NUMBER,
+    PIECES,
+    HotGroups,
+    sample_for_hot_groups,
+)
 from skipcast.operators.lookup import SizedTable, join_on
 from skipcast.runtime import limits
+from skipcast.runtime.storage import materialize
 
-_GROUP = "_hot_group"
 _SEGMENT = "_segment"
+_SEGMENT_KEY = (GROUP_NUMBER, _SEGMENT)
 _WHOLE_TABLE = "_whole_table"
 
 
@@ -73,80 +81,95 @@ class Scan:
         return F.collect_list(value).over(self._ordered.rowsBetween(-rows, -1))
 
 
-Step = Callable[[Scan], Mapping[str, Column]]
+Columns = dict[str, Column]
+Step = Callable[[Scan], Columns]
 
 
 class _SegmentedScan(Scan):
-    """Answers from the row's own segment, completed by carries that it records as it goes."""
+    """Answers in two parts: a window over the row's own segment, and a carry from the others.
+
+    The methods return references to both parts and record how to compute them.
+    """
 
     def __init__(self, keys: Sequence[str], order: Sequence[str]):
-        super().__init__([*keys, _GROUP, _SEGMENT], order)
+        super().__init__([*keys, _SEGMENT], order)
         self._sort_key = F.struct(*order)
-        self._segments = Scan([_GROUP], [_SEGMENT])
+        self._segments = Scan([GROUP_NUMBER], [_SEGMENT])
+        self._locals: dict[str, Column] = {}
         self._inputs: dict[str, Column] = {}
         self._summaries: list[Column] = []
         self._carries: dict[str, Column] = {}
 
-    def _carry(
-        self,
-        value: Column,
-        per_segment: Callable[[Column], Column],
-        across_segments: Callable[[Column], Column],
-    ) -> Column:
-        name = f"_carry_{len(self._carries)}"
-        carry = F.col(name)
-        self._inputs[name] = value
-        self._summaries.append(per_segment(carry).alias(name))
-        self._carries[name] = across_segments(carry)
-        return carry
-
     def carries(self, hot_rows: DataFrame) -> DataFrame:
-        """One row per segment with every carry asked for so far."""
-        summaries = hot_rows.withColumns(self._inputs).groupBy(_GROUP, _SEGMENT)
+        """One row per segment with every recorded carry."""
+        summaries = hot_rows.withColumns(self._inputs).groupBy(*_SEGMENT_KEY)
         return summaries.agg(*self._summaries).withColumns(self._carries)
 
+    def evaluate(self, rows: DataFrame, carries: DataFrame, columns: Columns) -> DataFrame:
+        """Add ``columns``, which were built from this scan's answers."""
+        both_parts = rows.withColumns(self._locals).join(carries, list(_SEGMENT_KEY), "left")
+        return both_parts.withColumns(columns).drop(*self._locals, *self._carries)
+
     def position(self) -> Column:
         earlier = self._carry(F.lit(1), F.sum, self._segments.sum_before)
-        return super().position() + F.zeroifnull(earlier)
+        return self._local(super().position()) + F.zeroifnull(earlier)
 
     def previous(self, value: Column) -> Column:
         boxed = F.struct(value.alias("value"))
         last = self._carry(boxed, lambda v: F.max_by(v, self._sort_key), self._segments.previous)
-        return F.coalesce(super().previous(boxed), last)["value"]
+        return F.coalesce(self._local(super().previous(boxed)), last)["value"]
 
     def following(self, value: Column) -> Column:
         boxed = F.struct(value.alias("value"))
         first = self._carry(boxed, lambda v: F.min_by(v, self._sort_key), self._segments.following)
-        return F.coalesce(super().following(boxed), first)["value"]
+        return F.coalesce(self._local(super().following(boxed)), first)["value"]
 
     def sum_before(self, value: Column) -> Column:
         earlier = self._carry(value, F.sum, self._segments.sum_before)
-        return super().sum_before(value) + F.zeroifnull(earlier)
+        return self._local(super().sum_before(value)) + F.zeroifnull(earlier)
 
     def total(self, value: Column) -> Column:
-        return F.coalesce(self._carry(value, F.sum, self._segments.total), super().total(value))
+        of_all_segments = self._carry(value, F.sum, self._segments.total)
+        return F.coalesce(of_all_segments, self._local(super().total(value)))
 
     def max_before(self, value: Column) -> Column:
         earlier = self._carry(value, F.max, self._segments.max_before)
-        return F.greatest(super().max_before(value), earlier)
+        return F.greatest(self._local(super().max_before(value)), earlier)
 
     def min_after(self, value: Column) -> Column:
         later = self._carry(value, F.min, self._segments.min_after)
-        return F.least(super().min_after(value), later)
+        return F.least(self._local(super().min_after(value)), later)
 
     def sum_of_previous(self, value: Column, rows: int) -> Column:
-        def latest_first(tail: Column) -> Column:
+        def sums_of_latest(tail: Column) -> Column:
+            """The sums of the last one, two, ... values before a segment."""
             entries = F.flatten(self._segments.list_of_previous(tail, rows))
-            return F.sort_array(entries, asc=False)["value"]
+            latest = F.sort_array(entries, asc=False)["value"]
+            return F.array(*accumulate(F.zeroifnull(F.get(latest, i)) for i in range(rows)))
 
         ends_segment = F.lead(_SEGMENT, rows).over(self._ordered).isNull()
         entry = F.struct(self._sort_key.alias("sort_key"), value.alias("value"))
-        earlier = self._carry(F.when(ends_segment, entry), F.collect_list, latest_first)
-        rows_lacking = F.greatest(rows + 1 - F.row_number().over(self._ordered), F.lit(0))
-        carried = F.aggregate(
-            F.slice(earlier, 1, rows_lacking), F.lit(0.0), lambda sum_, v: sum_ + F.zeroifnull(v)
-        )
-        return super().sum_of_previous(value, rows) + F.zeroifnull(carried)
+        sums = self._carry(F.when(ends_segment, entry), F.collect_list, sums_of_latest)
+        lacking = F.get(sums, rows - self._local(F.row_number().over(self._ordered)))
+        return self._local(super().sum_of_previous(value, rows)) + F.zeroifnull(lacking)
+
+    def _local(self, window_value: Column) -> Column:
+        name = f"_local_{len(self._locals)}"
+        self._locals[name] = window_value
+        return F.col(name)
+
+    def _carry(
+        self,
+        value: Column,
+        per_segment: Callable[[Column], Column],
+        across_segments: Callable[[Column], Column],
+    ) -> Column:
+        name = f"_carry_{len(self._carries)}"
+        carry = F.col(name)
+        self._inputs[name] = value
+        self._summaries.append(per_segment(carry).alias(name))
+        self._carries[name] = across_segments(carry)
+        return carry
 
 
 @dataclass(frozen=True)
@@ -156,7 +179,7 @@ class OrderedGroups:
     source: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    cuts: SizedTable | None = None
+    hot: HotGroups | None = None
 
     @classmethod
     def of(
@@ -172,22 +195,17 @@ class OrderedGroups:
         ``row_id`` may name columns that identify a row more cheaply than ``order`` does.
         ``max_rows`` is a known bound on the size of a group, which can save the search.
         """
-        plain = cls(source, tuple(keys), tuple(order))
-        if max_rows is not None and max_rows <= limits.group_rows(source.sparkSession):
-            return plain
-        sample = sample_for_hot_groups(source, row_id or [*keys, *order])
-        if sample is None:
-            return plain
-        numbered = sample.cuts(keys, order).withColumn(_GROUP, F.monotonically_increasing_id())
-        cuts = SizedTable.of(numbered)
-        return cls(source, plain.keys, plain.order, cuts) if cuts.count else plain
+        is_bounded = max_rows is not None and max_rows <= limits.group_rows(source.sparkSession)
+        sample = None if is_bounded else sample_for_hot_groups(source, row_id or [*keys, *order])
+        hot = sample.hot_ranges(keys, order) if sample else None
+        return cls(source, tuple(keys), tuple(order), hot)
 
     def subgroups(
         self, source: DataFrame, more_keys: Sequence[str], order: Sequence[str], **options
     ) -> OrderedGroups:
         """The same groups, divided further or ordered otherwise. Only a hot one needs a search."""
         keys = (*self.keys, *more_keys)
-        if self.cuts is None:
+        if self.hot is None:
             return OrderedGroups(source, keys, tuple(order))
         return OrderedGroups.of(source, keys, order, **options)
 
@@ -198,36 +216,31 @@ class OrderedGroups:
         carries still come from the cheaper ``source``.
         """
         rows = self.source if onto is None else onto
-        if self.cuts is None:
+        if self.hot is None:
             for step in steps:
-                rows = rows.withColumns(dict(step(Scan(self.keys, self.order))))
+                rows = rows.withColumns(step(Scan(self.keys, self.order)))
             return rows
 
-        most_cuts = self.cuts.rows.agg(F.max(F.size(CUTS))).first()[0]
-        rows = self._segmented(rows, most_cuts).repartition(*self.keys, _GROUP, _SEGMENT)
-        hot_rows = self._segmented(self.source, most_cuts).where(F.isnotnull(_GROUP))
+        hot_rows = self._segmented(self.source).where(F.isnotnull(GROUP_NUMBER))
+        rows = self._segmented(rows)
         for step in steps:
             scan = _SegmentedScan(self.keys, self.order)
-            columns = dict(step(scan))
-            carries = SizedTable.of(scan.carries(hot_rows)).for_join()
-            rows, hot_rows = (_with_carries(side, carries, columns) for side in (rows, hot_rows))
-        return rows.drop(_GROUP, _SEGMENT)
+            columns = step(scan)
+            carries = self.hot.for_join(materialize(scan.carries(hot_rows)))
+            rows, hot_rows = (scan.evaluate(side, carries, columns) for side in (rows, hot_rows))
+        return rows.drop(*_SEGMENT_KEY)
 
-    def _segmented(self, rows: DataFrame, most_cuts: int) -> DataFrame:
+    def _segmented(self, rows: DataFrame) -> DataFrame:
         """Number each row's segment by a binary search of its group's cuts; 0 without cuts."""
-        rows = join_on(rows, self.cuts.for_join(), self.keys, "left").withColumn(_SEGMENT, F.lit(0))
+        cuts = self.hot.for_join(self.hot.rows.drop(PIECES))
+        rows = join_on(rows, cuts, self.keys, "left").withColumn(_SEGMENT, F.lit(0))
         segment, sort_key = F.col(_SEGMENT), F.struct(*self.order)
-        for power in reversed(range(most_cuts.bit_length())):
+        for power in reversed(range(self.hot.most_pieces.bit_length())):
             is_past_cut = F.try_element_at(CUTS, segment + 2**power) <= sort_key
             rows = rows.withColumn(_SEGMENT, segment + F.when(is_past_cut, 2**power).otherwise(0))
         return rows.drop(CUTS)
 
 
-def _with_carries(rows: DataFrame, carries: DataFrame, columns: dict[str, Column]) -> DataFrame:
-    carry_names = [name for name in carries.columns if name not in (_GROUP, _SEGMENT)]
-    return rows.join(carries, [_GROUP, _SEGMENT], "left").withColumns(columns).drop(*carry_names)
-
-
 def scan_table(
     table: DataFrame, keys: Sequence[str], order: Sequence[str], step: Step
 ) -> DataFrame:

@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skipcast.operators.category_stats import CATEGORY, COLUMN_NAME, melt
+from skipcast.operators.reports import with_every_key
 
 # A quantile's rank is off by at most 1 / QUANTILE_ACCURACY of the rows.
 QUANTILE_ACCURACY = 10_000
 
-# 2^16 registers estimate a distinct count with a standard error of 0.4%.
-_LOG_REGISTERS = 16
+# The relative standard error of a distinct count.
+_DISTINCT_COUNT_ERROR = 0.01
 _MAX_SKETCHES = 4_096
 
 
@@ -36,19 +37,20 @@ def approx_quantiles(rows: DataFrame, column: str, percentages: Sequence[int]) -
 
 
 def approx_vocabulary_sizes(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per column: its exact non-null count and an estimate of its distinct values."""
-
-    def summary(name: str):
-        # The sketch ignores empty text, which is a value here, so it is given hashes.
-        sketch = F.hll_sketch_agg(F.when(F.isnotnull(name), F.xxhash64(name)), _LOG_REGISTERS)
-        return F.struct(
-            F.lit(name).alias(COLUMN_NAME),
-            F.count(name).alias("filled"),
-            F.hll_sketch_estimate(sketch).alias("distinct_values"),
-        )
+    """One row per column: its exact non-null count and an estimate of its distinct values.
 
-    summaries = limit_sketches(rows).agg(F.array(*map(summary, columns)).alias("columns"))
-    return summaries.select(F.inline("columns"))
+    The estimate depends on the set of values alone, not on their order or repetition.
+    """
+    sizes = (
+        melt(limit_sketches(rows), columns)
+        .where(F.isnotnull(CATEGORY))
+        .groupBy(COLUMN_NAME)
+        .agg(
+            F.count("*").alias("filled"),
+            F.approx_count_distinct(CATEGORY, _DISTINCT_COUNT_ERROR).alias("distinct_values"),
+        )
+    )
+    return with_every_key(sizes, COLUMN_NAME, columns)
 
 
 def approx_heavy_categories(

@@ -84,7 +84,12 @@ def group_holdout(
 
 def kfold(plays: DataFrame, name: str = FOLD, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
     """Deal the plays at random into folds whose sizes differ by at most one."""
-    return _with_split(plays, name, _even_folds(plays.where(is_labelled()), folds, seed))
+    return plays.withColumn(name, kfold_rule(plays, folds, seed))
+
+
+def kfold_rule(plays: DataFrame, folds: int = FOLDS, seed: int = SEED) -> Column:
+    """The expression that ``kfold`` adds. It holds for any table of the same plays."""
+    return F.when(is_labelled(), _even_folds(plays.where(is_labelled()), folds, seed))
 
 
 def stratified_kfold(

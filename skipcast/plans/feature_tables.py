@@ -20,7 +20,7 @@ from skipcast.operators.enrichment import TRACK_AGE
 from skipcast.operators.history import add_history
 from skipcast.operators.labels import is_labelled, label_prior
 from skipcast.operators.medians import exact_median, impute_median
-from skipcast.operators.splits import kfold
+from skipcast.operators.splits import kfold_rule
 from skipcast.plans.feature_sets import (
     FREQUENCIES,
     ROW_FOLD,
@@ -96,8 +96,7 @@ def build_features(
     Beside the features, a row holds the play's key, target and username, the folds behind its
     out-of-fold rates, and the columns in ``keep``.
     """
-    prior = label_prior(plays)
-    plays = _with_encoder_folds(plays, feature_set)
+    prior, plays = _prior_and_folds(plays, feature_set)
     encodings = {name: e for name, e in feature_set.encodings.items() if e.column in plays.columns}
     history, log_encoder, (attributes, attribute_encoder, median_age) = run_together(
         plays.sparkSession,
@@ -128,11 +127,18 @@ def apply_features(
     return _assemble(new_plays, history.where(~is_labelled()), attributes, feature_set, lookups, [])
 
 
-def _with_encoder_folds(plays: DataFrame, feature_set: FeatureSet) -> DataFrame:
+def _prior_and_folds(plays: DataFrame, feature_set: FeatureSet) -> tuple[float, DataFrame]:
+    """The prior, and the plays with the folds that the set's out-of-fold rates need."""
     needed = {rate.fold for rate in feature_set.rates.values()}
-    if ROW_FOLD in needed:
-        plays = kfold(plays, ROW_FOLD)
-    return target_encoding_folds(plays, USER_FOLD) if USER_FOLD in needed else plays
+    prior, row_folds, folded = run_together(
+        plays.sparkSession,
+        [
+            lambda: label_prior(plays),
+            lambda: {ROW_FOLD: kfold_rule(plays)} if ROW_FOLD in needed else {},
+            lambda: target_encoding_folds(plays, USER_FOLD) if USER_FOLD in needed else plays,
+        ],
+    )
+    return prior, folded.withColumns(row_folds)
 
 
 def _attributes(plays: DataFrame, feature_set: FeatureSet, sides: SideTables) -> DataFrame | None:

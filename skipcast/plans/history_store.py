@@ -13,7 +13,10 @@ from skipcast.sources.tables import KeyedTable
 
 STORED_FEATURES = (*ORDER_FEATURES, *SESSION_FEATURES)
 
+_KEY = list(PLAY_KEY)
 _PLAY_COLUMNS = (*PLAY_KEY, USER, TIME)
+_RESTART = "_restart"
+_BEFORE = "_features_before"
 
 
 class HistoryStore:
@@ -36,48 +39,51 @@ class HistoryStore:
         if not self.table.exists():
             self.table.upsert(add_history(plays, STORED_FEATURES))
             return
-        stored = self.table.read()
-        place = F.struct(USER, TIME)
-        compared = plays.join(stored.select(*PLAY_KEY, place.alias("was")), list(PLAY_KEY), "left")
+        delivered, place = SizedTable.of(plays), F.struct(USER, TIME)
+        known = self.table.read(lambda rows: rows.join(delivered.for_join(), _KEY, "left_semi"))
+        compared = delivered.rows.join(known.select(*_KEY, place.alias("was")), _KEY, "left")
         arrivals = SizedTable.of(compared.where(~place.eqNullSafe(F.col("was"))))
         if arrivals.count:
-            self.table.upsert(_revise(stored, arrivals))
-
-
-def _restart_points(stored: DataFrame, arrivals: DataFrame) -> SizedTable:
-    """Per affected listener, the first play of the last session that starts before any change."""
-    vacated = arrivals.where(F.isnotnull("was")).select("was.*")
-    changes = arrivals.select(USER, TIME).unionByName(vacated)
-    first_changes = SizedTable.of(changes.groupBy(USER).agg(F.min(TIME).alias("since")))
-    session_starts = stored.where((F.col("pos_in_session") == 0) & F.isnotnull(TIME))
-    restarts = (
-        lookup(session_starts, first_changes, [USER], how="inner")
-        .where(F.isnull("since") | (F.col(TIME) < F.col("since")))
-        .groupBy(USER)
-        .agg(F.max(F.struct("user_order", "session_id", "user_dt_prev")).alias("restart"))
-    )
-    return SizedTable.of(join_on(first_changes.rows.select(USER), restarts, [USER], "left"))
-
-
-def _revise(stored: DataFrame, arrivals: SizedTable) -> DataFrame:
-    """Recompute the affected ends of the histories and return the rows that are new or differ."""
-    restarts = _restart_points(stored, arrivals.rows)
-    features, restart, order = F.struct(*STORED_FEATURES), F.col("restart"), F.col("user_order")
-    affected = (
-        lookup(stored, restarts, [USER], how="inner")
-        .where(restart.isNull() | (order >= restart["user_order"]))
-        .join(arrivals.for_join().select(*PLAY_KEY), list(PLAY_KEY), "left_anti")
-        .select(*_PLAY_COLUMNS, restart, features.alias("stored"))
-    )
-    added = lookup(arrivals.rows.select(*_PLAY_COLUMNS), restarts, [USER])
-    ends = materialize(affected.unionByName(added, allowMissingColumns=True))
-    gap_at_restart = F.when(order == 1, restart["user_dt_prev"])
-    continued = add_history(ends, STORED_FEATURES).withColumns(
+            self.table.upsert(_changed_features(self._affected_plays(arrivals)))
+
+    def _restart_points(self, arrivals: DataFrame) -> SizedTable:
+        """Per affected listener, the first play of the last session that starts before any change."""
+        vacated = arrivals.where(F.isnotnull("was")).select("was.*")
+        changes = arrivals.select(USER, TIME).unionByName(vacated)
+        first_changes = SizedTable.of(changes.groupBy(USER).agg(F.min(TIME).alias("since")))
+
+        def earlier_session_starts(rows: DataFrame) -> DataFrame:
+            starts = rows.where((F.col("pos_in_session") == 0) & F.isnotnull(TIME))
+            is_earlier = F.isnull("since") | (F.col(TIME) < F.col("since"))
+            return lookup(starts, first_changes, [USER], how="inner").where(is_earlier)
+
+        latest = F.max(F.struct("user_order", "session_id", "user_dt_prev")).alias(_RESTART)
+        restarts = self.table.read(earlier_session_starts).groupBy(USER).agg(latest)
+        return SizedTable.of(join_on(first_changes.rows.select(USER), restarts, [USER], "left"))
+
+    def _affected_plays(self, arrivals: SizedTable) -> DataFrame:
+        """The arrivals, and the stored plays from their listeners' restart points on."""
+        restarts, restart = self._restart_points(arrivals.rows), F.col(_RESTART)
+        is_affected = restart.isNull() | (F.col("user_order") >= restart["user_order"])
+        stored = (
+            self.table.read(lambda rows: lookup(rows, restarts, [USER], how="inner"))
+            .where(is_affected)
+            .join(arrivals.for_join().select(*_KEY), _KEY, "left_anti")
+            .select(*_PLAY_COLUMNS, restart, F.struct(*STORED_FEATURES).alias(_BEFORE))
+        )
+        added = lookup(arrivals.rows.select(*_PLAY_COLUMNS), restarts, [USER])
+        return materialize(stored.unionByName(added, allowMissingColumns=True))
+
+
+def _changed_features(affected: DataFrame) -> DataFrame:
+    """Continue each history from its restart point, and keep the rows that are new or differ."""
+    restart, order = F.col(_RESTART), F.col("user_order")
+    continued = add_history(affected, STORED_FEATURES).withColumns(
         {
             "user_order": order + F.zeroifnull(restart["user_order"] - 1),
             "session_id": F.col("session_id") + F.zeroifnull(restart["session_id"]),
-            "user_dt_prev": F.coalesce(gap_at_restart, "user_dt_prev"),
+            "user_dt_prev": F.coalesce(F.when(order == 1, restart["user_dt_prev"]), "user_dt_prev"),
         }
     )
-    changed = continued.where(~features.eqNullSafe(F.col("stored")))
+    changed = continued.where(~F.struct(*STORED_FEATURES).eqNullSafe(F.col(_BEFORE)))
     return changed.select(*_PLAY_COLUMNS, *STORED_FEATURES)

@@ -31,7 +31,9 @@ class Inputs:
 
     def logs(self, spark: SparkSession) -> tuple[DataFrame, DataFrame]:
         """The training and the test log, unparsed."""
-        return read_event_log(spark, self.train), read_event_log(spark, self.test)
+        readers = [partial(read_event_log, spark, path) for path in (self.train, self.test)]
+        train, test = run_together(spark, readers)
+        return train, test
 
     def plays(self, spark: SparkSession) -> DataFrame:
         """Both logs as one table with parsed times, in which every training play is labelled."""
@@ -40,7 +42,8 @@ class Inputs:
     def sides(self, spark: SparkSession) -> SideTables:
         """The side tables that exist."""
         paths = (self.tracks, self.artists, self.audio)
-        return SideTables(*(read_optional_table(spark, path) for path in paths))
+        readers = [partial(read_optional_table, spark, path) for path in paths]
+        return SideTables(*run_together(spark, readers))
 
 
 @dataclass(frozen=True)

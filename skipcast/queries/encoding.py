@@ -13,7 +13,7 @@ from skipcast.operators.validation import unseen_categories
 from skipcast.plans.feature_sets import ROW_FOLD, USER_FOLD
 from skipcast.plans.holdout_features import fit_artist_stats
 from skipcast.queries import dataset
-from skipcast.runtime.storage import materialize, scratch_folder
+from skipcast.runtime.storage import materialize, scratch_folder, stage
 from skipcast.schema import (
     ADDRESS,
     ARTIST,
@@ -79,8 +79,9 @@ def target_encode_stratified(spark: SparkSession, folder: str) -> DataFrame:
 def target_encode_given_folds(spark: SparkSession, folder: str) -> DataFrame:
     """Smoothed skip rates of four columns on folds made beforehand, which a model can share."""
     columns = (PLATFORM, ARTIST, TRACK, ADDRESS)
-    plays = dataset.plays(spark, folder)
-    encoded = encoding.oof_target_encode(splits.first_id_folds(plays), columns, prior=label_prior(plays))
+    plays = splits.first_id_folds(dataset.plays(spark, folder))
+    plays = stage(plays.select(*PLAY_KEY, TARGET, FOLD, *columns), "folded-plays")
+    encoded = encoding.oof_target_encode(plays, columns)
     return encoded.select(*PLAY_KEY, FOLD, *encoding.target_encodings(columns))
 
 

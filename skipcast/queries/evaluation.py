@@ -10,11 +10,11 @@ from skipcast.operators import metrics, sketches
 from skipcast.operators.encoder import Encoder, Frequency
 from skipcast.operators.history import add_history, scan_histories, seconds_since_previous
 from skipcast.operators.labels import is_labelled
+from skipcast.operators.reports import with_every_key
 from skipcast.operators.splits import IS_VALIDATION, first_id_folds, temporal_holdout
 from skipcast.plans.holdout_features import GAP, fit_artist_stats
 from skipcast.queries import dataset
-from skipcast.runtime.session import small_table
-from skipcast.runtime.storage import materialize
+from skipcast.runtime.storage import materialize, stage
 from skipcast.schema import ARTIST, CATEGORY_COLUMNS, FOLD, ID, PLAY_KEY, SCORE, TARGET, TRACK, USER
 
 RANKED_HISTORY_FEATURES = (
@@ -51,18 +51,17 @@ def holdout_auc(spark: SparkSession, folder: str) -> DataFrame:
 
 def rate_model_cv_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Cross-validated scores of the baseline that knows only each artist's smoothed skip rate."""
-    scored = cross_val_rates(first_id_folds(dataset.plays(spark, folder)), ARTIST)
-    return scored.select(*PLAY_KEY, TARGET, FOLD, SCORE)
+    return _artist_rate_scores(dataset.plays(spark, folder)).select(*PLAY_KEY, TARGET, FOLD, SCORE)
 
 
 def cv_auc_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The rate baseline's AUC per fold, their mean and spread, and the pooled AUC."""
-    return metrics.cv_summary(_rate_scores(spark, folder))
+    return metrics.cv_summary(_out_of_fold_scores(spark, folder))
 
 
 def auc_by_user(spark: SparkSession, folder: str) -> DataFrame:
     """The rate baseline's AUC within each listener's own plays."""
-    aucs = metrics.roc_auc(_rate_scores(spark, folder), [USER])
+    aucs = metrics.roc_auc(_out_of_fold_scores(spark, folder), [USER])
     return aucs.select(USER, "plays", "skips", "mean_score", "auc")
 
 
@@ -95,11 +94,15 @@ def _feature_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def _per_feature(aucs: DataFrame) -> DataFrame:
     """One row per feature, even if there are no training plays."""
-    names = small_table(aucs.sparkSession, [(name,) for name in RANKED_FEATURES], "feature string")
-    listed = names.join(aucs, "feature", "left").fillna(0, ["skips", "non_skips"])
+    listed = with_every_key(aucs, "feature", RANKED_FEATURES)
     return listed.select("feature", "skips", "non_skips", "auc")
 
 
-def _rate_scores(spark: SparkSession, folder: str) -> DataFrame:
-    scored = cross_val_rates(first_id_folds(dataset.training_plays(spark, folder)), ARTIST)
+def _artist_rate_scores(plays: DataFrame) -> DataFrame:
+    folded = first_id_folds(plays).select(*PLAY_KEY, TARGET, FOLD, USER, ARTIST)
+    return cross_val_rates(stage(folded, "folded-plays"), ARTIST)
+
+
+def _out_of_fold_scores(spark: SparkSession, folder: str) -> DataFrame:
+    scored = _artist_rate_scores(dataset.training_plays(spark, folder))
     return scored.withColumn(SCORE, F.round(SCORE, SCORE_DECIMALS))

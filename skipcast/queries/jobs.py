@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from skipcast.models.cross_validation import average_seeds
 from skipcast.models.settings import HOLDOUT_BOOSTING, override
-from skipcast.plans import cross_validated_job as recipes
-from skipcast.plans import experiments
+from skipcast.plans import cross_validated_job as recipes, experiments
 from skipcast.plans.baseline_job import run_baseline
 from skipcast.plans.cross_validated_job import Recipe, run_cross_validated, train
 from skipcast.plans.feature_tables import NO_SIDE_TABLES

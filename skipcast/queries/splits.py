@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skipcast.operators import splits
-from skipcast.operators.columns import stack_by
+from skipcast.operators.reports import stack_by
 from skipcast.operators.splits import IS_VALIDATION
 from skipcast.plans.baseline_job import sampled_plays
 from skipcast.plans.job_io import log_report

@@ -17,7 +17,7 @@ SMALL_GROUP_ROWS = 200_000
 # Beyond this many rows a group is split even if it is a small share of its table.
 LARGE_GROUP_ROWS = 4_000_000
 # Bounds the number of hot groups, and with it the tables that describe them.
-MAX_HOT_GROUPS = 50_000
+MAX_HOT_GROUPS = 25_000
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
@@ -25,12 +25,21 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
+def hash_join_bytes(spark: SparkSession) -> int:
+    """The largest table whose share of each shuffle partition may be held in memory."""
+    return 2 * broadcast_bytes(spark) * _shuffle_partitions(spark)
+
+
 def group_rows(spark: SparkSession, table_rows: int = 0) -> int:
     """The most rows that one group of a table may have before it counts as hot."""
     configured = spark.conf.get(GROUP_ROWS_SETTING, None)
     if configured:
         limit = int(configured)
     else:
-        half_a_partition = table_rows // (2 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+        half_a_partition = table_rows // (2 * _shuffle_partitions(spark))
         limit = min(max(half_a_partition, SMALL_GROUP_ROWS), LARGE_GROUP_ROWS)
     return max(limit, table_rows // MAX_HOT_GROUPS, 1)
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

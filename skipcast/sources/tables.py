@@ -8,7 +8,7 @@ and can be repeated under the same number without effect. There must be one writ
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -109,12 +109,15 @@ class KeyedTable(_VersionedFolder):
         if len(writes) >= self.compact_after:
             self._write(self.read(), version, "snapshot")
 
-    def read(self) -> DataFrame:
-        """The current rows."""
+    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The current rows, passed through ``narrow``, a row-by-row filter or lookup.
+
+        It is applied before the snapshot meets the changes, so rows that it drops are not shuffled.
+        """
         first, *later = self._writes_to_read()
         snapshot = self.spark.read.parquet(first.folder)
         if not later:
-            return snapshot
+            return narrow(snapshot)
         values = [name for name in snapshot.columns if name not in self.key]
         changes = self.spark.read.parquet(*(write.folder for write in later))
         newest = (
@@ -122,8 +125,8 @@ class KeyedTable(_VersionedFolder):
             .agg(F.max_by(F.struct(*values, DELETED), _VERSION).alias("_row"))
             .select(*self.key, "_row.*")
         )
-        untouched = join_on(snapshot, changes.select(*self.key), self.key, "left_anti")
-        return untouched.unionByName(newest.where(~F.col(DELETED)).drop(DELETED))
+        untouched = join_on(narrow(snapshot), changes.select(*self.key), self.key, "left_anti")
+        return untouched.unionByName(narrow(newest.where(~F.col(DELETED)).drop(DELETED)))
 
     def obsolete_folders(self) -> list[str]:
         """The folders that the current rows no longer depend on."""

@@ -62,22 +62,22 @@ class SessionsJob(StreamingJob):
         return spans.drop("slot").withColumn(_IS_STORED, F.lit(False))
 
     def _stored_near(self, spans: DataFrame) -> DataFrame:
-        reach = spans.groupBy(USER).agg(F.min(START).alias("first"), F.max(END).alias("last"))
-        return (
-            lookup(self.sessions.read(), reach, [USER], row_id=[START], how="inner")
-            .where(~self._is_break(F.col(END), F.col("first")))
-            .where(~self._is_break(F.col("last"), F.col(START)))
-            .drop("first", "last")
-            .withColumn(_IS_STORED, F.lit(True))
+        """The stored sessions that lie between, or close to, a listener's new spans."""
+        extents = spans.groupBy(USER).agg(F.min(START).alias("first"), F.max(END).alias("last"))
+        extents = SizedTable.of(extents)
+        is_far = self._is_break(END, "first") | self._is_break("last", START)
+        near = self.sessions.read(
+            lambda rows: lookup(rows, extents, [USER], how="inner", row_id=[START]).where(~is_far)
         )
+        return near.drop("first", "last").withColumn(_IS_STORED, F.lit(True))
 
     def _opening(self, scan: Scan) -> dict[str, Column]:
         """A span's start if it opens a session, else null."""
         last_end = scan.max_before(F.col(END))
-        opens = last_end.isNull() | self._is_break(last_end, F.col(START))
+        opens = last_end.isNull() | self._is_break(last_end, START)
         return {"opening": F.when(opens, F.col(START))}
 
-    def _is_break(self, earlier: Column, later: Column) -> Column:
+    def _is_break(self, earlier: Column | str, later: Column | str) -> Column:
         return seconds_between(earlier, later) > self.session_gap
 
 

@@ -35,7 +35,8 @@ class UserStateJob(StreamingJob):
         parts = _partial_states(batch)
         if self.states.exists():
             users = SizedTable.of(batch.select(USER).distinct()).for_join()
-            parts = parts.unionByName(join_on(self.states.read(), users, [USER], "left_semi"))
+            known = self.states.read(lambda states: join_on(states, users, [USER], "left_semi"))
+            parts = parts.unionByName(known)
         latest_first = F.sort_array(F.flatten(F.collect_list("recent")), asc=False)
         merged = parts.groupBy(USER).agg(
             F.sum("plays").alias("plays"),

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from skipcast.operators import encoding
 from skipcast.operators.encoder import Encoder, Frequency, Ordinal, SkipRate
 from skipcast.operators.labels import class_balance
-from skipcast.queries import dataset
-from skipcast.queries import encoding as encoding_queries
+from skipcast.queries import dataset, encoding as encoding_queries
 from skipcast.runtime import limits
 from skipcast.runtime.session import small_table
 from skipcast.schema import ARTIST, PLATFORM, TRACK
@@ -53,9 +52,10 @@ def test_a_plays_own_target_never_reaches_its_rate(folded):
 
 
 def test_the_broadcast_limit_is_shared_by_all_columns(spark, folded):
-    encoder = Encoder.fit(folded, MIXED)
+    folded = folded.withColumn(PLATFORM, F.upper("username"))
+    encoder = Encoder.fit(folded, {**MIXED, PLATFORM: Ordinal(PLATFORM)})
     limit = {
-        limits.BROADCAST_BYTES_SETTING: min(encoder.column_bytes.values()),
+        limits.BROADCAST_BYTES_SETTING: encoder.column_bytes[PLATFORM],
         "spark.sql.autoBroadcastJoinThreshold": -1,
     }
     expected = encoder.transform(folded).toArrow()

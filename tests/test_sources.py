@@ -1,6 +1,8 @@
 """Readers and writers. The malformed files are made up for these tests."""
 
 from pathlib import Path
+from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -130,8 +132,15 @@ def test_writers_refuse_a_location_with_other_files(spark, tmp_path):
     assert Path(notes).read_text() == "keep me\n"
 
 
-def test_intermediate_tables_go_to_the_configured_folder(spark, tmp_path):
-    with settings(spark, {storage.CHECKPOINT_SETTING: tmp_path}):
-        staged = storage.stage(spark.range(3), "numbers")
+def test_intermediate_tables_go_to_the_shared_folder(spark):
+    staged = storage.stage(spark.range(3), "numbers")
+    folder = spark.conf.get(storage.CHECKPOINT_SETTING, None) or storage.shared_folder(spark)
     assert staged.count() == 3
-    assert [folder.name.split("-")[0] for folder in tmp_path.iterdir()] == ["numbers"]
+    assert all(urlparse(folder).path in path for path in staged.inputFiles())
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    # Made up for the test: a session on a cluster, with nothing configured.
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match=storage.CHECKPOINT_SETTING):
+        storage.shared_folder(SimpleNamespace(sparkContext=context, conf={}))

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from skipcast.functions.keys import seeded_hash
 from skipcast.operators import splits
 from skipcast.operators.shuffling import find_cuts
-from skipcast.queries import dataset
-from skipcast.queries import splits as split_queries
+from skipcast.queries import dataset, splits as split_queries
 from skipcast.runtime.session import small_table
 from tests.support import assert_same_table, column, plan_of
 
