@@ -52,7 +52,8 @@ def check(spark: SparkSession, args: Namespace) -> None:
 def features(spark: SparkSession, args: Namespace) -> None:
     """Build and store the feature table of a recipe."""
     inputs, feature_set = _inputs(args), RECIPES[args.recipe].features
-    table = build_features(inputs.plays(spark), feature_set, inputs.sides(spark), args.history_order)
+    plays, sides = inputs.plays(spark), inputs.sides(spark)
+    table = build_features(plays, feature_set, sides, args.history_order)
     write_table(table.rows, args.output)
 
 

@@ -24,7 +24,8 @@ def cross_val_rates(
     reaches its score. All models come from one aggregation.
     """
     fold, target = F.col(FOLD), F.col(TARGET)
-    priors = plays.where(is_labelled()).agg(*(F.avg(F.when(fold != i, target)) for i in range(folds)))
+    rates_outside = (F.avg(F.when(fold != held_out, target)) for held_out in range(folds))
+    priors = plays.where(is_labelled()).agg(*rates_outside)
     counts = key_stats(plays, [column], {column: FOLD}, folds).select(
         F.col(CATEGORY).alias(column),
         F.struct("plays", "skips", "fold_plays", "fold_skips").alias("_stats"),
@@ -37,5 +38,6 @@ def cross_val_rates(
         return F.coalesce(smoothed_rate(skips, seen, prior, smoothing), F.lit(prior))
 
     scores = [model_score(i, prior or 0.0) for i, prior in enumerate(priors.first())]
-    score = F.when(is_labelled(), F.get(F.array(*scores), fold)).otherwise(reduce(add, scores) / folds)
+    out_of_fold, mean = F.get(F.array(*scores), fold), reduce(add, scores) / folds
+    score = F.when(is_labelled(), out_of_fold).otherwise(mean)
     return lookup(plays, counts, [column]).select(*plays.columns, score.alias(SCORE))

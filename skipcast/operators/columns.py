@@ -37,7 +37,11 @@ def calendar_features(plays: DataFrame) -> DataFrame:
     time = F.col(TIME) if TIME in plays.columns else F.lit(None).cast("timestamp_ltz")
     weekday = day_of_week(time)
     return plays.withColumns(
-        {"hour": hour_of_day(time), "dow": weekday, "is_weekend": (weekday >= _SATURDAY).cast("int")}
+        {
+            "hour": hour_of_day(time),
+            "dow": weekday,
+            "is_weekend": (weekday >= _SATURDAY).cast("int"),
+        }
     )
 
 

@@ -37,8 +37,10 @@ def target_encoding_folds(plays: DataFrame, name: str = FOLD, folds: int = FOLDS
     return stratified_kfold(plays, name, folds, TARGET_ENCODING_SEED)
 
 
-def frequency_encode(plays: DataFrame, columns: Mapping[str, str] = FREQUENCY_FEATURES) -> DataFrame:
-    """For each ``name: column``, count the labelled plays with the same value; 0 if it is absent."""
+def frequency_encode(
+    plays: DataFrame, columns: Mapping[str, str] = FREQUENCY_FEATURES
+) -> DataFrame:
+    """For each ``name: column``, count the labelled plays with the same value; 0 if absent."""
     encodings = {name: Frequency(column) for name, column in columns.items()}
     return _encode(plays, encodings, if_absent=F.lit(0).cast("bigint"))
 

@@ -104,7 +104,7 @@ def changed_flag(scan: Scan, column: str) -> Column:
 
 
 def session_start(scan: Scan, session_gap: float = SESSION_GAP_SECONDS) -> Column:
-    """1 if more than ``session_gap`` seconds have passed since the play before; 0 on a first play."""
+    """1 if the play before lies more than ``session_gap`` seconds back; 0 on a first play."""
     return F.coalesce(seconds_since_previous(scan) > session_gap, F.lit(False)).cast("int")
 
 
@@ -322,7 +322,8 @@ def label_ema(
         block = math.ceil(min(_NEGLIGIBLE_LOG_WEIGHT / log_decay, 2**60))
         index, start = F.col("_index"), F.col("_block_start")
         own_start = index - index % block
-        in_blocks = rows.withColumn("_block_start", F.explode(F.array(own_start, own_start + block)))
+        own_and_next = F.array(own_start, own_start + block)
+        in_blocks = rows.withColumn("_block_start", F.explode(own_and_next))
         in_blocks = in_blocks.where(start < F.col("_plays"))
         decay = F.exp((index - start) * log_decay)
         blocks = histories.subgroups(

@@ -47,7 +47,7 @@ class HotGroups:
     def for_join(self, per_piece: DataFrame) -> DataFrame:
         """Mark for broadcast a table with one entry per piece at most.
 
-        Pieces grow with the data rather than in number, so the bound checked here holds at any size.
+        Pieces grow in size rather than in number, so the bound checked here holds at any scale.
         """
         return F.broadcast(per_piece) if self.all_pieces <= _MAX_PIECES else per_piece
 
@@ -65,7 +65,7 @@ class RowSample:
         return HotGroups.among(self.rows.groupBy(*keys).agg(pieces.alias(PIECES)))
 
     def hot_ranges(self, keys: Sequence[str], order: Sequence[str]) -> HotGroups | None:
-        """The hot groups, numbered, with the ascending sort keys (``CUTS``) between their pieces."""
+        """The hot groups, numbered, with the ascending sort keys (``CUTS``) between the pieces."""
         place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
         return HotGroups.among(
             self.rows.withColumn("_place", place)

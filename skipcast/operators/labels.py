@@ -37,7 +37,7 @@ def as_test_plays(log: DataFrame) -> DataFrame:
 
 
 def flag_unlabelled(plays: DataFrame, skip_outcome: str = SKIP_OUTCOME) -> DataFrame:
-    """Label the plays whose outcome is known, in either log, and flag the rest. Drops the outcome."""
+    """Label the plays of known outcome in either log, and flag the rest. Drops the outcome."""
     flagged = plays.withColumn(UNLABELLED, F.isnull(OUTCOME).cast("int"))
     return _label(flagged, F.isnotnull(OUTCOME), skip_outcome)
 
@@ -59,7 +59,8 @@ def split_labelled(plays: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def count_sides(plays: DataFrame) -> DataFrame:
     """One row with the numbers of labelled and unlabelled plays."""
-    return plays.agg(F.count(TARGET).alias("labelled"), F.count_if(~is_labelled()).alias(UNLABELLED))
+    labelled, unlabelled = F.count_if(is_labelled()), F.count_if(~is_labelled())
+    return plays.agg(labelled.alias("labelled"), unlabelled.alias(UNLABELLED))
 
 
 def class_balance(plays: DataFrame) -> DataFrame:

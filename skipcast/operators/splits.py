@@ -170,7 +170,7 @@ def stratified_group_kfold(
 def first_id_folds(
     plays: DataFrame, name: str = FOLD, group: str = USER, folds: int = FOLDS
 ) -> DataFrame:
-    """Take a group's fold from its smallest labelled id. Not balanced, but stable as the log grows."""
+    """Take a group's fold from its smallest labelled id: uneven, but stable as the log grows."""
     by_group = plays.where(is_labelled()).groupBy(group)
     placed = by_group.agg(F.pmod(F.min(ID), F.lit(folds)).cast("int").alias(name))
     return _with_split(lookup(plays, placed, [group]), name, F.col(name))
@@ -229,7 +229,9 @@ def _level(loads: Sequence[int], amount: int) -> list[int]:
     return [shares.get(fold, 0) for fold in range(len(loads))]
 
 
-def _bundle_groups(labelled: DataFrame, group: str, folds: int, seed: int) -> tuple[Column, list[Row]]:
+def _bundle_groups(
+    labelled: DataFrame, group: str, folds: int, seed: int
+) -> tuple[Column, list[Row]]:
     """Hash groups into bundles and count their classes, rehashing if few groups collide."""
     identity = seeded_hash(seed, group)
     for attempt in count():

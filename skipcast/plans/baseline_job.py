@@ -25,7 +25,9 @@ BASELINE_FEATURES = ("user_order", *FLAG_COLUMNS)
 REPORTED_FEATURES = 20
 
 
-def sampled_plays(train: DataFrame, test: DataFrame, fraction: float = SAMPLE_FRACTION) -> DataFrame:
+def sampled_plays(
+    train: DataFrame, test: DataFrame, fraction: float = SAMPLE_FRACTION
+) -> DataFrame:
     """A sample of the training plays and all test plays, numbered among those that are kept."""
     plays = parse_times(union_train_test(sample_rows(train, fraction), test))
     return add_history(flag_unlabelled(plays), ["user_order"])

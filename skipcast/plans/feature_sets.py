@@ -97,7 +97,7 @@ RECENCY = replace(
 )
 
 # For scoring a play as it arrives: nothing in this set depends on other new plays.
-ON_ARRIVAL = FeatureSet(name="on_arrival", history=(), rates={**USER_RATE, **SMOOTHED_RATES}, codes={})
+ON_ARRIVAL = FeatureSet("on_arrival", history=(), rates={**USER_RATE, **SMOOTHED_RATES}, codes={})
 
 CROSS_VALIDATED_SETS = (GROUPED_CV, SESSION, COMPACT, ENRICHED, RECENCY)
 FEATURE_SETS = {features.name: features for features in (*CROSS_VALIDATED_SETS, ON_ARRIVAL)}

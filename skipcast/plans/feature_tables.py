@@ -33,9 +33,7 @@ from skipcast.runtime.session import run_together
 from skipcast.runtime.storage import stage
 from skipcast.schema import ARTIST, PLAY_KEY, TARGET, TIME, TRACK, USER
 from skipcast.sources.outputs import read_manifest, write_manifest
-from skipcast.sources.side_tables import SideTables
-
-NO_SIDE_TABLES = SideTables()
+from skipcast.sources.side_tables import NO_SIDE_TABLES, SideTables
 
 # In a log without their column, counts and plain rates are 0. Other encodings are left out.
 _ZERO_IF_ABSENT = {
@@ -59,7 +57,11 @@ class Lookups:
         fitted = [name for name, encoder in encoders.items() if encoder]
         for name in fitted:
             encoders[name].save(f"{folder}/{name}")
-        manifest = {"prior": self.prior, "encoders": fitted, "median_track_age": self.median_track_age}
+        manifest = {
+            "prior": self.prior,
+            "encoders": fitted,
+            "median_track_age": self.median_track_age,
+        }
         write_manifest(spark, manifest, f"{folder}/manifest")
 
     @classmethod
@@ -183,7 +185,8 @@ def _assemble(
     rows = rows.withColumns({name: F.lit(0).cast(_ZERO_IF_ABSENT[name]) for name in absent})
     present = set(rows.columns)
     features = [name for name in wishes if name in present]
-    rows = select_features(rows, [*PLAY_KEY, TARGET, *{USER}.difference(features), *keep, *features])
+    leading = [*PLAY_KEY, TARGET] if USER in features else [*PLAY_KEY, TARGET, USER]
+    rows = select_features(rows, [*leading, *keep, *features])
 
     if attributes is not None:
         if lookups.attribute_encoder:

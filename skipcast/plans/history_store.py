@@ -47,7 +47,7 @@ class HistoryStore:
             self.table.upsert(_changed_features(self._affected_plays(arrivals)))
 
     def _restart_points(self, arrivals: DataFrame) -> SizedTable:
-        """Per affected listener, the first play of the last session that starts before any change."""
+        """Per affected listener, the start of the last session that begins before any change."""
         vacated = arrivals.where(F.isnotnull("was")).select("was.*")
         changes = arrivals.select(USER, TIME).unionByName(vacated)
         first_changes = SizedTable.of(changes.groupBy(USER).agg(F.min(TIME).alias("since")))

@@ -58,15 +58,10 @@ def publish(
     scores: DataFrame, reports: Mapping[str, DataFrame], output: str, single_file: bool = False
 ) -> JobResult:
     """Write the unlabelled plays' scores to ``predictions`` and each report under ``reports``."""
-    *stored, _ = run_together(
-        scores.sparkSession,
-        [
-            *(partial(write_table, rows, f"{output}/reports/{name}") for name, rows in reports.items()),
-            partial(
-                write_predictions, scores.where(~is_labelled()), f"{output}/predictions", single_file
-            ),
-        ],
-    )
+    unlabelled = scores.where(~is_labelled())
+    writers = [partial(write_table, reports[name], f"{output}/reports/{name}") for name in reports]
+    writers.append(partial(write_predictions, unlabelled, f"{output}/predictions", single_file))
+    *stored, _ = run_together(scores.sparkSession, writers)
     result = JobResult(scores, dict(zip(reports, stored, strict=True)))
     for name, report in result.reports.items():
         log_report(name, report)

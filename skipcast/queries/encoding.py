@@ -49,7 +49,7 @@ def user_mean_encode(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def attach_artist_stats(spark: SparkSession, folder: str) -> DataFrame:
-    """The artist's plays and skip rate on the temporal split's training side, which are also saved."""
+    """The artist's plays and skip rate on the temporal split's training side; also saves them."""
     split = splits.temporal_holdout(dataset.plays_with_outcome(spark, folder))
     stats = fit_artist_stats(materialize(split.select(ARTIST, TARGET, splits.IS_VALIDATION)))
     stats.save(scratch_folder(spark, "artist-stats"))
@@ -106,11 +106,12 @@ def ordinal_encode_train(spark: SparkSession, folder: str) -> DataFrame:
 def ordinal_encode_all(spark: SparkSession, folder: str) -> DataFrame:
     """Codes for the username and the category columns from both logs together."""
     columns = (USER, *CATEGORY_COLUMNS)
-    return encoding.ordinal_encode_all(dataset.plays(spark, folder), columns).select(*PLAY_KEY, *columns)
+    encoded = encoding.ordinal_encode_all(dataset.plays(spark, folder), columns)
+    return encoded.select(*PLAY_KEY, *columns)
 
 
 def category_vocabularies(spark: SparkSession, folder: str) -> DataFrame:
-    """The category behind every training code, with its plays and skips, to read a model's splits."""
+    """The category behind every training code, with its counts, for reading a model's splits."""
     encoder = Encoder.fit(dataset.training_plays(spark, folder), _CODES)
     return encoder.table.select(*CATEGORY_KEY, "code", "plays", "skips")
 
@@ -137,7 +138,8 @@ def _track_rates(spark: SparkSession, folder: str, prior_outside_folds: bool) ->
         prior_outside_folds=prior_outside_folds,
         prior=prior,
     )
-    return rates.select(*PLAY_KEY, TARGET, F.lit(prior).alias("prior"), ROW_FOLD, "track_skip_ratio")
+    rates = rates.withColumn("prior", F.lit(prior))
+    return rates.select(*PLAY_KEY, TARGET, "prior", ROW_FOLD, "track_skip_ratio")
 
 
 def _target_encoded(plays: DataFrame, fold: str) -> DataFrame:

@@ -27,7 +27,8 @@ def _codes(columns: tuple[str, ...], vocabulary_from: str) -> str:
     joins = "\n".join(
         f"""LEFT JOIN (
             SELECT category, (row_number() OVER (ORDER BY category) - 1)::INT AS code
-            FROM (SELECT DISTINCT {name} AS category FROM {vocabulary_from} WHERE {name} IS NOT NULL)
+            FROM (SELECT DISTINCT {name} AS category FROM {vocabulary_from})
+            WHERE category IS NOT NULL
         ) AS {name}_codes ON {name}_codes.category = plays.{name}"""
         for name in columns
     )

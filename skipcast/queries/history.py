@@ -28,7 +28,7 @@ def play_order_and_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def capped_previous_gap(spark: SparkSession, folder: str) -> DataFrame:
-    """The previous gap in whole seconds up to 48 hours, with the training median if it is missing."""
+    """The previous gap in whole seconds up to 48 hours; the training median if it is missing."""
     gaps = history.scan_histories(
         dataset.plays_by_outcome(spark, folder),
         lambda scan: {GAP: history.seconds_since_previous(scan)},

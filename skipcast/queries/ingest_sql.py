@@ -11,7 +11,7 @@ def _typed_field(name: str, data_type: str) -> str:
     field = f"fields[list_position(header, '{name}')]"
     readers = {
         "string": f"nullif({field}, '')",
-        "bigint": f"CASE WHEN regexp_full_match({field}, '-?[0-9]+') THEN TRY_CAST({field} AS BIGINT) END",
+        "bigint": f"TRY_CAST(regexp_extract({field}, '^-?[0-9]+$') AS BIGINT)",
         "boolean": f"CASE lower({field}) WHEN 'true' THEN true WHEN 'false' THEN false END",
     }
     return f"{readers[data_type]} AS {name}"

@@ -17,7 +17,6 @@ from skipcast.models.settings import HOLDOUT_BOOSTING, override
 from skipcast.plans import cross_validated_job as recipes, experiments
 from skipcast.plans.baseline_job import run_baseline
 from skipcast.plans.cross_validated_job import Recipe, run_cross_validated, train
-from skipcast.plans.feature_tables import NO_SIDE_TABLES
 from skipcast.plans.holdout_features import holdout_features
 from skipcast.plans.holdout_job import fit_holdout_model, rank_features, run_holdout
 from skipcast.plans.job_io import JobResult
@@ -34,7 +33,9 @@ QUICK_FOREST = MappingProxyType({"trees": 40, "max_depth": 10})
 QUICK_CURVE = MappingProxyType({"rounds": 30, "patience": 5})
 
 
-def skip_forest_baseline(spark: SparkSession, folder: str, overrides: Overrides = QUICK_FOREST) -> DataFrame:
+def skip_forest_baseline(
+    spark: SparkSession, folder: str, overrides: Overrides = QUICK_FOREST
+) -> DataFrame:
     """The test plays' skip probabilities from a forest on a fifth of the training log."""
     scores = _baseline(spark, folder, overrides).scores
     return scores.where(F.col(IS_TEST) == 1).select(ID, SCORE)
@@ -55,7 +56,9 @@ def skip_holdout_boosting(
     return run_holdout(spark, dataset.inputs(folder), output, overrides, kind="boosting").scores
 
 
-def skip_holdout_forest(spark: SparkSession, folder: str, overrides: Overrides = QUICK_FOREST) -> DataFrame:
+def skip_holdout_forest(
+    spark: SparkSession, folder: str, overrides: Overrides = QUICK_FOREST
+) -> DataFrame:
     """Every play's side and score under the temporal and the user holdout, by random forests."""
     output = scratch_folder(spark, "holdout-forest")
     return run_holdout(spark, dataset.inputs(folder), output, overrides, kind="forest").scores
@@ -64,46 +67,61 @@ def skip_holdout_forest(spark: SparkSession, folder: str, overrides: Overrides =
 def holdout_feature_importance(
     spark: SparkSession, folder: str, overrides: Overrides = QUICK_BOOSTING
 ) -> DataFrame:
-    """The features of the boosted temporal-holdout model, ranked by their share of its split gain."""
+    """The boosted temporal-holdout model's features, ranked by their share of its split gain."""
     table = holdout_features(dataset.plays_by_outcome(spark, folder))
     model = fit_holdout_model(table, override(HOLDOUT_BOOSTING, overrides))
     return rank_features(spark, model).select("feature", "importance", "place")
 
 
-def skip_grouped_cv(spark: SparkSession, folder: str, overrides: Overrides = QUICK_BOOSTING) -> DataFrame:
+def skip_grouped_cv(
+    spark: SparkSession, folder: str, overrides: Overrides = QUICK_BOOSTING
+) -> DataFrame:
     """Cross-validated scores from the 32 gap, change and rate features."""
     return _cross_validated(spark, folder, recipes.GROUPED_CV, overrides)
 
 
-def skip_session_model(spark: SparkSession, folder: str, overrides: Overrides = QUICK_BOOSTING) -> DataFrame:
+def skip_session_model(
+    spark: SparkSession, folder: str, overrides: Overrides = QUICK_BOOSTING
+) -> DataFrame:
     """Cross-validated scores from the 38 session features."""
     return _cross_validated(spark, folder, recipes.SESSION, overrides)
 
 
-def skip_compact_model(spark: SparkSession, folder: str, overrides: Overrides = QUICK_BOOSTING) -> DataFrame:
+def skip_compact_model(
+    spark: SparkSession, folder: str, overrides: Overrides = QUICK_BOOSTING
+) -> DataFrame:
     """Cross-validated scores from the 27 compact features."""
     return _cross_validated(spark, folder, recipes.COMPACT, overrides)
 
 
-def skip_enriched_model(spark: SparkSession, folder: str, overrides: Overrides = QUICK_BOOSTING) -> DataFrame:
+def skip_enriched_model(
+    spark: SparkSession, folder: str, overrides: Overrides = QUICK_BOOSTING
+) -> DataFrame:
     """Cross-validated scores from the session features with track and artist attributes."""
     return _cross_validated(spark, folder, recipes.ENRICHED, overrides)
 
 
-def skip_recency_model(spark: SparkSession, folder: str, overrides: Overrides = QUICK_BOOSTING) -> DataFrame:
+def skip_recency_model(
+    spark: SparkSession, folder: str, overrides: Overrides = QUICK_BOOSTING
+) -> DataFrame:
     """Cross-validated scores from the session features with recency and audio attributes."""
     return _cross_validated(spark, folder, recipes.RECENCY, overrides)
 
 
-def mean_gain_importance(spark: SparkSession, folder: str, overrides: Overrides = QUICK_BOOSTING) -> DataFrame:
+def mean_gain_importance(
+    spark: SparkSession, folder: str, overrides: Overrides = QUICK_BOOSTING
+) -> DataFrame:
     """The 20 features with the highest split gain over the fold models of the user-grouped job."""
     recipe = recipes.GROUPED_CV.tuned(overrides)
-    return train(dataset.plays(spark, folder), recipe, NO_SIDE_TABLES).importances()
+    return train(dataset.plays(spark, folder), recipe).importances()
 
 
-def early_stopping_curve(spark: SparkSession, folder: str, overrides: Overrides = QUICK_CURVE) -> DataFrame:
+def early_stopping_curve(
+    spark: SparkSession, folder: str, overrides: Overrides = QUICK_CURVE
+) -> DataFrame:
     """Training and validation AUC of one compact model, tree by tree until it stops improving."""
-    curve, _ = experiments.learning_curve(dataset.plays(spark, folder), recipes.COMPACT.tuned(overrides))
+    recipe = recipes.COMPACT.tuned(overrides)
+    curve, _ = experiments.learning_curve(dataset.plays(spark, folder), recipe)
     return curve
 
 
@@ -114,12 +132,14 @@ def seed_bagged_scores(
     seeds: Sequence[int] = (42, 43),
 ) -> DataFrame:
     """The compact model's cross-validated scores under each seed, and their mean."""
-    training = train(dataset.plays(spark, folder), recipes.COMPACT.tuned(overrides), NO_SIDE_TABLES, seeds)
+    training = train(dataset.plays(spark, folder), recipes.COMPACT.tuned(overrides), seeds=seeds)
     training.publish(scratch_folder(spark, "seed-bagging"))
     return average_seeds(training.runs)
 
 
-def compare_feature_sets(spark: SparkSession, folder: str, overrides: Overrides = QUICK_BOOSTING) -> DataFrame:
+def compare_feature_sets(
+    spark: SparkSession, folder: str, overrides: Overrides = QUICK_BOOSTING
+) -> DataFrame:
     """The AUC of the five feature sets on the same folds, to see which additions pay off."""
     inputs, recipe = dataset.inputs(folder), recipes.SESSION.tuned(overrides)
     return experiments.compare_feature_sets(inputs.plays(spark), inputs.sides(spark), recipe)
@@ -129,7 +149,8 @@ def compare_boosting_settings(
     spark: SparkSession, folder: str, overrides: Overrides = QUICK_BOOSTING
 ) -> DataFrame:
     """The AUC of the three boosting presets on the same folds, with the best one marked."""
-    return experiments.compare_settings(dataset.plays(spark, folder), recipes.COMPACT.tuned(overrides))
+    recipe = recipes.COMPACT.tuned(overrides)
+    return experiments.compare_settings(dataset.plays(spark, folder), recipe)
 
 
 def score_with_saved_model(
@@ -158,6 +179,9 @@ def _baseline(spark: SparkSession, folder: str, overrides: Overrides) -> JobResu
     return run_baseline(spark, dataset.inputs(folder), scratch_folder(spark, "baseline"), overrides)
 
 
-def _cross_validated(spark: SparkSession, folder: str, recipe: Recipe, overrides: Overrides) -> DataFrame:
+def _cross_validated(
+    spark: SparkSession, folder: str, recipe: Recipe, overrides: Overrides
+) -> DataFrame:
     output = scratch_folder(spark, f"{recipe.features.name}-model")
-    return run_cross_validated(spark, dataset.inputs(folder), output, overrides, recipe=recipe).scores
+    result = run_cross_validated(spark, dataset.inputs(folder), output, overrides, recipe=recipe)
+    return result.scores

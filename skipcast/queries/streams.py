@@ -46,7 +46,9 @@ def stream_encode_plays(spark: SparkSession, folder: str) -> DataFrame:
     return job.catch_up(_stream(spark, folder, dataset.TEST))
 
 
-def stream_score_plays(spark: SparkSession, folder: str, overrides: Overrides = QUICK_BOOSTING) -> DataFrame:
+def stream_score_plays(
+    spark: SparkSession, folder: str, overrides: Overrides = QUICK_BOOSTING
+) -> DataFrame:
     """The streamed test plays' skip probabilities, from a model fitted on the training log."""
     job = ScoringJob(spark, scratch_folder(spark, "scoring"))
     job.fit_once(dataset.training_log(spark, folder), overrides)

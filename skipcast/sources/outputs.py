@@ -15,7 +15,7 @@ from skipcast.runtime import files
 from skipcast.runtime.session import small_table
 from skipcast.schema import ID, SCORE
 
-_SPARK_OUTPUT_PREFIXES = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary", ".spark-staging")
+_OUTPUT_PREFIXES = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary", ".spark-staging")
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -56,5 +56,5 @@ def read_manifest(spark: SparkSession, path: str) -> dict[str, Any]:
 
 def _check_replaceable(spark: SparkSession, path: str) -> None:
     for name in files.list_names(spark, path):
-        if not name.startswith(_SPARK_OUTPUT_PREFIXES):
+        if not name.startswith(_OUTPUT_PREFIXES):
             raise FileExistsError(f"Will not replace {path}: {name} is not earlier output")

@@ -89,7 +89,8 @@ class ScoringJob(StreamingJob):
         settings = override(HOLDOUT_BOOSTING, overrides)
         table = build_features(as_training_plays(parse_times(train)), ON_ARRIVAL)
         trees = fit_boosted_trees(Matrix.of(table.rows, table.features), settings)
-        SkipModel(ON_ARRIVAL, "time", table.lookups, [trees]).save(self.spark, f"{self.folder}/model")
+        model = SkipModel(ON_ARRIVAL, "time", table.lookups, [trees])
+        model.save(self.spark, f"{self.folder}/model")
 
     @cached_property
     def model(self) -> SkipModel:

@@ -93,7 +93,9 @@ def test_one_column_cannot_use_two_fold_columns(folded):
         ("target_encode_stratified", "platform_te", PLATFORM, "fold", (50, False)),
     ],
 )
-def test_rates_agree_with_the_returned_folds(spark, awkward_folder, query, name, key, fold, options):
+def test_rates_agree_with_the_returned_folds(
+    spark, awkward_folder, query, name, key, fold, options
+):
     keys = dataset.plays(spark, awkward_folder).select("obs_id", "is_test", key)
     result = getattr(encoding_queries, query)(spark, awkward_folder)
     rows = result.join(keys, ["obs_id", "is_test"]).collect()

@@ -12,7 +12,8 @@ from tests.support import column
 @pytest.fixture
 def tracks(spark):
     rows = [(2, "t1", 99.0, "id2"), (1, "t1", math.nan, "id1"), (3, None, 70.0, None)]
-    return small_table(spark, rows, "src_order int, track_uri string, tempo double, artist_id string")
+    schema = "src_order int, track_uri string, tempo double, artist_id string"
+    return small_table(spark, rows, schema)
 
 
 @pytest.fixture

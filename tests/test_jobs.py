@@ -84,7 +84,8 @@ def test_cross_validated_job(spark, sample_folder, tmp_path, name):
     own_folds = result.scores.where("is_test = 0").select("obs_id", "fold")
     assert_same_table(own_folds, split(spark, sample_folder).select("obs_id", "fold"))
     test_scores = scores[scores.is_test == 1].sort_values("obs_id")
-    assert list(read_predictions(tmp_path).pred_proba) == pytest.approx(list(test_scores.pred_proba))
+    written = read_predictions(tmp_path)
+    assert list(written.pred_proba) == pytest.approx(list(test_scores.pred_proba))
 
 
 def test_seeds_draw_their_own_folds_and_are_averaged(spark, awkward_folder):
@@ -117,7 +118,8 @@ def test_feature_sets_are_compared_on_the_same_folds(spark, tiny_folder):
 def test_the_setting_with_the_best_mean_auc_is_chosen(spark, tiny_folder):
     table = jobs.compare_boosting_settings(spark, tiny_folder, {"rounds": 1}).toPandas()
     assert len(table) == 15
-    assert set(table[table.is_chosen == 1].setting) == {table.groupby("setting").auc.mean().idxmax()}
+    best = table.groupby("setting").auc.mean().idxmax()
+    assert set(table[table.is_chosen == 1].setting) == {best}
 
 
 def test_a_saved_model_scores_like_its_training_run(spark, awkward_folder):

@@ -31,7 +31,9 @@ def scored_rows():
     return [*rows, (4, 1, 0.3), (4, 1, 0.4), (4, None, 0.1)]
 
 
-@pytest.mark.parametrize(("measure", "error"), [(metrics.roc_auc, 1e-12), (metrics.approx_roc_auc, 2e-3)])
+@pytest.mark.parametrize(
+    ("measure", "error"), [(metrics.roc_auc, 1e-12), (metrics.approx_roc_auc, 2e-3)]
+)
 def test_auc_against_all_pairs(spark, scored_rows, measure, error):
     aucs = measure(small_table(spark, scored_rows, SCORED), ["fold"])
     expected = [

@@ -73,7 +73,8 @@ def test_the_curve_holds_the_auc_of_every_prefix(matrix, boosted, monkeypatch):
     monkeypatch.setattr(early_stopping, "_ROUNDS_PER_PASS", 2)
     held_out = matrix.labelled.where("fold = 0")
     expected = [auc_of(replace(boosted, rounds=n).predict_proba(held_out)) for n in range(1, 6)]
-    assert list(early_stopping.auc_by_round(boosted, held_out)) == pytest.approx(expected, abs=1e-12)
+    curve = list(early_stopping.auc_by_round(boosted, held_out))
+    assert curve == pytest.approx(expected, abs=1e-12)
 
 
 @pytest.mark.parametrize(

@@ -27,7 +27,7 @@ def shuffled_parts(folder, name):
 
 @pytest.fixture
 def run_with_a_crash(spark, tmp_path):
-    """Deliver three parts. The job dies after storing the second, before Spark notes that it has."""
+    """Deliver three parts. The job dies after storing the second, before Spark has noted that."""
     inbox = tmp_path / "inbox"
     inbox.mkdir()
 
@@ -70,7 +70,9 @@ def test_state_equals_the_batch_result(run_with_a_crash, awkward_folder, job_typ
     assert_same_table(job.result(), run_sql(statement, awkward_folder))
 
 
-def test_lines_are_ingested_once_with_headers_from_earlier_batches(run_with_a_crash, awkward_folder):
+def test_lines_are_ingested_once_with_headers_from_earlier_batches(
+    run_with_a_crash, awkward_folder
+):
     lines = pq.read_table(dataset.path(awkward_folder, dataset.LINES))
     number = pc.field("line_no")
     overlapping = [number <= 3, (number >= 3) & (number <= 9), (number == 1) | (number >= 6)]
