@@ -25,6 +25,7 @@ from skipcast.plans.resumable import ResumableCrossValidation
 from skipcast.plans.saved_model import run_scoring, run_training
 from skipcast.plans.training_log import TrainingLog
 from skipcast.runtime.session import build_session
+from skipcast.runtime.storage import discarding_staged
 from skipcast.sources.deliveries import load_deliveries, read_lines, validate_deliveries
 from skipcast.sources.logs import read_event_log
 from skipcast.sources.outputs import write_table
@@ -230,4 +231,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("skipcast").setLevel(logging.INFO)
-    args.command(SparkSession.getActiveSession() or build_session(), args)
+    spark = SparkSession.getActiveSession() or build_session()
+    with discarding_staged(spark):
+        args.command(spark, args)

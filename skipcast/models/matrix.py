@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import TypeVar
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -13,14 +14,18 @@ from pyspark.sql import functions as F
 from skipcast.functions.numbers import finite_or_null
 from skipcast.operators.columns import feature_array
 from skipcast.operators.labels import class_balance, split_labelled
+from skipcast.runtime.session import run_together
 from skipcast.runtime.storage import materialize
 from skipcast.schema import PLAY_KEY, TARGET
 
+T = TypeVar("T")
+
 VECTOR = "_features"
 
 # MLlib's trees reject missing values. A value below all real ones lets one split set them apart.
 MISSING = -1e30
 
+# Every tree level is a Spark job: smaller partitions are all overhead, larger ones strain memory.
 _PARTITION_ROWS = (50_000, 1_000_000)
 
 
@@ -38,14 +43,14 @@ class Matrix:
     """Feature vectors, computed once for all the models that learn from or score them.
 
     ``labelled`` is laid out by id, so that seeded row sampling does not depend on how the input
-    was stored. ``fits_at_once`` is None if concurrent fits leave each other enough room.
+    was stored.
     """
 
     features: tuple[str, ...]
     labelled: DataFrame
     unlabelled: DataFrame
     balancing_weight: float
-    fits_at_once: int | None
+    fills_cluster: bool
 
     @classmethod
     def of(cls, table: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> Matrix:
@@ -65,10 +70,14 @@ class Matrix:
             labelled=materialize(laid_out),
             unlabelled=unlabelled,
             balancing_weight=balance.scale_pos_weight or 1.0,
-            fits_at_once=None if partitions <= cores else 1,
+            fills_cluster=partitions > cores,
         )
 
     @property
     def all_rows(self) -> DataFrame:
         """The labelled and the unlabelled plays together."""
         return self.labelled.unionByName(self.unlabelled)
+
+    def run_fits(self, fits: Sequence[Callable[[], T]]) -> list[T]:
+        """Run fits side by side while one alone leaves cores idle, and else one after another."""
+        return run_together(self.labelled.sparkSession, fits, 1 if self.fills_cluster else None)

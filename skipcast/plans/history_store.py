@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skipcast.operators.history import ORDER_FEATURES, SESSION_FEATURES, add_history
 from skipcast.operators.lookup import SizedTable, join_on, lookup
-from skipcast.runtime.storage import materialize
+from skipcast.runtime.storage import stage
 from skipcast.schema import PLAY_KEY, TIME, USER
 from skipcast.sources.tables import KeyedTable
 
@@ -72,7 +72,7 @@ class HistoryStore:
             .select(*_PLAY_COLUMNS, restart, F.struct(*STORED_FEATURES).alias(_BEFORE))
         )
         added = lookup(arrivals.rows.select(*_PLAY_COLUMNS), restarts, [USER])
-        return materialize(stored.unionByName(added, allowMissingColumns=True))
+        return stage(stored.unionByName(added, allowMissingColumns=True), "affected-plays")
 
 
 def _changed_features(affected: DataFrame) -> DataFrame:

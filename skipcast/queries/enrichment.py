@@ -10,7 +10,7 @@ from skipcast.operators import enrichment
 from skipcast.operators.enrichment import ARTIST_ATTRIBUTES, TRACK_AGE, TRACK_ATTRIBUTES
 from skipcast.operators.medians import exact_median, impute_median
 from skipcast.queries import dataset
-from skipcast.runtime.storage import materialize
+from skipcast.runtime.storage import stage
 from skipcast.schema import ARTIST, PLAY_KEY, SOURCE_ORDER, TRACK
 
 
@@ -50,7 +50,7 @@ def derived_track_features(spark: SparkSession, folder: str) -> DataFrame:
     """The track's age at the time of the play, its tempo class and its length in minutes."""
     plays = _plays_with(spark, folder, "release_year", "tempo", "duration_ms")
     derived = enrichment.derive_track_features(plays)
-    derived = materialize(derived.select(*PLAY_KEY, TRACK_AGE, "af_tempo_bin", "af_duration_min"))
+    derived = stage(derived.select(*PLAY_KEY, TRACK_AGE, "af_tempo_bin", "af_duration_min"), "ages")
     return impute_median(derived, TRACK_AGE, exact_median(derived, TRACK_AGE))
 
 

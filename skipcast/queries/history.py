@@ -12,7 +12,7 @@ from skipcast.operators.columns import CALENDAR_FEATURES, calendar_features, fla
 from skipcast.plans.history_store import STORED_FEATURES, HistoryStore
 from skipcast.plans.holdout_features import GAP, median_training_gap
 from skipcast.queries import dataset
-from skipcast.runtime.storage import materialize, scratch_folder
+from skipcast.runtime.storage import scratch_folder, stage
 from skipcast.schema import FLAG_COLUMNS, IS_TEST, PLAY_KEY, TARGET, USER
 
 
@@ -33,7 +33,7 @@ def capped_previous_gap(spark: SparkSession, folder: str) -> DataFrame:
         dataset.plays_by_outcome(spark, folder),
         lambda scan: {GAP: history.seconds_since_previous(scan)},
     )
-    gaps = materialize(gaps.select(*PLAY_KEY, TARGET, GAP))
+    gaps = stage(gaps.select(*PLAY_KEY, TARGET, GAP), "gaps")
     median = median_training_gap(gaps)
     capped = history.gap_prev_capped(F.col(GAP), median)
     return gaps.select(*PLAY_KEY, capped.alias("dt_prev"), F.lit(median).alias("median_gap"))

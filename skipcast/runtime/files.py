@@ -1,7 +1,11 @@
-"""Read-only questions about paths, on any file system that Spark can reach."""
+"""Paths on any file system that Spark can reach."""
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -33,3 +37,15 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Tell whether a Spark write to ``folder`` ran to its end."""
     return exists(spark, f"{folder}/_SUCCESS")
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new folder of a unique name inside ``parent``, and remove it afterwards."""
+    folder = f"{parent}/temporary-{uuid.uuid4().hex}"
+    file_system, location = _resolve(spark, folder)
+    file_system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)

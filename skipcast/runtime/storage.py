@@ -9,11 +9,18 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skipcast.runtime import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# A property of the thread, so that concurrent jobs in one session keep their tables apart.
+_STAGING_PROPERTY = "skipcast.stagingFolder"
+
 _folder_lock = threading.Lock()
 
 
@@ -40,14 +47,31 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into a reliable checkpoint."""
+    """Compute ``rows`` once, into a reliable checkpoint. Best for aggregates and final results."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
 def stage(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once, into Parquet. Best for wide tables whose readers want few columns."""
+    """Compute ``rows`` once, into Parquet. Best for plays that several passes read in part."""
     spark = rows.sparkSession
-    folder = scratch_folder(spark, purpose)
+    parent = spark.sparkContext.getLocalProperty(_STAGING_PROPERTY) or shared_folder(spark)
+    folder = f"{parent}/{purpose}-{uuid.uuid4().hex}"
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def discarding_staged(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of the block, the tables that ``stage`` wrote for it.
+
+    DataFrames built inside the block must not be used after it.
+    """
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_STAGING_PROPERTY)
+    with files.temporary_folder(spark, shared_folder(spark)) as folder:
+        context.setLocalProperty(_STAGING_PROPERTY, folder)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_STAGING_PROPERTY, outer)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from skipcast.runtime import files
+from skipcast.runtime.storage import discarding_staged
 
 # Keeps a backlog from arriving as one enormous micro-batch.
 _MAX_BATCH_BYTES = 256 * 1024**3
@@ -48,7 +49,7 @@ class StreamingJob(ABC):
         return (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self.process)
+            .foreachBatch(self._process_and_tidy)
             .option("checkpointLocation", f"{self.folder}/progress")
             .trigger(**trigger)
             .start()
@@ -70,3 +71,7 @@ class StreamingJob(ABC):
     @abstractmethod
     def result(self) -> DataFrame:
         """The job's current result."""
+
+    def _process_and_tidy(self, batch: DataFrame, number: int) -> None:
+        with discarding_staged(self.spark):
+            self.process(batch, number)

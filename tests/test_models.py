@@ -125,17 +125,18 @@ def test_a_forest_that_saw_no_skip_scores_zero(matrix):
 
 def test_cross_validation_scores_every_play_once_by_the_right_models(matrix):
     run = cross_val_predict(matrix, BOOSTING, folds=3)
-    assert column(run.scores, "obs_id") == list(range(3_000))
+    scores = run.scores()
+    assert column(scores, "obs_id") == list(range(3_000))
     for fold, fit in enumerate(run.fits):
-        assert 0.7 < fit.auc == pytest.approx(auc_of(run.scores.where(F.col("fold") == fold)))
+        assert 0.7 < fit.auc == pytest.approx(auc_of(scores.where(F.col("fold") == fold)))
     each = [column(model.predict_proba(matrix.unlabelled), "pred_proba") for model in run.models]
-    assert column(run.scores.where("is_test = 1"), "pred_proba") == pytest.approx(np.mean(each, 0))
+    assert column(scores.where("is_test = 1"), "pred_proba") == pytest.approx(np.mean(each, 0))
 
 
 def test_nothing_is_learned_from_noise(table):
     matrix = Matrix.of(table, ["noise"], keep=["fold"])
     run = cross_val_predict(matrix, replace(BOOSTING, rounds=2, max_depth=7), folds=3)
-    assert auc_of(run.scores) == pytest.approx(0.5, abs=0.04)
+    assert auc_of(run.scores()) == pytest.approx(0.5, abs=0.04)
 
 
 def test_unknown_settings_and_missing_labels_are_refused(table):

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from skipcast.operators.validation import InvalidLogError, validate_logs
 from skipcast.queries import dataset
-from skipcast.runtime import storage
-from skipcast.runtime.session import small_table
+from skipcast.runtime import files, storage
+from skipcast.runtime.session import run_together, small_table
 from skipcast.sources import deliveries, outputs
 from skipcast.sources.logs import cast_columns, read_event_log
 from skipcast.sources.side_tables import read_optional_table
@@ -139,6 +139,15 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(urlparse(folder).path in path for path in staged.inputFiles())
 
 
+def test_only_the_tables_staged_inside_a_block_are_discarded(spark):
+    before = storage.stage(spark.range(3), "numbers")
+    with storage.discarding_staged(spark):
+        (inside,) = run_together(spark, [lambda: storage.stage(before, "numbers").inputFiles()])
+    after = storage.stage(spark.range(3), "numbers")
+    assert not any(files.exists(spark, path) for path in inside)
+    assert before.count() == after.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     # Made up for the test: a session on a cluster, with nothing configured.
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
