@@ -26,7 +26,7 @@ from skipcast.plans.saved_model import run_scoring, run_training
 from skipcast.plans.training_log import TrainingLog
 from skipcast.runtime.session import build_session
 from skipcast.runtime.storage import discarding_staged
-from skipcast.sources.deliveries import load_deliveries, read_lines, validate_deliveries
+from skipcast.sources.deliveries import Delivery, read_lines
 from skipcast.sources.logs import read_event_log
 from skipcast.sources.outputs import write_table
 from skipcast.sources.side_tables import read_optional_table
@@ -95,9 +95,9 @@ def score(spark: SparkSession, args: Namespace) -> None:
 
 def load(spark: SparkSession, args: Namespace) -> None:
     """Read delivered log files into a table of plays, a quarantine and a report per file."""
-    lines = read_lines(spark, args.source)
-    load_deliveries(lines, args.output)
-    write_table(validate_deliveries(lines), f"{args.output}/files")
+    delivery = Delivery.of(read_lines(spark, args.source))
+    delivery.write(args.output)
+    write_table(delivery.validate(), f"{args.output}/files")
 
 
 def merge(spark: SparkSession, args: Namespace) -> None:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 MILLISECONDS_PER_MINUTE = 60_000.0
 
+_INT_RANGE = (-(2**31), 2**31 - 1)
 _DECIMAL_NUMBER = r"\A *+[+-]?(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 
 
@@ -64,3 +65,9 @@ def safe_log1p(value: Column) -> Column:
 def lenient_cast(value: Column, data_type: str) -> Column:
     """Cast with null for bad values, also reading integers and flags exported as ``"1.0"``."""
     return F.coalesce(value.try_cast(data_type), value.try_cast("double").try_cast(data_type))
+
+
+def checked_int(value: Column, name: str) -> Column:
+    """Cast to 32 bits, failing the job rather than wrapping around, in ANSI mode or not."""
+    overflow = F.raise_error(f"A value of {name} does not fit into 32 bits")
+    return F.when(~value.between(*_INT_RANGE), overflow).otherwise(value).cast("int")

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from skipcast.functions.numbers import finite_or_null
 from skipcast.operators.columns import feature_array
-from skipcast.operators.labels import class_balance, split_labelled
+from skipcast.operators.labels import balancing_weight, split_labelled
 from skipcast.runtime.session import run_together
-from skipcast.runtime.storage import materialize
+from skipcast.runtime.storage import materialize, materialize_with
 from skipcast.schema import PLAY_KEY, TARGET
 
 T = TypeVar("T")
@@ -55,21 +55,21 @@ class Matrix:
     @classmethod
     def of(cls, table: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> Matrix:
         """Assemble ``features``, keeping each play's key, its target and the ``keep`` columns."""
-        rows = materialize(with_vector(table, features).select(*PLAY_KEY, TARGET, *keep, VECTOR))
-        labelled, unlabelled = split_labelled(rows)
-        balance = class_balance(labelled).first()
-        if not balance.plays:
+        rows = with_vector(table, features).select(*PLAY_KEY, TARGET, *keep, VECTOR)
+        rows, totals = materialize_with(rows, plays=F.count(TARGET), weight=balancing_weight())
+        if not totals["plays"]:
             raise ValueError("There are no labelled plays to learn from")
 
+        labelled, unlabelled = split_labelled(rows)
         cores = table.sparkSession.sparkContext.defaultParallelism
-        most, fewest = (math.ceil(balance.plays / size) for size in _PARTITION_ROWS)
+        most, fewest = (math.ceil(totals["plays"] / size) for size in _PARTITION_ROWS)
         partitions = max(2, fewest, min(most, cores))
         laid_out = labelled.repartition(partitions, *PLAY_KEY).sortWithinPartitions(*PLAY_KEY)
         return cls(
             features=tuple(features),
             labelled=materialize(laid_out),
             unlabelled=unlabelled,
-            balancing_weight=balance.scale_pos_weight or 1.0,
+            balancing_weight=totals["weight"] or 1.0,
             fills_cluster=partitions > cores,
         )
 

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from skipcast.operators.category_stats import CATEGORY, SMOOTHING, key_stats, smoothed_rate
 from skipcast.operators.labels import is_labelled
 from skipcast.operators.lookup import lookup
-from skipcast.operators.splits import FOLDS
-from skipcast.schema import FOLD, SCORE, TARGET
+from skipcast.schema import FOLD, FOLDS, SCORE, TARGET
 
 
 def cross_val_rates(

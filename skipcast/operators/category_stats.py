@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skipcast.operators.labels import is_labelled
-from skipcast.operators.splits import FOLDS
-from skipcast.schema import TARGET
+from skipcast.schema import FOLDS, TARGET
 
 COLUMN_NAME = "column_name"
 CATEGORY = "category"

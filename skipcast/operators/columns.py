@@ -7,7 +7,7 @@ from collections.abc import Collection, Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skipcast.functions.numbers import flag_to_int
+from skipcast.functions.numbers import checked_int, flag_to_int
 from skipcast.functions.times import day_of_week, from_epoch_seconds, hour_of_day, parse_timestamp
 from skipcast.schema import FLAG_COLUMNS, ID, IS_TEST, OFFLINE_TIME, TARGET, TIME, USER
 
@@ -15,7 +15,6 @@ CALENDAR_FEATURES = ("hour", "dow", "is_weekend")
 NEVER_FEATURES = (ID, IS_TEST, TARGET, USER)
 
 _SATURDAY = 5
-_INT_RANGE = (-(2**31), 2**31 - 1)
 
 
 def parse_times(plays: DataFrame) -> DataFrame:
@@ -85,7 +84,5 @@ def narrow_numerics(table: DataFrame, keep: Collection[str] = (ID,)) -> DataFram
         if data_type == "double":
             narrowed[name] = value.cast("float")
         elif data_type == "bigint":
-            overflow = F.raise_error(f"A value of {name} does not fit into 32 bits")
-            checked = F.when(~value.between(*_INT_RANGE), overflow).otherwise(value)
-            narrowed[name] = checked.cast("int")
+            narrowed[name] = checked_int(value, name)
     return table.withColumns(narrowed)

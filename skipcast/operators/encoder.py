@@ -7,102 +7,31 @@ aggregation fits them together and each column is joined once, however many enco
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skipcast.operators.category_stats import CATEGORY, COLUMN_NAME, key_stats, smoothed_rate
+from skipcast.functions.numbers import checked_int
+from skipcast.operators.category_stats import CATEGORY, COLUMN_NAME, key_stats
+from skipcast.operators.encoding_kinds import CODE, Encoding, Ordinal, SkipRate
 from skipcast.operators.labels import label_prior
-from skipcast.operators.lookup import SizedTable, lookup, row_bytes
+from skipcast.operators.lookup import WORD_BYTES, SizedTable, lookup
 from skipcast.operators.ordered_groups import scan_table
-from skipcast.operators.splits import FOLDS
 from skipcast.runtime import files, limits
-from skipcast.runtime.storage import materialize
-from skipcast.schema import PLAY_KEY
+from skipcast.runtime.session import run_together
+from skipcast.runtime.storage import materialize, materialize_with
+from skipcast.schema import FOLDS, PLAY_KEY
 from skipcast.sources.outputs import read_manifest, write_manifest, write_table
 
-UNKNOWN_CODE = -1
+Encodings = Mapping[str, Encoding]
 
-_ENCODED = "_encoded_"
+_FOUND = "_found_"
+_COLUMN_NO = "_column_no"
 # Up to this many large lookups, a shuffle for each is cheaper than one shared join and a regroup.
 _MAX_SEPARATE_SHUFFLES = 4
 
 
-@dataclass(frozen=True)
-class Frequency:
-    """The number of labelled plays with the same value; 0 for a null or unseen one."""
-
-    column: str
-
-    needs = ("plays",)
-
-    def value(self, stats: Column, prior: float) -> Column:
-        return stats["plays"]
-
-    def fallback(self, prior: float) -> float:
-        return 0
-
-
-@dataclass(frozen=True)
-class SkipRate:
-    """The skip rate of labelled plays with the same value; the prior for a null or unseen one.
-
-    Without ``fold`` the rate is in-sample: it includes the play's own target. With it, a play
-    sees the other folds only. A play that has no fold then sees all folds, or gets the prior if
-    ``prior_outside_folds`` is set.
-    """
-
-    column: str
-    smoothing: float = 0.0
-    fold: str | None = None
-    prior_outside_folds: bool = False
-
-    @property
-    def needs(self) -> tuple[str, ...]:
-        return ("plays", "skips", "fold_plays", "fold_skips") if self.fold else ("plays", "skips")
-
-    def value(self, stats: Column, prior: float) -> Column:
-        in_sample = smoothed_rate(stats["skips"], stats["plays"], prior, self.smoothing)
-        if self.fold is None:
-            return in_sample
-        fold = F.col(self.fold)
-        skips = stats["skips"] - F.get(stats["fold_skips"], fold)
-        plays = stats["plays"] - F.get(stats["fold_plays"], fold)
-        rate = F.when(fold.isNotNull(), smoothed_rate(skips, plays, prior, self.smoothing))
-        return rate if self.prior_outside_folds else rate.otherwise(in_sample)
-
-    def fallback(self, prior: float) -> float:
-        return prior
-
-
-@dataclass(frozen=True)
-class Ordinal:
-    """The value's place in the sorted vocabulary, from 0; -1 for a null or unseen one.
-
-    The vocabulary comes from the labelled plays, or from all plays if ``with_unlabelled`` is set.
-    """
-
-    column: str
-    with_unlabelled: bool = False
-
-    needs = ("code",)
-
-    def value(self, stats: Column, prior: float) -> Column:
-        return stats["code"]
-
-    def fallback(self, prior: float) -> float:
-        return UNKNOWN_CODE
-
-
-# An encoding names the fields of a category's statistics that it needs, computes its value from
-# them, and has a fallback for when that value is null.
-Encoding = Frequency | SkipRate | Ordinal
-Encodings = Mapping[str, Encoding]
-
-_KINDS = {kind.__name__: kind for kind in (Frequency, SkipRate, Ordinal)}
-
-
 @dataclass(frozen=True)
 class Encoder:
     """Encodings by output name, with the per-category ``table`` and the prior that serve them."""
@@ -119,21 +48,15 @@ class Encoder:
         """Learn from the labelled plays. ``prior`` defaults to their skip rate."""
         if not encodings:
             raise ValueError("There is nothing to encode")
-        specs = list(encodings.values())
-        if prior is None:
-            prior = label_prior(plays) if any(isinstance(e, SkipRate) for e in specs) else 0.0
-        ordinals = _one_per_column([e for e in specs if isinstance(e, Ordinal)], "with_unlabelled")
-        from_all = [column for column, with_unlabelled in ordinals.items() if with_unlabelled]
-        table = key_stats(plays, _columns(encodings), _fold_columns(encodings), folds, from_all)
-        if ordinals:
-            table = scan_table(
-                table,
-                keys=[COLUMN_NAME],
-                order=[CATEGORY],
-                step=lambda scan: {"code": (scan.position() - 1).cast("int")},
-            )
-        table = materialize(table)
-        return cls(dict(encodings), table, prior, _column_bytes(table, encodings))
+        lacks_prior = prior is None and _of_kind(encodings, SkipRate)
+        fitted_prior, (table, column_bytes) = run_together(
+            plays.sparkSession,
+            [
+                lambda: label_prior(plays) if lacks_prior else float(prior or 0),
+                lambda: _fit_table(plays, encodings, folds),
+            ],
+        )
+        return cls(dict(encodings), table, fitted_prior, column_bytes)
 
     def transform(self, plays: DataFrame, onto: DataFrame | None = None) -> DataFrame:
         """Add every encoding; one that is named like its column replaces that column.
@@ -146,34 +69,27 @@ class Encoder:
         output = list(dict.fromkeys([*rows.columns, *self.encodings]))
         plays, rows = self._with_inputs(plays), self._with_inputs(rows)
         small, large = self._split_by_size()
-        values = {name: F.col(_ENCODED + name) for name in _only(self.encodings, large)}
         if len(large) > _MAX_SEPARATE_SHUFFLES:
-            play_key = [name for name in PLAY_KEY if name in plays.columns]
-            rows = rows.join(self._encode_together(plays, play_key, large), play_key, "left")
+            rows = self._look_up_together(large, plays, rows)
         else:
-            for column in large:
-                rows, found = self._look_up(column, self.table, plays, rows)
-                rows = rows.withColumns({_ENCODED + name: value for name, value in found.items()})
+            rows = self._look_up_each(large, plays, rows)
 
-        table = self.table
+        rest = self
         if large and len(small) > 1:
-            table = materialize(_categories_of(table, small))
-        for column in small:
-            rows, found = self._look_up(column, table, plays, rows)
-            values |= found
-
-        for name, encoding in self.encodings.items():
-            values[name] = F.coalesce(values[name], F.lit(encoding.fallback(self.prior)))
+            # Set the small lookups apart, or each broadcast would read the large ones too.
+            rest = replace(self, table=materialize(self._categories_of(small)))
+        rows = rest._look_up_each(small, plays, rows)
+        values = {
+            name: F.coalesce(_FOUND + name, F.lit(encoding.fallback(self.prior)))
+            for name, encoding in self.encodings.items()
+        }
         return rows.withColumns(values).select(*output)
 
     def save(self, folder: str) -> None:
         """Write the lookup table, the prior and the encodings, replacing earlier output."""
         write_table(self.table, f"{folder}/categories")
-        encodings = {
-            name: {"kind": type(encoding).__name__, **asdict(encoding)}
-            for name, encoding in self.encodings.items()
-        }
-        manifest = {"prior": self.prior, "encodings": encodings}
+        encodings = {name: encoding.to_json() for name, encoding in self.encodings.items()}
+        manifest = {"prior": self.prior, "encodings": encodings, "bytes": self.column_bytes}
         write_manifest(self.table.sparkSession, manifest, f"{folder}/manifest")
 
     @staticmethod
@@ -185,16 +101,13 @@ class Encoder:
     def load(cls, spark: SparkSession, folder: str) -> Encoder:
         """Read what ``save`` wrote."""
         manifest = read_manifest(spark, f"{folder}/manifest")
-        encodings = {
-            name: _KINDS[fields.pop("kind")](**fields)
-            for name, fields in manifest["encodings"].items()
-        }
+        encodings = {name: Encoding.from_json(one) for name, one in manifest["encodings"].items()}
         table = spark.read.parquet(f"{folder}/categories")
-        return cls(encodings, table, manifest["prior"], _column_bytes(table, encodings))
+        return cls(encodings, table, manifest["prior"], manifest["bytes"])
 
     def _with_inputs(self, plays: DataFrame) -> DataFrame:
         """Plays that arrive after fitting have no folds, and may lack a column."""
-        inputs = dict.fromkeys(_columns(self.encodings), "string")
+        inputs = dict.fromkeys(self.column_bytes, "string")
         inputs |= dict.fromkeys(_fold_columns(self.encodings).values(), "int")
         absent = inputs.keys() - plays.columns
         return plays.withColumns({name: F.lit(None).cast(inputs[name]) for name in absent})
@@ -207,56 +120,82 @@ class Encoder:
             (small if room >= 0 else large).append(column)
         return small, large
 
-    def _look_up(
-        self, column: str, table: DataFrame, plays: DataFrame, rows: DataFrame
-    ) -> tuple[DataFrame, dict[str, Column]]:
-        """Join one column's statistics to ``rows``; also returns the values that they give."""
-        encodings, stats = _only(self.encodings, [column]), f"_stats_{column}"
-        side = _categories_of(table, [column]).select(
-            F.col(CATEGORY).alias(column), F.struct(*_needs(encodings)).alias(stats)
-        )
-        joined = lookup(plays, SizedTable(side, self.column_bytes[column]), [column], onto=rows)
-        return joined, {name: e.value(F.col(stats), self.prior) for name, e in encodings.items()}
-
-    def _encode_together(
-        self, plays: DataFrame, play_key: Sequence[str], columns: Sequence[str]
+    def _categories_of(self, columns: Sequence[str]) -> DataFrame:
+        return self.table.where(F.col(COLUMN_NAME).isin(*columns))
+
+    def _look_up_each(self, columns: Sequence[str], plays: DataFrame, rows: DataFrame) -> DataFrame:
+        """Add the values that are found for ``columns``, with one join per column."""
+        for column in columns:
+            entries = (e.entry(self.prior).alias(name) for name, e in self._found([column]).items())
+            side = self._categories_of([column]).select(F.col(CATEGORY).alias(column), *entries)
+            sized = SizedTable(side, self.column_bytes[column])
+            rows = lookup(plays, sized, [column], match_nulls=False, onto=rows)
+        found = self._found(columns)
+        return rows.withColumns({name: e.pick(F.col(name)) for name, e in found.items()})
+
+    def _look_up_together(
+        self, columns: Sequence[str], plays: DataFrame, rows: DataFrame
     ) -> DataFrame:
-        """Look up the non-null values of all ``columns`` in one join and regroup them by play."""
-        encodings = _only(self.encodings, columns)
-        number, stats, key = F.col("_column"), F.col("_stats"), ["_column", CATEGORY]
-        folds = set(_fold_columns(encodings).values())
-        values = plays.select(*play_key, *folds, F.posexplode(F.array(*columns)).alias(*key))
-        table = _categories_of(self.table, columns).select(
-            (F.array_position(F.lit(list(columns)), F.col(COLUMN_NAME)) - 1).alias("_column"),
-            CATEGORY,
-            F.struct(*_needs(encodings)).alias("_stats"),
+        """The same in one join of all non-null values, which are then regrouped by play."""
+        found, key = self._found(columns), [_COLUMN_NO, CATEGORY]
+        play_key = [name for name in PLAY_KEY if name in plays.columns]
+        kept = [*play_key, *set(_fold_columns(found).values())]
+        values = plays.select(*kept, F.posexplode(F.array(*columns)).alias(*key))
+
+        name_of_column = F.col(COLUMN_NAME)
+        number = F.array_position(F.lit(list(columns)), name_of_column).cast("int") - 1
+        entries = (
+            F.when(name_of_column == encoding.column, encoding.entry(self.prior)).alias(name)
+            for name, encoding in found.items()
         )
+        table = self._categories_of(columns).select(number.alias(_COLUMN_NO), CATEGORY, *entries)
         sized = SizedTable(table, sum(self.column_bytes[column] for column in columns))
-        found = lookup(values.where(F.isnotnull(CATEGORY)), sized, key, how="inner")
-        encoded = {
-            _ENCODED + name: F.when(number == columns.index(e.column), e.value(stats, self.prior))
-            for name, e in encodings.items()
-        }
-        # A play's values are now in different tasks, so nothing can be combined before the shuffle.
-        regrouped = found.withColumns(encoded).repartition(*play_key).groupBy(*play_key)
-        return regrouped.agg(*(F.max(name).alias(name) for name in encoded))
+        by_play = (
+            lookup(values.where(F.isnotnull(CATEGORY)), sized, key, how="inner", match_nulls=False)
+            .withColumns({name: encoding.pick(F.col(name)) for name, encoding in found.items()})
+            # A play's values are now in different tasks, so nothing combines before the shuffle.
+            .repartition(*play_key)
+            .groupBy(*play_key)
+            .agg(*(F.max(name).alias(name) for name in found))
+        )
+        return rows.join(by_play, play_key, "left")
 
+    def _found(self, columns: Sequence[str]) -> dict[str, Encoding]:
+        """The encodings of ``columns``, under the names of their values before any fallback."""
+        return {_FOUND + name: e for name, e in self.encodings.items() if e.column in columns}
 
-def _only(encodings: Encodings, columns: Sequence[str]) -> dict[str, Encoding]:
-    return {name: encoding for name, encoding in encodings.items() if encoding.column in columns}
 
+def _fit_table(
+    plays: DataFrame, encodings: Encodings, folds: int
+) -> tuple[DataFrame, dict[str, int]]:
+    """The statistics of every category, and the measured size of each column's lookup."""
+    columns = list(dict.fromkeys(encoding.column for encoding in encodings.values()))
+    fold_columns = _fold_columns(encodings)
+    ordinals = _one_per_column(_of_kind(encodings, Ordinal), "with_unlabelled")
+    from_all = [column for column, with_unlabelled in ordinals.items() if with_unlabelled]
+    table = key_stats(plays, columns, fold_columns, folds, from_all)
+    if ordinals:
+        table = scan_table(table, [COLUMN_NAME], [CATEGORY], lambda scan: {CODE: scan.position()})
+        table = table.withColumn(CODE, checked_int(F.col(CODE) - 1, CODE))
 
-def _columns(encodings: Encodings) -> list[str]:
-    return list(dict.fromkeys(encoding.column for encoding in encodings.values()))
+    def lookup_bytes(column: str) -> Column:
+        own = [encoding for encoding in encodings.values() if encoding.column == column]
+        lists = sum(isinstance(encoding, SkipRate) and bool(encoding.fold) for encoding in own)
+        # A row and a list each have two words of their own, and a list has a rate without a fold.
+        words = 2 + len(own) + lists * (2 + 1 + folds)
+        row = F.octet_length(CATEGORY) + words * WORD_BYTES
+        return F.zeroifnull(F.sum(F.when(F.col(COLUMN_NAME) == column, row)))
 
+    table, totals = materialize_with(table, sizes=F.array(*map(lookup_bytes, columns)))
+    return table, dict(zip(columns, totals["sizes"], strict=True))
 
-def _needs(encodings: Encodings) -> list[str]:
-    return list(dict.fromkeys(field for encoding in encodings.values() for field in encoding.needs))
+
+def _of_kind(encodings: Encodings, kind: type[Encoding]) -> list[Encoding]:
+    return [encoding for encoding in encodings.values() if isinstance(encoding, kind)]
 
 
 def _fold_columns(encodings: Encodings) -> dict[str, str]:
-    by_fold = [e for e in encodings.values() if isinstance(e, SkipRate) and e.fold]
-    return _one_per_column(by_fold, "fold")
+    return _one_per_column([rate for rate in _of_kind(encodings, SkipRate) if rate.fold], "fold")
 
 
 def _one_per_column(encodings: Sequence[Encoding], option: str) -> dict:
@@ -267,19 +206,3 @@ def _one_per_column(encodings: Sequence[Encoding], option: str) -> dict:
         if chosen.setdefault(encoding.column, value) != value:
             raise ValueError(f"The encodings of {encoding.column} disagree on {option}")
     return chosen
-
-
-def _categories_of(table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return table.where(F.col(COLUMN_NAME).isin(*columns))
-
-
-def _column_bytes(table: DataFrame, encodings: Encodings) -> dict[str, int]:
-    """The size of each column's lookup, counting only the fields that its encodings need."""
-    needs = {column: tuple(_needs(_only(encodings, [column]))) for column in _columns(encodings)}
-    layouts = list(set(needs.values()))
-    sizes = [F.sum(row_bytes(table.select(CATEGORY, *fields).schema)) for fields in layouts]
-    measured = dict(table.groupBy(COLUMN_NAME).agg(F.array(*sizes)).collect())
-    return {
-        column: measured[column][layouts.index(fields)] if column in measured else 0
-        for column, fields in needs.items()
-    }

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from skipcast.operators.category_stats import SMOOTHING
 from skipcast.operators.columns import feature_array, order_features
-from skipcast.operators.encoder import Encoder, Encoding, Frequency, Ordinal, SkipRate
+from skipcast.operators.encoder import Encoder
+from skipcast.operators.encoding_kinds import Encoding, Frequency, Ordinal, SkipRate
 from skipcast.operators.labels import is_labelled
 from skipcast.operators.lookup import lookup
 from skipcast.operators.ordered_groups import scan_table
-from skipcast.operators.splits import FOLDS, group_kfold, stratified_kfold
-from skipcast.schema import ARTIST, FOLD, ID, IS_TEST, PLATFORM, TRACK, USER
+from skipcast.operators.splits import group_kfold, stratified_kfold
+from skipcast.schema import ARTIST, FOLD, FOLDS, ID, IS_TEST, PLATFORM, TRACK, USER
 
 FREQUENCY_FEATURES = {"track_freq_all": TRACK, "user_activity_all": USER}
 TARGET_ENCODED_COLUMNS = (PLATFORM, ARTIST)
@@ -99,12 +100,8 @@ def ordinal_encode_all(plays: DataFrame, columns: Iterable[str]) -> DataFrame:
 
 def factorize(plays: DataFrame, column: str, name: str) -> DataFrame:
     """Number the values of ``column``, null included, from 0 in order of their smallest id."""
-    numbered = scan_table(
-        plays.groupBy(column).agg(F.min(ID).alias("_first_id")),
-        keys=[],
-        order=["_first_id", column],
-        step=lambda scan: {name: scan.position() - 1},
-    )
+    values = plays.groupBy(column).agg(F.min(ID).alias("_first"))
+    numbered = scan_table(values, [], ["_first", column], lambda scan: {name: scan.position() - 1})
     return lookup(plays, numbered.select(column, name), [column])
 
 

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from skipcast.functions.numbers import clip, log1p_nonnegative
 from skipcast.functions.times import seconds_between
 from skipcast.operators.labels import is_labelled, label_prior
-from skipcast.operators.ordered_groups import OrderedGroups, Scan, Step
+from skipcast.operators.ordered_groups import OrderedGroups
+from skipcast.operators.scans import Scan, Step
 from skipcast.schema import ARTIST, ID, IS_TEST, TARGET, TIME, TRACK, USER
 
 SESSION_GAP_SECONDS = 30 * 60
@@ -37,6 +38,7 @@ RECENCY_FEATURES = {"user_artist_recency": ARTIST, "user_track_recency": TRACK}
 
 _SORT_TIME = "_sort_time"
 _POSITION = "_position"
+_POSITION_IF_START = f"CASE WHEN new_session = 1 THEN {_POSITION} END"
 _TIME_ORDER = (_SORT_TIME, IS_TEST, ID)
 _ID_ORDER = (ID, IS_TEST)
 _AFTER_ALL_TIMES = 2**63 - 1
@@ -121,16 +123,12 @@ def session_position(scan: Scan) -> Column:
 
 def session_length(scan: Scan) -> Column:
     """The number of plays in the whole session."""
-    next_session = F.coalesce(scan.min_after(_position_if_start()), scan.total(F.lit(1)) + 1)
+    next_session = F.coalesce(scan.next_known(_POSITION_IF_START), scan.total(F.lit(1)) + 1)
     return (next_session - _position_of_session(scan)).cast("int")
 
 
-def _position_if_start() -> Column:
-    return F.when(F.col("new_session") == 1, F.col(_POSITION))
-
-
 def _position_of_session(scan: Scan) -> Column:
-    start = _position_if_start()
+    start = F.expr(_POSITION_IF_START)
     return F.coalesce(start, scan.max_before(start), F.lit(1))
 
 
@@ -174,7 +172,7 @@ def _histories(plays: DataFrame) -> OrderedGroups:
 
 def scan_histories(plays: DataFrame, *steps: Step) -> DataFrame:
     """Add columns of your own, computed over each history in time order."""
-    return _histories(plays).add_columns(*steps).drop(_SORT_TIME)
+    return _histories(plays).with_columns(*steps).rows.drop(_SORT_TIME)
 
 
 def add_history(
@@ -236,9 +234,10 @@ def _compute_history(
         "earlier_labelled": earlier_labelled,
         "user_skip_cummean": partial(expanding_label_mean, prior=prior),
         "prev_target": previous_label,
-        "user_skip_roll5": rolling_label_mean,
     }
-    by_session = {
+    # Only these need a hot history sorted to find its carries, so they share that pass.
+    by_neighbours = {
+        "user_skip_roll5": rolling_label_mean,
         "session_id": session_id,
         "pos_in_session": session_position,
         "session_len": session_length,
@@ -246,18 +245,16 @@ def _compute_history(
 
     histories = _histories(plays)
     if order == "time":
-        sort_columns = _TIME_ORDER
-        rows = histories.add_columns(*_steps(wanted, by_time | by_history, by_session))
+        by_history = by_time | by_history
     else:
-        sort_columns = _ID_ORDER
-        timed = histories.add_columns(*_steps(wanted, by_time))
-        arrivals = histories.subgroups(timed, [], sort_columns, row_id=[ID])
-        rows = arrivals.add_columns(*_steps(wanted, by_history, by_session))
-
+        histories = histories.with_columns(*_steps(wanted, by_time)).regroup([USER], _ID_ORDER)
+    histories = histories.with_columns(*_steps(wanted, by_history, by_neighbours))
     for name, key in RECENCY_FEATURES.items():
         if name in wanted:
-            repeats = histories.subgroups(histories.source, [key], sort_columns, row_id=[ID])
-            rows = repeats.add_columns(*_steps(wanted, {name: key_recency}), onto=rows)
+            repeats = histories.regroup([USER, key], histories.order)
+            histories = repeats.with_columns(*_steps(wanted, {name: key_recency}))
+
+    rows = histories.rows
     if "not_skip_session_change" in wanted:
         rows = rows.withColumn("not_skip_session_change", cross_session_change())
     return rows
@@ -274,10 +271,9 @@ def _steps(wanted: set[str], *stages: Mapping[str, Callable[[Scan], Column]]) ->
 
 def summarize_sessions(plays: DataFrame, session_gap: float = SESSION_GAP_SECONDS) -> DataFrame:
     """One row per listener and session: its span, plays, skips and variety of tracks."""
-    return (
-        add_history(plays, ["session_id"], session_gap=session_gap)
-        .groupBy(USER, "session_id")
-        .agg(
+
+    def summarize(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(USER, "session_id").agg(
             F.min(TIME).alias("session_start"),
             F.max(TIME).alias("session_end"),
             F.count("*").alias("session_len"),
@@ -286,7 +282,12 @@ def summarize_sessions(plays: DataFrame, session_gap: float = SESSION_GAP_SECOND
             F.avg(TARGET).alias("skip_rate"),
             F.count_distinct(TRACK).alias("distinct_tracks"),
         )
+
+    sessions = _histories(plays).with_columns(
+        lambda scan: {"new_session": session_start(scan, session_gap)},
+        lambda scan: {"session_id": session_id(scan)},
     )
+    return sessions.transform(summarize).rows
 
 
 # A weight of e^-45 is far below what a double can add to a rate.
@@ -308,28 +309,27 @@ def label_ema(
     if not 0 < alpha <= 1:
         raise ValueError(f"alpha must be above 0 and at most 1, not {alpha}")
     prior = label_prior(plays) if prior is None else prior
-    histories = _histories(plays)
-    rows = histories.add_columns(
+    histories = _histories(plays).with_columns(
         lambda scan: {
             "_index": scan.position() - 1,
             "_plays": scan.total(F.lit(1)),
             "_excess": F.zeroifnull(scan.previous(F.col(TARGET)) - prior),
         }
     )
-    excess = F.col("_excess")
+    rows, excess = histories.rows, F.col("_excess")
     if alpha < 1:
         log_decay = math.log1p(-alpha)
         block = math.ceil(min(_NEGLIGIBLE_LOG_WEIGHT / log_decay, 2**60))
         index, start = F.col("_index"), F.col("_block_start")
         own_start = index - index % block
-        own_and_next = F.array(own_start, own_start + block)
-        in_blocks = rows.withColumn("_block_start", F.explode(own_and_next))
-        in_blocks = in_blocks.where(start < F.col("_plays"))
+        own_and_next = F.explode(F.array(own_start, own_start + block))
         decay = F.exp((index - start) * log_decay)
-        blocks = histories.subgroups(
-            in_blocks, ["_block_start"], ["_index"], row_id=[ID], max_rows=2 * block
+        rows = (
+            histories.transform(lambda part: part.withColumn("_block_start", own_and_next))
+            .transform(lambda part: part.where(start < F.col("_plays")))
+            .regroup([USER, "_block_start"], ["_index"], max_rows=2 * block)
+            .with_columns(lambda scan: {"_earlier": scan.sum_before(excess / decay)})
+            .rows.where(start == own_start)
         )
-        rows = blocks.add_columns(lambda scan: {"_earlier": scan.sum_before(excess / decay)})
-        rows = rows.where(start == own_start)
         excess = alpha * (excess + decay * F.col("_earlier"))
     return rows.select(*plays.columns, clip(excess + prior, 0.0, 1.0).alias(name))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skipcast.functions.keys import seeded_uniform
@@ -18,7 +18,6 @@ from skipcast.runtime.storage import materialize
 
 PIECES = "_pieces"
 CUTS = "_cuts"
-GROUP_NUMBER = "_hot_group"
 
 # Pieces are smaller than the limit, so that a task which receives several still keeps up.
 _PIECES_PER_LIMIT = 8
@@ -31,18 +30,30 @@ _MAX_PIECES = 2 * _PIECES_PER_LIMIT * limits.MAX_HOT_GROUPS
 
 @dataclass(frozen=True)
 class HotGroups:
-    """One row per hot group, with the total and the largest number of their ``PIECES``."""
+    """One row per hot group, with the total and the largest number of their ``PIECES``.
+
+    ``covers`` is true on every row of a hot group. It compares hashes of the keys, so it needs no
+    join and runs at the scan; an ordinary group that shares a hash is covered as a whole.
+    """
 
     rows: DataFrame
+    covers: Column
     all_pieces: int
     most_pieces: int
 
     @classmethod
-    def among(cls, groups: DataFrame) -> HotGroups | None:
-        """Keep the groups with more pieces than fit into the limit; None if there are none."""
+    def among(cls, groups: DataFrame, keys: Sequence[str]) -> HotGroups | None:
+        """Keep the groups with more pieces than fit into the limit; None if there are none.
+
+        The limit grows with the table, so that about ``MAX_HOT_GROUPS`` at most are collected.
+        """
         rows = materialize(groups.where(F.col(PIECES) > _PIECES_PER_LIMIT))
-        all_pieces, most_pieces = rows.agg(F.sum(PIECES), F.max(PIECES)).first()
-        return cls(rows, all_pieces, most_pieces) if all_pieces else None
+        key_hash = F.xxhash64(*keys)
+        found = rows.select(key_hash, PIECES).collect()
+        if not found:
+            return None
+        hashes, pieces = zip(*found, strict=True)
+        return cls(rows, key_hash.isin(*hashes), sum(pieces), max(pieces))
 
     def for_join(self, per_piece: DataFrame) -> DataFrame:
         """Mark for broadcast a table with one entry per piece at most.
@@ -53,35 +64,44 @@ class HotGroups:
 
 
 @dataclass(frozen=True)
-class RowSample:
-    """A sample in which ``per_piece`` rows stand for one piece of a hot group."""
+class Sampling:
+    """A rule for sampling one table, under which ``per_piece`` rows stand for one piece."""
 
-    rows: DataFrame
+    is_sampled: Column
     per_piece: int
 
-    def hot_keys(self, keys: Sequence[str]) -> HotGroups | None:
+    @classmethod
+    def of(
+        cls, rows: DataFrame, row_id: Sequence[str], table_rows: int | None = None
+    ) -> Sampling | None:
+        """Sample by the hash of ``row_id``; None if the rows are too few for a group to be hot.
+
+        The rows are counted, unless ``table_rows`` gives their number.
+        """
+        table_rows = rows.count() if table_rows is None else table_rows
+        limit = limits.group_rows(rows.sparkSession, table_rows)
+        if table_rows <= limit:
+            return None
+        piece_rows = max(limit // _PIECES_PER_LIMIT, 1)
+        per_piece = min(_SAMPLES_PER_PIECE, piece_rows)
+        return cls(seeded_uniform(_SEED, *row_id) < per_piece / piece_rows, per_piece)
+
+    def hot_keys(self, rows: DataFrame, keys: Sequence[str]) -> HotGroups | None:
         """The hot groups, each with the number of pieces to spread it over."""
-        pieces = F.ceil(F.count("*") / self.per_piece)
-        return HotGroups.among(self.rows.groupBy(*keys).agg(pieces.alias(PIECES)))
+        pieces = F.ceil(F.count("*") / self.per_piece).alias(PIECES)
+        return HotGroups.among(rows.where(self.is_sampled).groupBy(*keys).agg(pieces), keys)
 
-    def hot_ranges(self, keys: Sequence[str], order: Sequence[str]) -> HotGroups | None:
-        """The hot groups, numbered, with the ascending sort keys (``CUTS``) between the pieces."""
+    def hot_ranges(
+        self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]
+    ) -> HotGroups | None:
+        """The hot groups, each with the ascending sort keys (``CUTS``) between the pieces."""
         place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-        return HotGroups.among(
-            self.rows.withColumn("_place", place)
+        ranges = (
+            rows.where(self.is_sampled)
+            .withColumn("_place", place)
             .where(F.col("_place") % self.per_piece == 0)
             .groupBy(*keys)
             .agg(F.sort_array(F.collect_list(F.struct(*order))).alias(CUTS))
-            .withColumns({PIECES: F.size(CUTS) + 1, GROUP_NUMBER: F.monotonically_increasing_id()})
+            .withColumn(PIECES, F.size(CUTS) + 1)
         )
-
-
-def sample_for_hot_groups(rows: DataFrame, row_id: Sequence[str]) -> RowSample | None:
-    """Sample ``rows`` by the hash of ``row_id``; None if they are too few for any to be hot."""
-    table_rows = rows.count()
-    limit = limits.group_rows(rows.sparkSession, table_rows)
-    if table_rows <= limit:
-        return None
-    piece_rows = max(limit // _PIECES_PER_LIMIT, 1)
-    per_piece = min(_SAMPLES_PER_PIECE, piece_rows)
-    return RowSample(rows.where(seeded_uniform(_SEED, *row_id) < per_piece / piece_rows), per_piece)
+        return HotGroups.among(ranges, keys)

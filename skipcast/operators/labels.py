@@ -63,6 +63,12 @@ def count_sides(plays: DataFrame) -> DataFrame:
     return plays.agg(labelled.alias("labelled"), unlabelled.alias(UNLABELLED))
 
 
+def balancing_weight() -> Column:
+    """An aggregate: the weight of a skip under which both classes weigh the same."""
+    skips, others = F.count_if(F.col(TARGET) == 1), F.count_if(F.col(TARGET) == 0)
+    return others / F.greatest(skips, F.lit(1))
+
+
 def class_balance(plays: DataFrame) -> DataFrame:
     """One row with the class counts, the skip rate and the weight that balances the classes."""
     labelled, skips = F.count(TARGET), F.count_if(F.col(TARGET) == 1)
@@ -71,7 +77,7 @@ def class_balance(plays: DataFrame) -> DataFrame:
         skips.alias("skips"),
         (labelled - skips).alias("non_skips"),
         F.coalesce(F.try_divide(skips, labelled), F.lit(0.0)).alias("prior"),
-        ((labelled - skips) / F.greatest(skips, F.lit(1))).alias("scale_pos_weight"),
+        balancing_weight().alias("scale_pos_weight"),
     )
 
 

@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from skipcast.functions.keys import same_keys
-from skipcast.operators.hot_groups import PIECES, sample_for_hot_groups
+from skipcast.operators.hot_groups import PIECES, Sampling
 from skipcast.runtime import limits
-from skipcast.runtime.storage import materialize
+from skipcast.runtime.storage import materialize_with
 from skipcast.schema import ID
 
 _SALT = "_salt"
-_WORD_BYTES = 8
+WORD_BYTES = 8
 
 
 @dataclass(frozen=True)
@@ -34,9 +34,9 @@ class SizedTable:
     @classmethod
     def of(cls, rows: DataFrame) -> SizedTable:
         """Compute ``rows`` once and measure them."""
-        stored = materialize(rows)
-        size, count = stored.agg(F.sum(row_bytes(rows.schema)), F.count("*")).first()
-        return cls(stored, size or 0, count)
+        size = F.zeroifnull(F.sum(row_bytes(rows.schema)))
+        stored, totals = materialize_with(rows, bytes=size, count=F.count("*"))
+        return cls(stored, **totals)
 
     @property
     def is_small(self) -> bool:
@@ -61,7 +61,7 @@ def row_bytes(schema: StructType) -> Column:
 
 
 def _record_bytes(fields: Sequence[tuple[Column, DataType]]) -> Column:
-    size = F.lit(_WORD_BYTES * (len(fields) + 1)).cast("bigint")
+    size = F.lit(WORD_BYTES * (len(fields) + 1)).cast("bigint")
     for value, data_type in fields:
         if isinstance(data_type, (StringType, ArrayType, StructType)):
             size += F.zeroifnull(_content_bytes(value, data_type))
@@ -74,7 +74,7 @@ def _content_bytes(value: Column, data_type: DataType) -> Column:
     if isinstance(data_type, StructType):
         return _record_bytes([(value[field.name], field.dataType) for field in data_type])
     if not isinstance(data_type.elementType, (StringType, ArrayType, StructType)):
-        return (F.array_size(value) + 2) * _WORD_BYTES
+        return (F.array_size(value) + 2) * WORD_BYTES
     return F.aggregate(
         value,
         F.lit(0).cast("bigint"),
@@ -95,21 +95,24 @@ def lookup(
     keys: Sequence[str],
     *,
     how: str = "left",
+    match_nulls: bool = True,
     row_id: Sequence[str] = (ID,),
     onto: DataFrame | None = None,
 ) -> DataFrame:
-    """Attach the columns of ``table``, which has one row per key. Null keys match each other.
+    """Attach the columns of ``table``, which has one row per key.
 
-    ``how`` may also be ``inner``, ``left_semi`` or ``left_anti``. ``row_id`` names columns that
-    tell the rows of one key apart; they spread a hot key. ``onto`` may be ``rows`` with further
-    columns: it is then joined in their place, while the cheaper ``rows`` show the hot keys.
+    ``how`` may also be ``inner``, ``left_semi`` or ``left_anti``. Null keys match each other
+    unless ``match_nulls`` is off, which is cheaper. ``row_id`` names columns that tell the rows
+    of one key apart; they spread a hot key. ``onto`` may be ``rows`` with further columns: it is
+    then joined in their place, while the cheaper ``rows`` show the hot keys.
     """
     onto = rows if onto is None else onto
+    join = join_on if match_nulls else DataFrame.join
     sized = table if isinstance(table, SizedTable) else SizedTable.of(table)
-    sample = None if sized.is_small else sample_for_hot_groups(rows, row_id)
-    hot = sample.hot_keys(keys) if sample else None
+    sampling = None if sized.is_small else Sampling.of(rows, row_id)
+    hot = sampling.hot_keys(rows, keys) if sampling else None
     if hot is None:
-        return join_on(onto, sized.for_join(), keys, how)
+        return join(onto, sized.for_join(), list(keys), how)
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         marked = join_on(side, hot.for_join(hot.rows), keys, "left")
@@ -118,4 +121,4 @@ def lookup(
     pieces = F.coalesce(PIECES, F.lit(1))
     spread = salted(onto, F.pmod(F.xxhash64(*row_id), pieces))
     copied = replace(sized, rows=salted(sized.rows, F.explode(F.sequence(F.lit(0), pieces - 1))))
-    return join_on(spread, copied.for_join(), [*keys, _SALT], how).drop(_SALT)
+    return join(spread, copied.for_join(), [*keys, _SALT], how).drop(_SALT)

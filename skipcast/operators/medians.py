@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skipcast.operators.ordered_groups import scan_table
+from skipcast.operators.scans import Scan
 
 
 def exact_median(rows: DataFrame, column: str) -> float | None:
@@ -16,12 +17,11 @@ def exact_median(rows: DataFrame, column: str) -> float | None:
     """
     counts = rows.groupBy(F.col(column).alias("value")).count().where(F.isnotnull("value"))
     count, below, total = F.col("count"), F.col("below"), F.col("total")
-    placed = scan_table(
-        counts,
-        keys=[],
-        order=["value"],
-        step=lambda scan: {"below": scan.sum_before(count), "total": scan.total(count)},
-    )
+
+    def place(scan: Scan) -> dict[str, Column]:
+        return {"below": scan.sum_before(count), "total": scan.total(count)}
+
+    placed = scan_table(counts, [], ["value"], place)
     middle = placed.where((2 * below <= total) & (2 * (below + count) >= total))
     return middle.agg(F.avg("value")).first()[0]
 

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skipcast.operators.labels import is_labelled
-from skipcast.operators.ordered_groups import OrderedGroups, Scan, scan_table
+from skipcast.operators.ordered_groups import scan_table
+from skipcast.operators.scans import Scan
 from skipcast.operators.sketches import QUANTILE_ACCURACY, limit_sketches
 from skipcast.schema import FOLD, SCORE, TARGET
 
@@ -67,9 +68,9 @@ def approx_roc_auc(scored: DataFrame, by: Sequence[str], score: str = SCORE) ->
             F.max(F.when(~is_skip, F.col("_plays"))).alias("non_skips"),
         )
     )
+    # A group now has at most one row per quantile of each class, so a plain window will do.
     return (
-        OrderedGroups.of(counts, by, ["_score"], max_rows=2 * _AUC_QUANTILES)
-        .add_columns(_others_below)
+        counts.withColumns(_others_below(Scan(by, ["_score"])))
         .groupBy(*by)
         .agg(
             F.zeroifnull(F.max("skips")).alias("skips"),

@@ -1,253 +1,134 @@
 """Window functions over groups of any size.
 
 A plain window sends a whole group to one task, which fails when one account holds a third of
-the log. ``OrderedGroups`` cuts such a group into consecutive segments and runs the window on
-each. What a row needs from other segments (a running total, the last value, ...) is reduced to
-one *carry* row per segment and joined back, so the results equal those of the plain window.
-Without a hot group the plan is the plain window and nothing else.
+the log. ``OrderedGroups`` sets such hot groups apart, cuts them into consecutive segments and
+runs the window on each. What a row needs from other segments (a running total, the last value,
+...) is reduced to one *carry* row per segment and joined back, so the results equal those of
+the plain window. All other groups get the plain window and nothing else.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from itertools import accumulate
+from dataclasses import dataclass, replace
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skipcast.operators.hot_groups import (
-    CUTS,
-    GROUP_NUMBER,
-    PIECES,
-    HotGroups,
-    sample_for_hot_groups,
-)
-from skipcast.operators.lookup import SizedTable, join_on
+from skipcast.operators.hot_groups import CUTS, PIECES, HotGroups, Sampling
+from skipcast.operators.lookup import join_on
+from skipcast.operators.scans import SEGMENT, Scan, SegmentedScan, Step
 from skipcast.runtime import limits
-from skipcast.runtime.storage import materialize
+from skipcast.runtime.storage import materialize, materialize_with
 
-_SEGMENT = "_segment"
-_SEGMENT_KEY = (GROUP_NUMBER, _SEGMENT)
+_SORT_KEY = "_sort_key"
 _WHOLE_TABLE = "_whole_table"
 
 
-class Scan:
-    """What a row can ask about the other rows of its group, in the group's order."""
-
-    def __init__(self, keys: Sequence[str], order: Sequence[str]):
-        group = Window.partitionBy(*keys)
-        self._ordered = group.orderBy(*order)
-        self._before = self._ordered.rowsBetween(Window.unboundedPreceding, -1)
-        self._all = self._ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        # Spark recomputes a frame that ends at the last row for every row, so look back instead.
-        backwards = group.orderBy(*map(F.desc, order))
-        self._after = backwards.rowsBetween(Window.unboundedPreceding, -1)
-
-    def position(self) -> Column:
-        """The row's place, from 1."""
-        return F.row_number().over(self._ordered).cast("bigint")
-
-    def previous(self, value: Column) -> Column:
-        """The value on the row before; null on the first row."""
-        return F.lag(value).over(self._ordered)
-
-    def following(self, value: Column) -> Column:
-        """The value on the row after; null on the last row."""
-        return F.lead(value).over(self._ordered)
-
-    def sum_before(self, value: Column) -> Column:
-        """The sum over all earlier rows; 0 without any value."""
-        return F.coalesce(F.sum(value).over(self._before), F.lit(0))
-
-    def total(self, value: Column) -> Column:
-        """The sum over the whole group."""
-        return F.sum(value).over(self._all)
-
-    def max_before(self, value: Column) -> Column:
-        """The greatest value on an earlier row."""
-        return F.max(value).over(self._before)
-
-    def min_after(self, value: Column) -> Column:
-        """The least value on a later row."""
-        return F.min(value).over(self._after)
-
-    def sum_of_previous(self, value: Column, rows: int) -> Column:
-        """The sum over the up to ``rows`` rows directly before; 0 without any value."""
-        return F.coalesce(F.sum(value).over(self._ordered.rowsBetween(-rows, -1)), F.lit(0))
-
-    def list_of_previous(self, value: Column, rows: int) -> Column:
-        """The non-null values on the up to ``rows`` rows directly before."""
-        return F.collect_list(value).over(self._ordered.rowsBetween(-rows, -1))
-
-
-Columns = dict[str, Column]
-Step = Callable[[Scan], Columns]
-
-
-class _SegmentedScan(Scan):
-    """Answers in two parts: a window over the row's own segment, and a carry from the others.
-
-    The methods return references to both parts and record how to compute them.
-    """
+@dataclass(frozen=True)
+class _Part:
+    """The rows of some groups, and which of those groups are hot."""
 
-    def __init__(self, keys: Sequence[str], order: Sequence[str]):
-        super().__init__([*keys, _SEGMENT], order)
-        self._sort_key = F.struct(*order)
-        self._segments = Scan([GROUP_NUMBER], [_SEGMENT])
-        self._locals: dict[str, Column] = {}
-        self._inputs: dict[str, Column] = {}
-        self._summaries: list[Column] = []
-        self._carries: dict[str, Column] = {}
-
-    def carries(self, hot_rows: DataFrame) -> DataFrame:
-        """One row per segment with every recorded carry."""
-        summaries = hot_rows.withColumns(self._inputs).groupBy(*_SEGMENT_KEY)
-        return summaries.agg(*self._summaries).withColumns(self._carries)
-
-    def evaluate(self, rows: DataFrame, carries: DataFrame, columns: Columns) -> DataFrame:
-        """Add ``columns``, which were built from this scan's answers."""
-        both_parts = rows.withColumns(self._locals).join(carries, list(_SEGMENT_KEY), "left")
-        return both_parts.withColumns(columns).drop(*self._locals, *self._carries)
-
-    def position(self) -> Column:
-        earlier = self._carry(F.lit(1), F.sum, self._segments.sum_before)
-        return self._local(super().position()) + F.zeroifnull(earlier)
-
-    def previous(self, value: Column) -> Column:
-        boxed = F.struct(value.alias("value"))
-        last = self._carry(boxed, lambda v: F.max_by(v, self._sort_key), self._segments.previous)
-        return F.coalesce(self._local(super().previous(boxed)), last)["value"]
-
-    def following(self, value: Column) -> Column:
-        boxed = F.struct(value.alias("value"))
-        first = self._carry(boxed, lambda v: F.min_by(v, self._sort_key), self._segments.following)
-        return F.coalesce(self._local(super().following(boxed)), first)["value"]
-
-    def sum_before(self, value: Column) -> Column:
-        earlier = self._carry(value, F.sum, self._segments.sum_before)
-        return self._local(super().sum_before(value)) + F.zeroifnull(earlier)
-
-    def total(self, value: Column) -> Column:
-        of_all_segments = self._carry(value, F.sum, self._segments.total)
-        return F.coalesce(of_all_segments, self._local(super().total(value)))
-
-    def max_before(self, value: Column) -> Column:
-        earlier = self._carry(value, F.max, self._segments.max_before)
-        return F.greatest(self._local(super().max_before(value)), earlier)
-
-    def min_after(self, value: Column) -> Column:
-        later = self._carry(value, F.min, self._segments.min_after)
-        return F.least(self._local(super().min_after(value)), later)
-
-    def sum_of_previous(self, value: Column, rows: int) -> Column:
-        def sums_of_latest(tail: Column) -> Column:
-            """The sums of the last one, two, ... values before a segment."""
-            entries = F.flatten(self._segments.list_of_previous(tail, rows))
-            latest = F.sort_array(entries, asc=False)["value"]
-            return F.array(*accumulate(F.zeroifnull(F.get(latest, i)) for i in range(rows)))
-
-        ends_segment = F.lead(_SEGMENT, rows).over(self._ordered).isNull()
-        entry = F.struct(self._sort_key.alias("sort_key"), value.alias("value"))
-        sums = self._carry(F.when(ends_segment, entry), F.collect_list, sums_of_latest)
-        lacking = F.get(sums, rows - self._local(F.row_number().over(self._ordered)))
-        return self._local(super().sum_of_previous(value, rows)) + F.zeroifnull(lacking)
-
-    def _local(self, window_value: Column) -> Column:
-        name = f"_local_{len(self._locals)}"
-        self._locals[name] = window_value
-        return F.col(name)
-
-    def _carry(
-        self,
-        value: Column,
-        per_segment: Callable[[Column], Column],
-        across_segments: Callable[[Column], Column],
-    ) -> Column:
-        name = f"_carry_{len(self._carries)}"
-        carry = F.col(name)
-        self._inputs[name] = value
-        self._summaries.append(per_segment(carry).alias(name))
-        self._carries[name] = across_segments(carry)
-        return carry
+    rows: DataFrame
+    hot: HotGroups | None = None
 
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """The groups of ``source`` by ``keys``, each ascending by ``order``, which has no ties."""
+    """Rows in groups by ``keys``, each group ascending by ``order``, which has no ties."""
 
-    source: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    hot: HotGroups | None = None
+    parts: Sequence[_Part]
+    sampling: Sampling | None = None
 
     @classmethod
     def of(
         cls,
-        source: DataFrame,
+        rows: DataFrame,
         keys: Sequence[str],
         order: Sequence[str],
         row_id: Sequence[str] | None = None,
-        max_rows: int | None = None,
+        table_rows: int | None = None,
     ) -> OrderedGroups:
         """Look for hot groups and choose where to cut them.
 
         ``row_id`` may name columns that identify a row more cheaply than ``order`` does.
-        ``max_rows`` is a known bound on the size of a group, which can save the search.
+        ``table_rows`` is the number of rows, if it is known.
         """
-        is_bounded = max_rows is not None and max_rows <= limits.group_rows(source.sparkSession)
-        sample = None if is_bounded else sample_for_hot_groups(source, row_id or [*keys, *order])
-        hot = sample.hot_ranges(keys, order) if sample else None
-        return cls(source, tuple(keys), tuple(order), hot)
-
-    def subgroups(
-        self, source: DataFrame, more_keys: Sequence[str], order: Sequence[str], **options
+        sampling = Sampling.of(rows, row_id or [*keys, *order], table_rows)
+        hot = sampling.hot_ranges(rows, keys, order) if sampling else None
+        parts = [_Part(rows)]
+        if hot:
+            parts = [_Part(rows.where(~hot.covers)), _Part(rows.where(hot.covers), hot)]
+        return cls(tuple(keys), tuple(order), parts, sampling)
+
+    @property
+    def rows(self) -> DataFrame:
+        """All rows, with the columns added so far."""
+        return reduce(DataFrame.unionByName, (part.rows for part in self.parts))
+
+    def with_columns(self, *steps: Step) -> OrderedGroups:
+        """Add each step's columns, all on one shuffle. A step can read those of earlier steps."""
+        parts = [replace(part, rows=self._scan(part, steps)) for part in self.parts]
+        return replace(self, parts=parts)
+
+    def regroup(
+        self, keys: Sequence[str], order: Sequence[str], max_rows: int | None = None
     ) -> OrderedGroups:
-        """The same groups, divided further or ordered otherwise. Only a hot one needs a search."""
-        keys = (*self.keys, *more_keys)
-        if self.hot is None:
-            return OrderedGroups(source, keys, tuple(order))
-        return OrderedGroups.of(source, keys, order, **options)
-
-    def add_columns(self, *steps: Step, onto: DataFrame | None = None) -> DataFrame:
-        """Add each step's columns, all on one shuffle. A step can read those of earlier steps.
+        """Divide the first grouping further, or order it otherwise; only hot groups move again.
 
-        ``onto`` may be ``source`` with further columns. It then receives the results, while the
-        carries still come from the cheaper ``source``.
+        ``max_rows`` is a known bound on the size of a new group, which can save the search.
         """
-        rows = self.source if onto is None else onto
-        if self.hot is None:
+        spark = self.parts[0].rows.sparkSession
+        may_be_hot = max_rows is None or max_rows > limits.group_rows(spark)
+        parts = [
+            _Part(part.rows, self.sampling.hot_ranges(part.rows, keys, order))
+            if part.hot and may_be_hot
+            else _Part(part.rows)
+            for part in self.parts
+        ]
+        return replace(self, keys=tuple(keys), order=tuple(order), parts=parts)
+
+    def transform(self, change: Callable[[DataFrame], DataFrame]) -> OrderedGroups:
+        """Apply a change that stays within groups, and so can reuse their partitioning."""
+        return replace(self, parts=[replace(part, rows=change(part.rows)) for part in self.parts])
+
+    def _scan(self, part: _Part, steps: Sequence[Step]) -> DataFrame:
+        rows, hot = part.rows, part.hot
+        if hot is None or not steps:
             for step in steps:
                 rows = rows.withColumns(step(Scan(self.keys, self.order)))
             return rows
 
-        hot_rows = self._segmented(self.source).where(F.isnotnull(GROUP_NUMBER))
-        rows = self._segmented(rows)
+        rows = self._segmented(rows, hot)
         for step in steps:
-            scan = _SegmentedScan(self.keys, self.order)
+            scan = SegmentedScan(self.keys, self.order)
             columns = step(scan)
-            carries = self.hot.for_join(materialize(scan.carries(hot_rows)))
-            rows, hot_rows = (scan.evaluate(side, carries, columns) for side in (rows, hot_rows))
-        return rows.drop(*_SEGMENT_KEY)
+            carries = materialize(scan.carries(rows.where(hot.covers)))
+            rows = scan.evaluate(rows, hot.for_join(carries), columns)
+        return rows.drop(SEGMENT)
 
-    def _segmented(self, rows: DataFrame) -> DataFrame:
+    def _segmented(self, rows: DataFrame, hot: HotGroups) -> DataFrame:
         """Number each row's segment by a binary search of its group's cuts; 0 without cuts."""
-        cuts = self.hot.for_join(self.hot.rows.drop(PIECES))
-        rows = join_on(rows, cuts, self.keys, "left").withColumn(_SEGMENT, F.lit(0))
-        segment, sort_key = F.col(_SEGMENT), F.struct(*self.order)
-        for power in reversed(range(self.hot.most_pieces.bit_length())):
-            is_past_cut = F.try_element_at(CUTS, segment + 2**power) <= sort_key
-            rows = rows.withColumn(_SEGMENT, segment + F.when(is_past_cut, 2**power).otherwise(0))
-        return rows.drop(CUTS)
+        rows = join_on(rows, hot.for_join(hot.rows.drop(PIECES)), self.keys, "left")
+        rows = rows.withColumns({SEGMENT: F.lit(0), _SORT_KEY: F.struct(*self.order)})
+        segment = F.col(SEGMENT)
+        for power in reversed(range(hot.most_pieces.bit_length())):
+            is_past_cut = F.try_element_at(CUTS, segment + 2**power) <= F.col(_SORT_KEY)
+            rows = rows.withColumn(SEGMENT, segment + F.when(is_past_cut, 2**power).otherwise(0))
+        return rows.drop(CUTS, _SORT_KEY)
 
 
 def scan_table(
-    table: DataFrame, keys: Sequence[str], order: Sequence[str], step: Step
+    table: DataFrame, keys: Sequence[str], order: Sequence[str], *steps: Step
 ) -> DataFrame:
-    """Run one step over a costly table, such as an aggregate, computing the table only once.
+    """Run steps over a costly table, such as an aggregate, computing the table only once.
 
     Without ``keys`` the whole table is one group, which gives global ranks and running totals.
     """
-    sized = SizedTable.of(table if keys else table.withColumn(_WHOLE_TABLE, F.lit(0)))
-    groups = OrderedGroups.of(sized.rows, keys or [_WHOLE_TABLE], order, max_rows=sized.count)
-    return groups.add_columns(step).drop(_WHOLE_TABLE)
+    table = table if keys else table.withColumn(_WHOLE_TABLE, F.lit(0))
+    stored, totals = materialize_with(table, table_rows=F.count("*"))
+    groups = OrderedGroups.of(stored, keys or [_WHOLE_TABLE], order, **totals)
+    return groups.with_columns(*steps).rows.drop(_WHOLE_TABLE)

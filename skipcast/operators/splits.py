@@ -19,13 +19,12 @@ from skipcast.functions.keys import seeded_hash, seeded_uniform
 from skipcast.operators.history import earlier_labelled, scan_histories
 from skipcast.operators.labels import is_labelled
 from skipcast.operators.lookup import lookup
-from skipcast.operators.ordered_groups import Scan
+from skipcast.operators.scans import Scan
 from skipcast.operators.shuffling import find_cuts, piece_number
 from skipcast.runtime.session import small_table
 from skipcast.runtime.storage import materialize
-from skipcast.schema import FOLD, ID, TARGET, USER
+from skipcast.schema import FOLD, FOLDS, ID, TARGET, USER
 
-FOLDS = 5
 SEED = 42
 SAMPLE_SEED = 1234
 SAMPLE_FRACTION = 0.2

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 
 from skipcast.operators import enrichment
 from skipcast.operators.columns import CALENDAR_FEATURES
-from skipcast.operators.encoder import Encoding, Frequency, Ordinal, SkipRate
 from skipcast.operators.encoding import FREQUENCY_FEATURES, target_encodings
+from skipcast.operators.encoding_kinds import Encoding, Frequency, Ordinal, SkipRate
 from skipcast.operators.history import (
     CHANGE_FEATURES,
     ORDER_FEATURES,

@@ -14,8 +14,9 @@ from skipcast.operators.columns import (
     narrow_numerics,
     select_features,
 )
-from skipcast.operators.encoder import Encoder, Ordinal
+from skipcast.operators.encoder import Encoder
 from skipcast.operators.encoding import target_encoding_folds
+from skipcast.operators.encoding_kinds import Ordinal
 from skipcast.operators.enrichment import TRACK_AGE
 from skipcast.operators.history import add_history
 from skipcast.operators.labels import is_labelled, label_prior

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from skipcast.operators import encoding, splits
 from skipcast.operators.category_stats import CATEGORY_KEY, key_stats, smoothed_rate
-from skipcast.operators.encoder import Encoder, Ordinal
+from skipcast.operators.encoder import Encoder
+from skipcast.operators.encoding_kinds import Ordinal
 from skipcast.operators.labels import class_balance, label_prior
 from skipcast.operators.validation import unseen_categories
 from skipcast.plans.feature_sets import ROW_FOLD, USER_FOLD

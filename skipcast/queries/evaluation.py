@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from skipcast.models.rate_model import cross_val_rates
 from skipcast.operators import metrics, sketches
-from skipcast.operators.encoder import Encoder, Frequency
+from skipcast.operators.encoder import Encoder
+from skipcast.operators.encoding_kinds import Frequency
 from skipcast.operators.history import add_history, scan_histories, seconds_since_previous
 from skipcast.operators.labels import is_labelled
 from skipcast.operators.reports import with_every_key

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skipcast.operators.encoder import Encoder, SkipRate
+from skipcast.operators.encoder import Encoder
+from skipcast.operators.encoding_kinds import SkipRate
 from skipcast.operators.labels import UNLABELLED, count_sides, split_labelled
 from skipcast.operators.validation import validate_logs
 from skipcast.plans.job_io import log_report
@@ -12,23 +13,24 @@ from skipcast.plans.training_log import TrainingLog
 from skipcast.queries import dataset
 from skipcast.runtime.storage import scratch_folder
 from skipcast.schema import LOG_TYPES, OFFLINE_TIME, OUTCOME, PLAY_KEY, SCORE, TARGET, TIME, USER
-from skipcast.sources import deliveries, outputs
+from skipcast.sources import outputs
+from skipcast.sources.deliveries import Delivery
 
 
 def read_play_files(spark: SparkSession, folder: str) -> DataFrame:
     """The typed plays of the delivered files. Unreadable lines are stored in a quarantine."""
-    lines = dataset.table(spark, folder, dataset.LINES)
-    return deliveries.load_deliveries(lines, scratch_folder(spark, "deliveries"))[0]
+    plays, _ = _delivery(spark, folder).write(scratch_folder(spark, "deliveries"))
+    return plays
 
 
 def rejected_play_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The delivered lines that could not be read, each with the reason, for the sender to fix."""
-    return deliveries.sort_lines(dataset.table(spark, folder, dataset.LINES))[1]
+    return _delivery(spark, folder).rejected()
 
 
 def validate_play_files(spark: SparkSession, folder: str) -> DataFrame:
     """Per delivered file: its lines by fate, the log columns that it lacks, and a verdict."""
-    return deliveries.validate_deliveries(dataset.table(spark, folder, dataset.LINES))
+    return _delivery(spark, folder).validate()
 
 
 def validate_play_log(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
@@ -71,3 +73,7 @@ def merge_play_files(spark: SparkSession, folder: str) -> DataFrame:
     log.start_from(dataset.training_log(spark, folder))
     log.merge(dataset.table(spark, folder, dataset.LINES))
     return log.read()
+
+
+def _delivery(spark: SparkSession, folder: str) -> Delivery:
+    return Delivery.of(dataset.table(spark, folder, dataset.LINES))

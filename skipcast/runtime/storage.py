@@ -11,8 +11,9 @@ import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from skipcast.runtime import files
 
@@ -52,6 +53,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_with(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """``materialize``, also returning the values of some aggregates, which cost no second pass."""
+    observation = Observation()
+    observed = rows.observe(observation, *(total.alias(name) for name, total in totals.items()))
+    return materialize(observed), observation.get
+
+
 def stage(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once, into Parquet. Best for plays that several passes read in part."""
     spark = rows.sparkSession

@@ -18,6 +18,9 @@ FOLD = "fold"
 SCORE = "pred_proba"
 SOURCE_ORDER = "src_order"
 
+# How many folds there are, unless a caller asks for another number.
+FOLDS = 5
+
 # An id is unique within one log only, so a play is identified by its log as well.
 PLAY_KEY = (ID, IS_TEST)
 

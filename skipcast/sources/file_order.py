@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skipcast.operators.lookup import lookup
 from skipcast.operators.ordered_groups import scan_table
+from skipcast.operators.scans import Scan
 from skipcast.runtime.storage import materialize
 
 FILE_PATH = "_file_path"
@@ -28,12 +29,13 @@ def number_rows(file_scan: DataFrame, name: str, per_file: bool) -> DataFrame:
             }
         )
     )
-    offsets = scan_table(
-        rows.groupBy(*block).agg(F.count("*").alias("rows"), F.min("_serial").alias("first")),
-        keys=block[:1] if per_file else [],
-        order=block[1:] if per_file else block,
-        step=lambda scan: {"_offset": scan.sum_before(F.col("rows")) - F.col("first") + 1},
-    )
+    blocks = rows.groupBy(*block).agg(F.count("*").alias("rows"), F.min("_serial").alias("first"))
+    keys, order = (block[:1], block[1:]) if per_file else ([], block)
+    offsets = scan_table(blocks, keys, order, _block_offset)
     placed = lookup(rows, offsets.select(*block, "_offset"), block, row_id=["_serial"])
     numbered = placed.withColumn(name, F.col("_serial") + F.col("_offset"))
     return numbered.drop("_block_start", "_serial", "_offset")
+
+
+def _block_offset(scan: Scan) -> dict[str, Column]:
+    return {"_offset": scan.sum_before(F.col("rows")) - F.col("first") + 1}

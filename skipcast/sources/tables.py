@@ -83,11 +83,20 @@ class KeyedTable(_VersionedFolder):
 
     After ``compact_after`` sets of changes they are folded into a new snapshot. Earlier folders
     are left for readers that still use them; ``obsolete_folders`` lists them for clean-up.
+    Every file is ordered by the ``sort_by`` columns, so that filters on them skip most of it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], compact_after: int = 32):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        sort_by: Sequence[str] = (),
+        compact_after: int = 32,
+    ):
         super().__init__(spark, path)
         self.key = list(key)
+        self.sort_by = list(sort_by)
         self.compact_after = compact_after
 
     def upsert(self, changes: DataFrame, version: int | None = None) -> None:
@@ -133,3 +142,7 @@ class KeyedTable(_VersionedFolder):
         snapshot = self._writes_to_read()[0].folder
         names = filter(_FOLDER.match, files.list_names(self.spark, self.path))
         return [folder for name in names if (folder := f"{self.path}/{name}") < snapshot]
+
+    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
+        ordered = rows.sortWithinPartitions(self.sort_by) if self.sort_by else rows
+        super()._write(ordered, version, kind)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skipcast.operators.columns import parse_times
 from skipcast.operators.labels import derive_label
 from skipcast.schema import ID, IS_TEST, TARGET
-from skipcast.sources.deliveries import FILE_NAME, LINE_KEY, parse_headers, sort_lines
+from skipcast.sources.deliveries import FILE_NAME, LINE_KEY, Delivery, parse_headers
 from skipcast.sources.tables import AppendTable, KeyedTable
 from skipcast.streaming.job import StreamingJob
 
@@ -30,12 +30,12 @@ class IngestJob(StreamingJob):
         # Later deliveries sort later, so this range lets Parquet skip most of what is stored.
         in_batch = F.col(FILE_NAME).between(*batch.agg(F.min(FILE_NAME), F.max(FILE_NAME)).first())
         self.headers.upsert(parse_headers(batch), number)
-        accepted, rejected = sort_lines(batch, self.headers.read().where(in_batch))
-        plays = derive_label(parse_times(accepted))
+        delivery = Delivery.of(batch, self.headers.read().where(in_batch))
+        plays = derive_label(parse_times(delivery.accepted()))
         leading = [*LINE_KEY, IS_TEST, ID, TARGET]
         plays = plays.select(*leading, *plays.drop(*leading).columns)
         _append_new_lines(self.plays, plays, in_batch, number)
-        _append_new_lines(self.quarantine, rejected, in_batch, number)
+        _append_new_lines(self.quarantine, delivery.rejected(), in_batch, number)
 
     def result(self) -> DataFrame:
         """One row per accepted line."""

@@ -12,8 +12,9 @@ from skipcast.models.boosting import fit_boosted_trees
 from skipcast.models.matrix import Matrix
 from skipcast.models.settings import HOLDOUT_BOOSTING, override
 from skipcast.operators.columns import calendar_features, flags_to_int, parse_times, select_features
-from skipcast.operators.encoder import Encoder, Ordinal
+from skipcast.operators.encoder import Encoder
 from skipcast.operators.encoding import target_encodings
+from skipcast.operators.encoding_kinds import Ordinal
 from skipcast.operators.enrichment import TRACK_ATTRIBUTES, attribute_table
 from skipcast.operators.labels import as_test_plays, as_training_plays
 from skipcast.operators.lookup import SizedTable, lookup

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skipcast.functions.times import seconds_between
+from skipcast.functions.times import SECONDS_PER_DAY, epoch_day, seconds_between
 from skipcast.operators.columns import parse_times
 from skipcast.operators.history import SESSION_GAP_SECONDS
 from skipcast.operators.labels import as_training_plays
 from skipcast.operators.lookup import SizedTable, lookup
-from skipcast.operators.ordered_groups import OrderedGroups, Scan
+from skipcast.operators.ordered_groups import scan_table
+from skipcast.operators.scans import Scan
+from skipcast.runtime.storage import materialize_with
 from skipcast.schema import TARGET, TIME, USER
 from skipcast.sources.tables import DELETED, KeyedTable
 from skipcast.streaming.job import StreamingJob
@@ -18,6 +20,7 @@ from skipcast.streaming.job import StreamingJob
 START = "session_start"
 END = "session_end"
 
+_END_DAY = "end_day"
 _IS_STORED = "is_stored"
 _MERGED_START = "merged_start"
 
@@ -27,12 +30,14 @@ class SessionsJob(StreamingJob):
 
     A batch is first reduced to one span per listener and slot of ``session_gap`` seconds, within
     which no session can end. Those spans and the stored sessions near them are then merged.
+    Sessions are stored in order of the day on which they end, so that Parquet skips those that
+    ended before a batch begins.
     """
 
     def __init__(self, spark: SparkSession, folder: str, session_gap: int = SESSION_GAP_SECONDS):
         super().__init__(spark, folder)
         self.session_gap = session_gap
-        self.sessions = KeyedTable(spark, f"{folder}/sessions", [USER, START])
+        self.sessions = KeyedTable(spark, f"{folder}/sessions", [USER, START], sort_by=[_END_DAY])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         plays = as_training_plays(parse_times(stream))
@@ -41,15 +46,16 @@ class SessionsJob(StreamingJob):
     def process(self, batch: DataFrame, number: int) -> None:
         if number <= self.sessions.version():
             return
-        spans = SizedTable.of(self._spans(batch))
+        spans = self._spans(batch)
         if self.sessions.exists():
-            spans = SizedTable.of(spans.rows.unionByName(self._stored_near(spans.rows)))
-        histories = OrderedGroups.of(spans.rows, [USER], [START, _IS_STORED], max_rows=spans.count)
-        self.sessions.upsert(_changes(histories.add_columns(self._opening, _merged_start)), number)
+            spans = self._with_stored_neighbours(spans)
+        merged = scan_table(spans, [USER], [START, _IS_STORED], self._opening, _merged_start)
+        changes = _changes(merged).withColumn(_END_DAY, epoch_day(F.col(END)))
+        self.sessions.upsert(changes, number)
 
     def result(self) -> DataFrame:
         """One row per session, with its span, plays and skips."""
-        return self.sessions.read()
+        return self.sessions.read().drop(_END_DAY)
 
     def _spans(self, plays: DataFrame) -> DataFrame:
         slot = F.floor(F.unix_seconds(TIME) / self.session_gap).alias("slot")
@@ -61,15 +67,19 @@ class SessionsJob(StreamingJob):
         )
         return spans.drop("slot").withColumn(_IS_STORED, F.lit(False))
 
-    def _stored_near(self, spans: DataFrame) -> DataFrame:
-        """The stored sessions that lie between, or close to, a listener's new spans."""
+    def _with_stored_neighbours(self, spans: DataFrame) -> DataFrame:
+        """Add the stored sessions that lie between, or close to, a listener's new spans."""
+        spans, totals = materialize_with(spans, start=F.zeroifnull(F.min(F.unix_seconds(START))))
+        is_recent = F.col(_END_DAY) >= (totals["start"] - self.session_gap) // SECONDS_PER_DAY
         extents = spans.groupBy(USER).agg(F.min(START).alias("first"), F.max(END).alias("last"))
         extents = SizedTable.of(extents)
-        is_far = self._is_break(END, "first") | self._is_break("last", START)
-        near = self.sessions.read(
-            lambda rows: lookup(rows, extents, [USER], how="inner", row_id=[START]).where(~is_far)
-        )
-        return near.drop("first", "last").withColumn(_IS_STORED, F.lit(True))
+
+        def neighbours(stored: DataFrame) -> DataFrame:
+            own = lookup(stored.where(is_recent), extents, [USER], how="inner", row_id=[START])
+            return own.where(~self._is_break(END, "first") & ~self._is_break("last", START))
+
+        near = self.sessions.read(neighbours).withColumn(_IS_STORED, F.lit(True))
+        return spans.unionByName(near.select(spans.columns))
 
     def _opening(self, scan: Scan) -> dict[str, Column]:
         """A span's start if it opens a session, else null."""

@@ -4,9 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from skipcast.operators import encoding
-from skipcast.operators.encoder import Encoder, Frequency, Ordinal, SkipRate
+from skipcast.operators.encoder import Encoder
+from skipcast.operators.encoding_kinds import Frequency, Ordinal, SkipRate
 from skipcast.operators.labels import class_balance
-from skipcast.queries import dataset, encoding as encoding_queries
+from skipcast.queries import encoding as encoding_queries
+from skipcast.queries import dataset
 from skipcast.runtime import limits
 from skipcast.runtime.session import small_table
 from skipcast.schema import ARTIST, PLATFORM, TRACK

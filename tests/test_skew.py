@@ -38,7 +38,7 @@ def every_question(scan):
         "sum_before": scan.sum_before(value),
         "total": scan.total(value),
         "max_before": scan.max_before(value),
-        "min_after": scan.min_after(value),
+        "next_known": scan.next_known("value"),
         "sum_of_previous": scan.sum_of_previous(value, 5),
     }
 
@@ -55,7 +55,7 @@ def answers_by_hand(values, index):
         "sum_before": sum(known(before)),
         "total": sum(known(values)) if known(values) else None,
         "max_before": max(known(before), default=None),
-        "min_after": min(known(after), default=None),
+        "next_known": next(iter(known(after)), None),
         "sum_of_previous": sum(known(before[-5:])),
     }
 
@@ -71,7 +71,8 @@ def test_scans_equal_brute_force_whatever_the_segment_size(spark, group_rows):
     table = small_table(spark, rows, "key string, place int, value int")
 
     with as_if_large(spark, group_rows):
-        result = OrderedGroups.of(table, ["key"], ["place"]).add_columns(every_question).collect()
+        groups = OrderedGroups.of(table, ["key"], ["place"])
+        result = groups.with_columns(every_question).rows.collect()
 
     assert len(result) == len(rows)
     for row in result:
@@ -82,7 +83,7 @@ def test_scans_equal_brute_force_whatever_the_segment_size(spark, group_rows):
 def test_no_task_scans_a_whole_hot_group(spark, skewed):
     with as_if_large(spark, group_rows=1_000), settings(spark, FIXED_PARTITIONS):
         groups = OrderedGroups.of(skewed, ["key"], ["obs_id"])
-        numbered = groups.add_columns(lambda scan: {"position": scan.position()})
+        numbered = groups.with_columns(lambda scan: {"position": scan.position()}).rows
         assert largest_task_share(numbered, "position") < 0.15
 
 
@@ -90,7 +91,7 @@ def test_without_a_hot_group_the_plan_is_one_plain_window(spark):
     even = spark.range(ROWS).withColumn("key", F.col("id") % 1_000)
     with as_if_large(spark, group_rows=5_000):
         groups = OrderedGroups.of(even, ["key"], ["id"])
-        plan = plan_of(groups.add_columns(lambda scan: {"position": scan.position()}))
+        plan = plan_of(groups.with_columns(lambda scan: {"position": scan.position()}).rows)
     assert plan.count("Exchange") == 1
     assert "Join" not in plan
 

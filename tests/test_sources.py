@@ -105,7 +105,8 @@ def test_lines_are_numbered_per_file(spark, tmp_path):
     write(tmp_path / "1" / "train_data.txt", "obs_id", *map(str, range(2, 2_000)))
     write(tmp_path / "2" / "test_data.txt", "username\tobs_id", "", "a\t3")
     with settings(spark, SMALL_BLOCKS):
-        accepted, rejected = deliveries.sort_lines(deliveries.read_lines(spark, str(tmp_path)))
+        delivery = deliveries.Delivery.of(deliveries.read_lines(spark, str(tmp_path)))
+    accepted, rejected = delivery.accepted(), delivery.rejected()
     assert accepted.where("line_no = obs_id").count() == accepted.count() == 1_999
     assert accepted.where("is_test = 1").select("username").collect() == [("a",)]
     assert rejected.select("line_no", "reason").collect() == [(2, "blank_lines")]
