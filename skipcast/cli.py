@@ -14,10 +14,11 @@ from pyspark.sql import SparkSession
 from skipcast.operators.columns import parse_times
 from skipcast.operators.history import HISTORY_ORDERS
 from skipcast.operators.labels import as_test_plays, as_training_plays
+from skipcast.operators.monitoring import feature_drift
 from skipcast.operators.validation import validate_logs
 from skipcast.plans.baseline_job import run_baseline
 from skipcast.plans.cross_validated_job import RECIPES, Recipe, run_cross_validated
-from skipcast.plans.feature_tables import build_features
+from skipcast.plans.feature_tables import FeatureTable, build_features
 from skipcast.plans.history_store import HistoryStore
 from skipcast.plans.holdout_job import MODEL_KINDS, run_holdout
 from skipcast.plans.job_io import Inputs, log_report, publish
@@ -52,10 +53,13 @@ def check(spark: SparkSession, args: Namespace) -> None:
 
 def features(spark: SparkSession, args: Namespace) -> None:
     """Build and store the feature table of a recipe."""
-    inputs, feature_set = _inputs(args), RECIPES[args.recipe].features
-    plays, sides = inputs.plays(spark), inputs.sides(spark)
-    table = build_features(plays, feature_set, sides, args.history_order)
-    write_table(table.rows, args.output)
+    write_table(_feature_table(spark, args).rows, args.output)
+
+
+def drift(spark: SparkSession, args: Namespace) -> None:
+    """Measure how far each feature of a recipe shifts from the training log to the test log."""
+    table = _feature_table(spark, args)
+    log_report("drift", write_table(feature_drift(table.rows, table.features), args.output))
 
 
 def baseline(spark: SparkSession, args: Namespace) -> None:
@@ -149,6 +153,11 @@ def _inputs(args: Namespace) -> Inputs:
     return Inputs(args.train, args.test, *sides)
 
 
+def _feature_table(spark: SparkSession, args: Namespace) -> FeatureTable:
+    inputs, feature_set = _inputs(args), RECIPES[args.recipe].features
+    return build_features(inputs.plays(spark), feature_set, inputs.sides(spark), args.history_order)
+
+
 def _recipe(args: Namespace) -> Recipe:
     return RECIPES[args.recipe].tuned(dict(args.set), history_order=args.history_order)
 
@@ -198,6 +207,7 @@ _STORED = "--source --output --export"
 _COMMANDS = {
     check: f"{_LOGS} --strict",
     features: f"{_FEATURES} --output",
+    drift: f"{_FEATURES} --output",
     baseline: f"{_LOGS} --output --set --single-file",
     holdout: f"{_LOGS} --output --kind --set --single-file",
     cross_validate: f"{_FEATURES} --output --set --seeds --single-file",

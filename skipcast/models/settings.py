@@ -38,12 +38,17 @@ class BoostingSettings:
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """A random forest. ``features_per_split`` takes MLlib's values, such as ``"sqrt"`` or 3."""
+    """A random forest. ``features_per_split`` takes MLlib's values, such as ``"sqrt"`` or 3.
+
+    Fully grown trees are as large as their data, yet the forest has to fit on every executor. So
+    a leaf must hold enough of the plays to keep all trees together within ``max_leaves``.
+    """
 
     trees: int
     max_depth: int = MAX_TREE_DEPTH
     features_per_split: str | float = "sqrt"
     min_leaf_rows: int = 1
+    max_leaves: int = 5_000_000
     bootstrap: bool = True
     max_bins: int = 64
     seed: int = 42

@@ -43,6 +43,7 @@ ARTIST_ATTRIBUTES = {
 
 # Beats per minute that separate slow, moderate, fast and very fast tracks.
 TEMPO_EDGES = (0, 80, 110, 140, 300)
+RELEASE_YEAR = TRACK_ATTRIBUTES["release_year"]
 TRACK_AGE = "af_track_age_days"
 
 # Ways to find a play's artist, best first: the play's column and the side table's column.
@@ -131,8 +132,8 @@ def derive_track_features(plays: DataFrame) -> DataFrame:
     """
     present = set(plays.columns)
     derived = {}
-    if {"af_release_year", TIME} <= present:
-        derived[TRACK_AGE] = age_days(F.col("af_release_year"), F.col(TIME))
+    if {RELEASE_YEAR, TIME} <= present:
+        derived[TRACK_AGE] = age_days(F.col(RELEASE_YEAR), F.col(TIME))
     if "af_tempo" in present:
         derived["af_tempo_bin"] = bin_values(F.col("af_tempo"), TEMPO_EDGES)
     if "af_duration_ms" in present:

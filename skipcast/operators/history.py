@@ -165,6 +165,14 @@ def key_recency(scan: Scan) -> Column:
     return log1p_nonnegative(seconds_since_previous(scan))
 
 
+def order_events(plays: DataFrame) -> DataFrame:
+    """Sort plays for output: by listener, nulls last, and each history in time order.
+
+    Spark cuts the whole sort key into ranges, so a hot listener is spread over several tasks.
+    """
+    return plays.orderBy(F.asc_nulls_last(USER), F.asc_nulls_last(TIME), IS_TEST, ID)
+
+
 def _histories(plays: DataFrame) -> OrderedGroups:
     sort_time = F.coalesce(F.unix_micros(TIME), F.lit(_AFTER_ALL_TIMES))
     return OrderedGroups.of(plays.withColumn(_SORT_TIME, sort_time), [USER], _TIME_ORDER, [ID])
@@ -249,6 +257,8 @@ def _compute_history(
     else:
         histories = histories.with_columns(*_steps(wanted, by_time)).regroup([USER], _ID_ORDER)
     histories = histories.with_columns(*_steps(wanted, by_history, by_neighbours))
+    if wanted == RECENCY_FEATURES.keys():
+        histories = histories.gathered()
     for name, key in RECENCY_FEATURES.items():
         if name in wanted:
             repeats = histories.regroup([USER, key], histories.order)

@@ -74,6 +74,11 @@ class OrderedGroups:
         parts = [replace(part, rows=self._scan(part, steps)) for part in self.parts]
         return replace(self, parts=parts)
 
+    def gathered(self) -> OrderedGroups:
+        """Shuffle the ordinary groups by key, as a step would, for several regroupings to share."""
+        parts = [p if p.hot else _Part(p.rows.repartition(*self.keys)) for p in self.parts]
+        return replace(self, parts=parts)
+
     def regroup(
         self, keys: Sequence[str], order: Sequence[str], max_rows: int | None = None
     ) -> OrderedGroups:

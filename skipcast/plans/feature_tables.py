@@ -16,12 +16,10 @@ from skipcast.operators.columns import (
 )
 from skipcast.operators.encoder import Encoder
 from skipcast.operators.encoding import target_encoding_folds
-from skipcast.operators.encoding_kinds import Ordinal
-from skipcast.operators.enrichment import TRACK_AGE
 from skipcast.operators.history import add_history
 from skipcast.operators.labels import is_labelled, label_prior
-from skipcast.operators.medians import exact_median, impute_median
 from skipcast.operators.splits import kfold_rule
+from skipcast.plans.attributes import Attributes
 from skipcast.plans.feature_sets import (
     FREQUENCIES,
     ROW_FOLD,
@@ -31,8 +29,7 @@ from skipcast.plans.feature_sets import (
     FeatureSet,
 )
 from skipcast.runtime.session import run_together
-from skipcast.runtime.storage import stage
-from skipcast.schema import ARTIST, PLAY_KEY, TARGET, TIME, TRACK, USER
+from skipcast.schema import PLAY_KEY, TARGET, USER
 from skipcast.sources.outputs import read_manifest, write_manifest
 from skipcast.sources.side_tables import NO_SIDE_TABLES, SideTables
 
@@ -126,7 +123,7 @@ def apply_features(
     """
     history = add_history(plays, feature_set.history, order=history_order, prior=lookups.prior)
     new_plays = plays.where(~is_labelled())
-    attributes = _attributes(new_plays, feature_set, sides)
+    attributes = Attributes.of(new_plays, feature_set, sides)
     return _assemble(new_plays, history.where(~is_labelled()), attributes, feature_set, lookups, [])
 
 
@@ -144,56 +141,35 @@ def _prior_and_folds(plays: DataFrame, feature_set: FeatureSet) -> tuple[float,
     return prior, folded.withColumns(row_folds)
 
 
-def _attributes(plays: DataFrame, feature_set: FeatureSet, sides: SideTables) -> DataFrame | None:
-    """The plays' keys and targets with their side-table attributes; None if there are none.
-
-    The side tables are joined to these few columns rather than to the wide rows.
-    """
-    if feature_set.attributes is None:
-        return None
-    inputs = select_features(plays, [*PLAY_KEY, TARGET, TIME, TRACK, ARTIST])
-    enriched = feature_set.attributes(inputs, sides)
-    return None if enriched.columns == inputs.columns else enriched.drop(TIME, TRACK, ARTIST)
-
-
 def _fit_attributes(
     plays: DataFrame, feature_set: FeatureSet, sides: SideTables
-) -> tuple[DataFrame | None, Encoder | None, float | None]:
-    attributes = _attributes(plays, feature_set, sides)
+) -> tuple[Attributes | None, Encoder | None, float | None]:
+    attributes = Attributes.of(plays, feature_set, sides)
     if attributes is None:
         return None, None, None
-    codes = {name: Ordinal(name) for name, data_type in attributes.dtypes if data_type == "string"}
-    has_age = TRACK_AGE in attributes.columns
-    if codes or has_age:
-        attributes = stage(attributes, "attributes")
-    encoder = Encoder.fit(attributes, codes) if codes else None
-    return attributes, encoder, exact_median(attributes, TRACK_AGE) if has_age else None
+    fits = [attributes.fit_codes, attributes.median_track_age]
+    return attributes, *run_together(plays.sparkSession, fits)
 
 
 def _assemble(
     plays: DataFrame,
     history: DataFrame,
-    attributes: DataFrame | None,
+    attributes: Attributes | None,
     feature_set: FeatureSet,
     lookups: Lookups,
     keep: Sequence[str],
 ) -> FeatureTable:
-    rows = flags_to_int(calendar_features(history))
+    rows, wishes = history, feature_set.log_features
+    if attributes:
+        rows = attributes.attach(history, lookups.attribute_encoder, lookups.median_track_age)
+        wishes += rows.drop(*history.columns).columns
+    rows = flags_to_int(calendar_features(rows))
     if lookups.log_encoder:
         rows = lookups.log_encoder.transform(plays, onto=rows)
-    wishes = feature_set.log_features
+
     absent = _ZERO_IF_ABSENT.keys() & set(wishes).difference(rows.columns)
     rows = rows.withColumns({name: F.lit(0).cast(_ZERO_IF_ABSENT[name]) for name in absent})
-    present = set(rows.columns)
-    features = [name for name in wishes if name in present]
+    features = select_features(rows, wishes).columns
     leading = [*PLAY_KEY, TARGET] if USER in features else [*PLAY_KEY, TARGET, USER]
     rows = select_features(rows, [*leading, *keep, *features])
-
-    if attributes is not None:
-        if lookups.attribute_encoder:
-            attributes = lookups.attribute_encoder.transform(attributes)
-        if TRACK_AGE in attributes.columns:
-            attributes = impute_median(attributes, TRACK_AGE, lookups.median_track_age)
-        features += attributes.drop(*PLAY_KEY, TARGET).columns
-        rows = rows.join(attributes.drop(TARGET), list(PLAY_KEY))
     return FeatureTable(narrow_numerics(rows) if feature_set.narrow else rows, features, lookups)

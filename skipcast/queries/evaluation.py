@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skipcast.models.rate_model import cross_val_rates
-from skipcast.operators import metrics, sketches
+from skipcast.operators import metrics, monitoring, sketches
 from skipcast.operators.encoder import Encoder
 from skipcast.operators.encoding_kinds import Frequency
 from skipcast.operators.history import add_history, scan_histories, seconds_since_previous
 from skipcast.operators.labels import is_labelled
 from skipcast.operators.reports import with_every_key
 from skipcast.operators.splits import IS_VALIDATION, first_id_folds, temporal_holdout
+from skipcast.plans.feature_sets import COMPACT
+from skipcast.plans.feature_tables import build_features
 from skipcast.plans.holdout_features import GAP, fit_artist_stats
 from skipcast.queries import dataset
 from skipcast.runtime.storage import materialize, stage
@@ -66,6 +68,17 @@ def auc_by_user(spark: SparkSession, folder: str) -> DataFrame:
     return aucs.select(USER, "plays", "skips", "mean_score", "auc")
 
 
+def score_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """The rate baseline's out-of-fold scores beside the true skip rate, per band of scores."""
+    return monitoring.calibration(_out_of_fold_scores(spark, folder))
+
+
+def feature_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each compact feature's distribution in the test log lies from that in training."""
+    table = build_features(dataset.plays(spark, folder), COMPACT)
+    return monitoring.feature_drift(table.rows, table.features)
+
+
 def approx_gap_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated quantiles of the gaps between plays, to choose a fill value or a session gap."""
     plays = dataset.plays_by_outcome(spark, folder)

@@ -67,3 +67,13 @@ AUC_BY_USER_SQL = f"""
 WITH {_ROUNDED_SCORES}
 SELECT username, plays, skips, mean_score, auc FROM ({auc_of("scored", "username")})
 """
+
+CALIBRATION_SQL = f"""
+WITH {_ROUNDED_SCORES}
+SELECT least(floor(score * 20), 19)::INT AS band, count(*) AS plays, sum(target)::BIGINT AS skips,
+       avg(score) AS mean_score, avg(target) AS skip_rate,
+       avg((score - target) ** 2) AS brier_score,
+       avg(-ln(greatest(abs(1 - target - score), 1e-15))) AS log_loss
+FROM scored
+GROUP BY band
+"""

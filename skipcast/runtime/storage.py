@@ -6,6 +6,7 @@ intermediate result is lost with an executor.
 
 from __future__ import annotations
 
+import json
 import tempfile
 import threading
 import uuid
@@ -13,7 +14,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from skipcast.runtime import files
 
@@ -54,10 +55,15 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_with(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """``materialize``, also returning the values of some aggregates, which cost no second pass."""
-    observation = Observation()
-    observed = rows.observe(observation, *(total.alias(name) for name, total in totals.items()))
-    return materialize(observed), observation.get
+    """``materialize``, also returning some numeric aggregates, which cost no second pass.
+
+    They are read from the finished plan. An ``Observation`` would wait for a listener event that
+    a busy cluster may drop, and would leave the session unusable for some MLlib models.
+    """
+    name = f"totals_{uuid.uuid4().hex}"
+    observed = rows.observe(name, *(total.alias(alias) for alias, total in totals.items()))
+    stored = materialize(observed)
+    return stored, json.loads(observed._jdf.queryExecution().observedMetrics().apply(name).json())
 
 
 def stage(rows: DataFrame, purpose: str) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,11 +53,11 @@ class _VersionedFolder:
                 if match[2] == "snapshot":
                     return
 
-    def _live_writes(self) -> list[_Write]:
-        return list(self._newest_first())[::-1]
+    def _live_writes(self, since: int = 0) -> list[_Write]:
+        return list(takewhile(lambda write: write.version >= since, self._newest_first()))[::-1]
 
-    def _writes_to_read(self) -> list[_Write]:
-        writes = self._live_writes()
+    def _writes_to_read(self, since: int = 0) -> list[_Write]:
+        writes = self._live_writes(since)
         if not writes:
             raise FileNotFoundError(f"Nothing has been written to {self.path}")
         return writes
@@ -73,9 +74,9 @@ class AppendTable(_VersionedFolder):
         if version > self.version():
             self._write(rows, version, "changes")
 
-    def read(self) -> DataFrame:
-        """All rows."""
-        return self.spark.read.parquet(*(write.folder for write in self._writes_to_read()))
+    def read(self, since: int = 0) -> DataFrame:
+        """The rows of all versions from ``since`` on."""
+        return self.spark.read.parquet(*(write.folder for write in self._writes_to_read(since)))
 
 
 class KeyedTable(_VersionedFolder):

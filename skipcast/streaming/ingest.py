@@ -2,48 +2,71 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skipcast.operators.columns import parse_times
 from skipcast.operators.labels import derive_label
+from skipcast.runtime.session import run_together
+from skipcast.runtime.storage import materialize_with
 from skipcast.schema import ID, IS_TEST, TARGET
 from skipcast.sources.deliveries import FILE_NAME, LINE_KEY, Delivery, parse_headers
 from skipcast.sources.tables import AppendTable, KeyedTable
 from skipcast.streaming.job import StreamingJob
 
+_FIRST_BATCH = "first_batch"
+
 
 class IngestJob(StreamingJob):
     """Turns a stream of lines into one typed, labelled table of plays and a quarantine.
 
     A file's header must arrive no later than its other lines. A line may come again at any time
-    and counts once; repeats are found in the stored tables, so no state grows in the executors.
+    and counts once. Repeats are found in the stored tables, so no state grows in the executors,
+    and only the batches since a file first appeared are searched: none for a new file.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.headers = KeyedTable(spark, f"{folder}/headers", [FILE_NAME])
+        self.files = KeyedTable(spark, f"{folder}/files", [FILE_NAME])
         self.plays = AppendTable(spark, f"{folder}/plays")
         self.quarantine = AppendTable(spark, f"{folder}/quarantine")
 
     def process(self, batch: DataFrame, number: int) -> None:
-        # Later deliveries sort later, so this range lets Parquet skip most of what is stored.
-        in_batch = F.col(FILE_NAME).between(*batch.agg(F.min(FILE_NAME), F.max(FILE_NAME)).first())
-        self.headers.upsert(parse_headers(batch), number)
-        delivery = Delivery.of(batch, self.headers.read().where(in_batch))
+        since = F.coalesce(F.min(_FIRST_BATCH), F.lit(number))
+        files, totals = materialize_with(self._files_of(batch, number), since=since)
+        delivery = Delivery.of(batch, headers=files.drop(_FIRST_BATCH))
         plays = derive_label(parse_times(delivery.accepted()))
         leading = [*LINE_KEY, IS_TEST, ID, TARGET]
         plays = plays.select(*leading, *plays.drop(*leading).columns)
-        _append_new_lines(self.plays, plays, in_batch, number)
-        _append_new_lines(self.quarantine, delivery.rejected(), in_batch, number)
+        append = partial(_append_new_lines, since=totals["since"], number=number)
+        run_together(
+            self.spark,
+            [
+                lambda: self.files.upsert(files, number),
+                lambda: append(self.plays, plays),
+                lambda: append(self.quarantine, delivery.rejected()),
+            ],
+        )
 
     def result(self) -> DataFrame:
         """One row per accepted line."""
         return self.plays.read()
 
+    def _files_of(self, batch: DataFrame, number: int) -> DataFrame:
+        """The batch's files, each with its header and the batch in which it first appeared."""
+        names, headers = batch.select(FILE_NAME).distinct(), parse_headers(batch)
+        facts = names.withColumn(_FIRST_BATCH, F.lit(number).cast("bigint"))
+        facts = facts.unionByName(headers, allowMissingColumns=True)
+        if self.files.exists():
+            known = self.files.read(lambda files: files.join(names, FILE_NAME, "left_semi"))
+            facts = facts.unionByName(known)
+        merged = (F.min(name).alias(name) for name in facts.drop(FILE_NAME).columns)
+        return facts.groupBy(FILE_NAME).agg(*merged)
+
 
-def _append_new_lines(table: AppendTable, lines: DataFrame, in_batch: Column, number: int) -> None:
-    if table.exists():
-        stored = table.read().where(in_batch).select(*LINE_KEY)
-        lines = lines.join(stored, list(LINE_KEY), "left_anti")
+def _append_new_lines(table: AppendTable, lines: DataFrame, since: int, number: int) -> None:
+    if since <= table.version():
+        lines = lines.join(table.read(since).select(*LINE_KEY), list(LINE_KEY), "left_anti")
     table.append(lines, number)

@@ -32,18 +32,13 @@ class UserStateJob(StreamingJob):
     def process(self, batch: DataFrame, number: int) -> None:
         if number <= self.states.version():
             return
-        parts = _partial_states(batch)
+        states = _merge(_partial_states(batch))
         if self.states.exists():
-            users = SizedTable.of(batch.select(USER).distinct()).for_join()
-            known = self.states.read(lambda states: join_on(states, users, [USER], "left_semi"))
-            parts = parts.unionByName(known)
-        latest_first = F.sort_array(F.flatten(F.collect_list("recent")), asc=False)
-        merged = parts.groupBy(USER).agg(
-            F.sum("plays").alias("plays"),
-            F.sum("skips").alias("skips"),
-            F.slice(latest_first, 1, RECENT_PLAYS).alias("recent"),
-        )
-        self.states.upsert(merged, number)
+            news = SizedTable.of(states)
+            users = news.for_join().select(USER)
+            known = self.states.read(lambda stored: join_on(stored, users, [USER], "left_semi"))
+            states = _merge(news.rows.unionByName(known))
+        self.states.upsert(states, number)
 
     def result(self) -> DataFrame:
         """One row per listener: their last play, and their skip rate overall and recently."""
@@ -71,5 +66,15 @@ def _partial_states(plays: DataFrame) -> DataFrame:
     return counts.unionByName(recent, allowMissingColumns=True)
 
 
+def _merge(states: DataFrame) -> DataFrame:
+    """Combine the few partial states of each listener into one."""
+    latest_first = F.sort_array(F.flatten(F.collect_list("recent")), asc=False)
+    return states.groupBy(USER).agg(
+        F.sum("plays").alias("plays"),
+        F.sum("skips").alias("skips"),
+        F.slice(latest_first, 1, RECENT_PLAYS).alias("recent"),
+    )
+
+
 def _mean(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0), lambda total, number: total + number) / F.size(numbers)

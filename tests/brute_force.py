@@ -31,3 +31,11 @@ def out_of_fold_rates(
         else:
             rates.append((sum(seen) + smoothing * prior) / (len(seen) + smoothing))
     return rates
+
+
+def largest_share_gap(left: Sequence[float], right: Sequence[float]) -> float | None:
+    """Try every value as a threshold and compare the two sides' shares up to it."""
+    left, right = np.asarray(left), np.asarray(right)
+    if not left.size or not right.size:
+        return None
+    return max(abs((left <= value).mean() - (right <= value).mean()) for value in {*left, *right})

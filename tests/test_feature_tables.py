@@ -9,7 +9,7 @@ from skipcast.plans.feature_tables import Lookups, apply_features, build_feature
 from skipcast.queries import dataset, encoding_sql, enrichment_sql, feature_tables, history_sql
 from skipcast.schema import ARTIST, PLATFORM, TRACK
 from tests.brute_force import out_of_fold_rates
-from tests.support import as_if_large, assert_same_table, run_sql
+from tests.support import as_if_large, assert_same_table, plan_of, run_sql
 
 COMMON = [
     history_sql.ORDER_AND_GAPS_SQL,
@@ -39,9 +39,10 @@ RATES = {
         (feature_tables.grouped_cv_feature_table, GROUPED, 4 + 32, False),
         (feature_tables.session_feature_table, SESSION, 6 + 38, False),
         (feature_tables.enriched_feature_table, ENRICHED, 6 + 62, False),
+        (feature_tables.enriched_feature_table, ENRICHED, 6 + 62, True),
         (feature_tables.recency_feature_table, RECENCY, 6 + 52, True),
     ],
-    ids=["grouped", "session", "enriched", "recency as if large"],
+    ids=["grouped", "session", "enriched", "enriched as if large", "recency as if large"],
 )
 def test_columns_equal_their_definitions(spark, awkward_folder, query, statements, columns, large):
     with as_if_large(spark) if large else nullcontext():
@@ -91,3 +92,11 @@ def test_absent_columns_and_side_tables_are_tolerated(spark, tiny_folder):
     }
     constant = table.rows.groupBy("track_skip_ratio", "user_activity_all", "shuffle", "hour")
     assert constant.count().collect() == [(0.0, 0, 0, None, 1_250)]
+
+
+@pytest.mark.parametrize("name", ["enriched", "recency"])
+def test_with_small_lookups_the_plays_are_shuffled_once(spark, tiny_folder, name):
+    inputs = dataset.inputs(tiny_folder)
+    plays, sides = inputs.plays(spark), inputs.sides(spark)
+    table = build_features(plays, feature_sets.FEATURE_SETS[name], sides)
+    assert plan_of(table.rows).count("Exchange hashpartitioning") == 1

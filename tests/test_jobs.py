@@ -77,7 +77,7 @@ def test_cross_validated_job(spark, sample_folder, tmp_path, name):
     pooled = brute_force.auc(scores.target, scores.pred_proba)
     assert pooled > 0.7
     assert summary == pytest.approx((folds.auc.mean(), folds.auc.std(ddof=0), pooled))
-    assert folds.plays.sum() == 10_000
+    assert folds.plays.sum() == result.reports["calibration"].toPandas().plays.sum() == 10_000
     assert result.reports["importances"].where("feature = 'user_dt_prev'").first().importance > 0
 
     split = splits.stratified_user_folds if recipe.stratified else splits.user_folds

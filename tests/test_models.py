@@ -7,6 +7,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from skipcast.models import early_stopping
@@ -118,6 +119,18 @@ def test_a_forest_learns_the_signal(matrix):
     assert auc_of(forest.predict_proba(matrix.labelled.where("fold = 0"))) > 0.7
 
 
+def test_a_forest_stays_within_its_leaves_however_deep_it_may_grow(matrix):
+    forest = fit_random_forest(matrix, ForestSettings(trees=4, max_leaves=100))
+    leaves = (forest.ensemble.totalNumNodes + 4) // 2
+    assert 20 < leaves <= 100
+
+
+def test_a_forest_scores_in_a_session_that_observes_metrics(spark, matrix):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    forest = fit_random_forest(matrix, ForestSettings(trees=2, max_depth=2))
+    assert len(column(forest.predict_proba(matrix.unlabelled), "pred_proba")) == 300
+
+
 def test_a_forest_that_saw_no_skip_scores_zero(matrix):
     forest = fit_random_forest(matrix, ForestSettings(trees=2), F.col("target") == 0)
     assert set(column(forest.predict_proba(matrix.unlabelled), "pred_proba")) == {0.0}

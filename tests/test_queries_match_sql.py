@@ -72,6 +72,7 @@ STATEMENTS = {
     evaluation.rate_model_cv_scores: evaluation_sql.RATE_MODEL_SCORES_SQL,
     evaluation.cv_auc_summary: evaluation_sql.FOLD_AUC_SUMMARY_SQL,
     evaluation.auc_by_user: evaluation_sql.AUC_BY_USER_SQL,
+    evaluation.score_calibration: evaluation_sql.CALIBRATION_SQL,
     streams.stream_ingest_play_files: streams_sql.INGESTED_PLAYS_SQL,
     streams.stream_sessions: streams_sql.SESSION_SPANS_SQL,
     streams.stream_user_state: streams_sql.USER_STATES_SQL,

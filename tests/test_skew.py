@@ -96,6 +96,20 @@ def test_without_a_hot_group_the_plan_is_one_plain_window(spark):
     assert "Join" not in plan
 
 
+def test_regrouping_moves_only_the_hot_groups_again(spark, skewed):
+    rows = skewed.withColumn("parity", F.col("obs_id") % 2)
+    with as_if_large(spark, group_rows=1_000), settings(spark, FIXED_PARTITIONS):
+        groups = (
+            OrderedGroups.of(rows, ["key"], ["obs_id"])
+            .with_columns(lambda scan: {"position": scan.position()})
+            .regroup(["key", "parity"], ["obs_id"])
+            .with_columns(lambda scan: {"position_by_parity": scan.position()})
+        )
+        shuffles = [plan_of(part.rows).count("Exchange hashpartitioning") for part in groups.parts]
+        assert shuffles == [1, 2]
+        assert largest_task_share(groups.rows, "position_by_parity") < 0.15
+
+
 def test_no_task_joins_a_whole_hot_key(spark, skewed):
     names = [(None, "none"), *((key, f"name {key}") for key in range(0, 1_000, 2))]
     table = small_table(spark, names, "key bigint, name string")

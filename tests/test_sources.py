@@ -140,6 +140,14 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(urlparse(folder).path in path for path in staged.inputFiles())
 
 
+@pytest.mark.parametrize(("size", "total"), [(0, None), (100, 4_950)])
+def test_totals_are_measured_while_a_table_is_materialized(spark, size, total):
+    numbers = spark.range(size).distinct()
+    stored, totals = storage.materialize_with(numbers, count=F.count("*"), total=F.sum("id"))
+    assert totals == {"count": size, "total": total}
+    assert stored.count() == size
+
+
 def test_only_the_tables_staged_inside_a_block_are_discarded(spark):
     before = storage.stage(spark.range(3), "numbers")
     with storage.discarding_staged(spark):

@@ -55,6 +55,7 @@ def test_a_version_is_written_once(spark, tmp_path):
     for version in (0, 1, 1, 0):
         table.append(spark.range(version, version + 1), version)
     assert sorted(table.read().collect()) == [(0,), (1,)]
+    assert table.read(since=1).collect() == [(1,)]
 
 
 def test_files_can_be_merged_in_any_order_and_twice(spark, awkward_folder, tmp_path):

@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -16,7 +17,7 @@ from skipcast.streaming.job import read_stream
 from skipcast.streaming.scoring import EncodingJob, ScoringJob
 from skipcast.streaming.sessions import SessionsJob
 from skipcast.streaming.user_state import UserStateJob
-from tests.support import assert_same_table, run_sql
+from tests.support import assert_same_table, column, run_sql
 
 
 def shuffled_parts(folder, name):
@@ -70,6 +71,19 @@ def test_state_equals_the_batch_result(run_with_a_crash, awkward_folder, job_typ
     assert_same_table(job.result(), run_sql(statement, awkward_folder))
 
 
+def test_a_late_play_joins_sessions_across_midnight(run_with_a_crash):
+    def plays(*times):
+        return pa.Table.from_pylist([{"username": "a", "ts": t, "reason_end": ""} for t in times])
+
+    parts = [
+        plays("2024-01-01 12:00:00", "2024-01-02 23:50:00"),
+        plays("2024-01-03 00:50:00"),
+        plays("2024-01-03 00:20:00"),
+    ]
+    sessions = run_with_a_crash(SessionsJob, parts).result()
+    assert column(sessions, "session_len", order="session_start") == [1, 3]
+
+
 def test_lines_are_ingested_once_with_headers_from_earlier_batches(
     run_with_a_crash, awkward_folder
 ):
