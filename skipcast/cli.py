@@ -9,19 +9,20 @@ from argparse import Namespace
 from collections.abc import Sequence
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from skipcast.operators.columns import parse_times
 from skipcast.operators.history import HISTORY_ORDERS
 from skipcast.operators.labels import as_test_plays, as_training_plays
 from skipcast.operators.monitoring import feature_drift
 from skipcast.operators.validation import validate_logs
+from skipcast.plans import experiments
 from skipcast.plans.baseline_job import run_baseline
 from skipcast.plans.cross_validated_job import RECIPES, Recipe, run_cross_validated
 from skipcast.plans.feature_tables import FeatureTable, build_features
 from skipcast.plans.history_store import HistoryStore
 from skipcast.plans.holdout_job import MODEL_KINDS, run_holdout
-from skipcast.plans.job_io import Inputs, log_report, publish
+from skipcast.plans.job_io import Inputs, log_report, publish, publish_report
 from skipcast.plans.resumable import ResumableCrossValidation
 from skipcast.plans.saved_model import run_scoring, run_training
 from skipcast.plans.training_log import TrainingLog
@@ -30,7 +31,7 @@ from skipcast.runtime.storage import discarding_staged
 from skipcast.sources.deliveries import Delivery, read_lines
 from skipcast.sources.logs import read_event_log
 from skipcast.sources.outputs import write_table
-from skipcast.sources.side_tables import read_optional_table
+from skipcast.sources.side_tables import SideTables, read_optional_table
 from skipcast.streaming.category_counts import CategoryCountsJob
 from skipcast.streaming.ingest import IngestJob
 from skipcast.streaming.job import StreamingJob, read_stream
@@ -59,7 +60,7 @@ def features(spark: SparkSession, args: Namespace) -> None:
 def drift(spark: SparkSession, args: Namespace) -> None:
     """Measure how far each feature of a recipe shifts from the training log to the test log."""
     table = _feature_table(spark, args)
-    log_report("drift", write_table(feature_drift(table.rows, table.features), args.output))
+    publish_report("drift", feature_drift(table.rows, table.features), args.output)
 
 
 def baseline(spark: SparkSession, args: Namespace) -> None:
@@ -97,6 +98,28 @@ def score(spark: SparkSession, args: Namespace) -> None:
     run_scoring(spark, _inputs(args), args.model, args.output, single_file=args.single_file)
 
 
+def learning_curve(spark: SparkSession, args: Namespace) -> None:
+    """Track one model's AUC tree by tree, and save it with its best number of trees."""
+    plays, sides = _plays_and_sides(spark, args)
+    curve, model = experiments.learning_curve(plays, _recipe(args), sides)
+    model.save(spark, args.model)
+    publish_report("curve", curve, args.output)
+
+
+def compare_features(spark: SparkSession, args: Namespace) -> None:
+    """Cross-validate the five feature sets with one recipe's folds and settings."""
+    plays, sides = _plays_and_sides(spark, args)
+    report = experiments.compare_feature_sets(plays, sides, _recipe(args))
+    publish_report("feature_sets", report, args.output)
+
+
+def compare_settings(spark: SparkSession, args: Namespace) -> None:
+    """Cross-validate the three boosting presets on one recipe's features, and mark the best."""
+    plays, sides = _plays_and_sides(spark, args)
+    report = experiments.compare_settings(plays, _recipe(args), sides)
+    publish_report("settings", report, args.output)
+
+
 def load(spark: SparkSession, args: Namespace) -> None:
     """Read delivered log files into a table of plays, a quarantine and a report per file."""
     delivery = Delivery.of(read_lines(spark, args.source))
@@ -150,12 +173,17 @@ def _follow(job: StreamingJob, args: Namespace) -> None:
 
 def _inputs(args: Namespace) -> Inputs:
     sides = (vars(args).get(name) for name in ("tracks", "artists", "audio"))
-    return Inputs(args.train, args.test, *sides)
+    return Inputs(args.train, args.test, *sides, multiline=args.multiline)
+
+
+def _plays_and_sides(spark: SparkSession, args: Namespace) -> tuple[DataFrame, SideTables]:
+    inputs = _inputs(args)
+    return inputs.plays(spark), inputs.sides(spark)
 
 
 def _feature_table(spark: SparkSession, args: Namespace) -> FeatureTable:
-    inputs, feature_set = _inputs(args), RECIPES[args.recipe].features
-    return build_features(inputs.plays(spark), feature_set, inputs.sides(spark), args.history_order)
+    plays, sides = _plays_and_sides(spark, args)
+    return build_features(plays, RECIPES[args.recipe].features, sides, args.history_order)
 
 
 def _recipe(args: Namespace) -> Recipe:
@@ -176,6 +204,7 @@ _OPTIONS = {
     "job": {"choices": _STREAMING_JOBS},
     "--train": {"required": True, "help": "training log: Parquet, .txt, .tsv or table:NAME"},
     "--test": {"required": True, "help": "log of the plays to score"},
+    "--multiline": {"action": "store_true", "help": "quoted fields of text logs hold line breaks"},
     "--tracks": {"help": "optional track table: .csv, .txt, .parquet or .pq"},
     "--artists": {"help": "optional artist table"},
     "--audio": {"help": "optional audio table"},
@@ -201,7 +230,7 @@ _OPTIONS = {
     "--strict": {"action": "store_true", "help": "fail on an invalid time or an absent column"},
     "--test-plays": {"action": "store_true", "help": "the source holds test plays"},
 }
-_LOGS = "--train --test"
+_LOGS = "--train --test --multiline"
 _FEATURES = f"{_LOGS} --tracks --artists --audio --recipe --history-order"
 _STORED = "--source --output --export"
 _COMMANDS = {
@@ -214,6 +243,9 @@ _COMMANDS = {
     resume: f"{_FEATURES} --output --set --max-folds --single-file",
     train: f"{_FEATURES} --model --set --seeds",
     score: f"{_LOGS} --tracks --artists --audio --model --output --single-file",
+    learning_curve: f"{_FEATURES} --output --model --set",
+    compare_features: f"{_FEATURES} --output --set",
+    compare_settings: f"{_FEATURES} --output --set",
     load: "--source --output",
     merge: f"{_STORED} --start-from",
     update_history: f"{_STORED} --test-plays",

@@ -1,16 +1,18 @@
-"""A baseline that needs no training run: a category's smoothed skip rate, cross-validated."""
+"""A baseline that needs no training run: a category's skip rate, cross-validated or held out."""
 
 from __future__ import annotations
 
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skipcast.operators.category_stats import CATEGORY, SMOOTHING, key_stats, smoothed_rate
-from skipcast.operators.labels import is_labelled
+from skipcast.operators.labels import count_skips, is_labelled
 from skipcast.operators.lookup import lookup
+from skipcast.operators.splits import IS_VALIDATION
+from skipcast.runtime.storage import materialize_with
 from skipcast.schema import FOLD, FOLDS, SCORE, TARGET
 
 
@@ -40,3 +42,16 @@ def cross_val_rates(
     out_of_fold, mean = F.get(F.array(*scores), fold), reduce(add, scores) / folds
     score = F.when(is_labelled(), out_of_fold).otherwise(mean)
     return lookup(plays, counts, [column]).select(*plays.columns, score.alias(SCORE))
+
+
+def holdout_rates(plays: DataFrame, column: str, split: str = IS_VALIDATION) -> DataFrame:
+    """Count ``plays`` and ``skips`` per category and side, scored by the training side's rate.
+
+    A null category, or one that the training side lacks, scores that side's overall rate.
+    """
+    skips, seen = (F.sum(F.when(F.col(split) == 0, F.col(name))) for name in ("skips", "plays"))
+    prior = F.zeroifnull(F.try_divide(skips, seen))
+    counts, totals = materialize_with(count_skips(plays, column, split), prior=prior)
+    both_sides = Window.partitionBy(column)
+    rate = F.when(F.isnotnull(column), skips.over(both_sides) / seen.over(both_sides))
+    return counts.withColumn(SCORE, F.coalesce(rate, F.lit(totals["prior"])))

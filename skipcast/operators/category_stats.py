@@ -30,20 +30,22 @@ def key_stats(
     fold_columns: Mapping[str, str] | None = None,
     folds: int = FOLDS,
     with_unlabelled: Collection[str] = (),
+    with_null: Collection[str] = (),
 ) -> DataFrame:
     """Count the labelled ``plays`` and ``skips`` of every non-null category of ``columns``.
 
     ``fold_columns`` maps a column to the fold column by which its counts are broken down, into
     the arrays ``fold_plays`` and ``fold_skips``. Taking a fold's entry from the total leaves the
     out-of-fold count, so there is no pass per fold. Columns in ``with_unlabelled`` also list the
-    categories that occur on unlabelled plays only.
+    categories that occur on unlabelled plays only. Those in ``with_null`` also list null, so that
+    their counts add up to those of all labelled plays.
     """
     fold_columns = fold_columns or {}
-    is_listed = is_labelled()
-    if with_unlabelled:
-        is_listed |= F.col(COLUMN_NAME).isin(*with_unlabelled)
-    values = melt(plays, columns, keep=[TARGET, *dict.fromkeys(fold_columns.values())])
-    values = values.where(is_listed & F.isnotnull(CATEGORY))
+    values = (
+        melt(plays, columns, keep=[TARGET, *dict.fromkeys(fold_columns.values())])
+        .where(is_labelled() | F.col(COLUMN_NAME).isin(*with_unlabelled))
+        .where(F.isnotnull(CATEGORY) | F.col(COLUMN_NAME).isin(*with_null))
+    )
 
     counts = [F.count(TARGET).alias("plays"), F.zeroifnull(F.sum(TARGET)).alias("skips")]
     if fold_columns:

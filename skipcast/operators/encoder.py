@@ -15,11 +15,10 @@ from pyspark.sql import functions as F
 from skipcast.functions.numbers import checked_int
 from skipcast.operators.category_stats import CATEGORY, COLUMN_NAME, key_stats
 from skipcast.operators.encoding_kinds import CODE, Encoding, Ordinal, SkipRate
-from skipcast.operators.labels import label_prior
 from skipcast.operators.lookup import WORD_BYTES, SizedTable, lookup
 from skipcast.operators.ordered_groups import scan_table
+from skipcast.operators.scans import Scan
 from skipcast.runtime import files, limits
-from skipcast.runtime.session import run_together
 from skipcast.runtime.storage import materialize, materialize_with
 from skipcast.schema import FOLDS, PLAY_KEY
 from skipcast.sources.outputs import read_manifest, write_manifest, write_table
@@ -48,15 +47,22 @@ class Encoder:
         """Learn from the labelled plays. ``prior`` defaults to their skip rate."""
         if not encodings:
             raise ValueError("There is nothing to encode")
-        lacks_prior = prior is None and _of_kind(encodings, SkipRate)
-        fitted_prior, (table, column_bytes) = run_together(
-            plays.sparkSession,
-            [
-                lambda: label_prior(plays) if lacks_prior else float(prior or 0),
-                lambda: _fit_table(plays, encodings, folds),
-            ],
+        columns = list(dict.fromkeys(encoding.column for encoding in encodings.values()))
+        ordinals = _one_per_column(_of_kind(encodings, Ordinal), "with_unlabelled")
+        from_all = [column for column, with_unlabelled in ordinals.items() if with_unlabelled]
+        # With its nulls one column accounts for every play, so the prior needs no pass of its own.
+        table = key_stats(plays, columns, _fold_columns(encodings), folds, from_all, columns[:1])
+        table, totals = materialize_with(
+            _with_codes(table) if ordinals else table,
+            prior=_skip_rate_in(columns[0]),
+            sizes=F.array(*(_lookup_bytes(column, encodings, folds) for column in columns)),
+        )
+        return cls(
+            encodings=dict(encodings),
+            table=table.where(F.isnotnull(CATEGORY)),
+            prior=float(totals["prior"] if prior is None else prior),
+            column_bytes=dict(zip(columns, totals["sizes"], strict=True)),
         )
-        return cls(dict(encodings), table, fitted_prior, column_bytes)
 
     def transform(self, plays: DataFrame, onto: DataFrame | None = None) -> DataFrame:
         """Add every encoding; one that is named like its column replaces that column.
@@ -165,29 +171,33 @@ class Encoder:
         return {_FOUND + name: e for name, e in self.encodings.items() if e.column in columns}
 
 
-def _fit_table(
-    plays: DataFrame, encodings: Encodings, folds: int
-) -> tuple[DataFrame, dict[str, int]]:
-    """The statistics of every category, and the measured size of each column's lookup."""
-    columns = list(dict.fromkeys(encoding.column for encoding in encodings.values()))
-    fold_columns = _fold_columns(encodings)
-    ordinals = _one_per_column(_of_kind(encodings, Ordinal), "with_unlabelled")
-    from_all = [column for column, with_unlabelled in ordinals.items() if with_unlabelled]
-    table = key_stats(plays, columns, fold_columns, folds, from_all)
-    if ordinals:
-        table = scan_table(table, [COLUMN_NAME], [CATEGORY], lambda scan: {CODE: scan.position()})
-        table = table.withColumn(CODE, checked_int(F.col(CODE) - 1, CODE))
-
-    def lookup_bytes(column: str) -> Column:
-        own = [encoding for encoding in encodings.values() if encoding.column == column]
-        lists = sum(isinstance(encoding, SkipRate) and bool(encoding.fold) for encoding in own)
-        # A row and a list each have two words of their own, and a list has a rate without a fold.
-        words = 2 + len(own) + lists * (2 + 1 + folds)
-        row = F.octet_length(CATEGORY) + words * WORD_BYTES
-        return F.zeroifnull(F.sum(F.when(F.col(COLUMN_NAME) == column, row)))
-
-    table, totals = materialize_with(table, sizes=F.array(*map(lookup_bytes, columns)))
-    return table, dict(zip(columns, totals["sizes"], strict=True))
+def _with_codes(table: DataFrame) -> DataFrame:
+    """Number each column's non-null categories from 0, in ascending order."""
+
+    def categories_before(scan: Scan) -> dict[str, Column]:
+        return {CODE: scan.sum_before(F.isnotnull(CATEGORY).cast("int"))}
+
+    numbered = scan_table(table, [COLUMN_NAME], [CATEGORY], categories_before)
+    return numbered.withColumn(CODE, checked_int(F.col(CODE), CODE))
+
+
+def _skip_rate_in(column: str) -> Column:
+    """An aggregate over the table: the skip rate of one column's categories together."""
+    skips, plays = (_sum_in(column, F.col(count)) for count in ("skips", "plays"))
+    return F.zeroifnull(F.try_divide(skips, plays))
+
+
+def _lookup_bytes(column: str, encodings: Encodings, folds: int) -> Column:
+    """An aggregate over the table: the size of one column's lookup."""
+    own = [encoding for encoding in encodings.values() if encoding.column == column]
+    lists = sum(isinstance(encoding, SkipRate) and bool(encoding.fold) for encoding in own)
+    # A row and a list each have two words of their own; a list has one more rate than folds.
+    words = 2 + len(own) + lists * (2 + folds + 1)
+    return _sum_in(column, F.octet_length(CATEGORY) + words * WORD_BYTES)
+
+
+def _sum_in(column: str, value: Column) -> Column:
+    return F.zeroifnull(F.sum(F.when(F.col(COLUMN_NAME) == column, value)))
 
 
 def _of_kind(encodings: Encodings, kind: type[Encoding]) -> list[Encoding]:

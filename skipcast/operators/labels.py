@@ -63,6 +63,12 @@ def count_sides(plays: DataFrame) -> DataFrame:
     return plays.agg(labelled.alias("labelled"), unlabelled.alias(UNLABELLED))
 
 
+def count_skips(plays: DataFrame, *keys: str) -> DataFrame:
+    """The numbers of labelled ``plays`` and of ``skips`` per value of ``keys``, null included."""
+    groups = plays.where(is_labelled()).groupBy(*keys)
+    return groups.agg(F.count("*").alias("plays"), F.sum(TARGET).alias("skips"))
+
+
 def balancing_weight() -> Column:
     """An aggregate: the weight of a skip under which both classes weigh the same."""
     skips, others = F.count_if(F.col(TARGET) == 1), F.count_if(F.col(TARGET) == 0)

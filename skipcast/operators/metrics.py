@@ -25,10 +25,14 @@ def roc_auc(scored: DataFrame, by: Sequence[str] = (), score: str = SCORE) -> Da
     No pair is formed: plays are counted per distinct score, and a running total gives the
     non-skips below each score. Also returns the class counts and the mean score.
     """
-    counts = (
-        scored.where(is_labelled())
-        .groupBy(*by, F.col(score).alias("_score"))
-        .agg(F.sum(TARGET).alias("_skips"), F.sum(1 - F.col(TARGET)).alias("_others"))
+    one_each = scored.where(is_labelled()).withColumns({"plays": F.lit(1), "skips": F.col(TARGET)})
+    return roc_auc_of_counts(one_each, by, score)
+
+
+def roc_auc_of_counts(scored: DataFrame, by: Sequence[str] = (), score: str = SCORE) -> DataFrame:
+    """``roc_auc`` of rows that each count the ``plays`` and ``skips`` behind one score."""
+    counts = scored.groupBy(*by, F.col(score).alias("_score")).agg(
+        F.sum("skips").alias("_skips"), F.sum(F.col("plays") - F.col("skips")).alias("_others")
     )
     plays = F.col("_skips") + F.col("_others")
     return (

@@ -21,18 +21,22 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Inputs:
-    """The locations of the two logs and of the optional side tables."""
+    """The locations of the two logs and of the optional side tables.
+
+    ``multiline`` says that quoted fields of tab-separated logs may hold line breaks.
+    """
 
     train: str
     test: str
     tracks: str | None = None
     artists: str | None = None
     audio: str | None = None
+    multiline: bool = False
 
     def logs(self, spark: SparkSession) -> tuple[DataFrame, DataFrame]:
         """The training and the test log, unparsed."""
-        readers = [partial(read_event_log, spark, path) for path in (self.train, self.test)]
-        train, test = run_together(spark, readers)
+        read = partial(read_event_log, spark, multiline=self.multiline)
+        train, test = run_together(spark, [partial(read, self.train), partial(read, self.test)])
         return train, test
 
     def plays(self, spark: SparkSession) -> DataFrame:
@@ -58,14 +62,18 @@ def publish(
     scores: DataFrame, reports: Mapping[str, DataFrame], output: str, single_file: bool = False
 ) -> JobResult:
     """Write the unlabelled plays' scores to ``predictions`` and each report under ``reports``."""
+    writers = [partial(publish_report, name, report, output) for name, report in reports.items()]
     unlabelled = scores.where(~is_labelled())
-    writers = [partial(write_table, reports[name], f"{output}/reports/{name}") for name in reports]
     writers.append(partial(write_predictions, unlabelled, f"{output}/predictions", single_file))
     *stored, _ = run_together(scores.sparkSession, writers)
-    result = JobResult(scores, dict(zip(reports, stored, strict=True)))
-    for name, report in result.reports.items():
-        log_report(name, report)
-    return result
+    return JobResult(scores, dict(zip(reports, stored, strict=True)))
+
+
+def publish_report(name: str, report: DataFrame, output: str) -> DataFrame:
+    """Store a report of a few rows under ``reports``, log it, and return the stored table."""
+    stored = write_table(report, f"{output}/reports/{name}")
+    log_report(name, stored)
+    return stored
 
 
 def log_report(name: str, report: DataFrame) -> None:

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from skipcast.operators import encoding, splits
 from skipcast.operators.category_stats import CATEGORY_KEY, key_stats, smoothed_rate
-from skipcast.operators.encoder import Encoder
-from skipcast.operators.encoding_kinds import Ordinal
+from skipcast.operators.encoder import Encoder, Encodings
+from skipcast.operators.encoding_kinds import Ordinal, SkipRate
 from skipcast.operators.labels import class_balance, label_prior
 from skipcast.operators.validation import unseen_categories
 from skipcast.plans.feature_sets import ROW_FOLD, USER_FOLD
 from skipcast.plans.holdout_features import fit_artist_stats
 from skipcast.queries import dataset
-from skipcast.runtime.storage import materialize, scratch_folder, stage
+from skipcast.runtime.storage import scratch_folder, stage
 from skipcast.schema import (
     ADDRESS,
     ARTIST,
@@ -52,7 +52,7 @@ def user_mean_encode(spark: SparkSession, folder: str) -> DataFrame:
 def attach_artist_stats(spark: SparkSession, folder: str) -> DataFrame:
     """The artist's plays and skip rate on the temporal split's training side; also saves them."""
     split = splits.temporal_holdout(dataset.plays_with_outcome(spark, folder))
-    stats = fit_artist_stats(materialize(split.select(ARTIST, TARGET, splits.IS_VALIDATION)))
+    stats = fit_artist_stats(split)
     stats.save(scratch_folder(spark, "artist-stats"))
     return stats.transform(dataset.plays(spark, folder)).select(*PLAY_KEY, *stats.encodings)
 
@@ -69,12 +69,15 @@ def track_rate_for_scoring(spark: SparkSession, folder: str) -> DataFrame:
 
 def target_encode_user_folds(spark: SparkSession, folder: str) -> DataFrame:
     """Smoothed skip rates of platform and artist, from the folds of other listeners."""
-    return _target_encoded(dataset.plays(spark, folder), USER_FOLD)
+    plays = encoding.target_encoding_folds(dataset.plays(spark, folder), USER_FOLD)
+    return _out_of_fold(plays, USER_FOLD, encoding.target_encodings(fold=USER_FOLD))
 
 
 def target_encode_stratified(spark: SparkSession, folder: str) -> DataFrame:
     """Smoothed skip rates of platform and artist, from stratified folds that ignore listeners."""
-    return _target_encoded(dataset.plays(spark, folder).drop(USER), FOLD)
+    plays = dataset.plays(spark, folder)
+    plays = splits.stratified_kfold(plays, seed=encoding.TARGET_ENCODING_SEED)
+    return _out_of_fold(plays, FOLD, encoding.target_encodings(fold=FOLD))
 
 
 def target_encode_given_folds(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,23 +132,12 @@ def unseen_category_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _track_rates(spark: SparkSession, folder: str, prior_outside_folds: bool) -> DataFrame:
-    plays = dataset.plays(spark, folder)
-    prior = label_prior(plays)
-    rates = encoding.oof_mean_encode(
-        splits.kfold(plays, ROW_FOLD),
-        TRACK,
-        "track_skip_ratio",
-        ROW_FOLD,
-        prior_outside_folds=prior_outside_folds,
-        prior=prior,
-    )
-    rates = rates.withColumn("prior", F.lit(prior))
-    return rates.select(*PLAY_KEY, TARGET, "prior", ROW_FOLD, "track_skip_ratio")
+    plays = splits.kfold(dataset.plays(spark, folder), ROW_FOLD)
+    rate = SkipRate(TRACK, fold=ROW_FOLD, prior_outside_folds=prior_outside_folds)
+    return _out_of_fold(plays, ROW_FOLD, {"track_skip_ratio": rate})
 
 
-def _target_encoded(plays: DataFrame, fold: str) -> DataFrame:
-    prior = label_prior(plays)
-    folded = encoding.target_encoding_folds(plays, fold)
-    return encoding.oof_target_encode(folded, fold=fold, prior=prior).select(
-        *PLAY_KEY, TARGET, F.lit(prior).alias("prior"), fold, *encoding.target_encodings()
-    )
+def _out_of_fold(plays: DataFrame, fold: str, rates: Encodings) -> DataFrame:
+    encoder = Encoder.fit(plays, rates)
+    prior = F.lit(encoder.prior).alias("prior")
+    return encoder.transform(plays).select(*PLAY_KEY, TARGET, prior, fold, *rates)

@@ -2,23 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skipcast.models.rate_model import cross_val_rates
+from skipcast.models.rate_model import cross_val_rates, holdout_rates
 from skipcast.operators import metrics, monitoring, sketches
-from skipcast.operators.encoder import Encoder
-from skipcast.operators.encoding_kinds import Frequency
 from skipcast.operators.history import add_history, scan_histories, seconds_since_previous
-from skipcast.operators.labels import is_labelled
+from skipcast.operators.labels import count_skips, is_labelled
 from skipcast.operators.reports import with_every_key
 from skipcast.operators.splits import IS_VALIDATION, first_id_folds, temporal_holdout
 from skipcast.plans.feature_sets import COMPACT
 from skipcast.plans.feature_tables import build_features
-from skipcast.plans.holdout_features import GAP, fit_artist_stats
+from skipcast.plans.holdout_features import GAP
 from skipcast.queries import dataset
-from skipcast.runtime.storage import materialize, stage
-from skipcast.schema import ARTIST, CATEGORY_COLUMNS, FOLD, ID, PLAY_KEY, SCORE, TARGET, TRACK, USER
+from skipcast.runtime.session import run_together
+from skipcast.runtime.storage import stage
+from skipcast.schema import ARTIST, CATEGORY_COLUMNS, FOLD, PLAY_KEY, SCORE, TARGET, TRACK, USER
 
 RANKED_HISTORY_FEATURES = (
     "user_dt_prev",
@@ -27,7 +28,8 @@ RANKED_HISTORY_FEATURES = (
     "user_skip_cummean",
     "user_skip_roll5",
 )
-RANKED_FEATURES = (*RANKED_HISTORY_FEATURES, "track_freq_all")
+RANKED_FREQUENCY = "track_freq_all"
+RANKED_FEATURES = (*RANKED_HISTORY_FEATURES, RANKED_FREQUENCY)
 GAP_PERCENTAGES = (10, 25, 50, 75, 90, 99)
 
 # Rates that are equal on paper must tie, whatever the last bits of their arithmetic.
@@ -36,19 +38,18 @@ SCORE_DECIMALS = 9
 
 def feature_auc(spark: SparkSession, folder: str) -> DataFrame:
     """The exact ROC AUC of six features, each used alone as the score."""
-    return _per_feature(metrics.roc_auc(_feature_scores(spark, folder), ["feature"]))
+    return _feature_aucs(dataset.plays(spark, folder), metrics.roc_auc)
 
 
 def approx_feature_auc(spark: SparkSession, folder: str) -> DataFrame:
     """``feature_auc`` estimated from sketches, without shuffling the scores."""
-    return _per_feature(metrics.approx_roc_auc(_feature_scores(spark, folder), ["feature"]))
+    return _feature_aucs(dataset.plays(spark, folder), metrics.approx_roc_auc)
 
 
 def holdout_auc(spark: SparkSession, folder: str) -> DataFrame:
     """The artist skip rate's AUC where it was fitted and where it was not; the gap is optimism."""
     split = temporal_holdout(dataset.plays_with_outcome(spark, folder))
-    split = materialize(split.select(ID, ARTIST, TARGET, IS_VALIDATION))
-    aucs = metrics.roc_auc(fit_artist_stats(split).transform(split), [IS_VALIDATION], "fwdr")
+    aucs = metrics.roc_auc_of_counts(holdout_rates(split, ARTIST), [IS_VALIDATION])
     return aucs.select(IS_VALIDATION, "plays", "skips", "auc")
 
 
@@ -99,15 +100,21 @@ def approx_heavy_keys(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.approx_heavy_categories(log, (USER, TRACK, ARTIST))
 
 
-def _feature_scores(spark: SparkSession, folder: str) -> DataFrame:
-    plays = dataset.plays(spark, folder)
-    frequency = Encoder.fit(plays, {"track_freq_all": Frequency(TRACK)})
-    features = frequency.transform(plays, onto=add_history(plays, RANKED_HISTORY_FEATURES))
-    return metrics.features_as_scores(features, RANKED_FEATURES)
+def _feature_aucs(plays: DataFrame, measure: Callable[..., DataFrame]) -> DataFrame:
+    """One row per feature, even if there are no training plays."""
+
+    def of_histories() -> DataFrame:
+        features = add_history(plays, RANKED_HISTORY_FEATURES)
+        return measure(metrics.features_as_scores(features, RANKED_HISTORY_FEATURES), ["feature"])
 
+    def of_frequency() -> DataFrame:
+        """All plays of a track have its count as their score, so the counts alone give the AUC."""
+        frequency = F.when(F.isnotnull(TRACK), F.col("plays")).otherwise(0)
+        tracks = count_skips(plays, TRACK).withColumn(SCORE, frequency)
+        return metrics.roc_auc_of_counts(tracks).withColumn("feature", F.lit(RANKED_FREQUENCY))
 
-def _per_feature(aucs: DataFrame) -> DataFrame:
-    """One row per feature, even if there are no training plays."""
+    histories, frequency = run_together(plays.sparkSession, [of_histories, of_frequency])
+    aucs = histories.unionByName(frequency, allowMissingColumns=True)
     listed = with_every_key(aucs, "feature", RANKED_FEATURES)
     return listed.select("feature", "skips", "non_skips", "auc")
 

@@ -8,7 +8,7 @@ from skipcast.operators.encoder import Encoder
 from skipcast.operators.encoding_kinds import SkipRate
 from skipcast.operators.labels import UNLABELLED, count_sides, split_labelled
 from skipcast.operators.validation import validate_logs
-from skipcast.plans.job_io import log_report
+from skipcast.plans.job_io import publish_report
 from skipcast.plans.training_log import TrainingLog
 from skipcast.queries import dataset
 from skipcast.runtime.storage import scratch_folder
@@ -53,7 +53,7 @@ def stack_and_label(spark: SparkSession, folder: str) -> DataFrame:
 def split_by_outcome(spark: SparkSession, folder: str) -> DataFrame:
     """Which plays can be learned from and which are to be scored, whatever log they came in."""
     plays = dataset.plays_by_outcome(spark, folder)
-    log_report("row_counts", count_sides(plays))
+    publish_report("row_counts", count_sides(plays), scratch_folder(spark, "sides"))
     labelled, unlabelled = split_labelled(plays)
     return labelled.unionByName(unlabelled).select(*PLAY_KEY, UNLABELLED, TARGET)
 

@@ -120,9 +120,13 @@ def mean_gain_importance(
 def early_stopping_curve(
     spark: SparkSession, folder: str, overrides: Overrides = QUICK_CURVE
 ) -> DataFrame:
-    """Training and validation AUC of one compact model, tree by tree until it stops improving."""
+    """Training and validation AUC of one compact model, tree by tree until it stops improving.
+
+    The model is saved to score with the trees up to the best one.
+    """
     recipe = recipes.COMPACT.tuned(overrides)
-    curve, _ = experiments.learning_curve(dataset.plays(spark, folder), recipe)
+    curve, model = experiments.learning_curve(dataset.plays(spark, folder), recipe)
+    model.save(spark, scratch_folder(spark, "early-stopped-model"))
     return curve
 
 

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skipcast.operators import splits
 from skipcast.operators.reports import stack_by
 from skipcast.operators.splits import IS_VALIDATION
 from skipcast.plans.baseline_job import sampled_plays
-from skipcast.plans.job_io import log_report
+from skipcast.plans.job_io import publish_report
 from skipcast.queries import dataset
+from skipcast.runtime.session import run_together
+from skipcast.runtime.storage import scratch_folder
 from skipcast.schema import FOLD, ID, PLAY_KEY, TARGET, USER
 
 
@@ -53,7 +57,7 @@ def user_folds(spark: SparkSession, folder: str) -> DataFrame:
 def stratified_user_folds(spark: SparkSession, folder: str) -> DataFrame:
     """Five random folds that never split a listener and have similar shares of skips."""
     plays = splits.stratified_group_kfold(dataset.training_plays(spark, folder))
-    log_report("folds", splits.describe_folds(plays))
+    publish_report("folds", splits.describe_folds(plays), scratch_folder(spark, "folds"))
     return plays.select(ID, USER, TARGET, FOLD)
 
 
@@ -66,6 +70,5 @@ def fold_balance_report(spark: SparkSession, folder: str) -> DataFrame:
         "users": splits.group_kfold,
         "stratified_users": splits.stratified_group_kfold,
     }
-    return stack_by(
-        "scheme", {name: splits.describe_folds(split(plays)) for name, split in schemes.items()}
-    )
+    folded = run_together(spark, [partial(split, plays) for split in schemes.values()])
+    return stack_by("scheme", dict(zip(schemes, map(splits.describe_folds, folded), strict=True)))

@@ -6,6 +6,7 @@ import posixpath
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from skipcast.operators.enrichment import AUDIO_CODES, AUDIO_MEASURES
@@ -27,6 +28,10 @@ SIDE_TYPES = {
     "explicit": "boolean",
 }
 
+# Any number of whole fields, then a quoted one that the line does not close.
+_QUOTED_TEXT = r'"[^"]*+(?:""[^"]*+)*+'
+_ENDS_IN_QUOTES = rf'\A(?:(?:{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+{_QUOTED_TEXT}\z'
+
 
 @dataclass(frozen=True)
 class SideTables:
@@ -40,28 +45,29 @@ class SideTables:
 NO_SIDE_TABLES = SideTables()
 
 
-def read_optional_table(
-    spark: SparkSession, path: str | None, multiline: bool = True
-) -> DataFrame | None:
+def read_optional_table(spark: SparkSession, path: str | None) -> DataFrame | None:
     """Read a side table from a file or a folder of parts, in the format that its extension names.
 
     No path, a missing file or another extension gives None. Unless the table brings its own,
-    ``src_order`` is added as each row's 1-based place. Turn ``multiline`` off if no text field
-    holds a line break; Spark can then split one very large file between tasks.
+    ``src_order`` is added as each row's 1-based place.
     """
     extension = posixpath.splitext((path or "").rstrip("/"))[1].lower()
     if extension not in TEXT_EXTENSIONS + PARQUET_EXTENSIONS or not files.exists(spark, path):
         return None
     is_text = extension in TEXT_EXTENSIONS
-    table = _scan_text(spark, path, multiline) if is_text else spark.read.parquet(path)
+    table = _scan_text(spark, path) if is_text else spark.read.parquet(path)
     if SOURCE_ORDER not in table.columns:
         table = number_rows(table, SOURCE_ORDER, per_file=False).drop(FILE_PATH)
     table = strip_key_prefixes(table)
     return cast_columns(table, SIDE_TYPES) if is_text else table
 
 
-def _scan_text(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
-    """Scan the known columns as text, to be cast later, and infer the types of any others."""
+def _scan_text(spark: SparkSession, path: str) -> DataFrame:
+    """Scan the known columns as text, to be cast later, and infer the types of any others.
+
+    Spark can split a file between tasks only if no field holds a line break, so that is checked.
+    """
+    multiline = not spark.read.text(path).where(F.col("value").rlike(_ENDS_IN_QUOTES)).isEmpty()
     options = {"header": True, "escape": '"', "multiLine": multiline, "enforceSchema": False}
     as_text = spark.read.csv(path, **options)
     if SIDE_TYPES.keys() >= set(as_text.columns):

@@ -35,8 +35,12 @@ def run(spark, delivery, tiny_folder, tmp_path):
         ["baseline {logs} --set trees=3 --set features_per_split=sqrt"],
         [f"cross-validate {{logs}} --recipe recency --audio none.csv --history-order id {STUMPS}"],
         [f"train {{logs}} --model {{work}}/model {STUMPS}", "score {logs} --model {work}/model"],
+        [
+            f"learning-curve {{logs}} --model {{work}}/model --output {{work}}/out {STUMPS}",
+            "score {logs} --multiline --model {work}/model",
+        ],
     ],
-    ids=["baseline", "cross-validate", "train and score"],
+    ids=["baseline", "cross-validate", "train and score", "learning curve and score"],
 )
 def test_predictions_cover_the_test_log(run, delivery, tmp_path, commands):
     *preparations, last = commands
@@ -71,9 +75,18 @@ def test_tables_are_written(run, tmp_path, command, rows):
     assert len(pd.read_parquet(tmp_path / "plays", columns=["obs_id"])) == rows
 
 
-def test_reports_are_logged(run, caplog):
-    run("check {logs}")
-    assert "late_plays" in caplog.text
+@pytest.mark.parametrize(
+    ("command", "heading"),
+    [
+        ("check {logs}", "late_plays"),
+        ("drift {logs} --output {work}", "distance"),
+        (f"compare-settings {{logs}} --output {{work}} {STUMPS}", "is_chosen"),
+    ],
+    ids=lambda value: value.split()[0],
+)
+def test_reports_are_logged(run, caplog, command, heading):
+    run(command)
+    assert heading in caplog.text
 
 
 def test_a_malformed_override_is_refused(run):

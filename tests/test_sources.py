@@ -40,6 +40,11 @@ def test_a_text_log_is_read_by_column_name(spark, tmp_path):
     ]
 
 
+def test_a_text_log_may_have_line_breaks_in_quoted_fields(spark, tmp_path):
+    path = write(tmp_path / "log.tsv", "obs_id\tusername", '1\t"two\nlines"')
+    assert read_event_log(spark, path, multiline=True).collect() == [(1, "two\nlines")]
+
+
 def test_a_text_log_needs_valid_ids(spark, tmp_path):
     with pytest.raises(Exception, match="no valid obs_id"):
         read_event_log(spark, write(tmp_path / "log.tsv", "obs_id\tusername", "x\ta"))
@@ -96,7 +101,8 @@ def test_file_order_survives_splitting_into_blocks(spark, tmp_path):
         numbers = range(1_500 * part + 1, 1_500 * part + 1_501)
         write(tmp_path / "artists.csv" / f"part-{part}", "followers", *map(str, numbers))
     with settings(spark, SMALL_BLOCKS):
-        table = read_optional_table(spark, str(tmp_path / "artists.csv"), multiline=False)
+        table = read_optional_table(spark, str(tmp_path / "artists.csv"))
+    assert table.select(F.spark_partition_id()).distinct().count() > 2
     assert column(table, "followers", order="src_order") == list(range(1, 3_001))
     assert table.where("src_order <> followers").isEmpty()
 
