@@ -9,7 +9,6 @@ which is the order of arrival. Gaps and session starts always follow time.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -173,14 +172,15 @@ def order_events(plays: DataFrame) -> DataFrame:
     return plays.orderBy(F.asc_nulls_last(USER), F.asc_nulls_last(TIME), IS_TEST, ID)
 
 
-def _histories(plays: DataFrame) -> OrderedGroups:
+def histories_of(plays: DataFrame) -> OrderedGroups:
+    """The plays grouped by listener, each history in time order."""
     sort_time = F.coalesce(F.unix_micros(TIME), F.lit(_AFTER_ALL_TIMES))
     return OrderedGroups.of(plays.withColumn(_SORT_TIME, sort_time), [USER], _TIME_ORDER, [ID])
 
 
 def scan_histories(plays: DataFrame, *steps: Step) -> DataFrame:
     """Add columns of your own, computed over each history in time order."""
-    return _histories(plays).with_columns(*steps).rows.drop(_SORT_TIME)
+    return histories_of(plays).with_columns(*steps).rows.drop(_SORT_TIME)
 
 
 def add_history(
@@ -251,7 +251,7 @@ def _compute_history(
         "session_len": session_length,
     }
 
-    histories = _histories(plays)
+    histories = histories_of(plays)
     if order == "time":
         by_history = by_time | by_history
     else:
@@ -293,53 +293,8 @@ def summarize_sessions(plays: DataFrame, session_gap: float = SESSION_GAP_SECOND
             F.count_distinct(TRACK).alias("distinct_tracks"),
         )
 
-    sessions = _histories(plays).with_columns(
+    sessions = histories_of(plays).with_columns(
         lambda scan: {"new_session": session_start(scan, session_gap)},
         lambda scan: {"session_id": session_id(scan)},
     )
     return sessions.transform(summarize).rows
-
-
-# A weight of e^-45 is far below what a double can add to a rate.
-_NEGLIGIBLE_LOG_WEIGHT = -45.0
-
-
-def label_ema(
-    plays: DataFrame, alpha: float = 0.1, name: str = "user_skip_ema", prior: float | None = None
-) -> DataFrame:
-    """Add ``e(i) = alpha * x(i) + (1 - alpha) * e(i - 1)``, starting from the prior.
-
-    ``x(i)`` is the target of the play before, or the prior if that is absent or unlabelled.
-
-    Unrolled, the recurrence is a running sum of ``x - prior`` with growing weights. So that the
-    weights stay finite, a history is cut into blocks over which they decay below double
-    precision; each block is summed together with the one before it. The cost does not depend on
-    ``alpha``.
-    """
-    if not 0 < alpha <= 1:
-        raise ValueError(f"alpha must be above 0 and at most 1, not {alpha}")
-    prior = label_prior(plays) if prior is None else prior
-    histories = _histories(plays).with_columns(
-        lambda scan: {
-            "_index": scan.position() - 1,
-            "_plays": scan.total(F.lit(1)),
-            "_excess": F.zeroifnull(scan.previous(F.col(TARGET)) - prior),
-        }
-    )
-    rows, excess = histories.rows, F.col("_excess")
-    if alpha < 1:
-        log_decay = math.log1p(-alpha)
-        block = math.ceil(min(_NEGLIGIBLE_LOG_WEIGHT / log_decay, 2**60))
-        index, start = F.col("_index"), F.col("_block_start")
-        own_start = index - index % block
-        own_and_next = F.explode(F.array(own_start, own_start + block))
-        decay = F.exp((index - start) * log_decay)
-        rows = (
-            histories.transform(lambda part: part.withColumn("_block_start", own_and_next))
-            .transform(lambda part: part.where(start < F.col("_plays")))
-            .regroup([USER, "_block_start"], ["_index"], max_rows=2 * block)
-            .with_columns(lambda scan: {"_earlier": scan.sum_before(excess / decay)})
-            .rows.where(start == own_start)
-        )
-        excess = alpha * (excess + decay * F.col("_earlier"))
-    return rows.select(*plays.columns, clip(excess + prior, 0.0, 1.0).alias(name))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from skipcast.operators import history
 from skipcast.operators.columns import CALENDAR_FEATURES, calendar_features, flags_to_int
+from skipcast.operators.moving_average import label_ema
 from skipcast.plans.history_store import STORED_FEATURES, HistoryStore
 from skipcast.plans.holdout_features import GAP, median_training_gap
 from skipcast.queries import dataset
@@ -77,7 +78,7 @@ def artist_track_recency(spark: SparkSession, folder: str) -> DataFrame:
 
 def skip_moving_average(spark: SparkSession, folder: str, alpha: float = 0.1) -> DataFrame:
     """An exponentially weighted average of the listener's earlier skips."""
-    return history.label_ema(dataset.plays(spark, folder), alpha).select(*PLAY_KEY, "user_skip_ema")
+    return label_ema(dataset.plays(spark, folder), alpha).select(*PLAY_KEY, "user_skip_ema")
 
 
 def history_in_id_order(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Whole jobs, judged by their accuracy on held-out plays and by what they write."""
+"""Whole jobs, checked by their accuracy on held-out plays and by what they write."""
 
 from dataclasses import replace
 
@@ -8,6 +8,8 @@ import pytest
 from skipcast.plans import cross_validated_job as recipes
 from skipcast.plans.baseline_job import run_baseline
 from skipcast.plans.cross_validated_job import run_cross_validated
+from skipcast.plans.experiments import learning_curve
+from skipcast.plans.feature_sets import ON_ARRIVAL
 from skipcast.plans.holdout_job import run_holdout
 from skipcast.plans.resumable import ResumableCrossValidation
 from skipcast.plans.saved_model import SkipModel
@@ -134,6 +136,19 @@ def test_a_folder_without_a_whole_model_is_refused(spark, tmp_path):
         SkipModel.load(spark, str(tmp_path))
 
 
+def test_a_failed_save_leaves_the_earlier_model_in_force(spark, tiny_folder, tmp_path):
+    plays = dataset.plays(spark, tiny_folder)
+    _, model = learning_curve(plays, recipes.COMPACT.tuned(STUMPS, features=ON_ARRIVAL))
+    model.save(spark, str(tmp_path))
+
+    encoder = model.lookups.log_encoder
+    unwritable = replace(encoder, table=encoder.table.where("raise_error('stopped') IS NULL"))
+    broken = replace(model, lookups=replace(model.lookups, log_encoder=unwritable))
+    with pytest.raises(Exception, match="stopped"):
+        broken.save(spark, str(tmp_path))
+    assert_same_table(SkipModel.load(spark, str(tmp_path)).score(plays), model.score(plays))
+
+
 def test_resuming_fits_only_the_unfinished_folds(spark, tiny_folder, tmp_path):
     inputs, recipe = dataset.inputs(tiny_folder), recipes.COMPACT.tuned(STUMPS)
     first = ResumableCrossValidation(spark, inputs, str(tmp_path), recipe)
