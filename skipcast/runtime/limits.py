@@ -41,5 +41,10 @@ def group_rows(spark: SparkSession, table_rows: int = 0) -> int:
     return max(limit, table_rows // MAX_HOT_GROUPS, 1)
 
 
+def shuffle_rows(spark: SparkSession) -> int:
+    """How many rows to put through one shuffle, where the work can be done in several."""
+    return LARGE_GROUP_ROWS * _shuffle_partitions(spark)
+
+
 def _shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

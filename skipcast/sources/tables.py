@@ -15,7 +15,7 @@ from itertools import takewhile
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skipcast.operators.lookup import join_on
+from skipcast.operators.lookup import SizedTable, join_on
 from skipcast.runtime import files
 from skipcast.sources.outputs import write_table
 
@@ -128,15 +128,14 @@ class KeyedTable(_VersionedFolder):
         snapshot = self.spark.read.parquet(first.folder)
         if not later:
             return narrow(snapshot)
-        values = [name for name in snapshot.columns if name not in self.key]
         changes = self.spark.read.parquet(*(write.folder for write in later))
-        newest = (
-            changes.groupBy(*self.key)
-            .agg(F.max_by(F.struct(*values, DELETED), _VERSION).alias("_row"))
-            .select(*self.key, "_row.*")
-        )
-        untouched = join_on(narrow(snapshot), changes.select(*self.key), self.key, "left_anti")
-        return untouched.unionByName(narrow(newest.where(~F.col(DELETED)).drop(DELETED)))
+        changed_keys = SizedTable.of(changes.select(*self.key)).for_join()
+        untouched = join_on(narrow(snapshot), changed_keys, self.key, "left_anti")
+        if len(later) > 1:
+            newest = F.max_by(F.struct(*changes.columns), _VERSION).alias("_newest")
+            changes = changes.groupBy(*self.key).agg(newest).select("_newest.*")
+        current = changes.where(~F.col(DELETED)).select(*snapshot.columns)
+        return untouched.unionByName(narrow(current))
 
     def obsolete_folders(self) -> list[str]:
         """The folders that the current rows no longer depend on."""

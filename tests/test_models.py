@@ -3,6 +3,7 @@
 import math
 import random
 from dataclasses import replace
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -17,6 +18,7 @@ from skipcast.models.forest import fit_random_forest
 from skipcast.models.importance import feature_importance
 from skipcast.models.matrix import Matrix
 from skipcast.models.settings import SESSION_BOOSTING, ForestSettings, override
+from skipcast.runtime import limits
 from skipcast.runtime.session import small_table
 from tests import brute_force
 from tests.support import column
@@ -78,6 +80,15 @@ def test_the_curve_holds_the_auc_of_every_prefix(matrix, boosted, monkeypatch):
     assert curve == pytest.approx(expected, abs=1e-12)
 
 
+def test_many_plays_are_measured_one_tree_at_a_time(matrix, boosted, monkeypatch):
+    model, held_out = replace(boosted, rounds=2), matrix.labelled.where("fold = 0")
+    expected = list(early_stopping.auc_by_round(model, held_out))
+    monkeypatch.setattr(limits, "shuffle_rows", lambda spark: 10)
+    with patch.object(early_stopping, "roc_auc", wraps=early_stopping.roc_auc) as passes:
+        assert list(early_stopping.auc_by_round(model, held_out)) == expected
+    assert passes.call_count == 2
+
+
 @pytest.mark.parametrize(
     ("aucs", "read", "best"),
     [
