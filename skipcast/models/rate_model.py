@@ -1,4 +1,8 @@
-"""A baseline that needs no training run: a category's skip rate, cross-validated or held out."""
+"""Baselines that need no training run: a category's skip rate, cross-validated or held out.
+
+Plays of one category on one side of a split share their score. So the models are fitted and
+scored on one row of counts for each such pair, and can be evaluated without reading a play again.
+"""
 
 from __future__ import annotations
 
@@ -8,50 +12,60 @@ from operator import add
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skipcast.operators.category_stats import CATEGORY, SMOOTHING, key_stats, smoothed_rate
+from skipcast.operators.category_stats import SMOOTHING, smoothed_rate
 from skipcast.operators.labels import count_skips, is_labelled
 from skipcast.operators.lookup import lookup
 from skipcast.operators.splits import IS_VALIDATION
 from skipcast.runtime.storage import materialize_with
-from skipcast.schema import FOLD, FOLDS, SCORE, TARGET
+from skipcast.schema import FOLD, FOLDS, SCORE
 
 
 def cross_val_rates(
     plays: DataFrame, column: str, folds: int = FOLDS, smoothing: float = SMOOTHING
 ) -> DataFrame:
-    """Score a labelled play by the model without its fold, and any other by all models' mean.
+    """Add each play's score from ``fold_rates``."""
+    scores = fold_rates(plays, column, folds, smoothing).select(column, FOLD, SCORE)
+    return lookup(plays, scores, [column, FOLD])
+
+
+def fold_rates(
+    plays: DataFrame, column: str, folds: int = FOLDS, smoothing: float = SMOOTHING
+) -> DataFrame:
+    """Count ``plays`` and ``skips`` per category and fold, scored by the model without that fold.
 
-    Unlike in target encoding, each model also has its own prior, so nothing of a play's fold
-    reaches its score. All models come from one aggregation.
+    Plays without a fold get the mean of all models. Unlike in target encoding, each model has its
+    own prior, so nothing of a fold reaches its score.
     """
-    fold, target = F.col(FOLD), F.col(TARGET)
-    rates_outside = (F.avg(F.when(fold != held_out, target)) for held_out in range(folds))
-    priors = plays.where(is_labelled()).agg(*rates_outside)
-    counts = key_stats(plays, [column], {column: FOLD}, folds).select(
-        F.col(CATEGORY).alias(column),
-        F.struct("plays", "skips", "fold_plays", "fold_skips").alias("_stats"),
-    )
-
-    def model_score(held_out: int, prior: float) -> Column:
-        stats = F.col("_stats")
-        skips = stats["skips"] - stats["fold_skips"][held_out]
-        seen = stats["plays"] - stats["fold_plays"][held_out]
-        return F.coalesce(smoothed_rate(skips, seen, prior, smoothing), F.lit(prior))
-
-    scores = [model_score(i, prior or 0.0) for i, prior in enumerate(priors.first())]
-    out_of_fold, mean = F.get(F.array(*scores), fold), reduce(add, scores) / folds
-    score = F.when(is_labelled(), out_of_fold).otherwise(mean)
-    return lookup(plays, counts, [column]).select(*plays.columns, score.alias(SCORE))
+    fold = F.col(FOLD)
+    sides = [fold != held_out for held_out in range(folds)]
+    priors = F.array(*map(_overall_rate, sides))
+    counts, totals = materialize_with(count_skips(plays, column, FOLD), priors=priors)
+    scores = [
+        _category_rate(column, side, prior, smoothing)
+        for side, prior in zip(sides, totals["priors"], strict=True)
+    ]
+    own_model, all_models = F.get(F.array(*scores), fold), reduce(add, scores) / folds
+    return counts.withColumn(SCORE, F.coalesce(own_model, all_models))
 
 
 def holdout_rates(plays: DataFrame, column: str, split: str = IS_VALIDATION) -> DataFrame:
-    """Count ``plays`` and ``skips`` per category and side, scored by the training side's rate.
+    """Count ``plays`` and ``skips`` per category and side, scored by the training side's rate."""
+    is_fitting = F.col(split) == 0
+    counts = count_skips(plays.where(is_labelled()), column, split)
+    counts, totals = materialize_with(counts, prior=_overall_rate(is_fitting))
+    return counts.withColumn(SCORE, _category_rate(column, is_fitting, totals["prior"], 0.0))
 
-    A null category, or one that the training side lacks, scores that side's overall rate.
-    """
-    skips, seen = (F.sum(F.when(F.col(split) == 0, F.col(name))) for name in ("skips", "plays"))
-    prior = F.zeroifnull(F.try_divide(skips, seen))
-    counts, totals = materialize_with(count_skips(plays, column, split), prior=prior)
-    both_sides = Window.partitionBy(column)
-    rate = F.when(F.isnotnull(column), skips.over(both_sides) / seen.over(both_sides))
-    return counts.withColumn(SCORE, F.coalesce(rate, F.lit(totals["prior"])))
+
+def _fitting_counts(is_fitting: Column) -> list[Column]:
+    return [F.sum(F.when(is_fitting, F.col(count))) for count in ("skips", "plays")]
+
+
+def _overall_rate(is_fitting: Column) -> Column:
+    return F.zeroifnull(F.try_divide(*_fitting_counts(is_fitting)))
+
+
+def _category_rate(column: str, is_fitting: Column, prior: float, smoothing: float) -> Column:
+    """The rate in the category's few fitting rows; the prior for a null or unseen category."""
+    skips, plays = (total.over(Window.partitionBy(column)) for total in _fitting_counts(is_fitting))
+    rate = F.when(F.isnotnull(column), smoothed_rate(skips, plays, prior, smoothing))
+    return F.coalesce(rate, F.lit(prior))

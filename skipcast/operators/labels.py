@@ -65,8 +65,18 @@ def count_sides(plays: DataFrame) -> DataFrame:
 
 def count_skips(plays: DataFrame, *keys: str) -> DataFrame:
     """The numbers of labelled ``plays`` and of ``skips`` per value of ``keys``, null included."""
-    groups = plays.where(is_labelled()).groupBy(*keys)
-    return groups.agg(F.count("*").alias("plays"), F.sum(TARGET).alias("skips"))
+    skips = F.count_if(F.col(TARGET) == 1)
+    return plays.groupBy(*keys).agg(F.count(TARGET).alias("plays"), skips.alias("skips"))
+
+
+def as_counts(rows: DataFrame) -> DataFrame:
+    """Labelled plays as rows that count one play each, so that a metric can take either form.
+
+    Rows without a target column are taken to be from ``count_skips``; empty ones are left out.
+    """
+    if TARGET not in rows.columns:
+        return rows.where(F.col("plays") > 0)
+    return rows.where(is_labelled()).withColumns({"plays": F.lit(1), "skips": F.col(TARGET)})
 
 
 def balancing_weight() -> Column:

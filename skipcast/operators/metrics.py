@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skipcast.operators.labels import is_labelled
+from skipcast.operators.labels import as_counts, is_labelled
 from skipcast.operators.ordered_groups import scan_table
 from skipcast.operators.scans import Scan
 from skipcast.operators.sketches import QUANTILE_ACCURACY, limit_sketches
@@ -23,16 +23,14 @@ def roc_auc(scored: DataFrame, by: Sequence[str] = (), score: str = SCORE) -> Da
 
     It is the share of (skip, non-skip) pairs in which the skip scores higher, ties counting half.
     No pair is formed: plays are counted per distinct score, and a running total gives the
-    non-skips below each score. Also returns the class counts and the mean score.
+    non-skips below each score. Also returns the class counts and the mean score. In place of
+    plays, ``scored`` may hold counts of them.
     """
-    one_each = scored.where(is_labelled()).withColumns({"plays": F.lit(1), "skips": F.col(TARGET)})
-    return roc_auc_of_counts(one_each, by, score)
-
-
-def roc_auc_of_counts(scored: DataFrame, by: Sequence[str] = (), score: str = SCORE) -> DataFrame:
-    """``roc_auc`` of rows that each count the ``plays`` and ``skips`` behind one score."""
-    counts = scored.groupBy(*by, F.col(score).alias("_score")).agg(
-        F.sum("skips").alias("_skips"), F.sum(F.col("plays") - F.col("skips")).alias("_others")
+    others = F.col("plays") - F.col("skips")
+    counts = (
+        as_counts(scored)
+        .groupBy(*by, F.col(score).alias("_score"))
+        .agg(F.sum("skips").alias("_skips"), F.sum(others).alias("_others"))
     )
     plays = F.col("_skips") + F.col("_others")
     return (

@@ -77,6 +77,7 @@ def publish_report(name: str, report: DataFrame, output: str) -> DataFrame:
 
 
 def log_report(name: str, report: DataFrame) -> None:
-    """Log a report of a few rows, if anyone is listening."""
+    """Log a report of a few rows in the order of its first two columns, if anyone is listening."""
     if log.isEnabledFor(logging.INFO):
-        log.info("%s\n%s", name, report.toPandas().to_string(index=False))
+        rows = report.toPandas().sort_values(report.columns[:2])
+        log.info("%s\n%s", name, rows.to_string(index=False, max_colwidth=40))

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skipcast.models.rate_model import cross_val_rates, holdout_rates
+from skipcast.models.rate_model import cross_val_rates, fold_rates, holdout_rates
 from skipcast.operators import metrics, monitoring, sketches
 from skipcast.operators.history import add_history, scan_histories, seconds_since_previous
 from skipcast.operators.labels import count_skips, is_labelled
@@ -49,7 +49,7 @@ def approx_feature_auc(spark: SparkSession, folder: str) -> DataFrame:
 def holdout_auc(spark: SparkSession, folder: str) -> DataFrame:
     """The artist skip rate's AUC where it was fitted and where it was not; the gap is optimism."""
     split = temporal_holdout(dataset.plays_with_outcome(spark, folder))
-    aucs = metrics.roc_auc_of_counts(holdout_rates(split, ARTIST), [IS_VALIDATION])
+    aucs = metrics.roc_auc(holdout_rates(split, ARTIST), [IS_VALIDATION])
     return aucs.select(IS_VALIDATION, "plays", "skips", "auc")
 
 
@@ -60,18 +60,19 @@ def rate_model_cv_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def cv_auc_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The rate baseline's AUC per fold, their mean and spread, and the pooled AUC."""
-    return metrics.cv_summary(_out_of_fold_scores(spark, folder))
+    return metrics.cv_summary(_out_of_fold_counts(spark, folder))
 
 
 def auc_by_user(spark: SparkSession, folder: str) -> DataFrame:
     """The rate baseline's AUC within each listener's own plays."""
-    aucs = metrics.roc_auc(_out_of_fold_scores(spark, folder), [USER])
+    scored = _artist_rate_scores(dataset.training_plays(spark, folder))
+    aucs = metrics.roc_auc(_rounded(scored), [USER])
     return aucs.select(USER, "plays", "skips", "mean_score", "auc")
 
 
 def score_calibration(spark: SparkSession, folder: str) -> DataFrame:
     """The rate baseline's out-of-fold scores beside the true skip rate, per band of scores."""
-    return monitoring.calibration(_out_of_fold_scores(spark, folder))
+    return monitoring.calibration(_out_of_fold_counts(spark, folder))
 
 
 def feature_drift_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,7 +112,7 @@ def _feature_aucs(plays: DataFrame, measure: Callable[..., DataFrame]) -> DataFr
         """All plays of a track have its count as their score, so the counts alone give the AUC."""
         frequency = F.when(F.isnotnull(TRACK), F.col("plays")).otherwise(0)
         tracks = count_skips(plays, TRACK).withColumn(SCORE, frequency)
-        return metrics.roc_auc_of_counts(tracks).withColumn("feature", F.lit(RANKED_FREQUENCY))
+        return metrics.roc_auc(tracks).withColumn("feature", F.lit(RANKED_FREQUENCY))
 
     histories, frequency = run_together(plays.sparkSession, [of_histories, of_frequency])
     aucs = histories.unionByName(frequency, allowMissingColumns=True)
@@ -124,6 +125,9 @@ def _artist_rate_scores(plays: DataFrame) -> DataFrame:
     return cross_val_rates(stage(folded, "folded-plays"), ARTIST)
 
 
-def _out_of_fold_scores(spark: SparkSession, folder: str) -> DataFrame:
-    scored = _artist_rate_scores(dataset.training_plays(spark, folder))
+def _out_of_fold_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return _rounded(fold_rates(first_id_folds(dataset.training_plays(spark, folder)), ARTIST))
+
+
+def _rounded(scored: DataFrame) -> DataFrame:
     return scored.withColumn(SCORE, F.round(SCORE, SCORE_DECIMALS))

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from skipcast.operators.columns import parse_times
+from skipcast.queries import dataset
 from skipcast.runtime.session import build_session, small_table
 from skipcast.schema import ARTIST
 from tests import awkward_data
@@ -47,6 +48,13 @@ def empty_folder(tmp_path_factory) -> str:
     return awkward_data.write(tmp_path_factory.mktemp("empty"), tables)
 
 
+@pytest.fixture(scope="session")
+def untrained_folder(tmp_path_factory) -> str:
+    tables = awkward_data.tables()
+    tables[dataset.TRAIN] = tables[dataset.TRAIN].slice(0, 0)
+    return awkward_data.write(tmp_path_factory.mktemp("untrained"), tables)
+
+
 @pytest.fixture(scope="session")
 def ten_plays(spark) -> DataFrame:
     """Few enough plays to work out every feature by hand. Four of the seven labelled are skips."""

@@ -114,11 +114,25 @@ WITH_EMPTY_CASE = [
     enrichment.enrichment_coverage,
     enrichment.derived_track_features,
     evaluation.feature_auc,
+    evaluation.holdout_auc,
+    evaluation.rate_model_cv_scores,
     evaluation.cv_auc_summary,
+    streams.stream_ingest_play_files,
     streams.stream_sessions,
     streams.stream_encoder_stats,
 ]
 
+# These must still give every test play its fallback values if there is nothing to learn from.
+FITTED_ON_TRAINING_PLAYS = [
+    ingest.write_predictions,
+    feature_tables.holdout_feature_table,
+    history.incremental_history_features,
+    encoding.ordinal_encode_train,
+    encoding.target_encode_given_folds,
+    evaluation.rate_model_cv_scores,
+    streams.stream_encode_plays,
+]
+
 
 def check(spark, query, folder):
     assert_same_table(query(spark, folder), run_sql(STATEMENTS[query], folder))
@@ -143,3 +157,8 @@ def test_with_the_strategies_for_large_data(spark, query, awkward_folder):
 @pytest.mark.parametrize("query", WITH_EMPTY_CASE)
 def test_on_empty_tables(spark, query, empty_folder):
     check(spark, query, empty_folder)
+
+
+@pytest.mark.parametrize("query", FITTED_ON_TRAINING_PLAYS)
+def test_without_training_plays(spark, query, untrained_folder):
+    check(spark, query, untrained_folder)
