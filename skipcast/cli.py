@@ -120,6 +120,12 @@ def compare_settings(spark: SparkSession, args: Namespace) -> None:
     publish_report("settings", report, args.output)
 
 
+def backtest(spark: SparkSession, args: Namespace) -> None:
+    """Estimate a recipe's AUC on a test log, from training plays whose outcomes are hidden."""
+    plays, sides = _plays_and_sides(spark, args)
+    publish_report("backtest", experiments.backtest(plays, _recipe(args), sides), args.output)
+
+
 def load(spark: SparkSession, args: Namespace) -> None:
     """Read delivered log files into a table of plays, a quarantine and a report per file."""
     delivery = Delivery.of(read_lines(spark, args.source))
@@ -246,6 +252,7 @@ _COMMANDS = {
     learning_curve: f"{_FEATURES} --output --model --set",
     compare_features: f"{_FEATURES} --output --set",
     compare_settings: f"{_FEATURES} --output --set",
+    backtest: f"{_FEATURES} --output --set",
     load: "--source --output",
     merge: f"{_STORED} --start-from",
     update_history: f"{_STORED} --test-plays",

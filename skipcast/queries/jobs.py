@@ -158,6 +158,13 @@ def compare_boosting_settings(
     return experiments.compare_settings(dataset.plays(spark, folder), recipe)
 
 
+def backtest_auc(
+    spark: SparkSession, folder: str, overrides: Overrides = QUICK_BOOSTING
+) -> DataFrame:
+    """The compact model's out-of-fold AUC, and its AUC on later plays whose outcomes are hidden."""
+    return experiments.backtest(dataset.plays(spark, folder), recipes.COMPACT.tuned(overrides))
+
+
 def score_with_saved_model(
     spark: SparkSession, folder: str, overrides: Overrides = QUICK_BOOSTING
 ) -> DataFrame:

@@ -4,11 +4,13 @@ from dataclasses import replace
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from skipcast.operators.splits import temporal_holdout
 from skipcast.plans import cross_validated_job as recipes
 from skipcast.plans.baseline_job import run_baseline
 from skipcast.plans.cross_validated_job import run_cross_validated
-from skipcast.plans.experiments import learning_curve
+from skipcast.plans.experiments import backtest, learning_curve
 from skipcast.plans.feature_sets import ON_ARRIVAL
 from skipcast.plans.holdout_job import run_holdout
 from skipcast.plans.resumable import ResumableCrossValidation
@@ -124,6 +126,19 @@ def test_the_setting_with_the_best_mean_auc_is_chosen(spark, tiny_folder):
     assert set(table[table.is_chosen == 1].setting) == {best}
 
 
+def test_hidden_outcomes_reach_no_score_of_a_backtest(spark, tiny_folder):
+    plays, recipe = dataset.training_plays(spark, tiny_folder), recipes.COMPACT.tuned(STUMPS)
+    split = temporal_holdout(plays)
+    flipped = split.withColumn("target", F.abs(F.col("target") - F.col("is_validation")))
+    (latest, out_of_fold), (flipped_latest, flipped_out_of_fold) = (
+        sorted(backtest(one.select(plays.columns), recipe).collect()) for one in (plays, flipped)
+    )
+    assert latest.plays == split.where("is_validation = 1").count() == 1_000 - out_of_fold.plays
+    assert flipped_out_of_fold == out_of_fold
+    assert flipped_latest.auc == pytest.approx(1 - latest.auc)
+    assert latest.auc > 0.5
+
+
 def test_a_saved_model_scores_like_its_training_run(spark, awkward_folder):
     scores = jobs.score_with_saved_model(spark, awkward_folder, {"rounds": 2}).toPandas()
     assert len(scores) == 90
