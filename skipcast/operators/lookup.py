@@ -11,7 +11,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from skipcast.functions.keys import same_keys
 from skipcast.operators.hot_groups import PIECES, Sampling
@@ -21,6 +21,7 @@ from skipcast.schema import ID
 
 _SALT = "_salt"
 WORD_BYTES = 8
+_VARIABLE_TYPES = (StringType, BinaryType, ArrayType, StructType)
 
 
 @dataclass(frozen=True)
@@ -63,17 +64,17 @@ def row_bytes(schema: StructType) -> Column:
 def _record_bytes(fields: Sequence[tuple[Column, DataType]]) -> Column:
     size = F.lit(WORD_BYTES * (len(fields) + 1)).cast("bigint")
     for value, data_type in fields:
-        if isinstance(data_type, (StringType, ArrayType, StructType)):
+        if isinstance(data_type, _VARIABLE_TYPES):
             size += F.zeroifnull(_content_bytes(value, data_type))
     return size
 
 
 def _content_bytes(value: Column, data_type: DataType) -> Column:
-    if isinstance(data_type, StringType):
+    if isinstance(data_type, (StringType, BinaryType)):
         return F.octet_length(value)
     if isinstance(data_type, StructType):
         return _record_bytes([(value[field.name], field.dataType) for field in data_type])
-    if not isinstance(data_type.elementType, (StringType, ArrayType, StructType)):
+    if not isinstance(data_type.elementType, _VARIABLE_TYPES):
         return (F.array_size(value) + 2) * WORD_BYTES
     return F.aggregate(
         value,
