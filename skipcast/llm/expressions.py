@@ -18,6 +18,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def pinned(value: Column) -> Column:
+    """``value`` as a column of its own, which later filters cannot copy and compute again."""
+    return F.explode(F.array(value))
+
+
 def constant(value: Any, data_type: str) -> Column:
     """Nested lists and dictionaries as a single literal of the given type."""
     return F.from_json(F.lit(json.dumps(value)), data_type)

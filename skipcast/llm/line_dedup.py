@@ -88,13 +88,15 @@ class Chunking:
         return F.concat(F.array(F.lit(0)), F.filter(indexes(lines), starts_chunk), F.array(lines))
 
 
-def remove_repeated_chunks(docs: DataFrame, chunking: Chunking | None = None) -> DataFrame:
+def remove_repeated_chunks(
+    docs: DataFrame, chunking: Chunking | None = None, *, with_counts: bool = True
+) -> DataFrame:
     """Remove from ``text`` every chunk whose exact bytes occur earlier in the corpus.
 
-    Adds ``removed_chunks`` and ``removed_bytes``. The occurrence that stays is the first in the
-    document with the smallest id; null ids come last. A chunk needs two lines that are not blank,
-    so single lines stay, as do null and empty texts. A copy of a whole document becomes empty but
-    keeps its row. Rows equal in id and text are one document and do not empty each other.
+    ``with_counts`` adds ``removed_chunks`` and ``removed_bytes``. The occurrence that stays is the
+    first in the document with the smallest id; null ids come last. A chunk needs two lines that are
+    not blank, so single lines stay, as do null and empty texts. A copy of a whole document becomes
+    empty but keeps its row. Rows equal in id and text are one document and do not empty each other.
     """
     chunks = (chunking or Chunking()).chunks(F.col(TEXT))
     occurrences = (
@@ -119,10 +121,10 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking | None = None) ->
             return F.array_join(F.transform(kept, lambda number: parts[number]), "\n")
 
         text = F.when(removal.isNull(), F.col(TEXT)).otherwise(let(chunks, remainder))
-        return {
-            TEXT: text,
+        counts = {
             "removed_chunks": size_or_zero(removal[PLACES]),
             "removed_bytes": F.coalesce(F.octet_length(TEXT) - F.octet_length(text), F.lit(0)),
         }
+        return {TEXT: text, **(counts if with_counts else {})}
 
     return attach(docs, removals, edited)

@@ -2,23 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skipcast.llm.decontamination import flag_contaminated
 from skipcast.llm.documents import ID, TEXT
 from skipcast.llm.embedding_dedup import embedding_components
+from skipcast.llm.lexicon_fitting import fit_lexicon
+from skipcast.llm.license_fitting import fit_license_model
+from skipcast.llm.licenses import scan_licenses
 from skipcast.llm.line_dedup import remove_repeated_chunks
 from skipcast.llm.packing import pack_documents
+from skipcast.llm.passage_dedup import remove_repeated_substrings
+from skipcast.llm.sharding import assign_shards
 from skipcast.llm.simhash import simhash_components
 from skipcast.llm.tokenizing import tokenizer_file
+from skipcast.llm.toxicity import Lexicon, score_toxicity
+from skipcast.llm.warc_reading import read_records
+from skipcast.llm.warc_transactions import CAPTURE, assemble_transactions, resolve_revisits
+from skipcast.llm.warc_writing import PAGE, PAGE_FIELD, payload_digest, write_archives
 from skipcast.queries.dataset import table
+from skipcast.runtime.storage import scratch_folder
 
+BENCHMARK = "benchmark"
 DOCUMENTS = "documents"
 EMBEDDINGS = "embeddings"
+LABELS = "labels"
+PAGES = "pages"
 
 SIMHASH_SETTINGS = {"shingle_words": 3, "max_distance": 2}
 VOCABULARY = "word_bpe_49k.json"
-PACKING_SETTINGS = {"capacity": 2048, "end_id": 1}
 
 
 def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,26 +39,123 @@ def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return embedding_components(table(spark, folder, EMBEDDINGS), threshold=0.98, within="label")
 
 
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the licence family that its notices state."""
+    docs = _texts(spark, folder)
+    return scan_licenses(docs, fit_license_model(docs)).drop(TEXT)
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, whether it holds a benchmark item, as written or with other parameters."""
+    return flag_contaminated(_texts(spark, folder), table(spark, folder, BENCHMARK)).drop(TEXT)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive the pages in shared storage, then list what the archives really hold."""
+    path = scratch_folder(spark, "archives")
+    write_archives(table(spark, folder, PAGES), path)
+    return archive_inventory(spark, path)
+
+
+def archive_inventory(spark: SparkSession, path: str) -> DataFrame:
+    """Per archived page, its payload's size and digest, and the page whose response it revisits.
+
+    Both are computed from the stored bytes; ``is_intact`` says if they match the declared digest.
+    """
+    payload = F.col("payload")
+    page_field = F.regexp_extract(payload.cast("string"), rf"{PAGE_FIELD}: (\S+)", 1)
+    records = read_records(spark, path).select(
+        "record_type",
+        "record_id",
+        "concurrent_to",
+        "refers_to",
+        "declared_digest",
+        F.when(F.col("record_type") == "request", F.col("target_uri")).alias("url"),
+        F.when(F.col("record_type") == "metadata", page_field.try_cast("bigint")).alias(PAGE),
+        F.when(F.col("record_type") == "response", payload_digest(payload)).alias("digest"),
+        F.when(F.col("record_type") == "response", F.length(payload).cast("bigint")).alias("bytes"),
+    )
+    captures = assemble_transactions(records).select(
+        CAPTURE,
+        F.get("metadata", 0)[PAGE].alias(PAGE),
+        "request.url",
+        *(f"response.{name}" for name in ("record_type", "refers_to", "declared_digest")),
+        "response.digest",
+        "response.bytes",
+    )
+    inherited = {name: F.col(name) for name in (PAGE, "digest", "bytes")}
+    digest = F.coalesce("digest", "revisited.digest")
+    return resolve_revisits(captures, F.col("refers_to"), inherited).select(
+        PAGE,
+        F.coalesce("bytes", "revisited.bytes").alias("payload_bytes"),
+        digest.alias("payload_digest"),
+        "record_type",
+        F.col(f"revisited.{PAGE}").alias("refers_to"),
+        "url",
+        F.concat(F.lit("sha1:"), digest).eqNullSafe(F.col("declared_digest")).alias("is_intact"),
+    )
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its place in 24 shards of near-equal bytes and like length, language and
+    source. Shards follow bytes and not keys, so there is no ``grown_shard`` for one shard more."""
+    docs = table(spark, folder, DOCUMENTS)
+    return assign_shards(docs, ["n_chars", "lang", "source"], shards=24).select(
+        ID,
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def deduplicated_substrings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the paragraphs and long passages that repeat earlier ones."""
+    cleaned = remove_repeated_substrings(_texts(spark, folder))
+    return cleaned.withColumn("has_repeats", F.expr("removed_paragraphs + removed_passages > 0"))
+
+
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the chunks of lines that occur earlier in the corpus."""
-    return remove_repeated_chunks(table(spark, folder, DOCUMENTS).select(ID, TEXT))
+    return remove_repeated_chunks(_texts(spark, folder))
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum."""
-    docs = table(spark, folder, DOCUMENTS)
-    return with_checksums(pack_documents(docs, tokenizer_file(VOCABULARY), **PACKING_SETTINGS)).drop("ids")
+    return training_pieces(_texts(spark, folder)).drop("ids")
+
+
+def training_pieces(docs: DataFrame) -> DataFrame:
+    """Documents packed into sequences of 2,048 ids, with the CRC-32 of each piece."""
+    pieces = pack_documents(docs, tokenizer_file(VOCABULARY), end_id=1, capacity=2048)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select(
+        ID, "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids"
+    )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its toxicity score, and whether its label was held out from the fit."""
+    scored = score_toxicity(_texts(spark, folder), learned_lexicon(spark, folder))
+    return scored.select(ID, _is_held_out().alias("held_out"), "score", "predicted", "hits")
+
+
+def learned_lexicon(spark: SparkSession, folder: str) -> Lexicon:
+    """The lexicon fitted on the four fifths of the labels that are not held out."""
+    return fit_lexicon(_texts(spark, folder), table(spark, folder, LABELS).where(~_is_held_out()))
 
 
 def simhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its SimHash in hexadecimal and its component of near copies."""
-    components = simhash_components(table(spark, folder, DOCUMENTS), **SIMHASH_SETTINGS)
+    components = simhash_components(_texts(spark, folder), **SIMHASH_SETTINGS)
     return components.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
-def with_checksums(pieces: DataFrame) -> DataFrame:
-    """Add to packed pieces the CRC-32 of their ids."""
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select(
-        ID, "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids"
-    )
+def _texts(spark: SparkSession, folder: str) -> DataFrame:
+    return table(spark, folder, DOCUMENTS).select(ID, TEXT)
+
+
+def _is_held_out() -> Column:
+    return F.crc32(F.col(ID).cast("string").cast("binary")) % 5 == 0
