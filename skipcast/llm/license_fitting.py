@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skipcast.llm.documents import ID, TEXT, bounded_sample
-from skipcast.llm.expressions import constant
+from skipcast.llm.expressions import constant, pinned
 from skipcast.llm.license_notices import COMMON_LICENSES, Catalogue
 from skipcast.llm.licenses import (
     NONE,
@@ -64,10 +64,10 @@ def fit_license_model(
     is_suspect = best_containment(every_template, F.col("features")) >= _SUSPECT_SIMILARITY
     examples = materialize(
         written.unionByName(_corpus_examples(docs, max_rows), allowMissingColumns=True)
-        .withColumn("ngrams", F.sort_array(F.array_intersect("ngrams", listed)))
+        .withColumn("ngrams", F.array_intersect(listed, "ngrams"))
         .groupBy("label", "ngrams", "held_out", F.isnull("variant").alias("is_found"))
         .count()
-        .withColumn("features", features)
+        .withColumn("features", pinned(features))
         .where(~(F.col("is_found") & is_suspect))
         .repartition(1)
         .sortWithinPartitions("label", "ngrams", "count")

@@ -103,8 +103,8 @@ def classify_paragraphs(
     features = (
         docs.select(F.struct(*key_columns()).alias("key"), TEXT)
         .select("key", F.posexplode(F.split(TEXT, "\n")).alias(PLACE, "line"))
-        .select("key.*", PLACE, F.array(word_ngrams(plain_words(F.col("line")))).alias("ngrams"))
-        .select(*KEY, PLACE, F.explode(F.flatten("ngrams")).alias("ngram"))
+        .select("key.*", PLACE, pinned(word_ngrams(plain_words(F.col("line")))).alias("ngrams"))
+        .select(*KEY, PLACE, F.explode("ngrams").alias("ngram"))
         .join(F.broadcast(spark.range(1).select(known)), "ngram")
         .groupBy(*KEY, PLACE)
         .agg(F.sort_array(F.collect_set("feature")).alias("features"))
