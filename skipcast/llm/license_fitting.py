@@ -50,13 +50,13 @@ def fit_license_model(
     """
     classes = [NONE, UNKNOWN, *catalogue.templates]
     written = _catalogue_examples(docs.sparkSession, catalogue, classes)
-    originals = written.where("variant = 0 AND label > 0").select("label", "ngrams").collect()
+    originals = written.where("variant = 0 AND label > 0").collect()
     vocabulary = sorted({ngram for row in originals for ngram in row.ngrams if _is_telling(ngram)})
     numbers = {ngram: number for number, ngram in enumerate(vocabulary)}
     templates = [[] for _ in classes]
-    for label, ngrams in originals:
-        if classes[label] != UNKNOWN and (known := [numbers[n] for n in ngrams if n in numbers]):
-            templates[label].append(known)
+    for row in originals:
+        if row.other is None and (known := {numbers[n] for n in row.ngrams if n in numbers}):
+            templates[row.label].append(sorted(known))
 
     listed = constant(vocabulary, "array<string>")
     features = F.transform("ngrams", lambda ngram: F.array_position(listed, ngram).cast("int") - 1)
@@ -97,7 +97,7 @@ def _catalogue_examples(spark: SparkSession, catalogue: Catalogue, classes: list
     texts = [{"label": classes.index(NONE), "text": text} for text in catalogue.ordinary]
     for number, notices in enumerate(catalogue.other.values()):
         texts += [{"label": classes.index(UNKNOWN), "text": t, "other": number} for t in notices]
-    for family, notices in catalogue.templates.items():
+    for family, notices in {UNKNOWN: catalogue.generic, **catalogue.templates}.items():
         texts += [{"label": classes.index(family), "text": text} for text in notices]
 
     def stays(_: Column, at: Column) -> Column:
@@ -111,6 +111,7 @@ def _catalogue_examples(spark: SparkSession, catalogue: Catalogue, classes: list
         .select(
             "label",
             "variant",
+            "other",
             (F.coalesce("other", "variant") % _HELD_OUT_EVERY == 1).alias("held_out"),
             word_ngrams(F.filter(plain_words(F.col("text")), stays)).alias("ngrams"),
         )

@@ -119,10 +119,12 @@ ORDINARY_SENTENCES = (
 
 @dataclass(frozen=True)
 class Catalogue:
-    """The ``templates`` of each family, the notices of each ``other`` licence, and prose."""
+    """The ``templates`` of each family, the notices of each ``other`` licence, the ``generic``
+    wording that marks a notice whatever it names, and ``ordinary`` prose."""
 
     templates: Mapping[str, Sequence[str]]
     other: Mapping[str, Sequence[str]]
+    generic: Sequence[str]
     ordinary: Sequence[str]
 
 
@@ -137,5 +139,6 @@ COMMON_LICENSES = Catalogue(
         for family in sorted(NAMES.keys() | PARAGRAPHS.keys())
     },
     other={name: notices([name]) for name in OTHER_NAMES},
+    generic=notices([""]),
     ordinary=ORDINARY_SENTENCES,
 )

@@ -96,7 +96,8 @@ def classify_paragraphs(
 
     Gives the document's ``KEY``, the line's number as ``place``, the ``predicted`` class, its
     ``probability``, the ``similarity`` to its templates, and the ``license``. That is the predicted
-    family if both figures reach their minimum, and otherwise ``unknown``.
+    family if both figures reach their minimum, and otherwise ``unknown``. A line predicted to be
+    of an unknown licence is left out unless it has the generic wording of a notice.
     """
     spark = docs.sparkSession
     known = F.posexplode(constant(model.vocabulary, "array<string>")).alias("feature", "ngram")
@@ -123,6 +124,7 @@ def classify_paragraphs(
             F.col("chances")[best].alias("probability"),
             model.similarity(F.col("features"), best).alias("similarity"),
         )
+        .where((F.col("predicted") != UNKNOWN) | (F.col("similarity") >= min_similarity))
         .withColumn("license", F.when(is_confirmed, F.col("predicted")).otherwise(UNKNOWN))
     )
 
