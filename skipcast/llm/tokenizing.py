@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,7 +23,10 @@ _WORDS_AT_ONCE = 10_000
 # The word cache of one Python worker stays below about 100 MB.
 _CACHED_WORDS = 600_000
 _CACHED_WORD_BYTES = 32
-_PROBE = "It's  the end,\tof a\r\nline:\x0b12 34\x0c(naïve) é ́x 漢 字 New York ! ?"
+_PROBE = (
+    "It's THE end,  of a\r\nline:\x0b12\t34\x0c(naïve) café. \u0301x 漢 字; Yes; New York! Why? ! ?"
+)
+_CLOSING_MARK = r"([a-zß-öø-ÿ])([.,;:!?])$"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -36,11 +39,13 @@ class TextEncoder:
     """A broadcast tokenizer, with a cache of word ids that each Python worker fills for itself.
 
     If the tokenizer drops white space, a text's ids are those of its words in a row. Each distinct
-    word is then encoded once, which is several times faster. Other tokenizers see whole texts.
+    word is then encoded once, which is several times faster. If it also ignores case and parts
+    punctuation from words, "Word," and "word" share an entry. Other tokenizers see whole texts.
     """
 
     shared: Broadcast
     by_word: bool
+    by_bare_word: bool
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> TextEncoder:
@@ -48,27 +53,31 @@ class TextEncoder:
         tokenizer = Tokenizer.from_file(path)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        whole, *words = _encode(tokenizer, [_PROBE, *_PROBE.split()])
-        return cls(spark.sparkContext.broadcast((tokenizer, {})), whole == b"".join(words))
+        (whole,), words = _encode(tokenizer, [_PROBE]), _PROBE.split()
+        bare = " ".join(_bare(pa.array(words)).to_pylist()).split()
+        agreements = (whole == b"".join(_encode(tokenizer, parts)) for parts in (words, bare))
+        return cls(spark.sparkContext.broadcast((tokenizer, {})), *agreements)
 
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
         """Each text's ids as ``ID_TYPE`` bytes, without added special tokens. Null is empty."""
         for part in byte_slices(texts.fill_null(""), _BYTES_AT_ONCE):
             if self.by_word:
-                yield from self._encode_by_word(part)
+                yield from _by_distinct_word(part, self._word_ids).to_pylist()
             else:
                 yield from _encode(self.shared.value[0], part.to_pylist())
 
-    def _encode_by_word(self, texts: pa.Array) -> list[bytes]:
-        words = pc.ascii_split_whitespace(texts)
-        coded = words.flatten().dictionary_encode()
-        distinct = coded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()
-        ids = pa.array(self._word_ids(distinct), pa.large_binary()).take(coded.indices)
-        nothing = pa.scalar(b"", pa.large_binary())
-        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), nothing).to_pylist()
+    def _word_ids(self, words: pa.Array) -> pa.Array:
+        if not self.by_bare_word:
+            return self._cached_ids(words)
+        bare = _bare(words)
+        # Added tokens are matched before any lowering, so their words stay as they are.
+        for added in self.shared.value[0].get_added_tokens_decoder().values():
+            bare = pc.if_else(pc.match_substring(bare, added.content.lower()), words, bare)
+        return _by_distinct_word(bare, self._cached_ids)
 
-    def _word_ids(self, words: list[bytes]) -> list[bytes]:
+    def _cached_ids(self, distinct: pa.Array) -> pa.Array:
         tokenizer, cache = self.shared.value
+        words = distinct.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()
         ids = list(map(cache.get, words))
         unknown = [number for number, found in enumerate(ids) if found is None]
         for start in range(0, len(unknown), _WORDS_AT_ONCE):
@@ -78,7 +87,19 @@ class TextEncoder:
                 ids[number] = encoded
                 if len(cache) < _CACHED_WORDS and len(words[number]) <= _CACHED_WORD_BYTES:
                     cache[words[number]] = encoded
-        return ids
+        return pa.array(ids, pa.large_binary())
+
+
+def _bare(words: pa.Array) -> pa.Array:
+    return pc.replace_substring_regex(pc.ascii_lower(words), _CLOSING_MARK, r"\1 \2")
+
+
+def _by_distinct_word(texts: pa.Array, ids_of: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """Join the ids of each text's words, asking for those of each distinct word once."""
+    words = pc.ascii_split_whitespace(texts)
+    coded = words.flatten().dictionary_encode()
+    ids = pa.ListArray.from_arrays(words.offsets, ids_of(coded.dictionary).take(coded.indices))
+    return pc.binary_join(ids, pa.scalar(b"", pa.large_binary()))
 
 
 def _encode(tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:

@@ -28,7 +28,7 @@ def families() -> list[tuple[int, str]]:
             words = prose(family, 300).split()
             words[rng.randrange(300)] = prose((family, member), 1)
             texts.append(" ".join(words))
-    texts += ["One", "oNE", "two words", "TWO\x0b\twords\r\n", "É a b c", "é a b c", "a b\x1cc"]
+    texts += ["One", "oNE", "two words", "TWO\x0b\twords\r\n", "É a b c", "é a b c", "a\xa0b\x1cc"]
     texts += [None, "", " \n", "x " * 70_000 + "y z"]
     rng.shuffle(texts)
     return list(enumerate(texts))

@@ -24,7 +24,7 @@ LABELS = "doc_id bigint, toxic int"
 
 @pytest.mark.parametrize(
     "disguised",
-    ["Stupid LOSER!", "5tup1d, l0$3r", "stup!d 1oser", "ѕtuріd lоsеr", "ｓｔｕｐｉｄ lo​ser"],
+    ["Stupid LOSER!", "5tup1d, l0$3r", "stup!d 1oser", "ѕtuріd lоsеr", "ｓｔｕｐｉｄ lo\u200bser"],
 )
 def test_disguises_fold_to_the_plain_words(disguised):
     assert folded_words(disguised) == folded_words("stupid loser")
