@@ -9,6 +9,7 @@ the last return the columns that they were given. An empty table passes through
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skipcast.llm import queries
 from skipcast.llm.decontamination import drop_contaminated
@@ -26,7 +27,10 @@ def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out chunks of lines that occur earlier. Every row stays, even if its text is emptied."""
-    return remove_repeated_chunks(docs, with_counts=False)
+    shortened = remove_repeated_chunks(docs, with_counts=False)
+    if "n_chars" not in docs.columns:
+        return shortened
+    return shortened.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
