@@ -28,6 +28,8 @@ from skipcast.llm.tokenizing import ID_TYPE, TextEncoder
 _ID_BYTES = ID_TYPE.itemsize
 _LANE_BITS = 32
 _TOKENS_PER_BATCH = 1_000_000
+# Only a flood of identical rows opens this many windows in a lane; they are then closed early.
+_MAX_OPEN_WINDOWS = 8192
 _NUMBERS = (ID, "start", "length", "doc_tokens", "sequence_id", "offset")
 
 
@@ -135,7 +137,16 @@ def pack_lane(
     counts = np.zeros(capacity + 1, np.int32)
     open_at = defaultdict(list)
     tokens = 0
+
+    def close_all() -> Iterator[list[Piece]]:
+        windows = deque(window for level in sorted(open_at) for window in open_at.pop(level))
+        counts[:] = 0
+        return _close_windows(windows, capacity, max_padding, tokens)
+
     for document in documents:
+        if counts.sum() >= _MAX_OPEN_WINDOWS:
+            yield from close_all()
+            tokens = 0
         tokens += document.length
         for begin in range(0, document.length, capacity):
             piece = document.part(begin, begin + capacity)
@@ -148,8 +159,7 @@ def pack_lane(
             else:
                 open_at[level].append(window)
                 counts[level] += 1
-    windows = deque(window for level in sorted(open_at) for window in open_at[level])
-    yield from _close_windows(windows, capacity, max_padding, tokens)
+    yield from close_all()
 
 
 def _close_windows(

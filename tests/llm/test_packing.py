@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import defaultdict
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -63,6 +64,11 @@ def test_the_rule_alone_leaves_little_padding():
     assert sum(lengths) / (128 * len(windows)) > 0.98
 
 
+def test_an_endless_flood_of_equal_documents_still_gives_sequences():
+    window = next(pack_lane(repeat(documents([9])[0]), 16, max_padding=0.0))
+    assert sum(piece.length for piece in window) == 16
+
+
 @pytest.mark.parametrize("vocabulary", [WORD_VOCABULARY, "byte_bpe_50k.json"])
 def test_ids_equal_those_of_the_tokenizer(spark, vocabulary):
     rng = random.Random(12)
