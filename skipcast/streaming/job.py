@@ -16,11 +16,14 @@ from skipcast.runtime.storage import discarding_staged
 
 # Keeps a backlog from arriving as one enormous micro-batch.
 _MAX_BATCH_BYTES = 256 * 1024**3
+# By default Spark ignores a file that is a week older than the newest, such as a backfill.
+_MAX_FILE_AGE = "36500d"
 
 
 def read_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Follow the Parquet files that are, and will be, under ``path``. One must be there already."""
-    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema).option("maxFileAge", _MAX_FILE_AGE)
     if files.is_file(spark, path):
         # A stream's source must be a folder or a pattern, so make a pattern of this one name.
         folder, name = posixpath.split(path)

@@ -1,6 +1,8 @@
 """Streaming jobs give the batch result however their input is cut, ordered or interrupted."""
 
+import os
 import random
+import time
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -28,13 +30,18 @@ def shuffled_parts(folder, name):
 
 @pytest.fixture
 def run_with_a_crash(spark, tmp_path):
-    """Deliver three parts. The job dies after storing the second, before Spark has noted that."""
+    """Deliver three parts. The job dies after storing the second, before Spark has noted that.
+
+    The third part is a backfill: its file is 30 days older than the others.
+    """
     inbox = tmp_path / "inbox"
     inbox.mkdir()
 
     def run(job_type, parts, before_start=lambda job: None):
         for number, part in enumerate(parts):
             pq.write_table(part, inbox / f"{number}.parquet")
+            if number == 2:
+                os.utime(inbox / f"{number}.parquet", 2 * (time.time() - 30 * 24 * 3_600,))
             job = job_type(spark, str(tmp_path / "job"))
             before_start(job)
             stream = read_stream(spark, str(inbox), files_per_batch=1)
