@@ -12,7 +12,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from skipcast.operators.columns import parse_times
-from skipcast.operators.history import HISTORY_ORDERS
+from skipcast.operators.history import HISTORY_ORDERS, log_positions, order_events
 from skipcast.operators.labels import as_test_plays, as_training_plays
 from skipcast.operators.monitoring import feature_drift
 from skipcast.operators.validation import validate_logs
@@ -24,6 +24,7 @@ from skipcast.plans.history_store import HistoryStore
 from skipcast.plans.holdout_job import MODEL_KINDS, run_holdout
 from skipcast.plans.job_io import Inputs, log_report, publish, publish_report
 from skipcast.plans.resumable import ResumableCrossValidation
+from skipcast.plans.retraining import run_retraining
 from skipcast.plans.saved_model import run_scoring, run_training
 from skipcast.plans.training_log import TrainingLog
 from skipcast.runtime.session import build_session
@@ -127,10 +128,25 @@ def backtest(spark: SparkSession, args: Namespace) -> None:
 
 
 def load(spark: SparkSession, args: Namespace) -> None:
-    """Read delivered log files into a table of plays, a quarantine and a report per file."""
+    """Read delivered log files into plays, a quarantine, misfit values and a report per file."""
     delivery = Delivery.of(read_lines(spark, args.source))
+    if args.strict:
+        delivery.require_clean()
     delivery.write(args.output)
     write_table(delivery.validate(), f"{args.output}/files")
+    write_table(delivery.misfits(), f"{args.output}/misfits")
+
+
+def retrain(spark: SparkSession, args: Namespace) -> None:
+    """Apply delivered files to both logs, refit the holdout model in full and predict skips."""
+    run_retraining(spark, _inputs(args), args.source, args.output, single_file=args.single_file)
+
+
+def order(spark: SparkSession, args: Namespace) -> None:
+    """Store both logs in order of listener and time, or of id, with each play's place in both."""
+    plays = log_positions(_inputs(args).plays(spark))
+    by_time = args.history_order == "time"
+    write_table(order_events(plays) if by_time else plays.orderBy("id_position"), args.output)
 
 
 def merge(spark: SparkSession, args: Namespace) -> None:
@@ -233,7 +249,7 @@ _OPTIONS = {
     "--max-folds": {"type": int, "help": "stop after fitting this many folds"},
     "--every": {"help": "keep running at this interval, such as '1 minute'"},
     "--single-file": {"action": "store_true", "help": "write the predictions as one part"},
-    "--strict": {"action": "store_true", "help": "fail on an invalid time or an absent column"},
+    "--strict": {"action": "store_true", "help": "fail on invalid input instead of reporting"},
     "--test-plays": {"action": "store_true", "help": "the source holds test plays"},
 }
 _LOGS = "--train --test --multiline"
@@ -253,7 +269,9 @@ _COMMANDS = {
     compare_features: f"{_FEATURES} --output --set",
     compare_settings: f"{_FEATURES} --output --set",
     backtest: f"{_FEATURES} --output --set",
-    load: "--source --output",
+    load: "--source --output --strict",
+    retrain: f"{_LOGS} --source --output --single-file",
+    order: f"{_LOGS} --history-order --output",
     merge: f"{_STORED} --start-from",
     update_history: f"{_STORED} --test-plays",
     stream: f"job {_STORED} --every",

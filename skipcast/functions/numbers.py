@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 MILLISECONDS_PER_MINUTE = 60_000.0
 
 _INT_RANGE = (-(2**31), 2**31 - 1)
+_WHOLE_TYPES = ("boolean", "tinyint", "smallint", "int", "bigint")
 _DECIMAL_NUMBER = r"\A *+[+-]?(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 
 
@@ -63,8 +64,16 @@ def safe_log1p(value: Column) -> Column:
 
 
 def lenient_cast(value: Column, data_type: str) -> Column:
-    """Cast with null for bad values, also reading integers and flags exported as ``"1.0"``."""
-    return F.coalesce(value.try_cast(data_type), value.try_cast("double").try_cast(data_type))
+    """Cast with null for a value that does not fit; nothing is rounded or guessed.
+
+    Integers and flags that were exported as decimals, such as ``"1.0"``, are read exactly.
+    """
+    if data_type not in _WHOLE_TYPES:
+        return value.try_cast(data_type)
+    text = value.cast("string")
+    number = text.try_cast("decimal(38, 19)")
+    fits = number.isin(0, 1) if data_type == "boolean" else number % 1 == 0
+    return F.coalesce(text.try_cast(data_type), F.when(fits, number.try_cast(data_type)))
 
 
 def checked_int(value: Column, name: str) -> Column:

@@ -1,15 +1,15 @@
-"""Gradient-boosted trees that can score with any number of their first trees."""
+"""Gradient-boosted trees, which can be cut back to their first trees."""
 
 from __future__ import annotations
 
-import json
-import re
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
+from py4j.java_collections import JavaArray
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.regression import DecisionTreeRegressionModel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skipcast.models.matrix import VECTOR, Matrix
@@ -17,58 +17,69 @@ from skipcast.models.settings import BoostingSettings
 from skipcast.schema import SCORE, TARGET
 
 ROUND = "round_no"
+MARGINS = "_margins"
 
-_LEAVES = "_leaves"
-_VOTES = "_votes"
 _WEIGHT = "_weight"
 
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """A fitted ensemble, the names of its features, and how many of its trees score."""
+    """A fitted ensemble and the names of its features."""
 
     ensemble: GBTClassificationModel
     features: tuple[str, ...]
-    rounds: int
+
+    @property
+    def rounds(self) -> int:
+        """The number of trees."""
+        return self.ensemble.getNumTrees
 
     def predict_proba(self, rows: DataFrame, name: str = SCORE) -> DataFrame:
         """Add each row's skip probability."""
-        probability = _probability(_margin(self.rounds))
-        return self._with_votes(rows).select(*rows.columns, probability.alias(name))
-
-    def staged_proba(self, rows: DataFrame, rounds: range) -> DataFrame:
-        """Repeat each row for each of ``rounds``, with the score of the trees up to that one."""
+        probability = vector_to_array(F.col(self.ensemble.getProbabilityCol()))[1]
+        return self.ensemble.transform(rows).select(*rows.columns, probability.alias(name))
+
+    def first(self, rounds: int) -> BoostedTrees:
+        """An ensemble of only the first trees: the others are neither scored, saved nor ranked.
+
+        MLlib's constructor for this has no Python counterpart, so it is called in the JVM.
+        """
+        if rounds >= self.rounds:
+            return self
+        jvm, whole = SparkSession.active()._jvm, self.ensemble._java_obj
+
+        def head(values: JavaArray) -> JavaArray:
+            part = jvm.java.lang.reflect.Array.newInstance(values.getClass().componentType(), rounds)
+            jvm.java.lang.System.arraycopy(values, 0, part, 0, rounds)
+            return part
+
+        trees, weights = head(whole.trees()), head(whole.treeWeights())
+        shortened = jvm.org.apache.spark.ml.classification.GBTClassificationModel(
+            whole.uid(), trees, weights, whole.numFeatures(), whole.numClasses()
+        )
+        return replace(self, ensemble=GBTClassificationModel(shortened).setFeaturesCol(VECTOR))
+
+    def advance_margins(self, rows: DataFrame, rounds: range) -> DataFrame:
+        """Set ``MARGINS`` to each row's margin after each of ``rounds``, walking those trees only.
+
+        Unless the rounds start at 0, the rows bring the ``MARGINS`` of the rounds just before.
+        """
+        voted, votes = rows, []
+        for number in rounds:
+            tree, weight = self._weighted_trees[number]
+            voted = tree.setFeaturesCol(VECTOR).setPredictionCol(f"_vote_{number}").transform(voted)
+            votes.append(weight * F.col(tree.getPredictionCol()))
         margins = F.aggregate(
-            F.slice(_VOTES, rounds.start + 2, len(rounds) - 1),
-            F.array(_margin(rounds.start + 1)),
+            F.array(*votes),
+            F.slice(MARGINS, -1, 1) if rounds.start else F.array(F.lit(0.0)),
             lambda so_far, vote: F.array_append(so_far, F.element_at(so_far, -1) + vote),
         )
-        kept = rows.drop(VECTOR).columns
-        staged = self._with_votes(rows).select(*kept, F.posexplode(margins).alias("step", "margin"))
-        return staged.select(
-            *kept,
-            (F.col("step") + rounds.start).alias(ROUND),
-            _probability(F.col("margin")).alias(SCORE),
-        )
-
-    def _with_votes(self, rows: DataFrame) -> DataFrame:
-        """Add what each tree contributes to a row's margin, from the leaves that it reaches."""
-        leaf_votes = F.from_json(F.lit(self._leaf_votes), "array<array<double>>")
-        votes = F.zip_with(
-            vector_to_array(F.col(_LEAVES)), leaf_votes, lambda leaf, tree: tree[leaf.cast("int")]
-        )
-        return self.ensemble.transform(rows).withColumn(_VOTES, votes)
+        others = rows.drop(MARGINS).columns
+        return voted.select(*others, F.slice(margins, 2, len(rounds)).alias(MARGINS))
 
     @cached_property
-    def _leaf_votes(self) -> str:
-        """Every tree's weighted leaf values as JSON; its description lists them by leaf number."""
-        trees = re.split(r"(?m)^ *Tree \d+ ", self.ensemble.toDebugString)[1:]
-        return json.dumps(
-            [
-                [weight * float(value) for value in re.findall(r"Predict: (\S+)", tree)]
-                for tree, weight in zip(trees, self.ensemble.treeWeights, strict=True)
-            ]
-        )
+    def _weighted_trees(self) -> list[tuple[DecisionTreeRegressionModel, float]]:
+        return list(zip(self.ensemble.trees, self.ensemble.treeWeights, strict=True))
 
 
 def fit_boosted_trees(
@@ -82,7 +93,6 @@ def fit_boosted_trees(
         featuresCol=VECTOR,
         labelCol=TARGET,
         weightCol=_WEIGHT,
-        leafCol=_LEAVES,
         maxIter=settings.rounds,
         maxDepth=settings.max_depth,
         stepSize=settings.learning_rate,
@@ -93,14 +103,4 @@ def fit_boosted_trees(
         maxBins=settings.max_bins,
         seed=settings.seed,
     )
-    ensemble = estimator.fit(rows.withColumn(_WEIGHT, weight))
-    return BoostedTrees(ensemble, matrix.features, settings.rounds)
-
-
-def _margin(trees: int) -> Column:
-    return F.aggregate(F.slice(_VOTES, 1, trees), F.lit(0.0), lambda margin, vote: margin + vote)
-
-
-def _probability(margin: Column) -> Column:
-    """MLlib's margin is half the log-odds."""
-    return 1 / (1 + F.exp(-2 * margin))
+    return BoostedTrees(estimator.fit(rows.withColumn(_WEIGHT, weight)), matrix.features)

@@ -15,7 +15,7 @@ from skipcast.functions.numbers import finite_or_null
 from skipcast.operators.columns import feature_array
 from skipcast.operators.labels import balancing_weight, split_labelled
 from skipcast.runtime.session import run_together
-from skipcast.runtime.storage import materialize, materialize_with
+from skipcast.runtime.storage import materialize_with
 from skipcast.schema import PLAY_KEY, TARGET
 
 T = TypeVar("T")
@@ -26,7 +26,9 @@ VECTOR = "_features"
 MISSING = -1e30
 
 # Every tree level is a Spark job: smaller partitions are all overhead, larger ones strain memory.
-_PARTITION_ROWS = (50_000, 1_000_000)
+_PARTITION_ROWS = (62_500, 1_000_000)
+# Partitions stay at their smallest until there are this many, and then grow.
+_GROWING_PARTITIONS = 64
 
 
 def with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -42,8 +44,8 @@ def with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 class Matrix:
     """Feature vectors, computed once for all the models that learn from or score them.
 
-    ``labelled`` is laid out by id, so that seeded row sampling does not depend on how the input
-    was stored.
+    MLlib samples rows partition by partition. The plays are therefore laid out by their ids and
+    their number alone, and a seed gives the same model on any input layout and any cluster.
     """
 
     features: tuple[str, ...]
@@ -53,24 +55,34 @@ class Matrix:
     fills_cluster: bool
 
     @classmethod
-    def of(cls, table: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> Matrix:
-        """Assemble ``features``, keeping each play's key, its target and the ``keep`` columns."""
-        rows = with_vector(table, features).select(*PLAY_KEY, TARGET, *keep, VECTOR)
+    def of(
+        cls,
+        table: DataFrame,
+        features: Sequence[str],
+        keep: Sequence[str] = (),
+        table_rows: int | None = None,
+    ) -> Matrix:
+        """Assemble ``features``, keeping each play's key, its target and the ``keep`` columns.
+
+        The rows are counted first, unless ``table_rows`` gives their number.
+        """
+        table_rows = table.count() if table_rows is None else table_rows
+        most, fewest = (math.ceil(table_rows / size) for size in _PARTITION_ROWS)
+        partitions = max(2, fewest, min(most, _GROWING_PARTITIONS))
+        laid_out = (
+            table.select(*dict.fromkeys([*PLAY_KEY, TARGET, *keep, *features]))
+            .repartition(partitions, *PLAY_KEY)
+            .sortWithinPartitions(*PLAY_KEY)
+        )
+        rows = with_vector(laid_out, features).select(*PLAY_KEY, TARGET, *keep, VECTOR)
         rows, totals = materialize_with(rows, plays=F.count(TARGET), weight=balancing_weight())
         if not totals["plays"]:
             raise ValueError("There are no labelled plays to learn from")
-
-        labelled, unlabelled = split_labelled(rows)
-        cores = table.sparkSession.sparkContext.defaultParallelism
-        most, fewest = (math.ceil(totals["plays"] / size) for size in _PARTITION_ROWS)
-        partitions = max(2, fewest, min(most, cores))
-        laid_out = labelled.repartition(partitions, *PLAY_KEY).sortWithinPartitions(*PLAY_KEY)
         return cls(
-            features=tuple(features),
-            labelled=materialize(laid_out),
-            unlabelled=unlabelled,
+            tuple(features),
+            *split_labelled(rows),
             balancing_weight=totals["weight"] or 1.0,
-            fills_cluster=partitions > cores,
+            fills_cluster=partitions > table.sparkSession.sparkContext.defaultParallelism,
         )
 
     @property

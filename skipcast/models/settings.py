@@ -40,15 +40,16 @@ class BoostingSettings:
 class ForestSettings:
     """A random forest. ``features_per_split`` takes MLlib's values, such as ``"sqrt"`` or 3.
 
-    Fully grown trees are as large as their data, yet the forest has to fit on every executor. So
-    a leaf must hold enough of the plays to keep all trees together within ``max_leaves``.
+    Fully grown trees are as large as their data, yet the forest has to fit on every executor. For
+    a large log, lower ``max_depth``, raise ``min_leaf_rows``, or set ``max_rows`` to fit on a
+    repeatable sample of that many labelled plays.
     """
 
     trees: int
     max_depth: int = MAX_TREE_DEPTH
     features_per_split: str | float = "sqrt"
     min_leaf_rows: int = 1
-    max_leaves: int = 5_000_000
+    max_rows: int | None = None
     bootstrap: bool = True
     max_bins: int = 64
     seed: int = 42

@@ -6,7 +6,7 @@ aggregation fits them together and each column is joined once, however many enco
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 from skipcast.functions.numbers import checked_int
 from skipcast.operators.category_stats import CATEGORY, COLUMN_NAME, key_stats
 from skipcast.operators.encoding_kinds import CODE, Encoding, Ordinal, SkipRate
+from skipcast.operators.hot_groups import Sampling
 from skipcast.operators.lookup import WORD_BYTES, SizedTable, lookup
 from skipcast.operators.ordered_groups import scan_table
 from skipcast.operators.scans import Scan
 from skipcast.runtime import files, limits
 from skipcast.runtime.storage import materialize, materialize_with
-from skipcast.schema import FOLDS, PLAY_KEY
+from skipcast.schema import FOLDS, ID, PLAY_KEY
 from skipcast.sources.outputs import read_manifest, write_manifest, write_table
 
 Encodings = Mapping[str, Encoding]
@@ -64,21 +65,28 @@ class Encoder:
             column_bytes=dict(zip(columns, totals["sizes"], strict=True)),
         )
 
-    def transform(self, plays: DataFrame, onto: DataFrame | None = None) -> DataFrame:
+    def transform(
+        self, plays: DataFrame, onto: DataFrame | None = None, table_rows: int | None = None
+    ) -> DataFrame:
         """Add every encoding; one that is named like its column replaces that column.
 
         The smallest lookups are broadcast, as many as fit into the limit together. If many others
         remain they share one join, so that the plays are not shuffled for each. ``onto`` may be
         ``plays`` with further columns; it then receives the results and is computed only once.
+        ``table_rows`` is the number of plays, if it is known.
         """
         rows = plays if onto is None else onto
         output = list(dict.fromkeys([*rows.columns, *self.encodings]))
         plays, rows = self._with_inputs(plays), self._with_inputs(rows)
         small, large = self._split_by_size()
         if len(large) > _MAX_SEPARATE_SHUFFLES:
-            rows = self._look_up_together(large, plays, rows)
-        else:
-            rows = self._look_up_each(large, plays, rows)
+            rows = self._look_up_together(large, plays, rows, table_rows)
+        elif large:
+            # One sample shows the hot values of all these columns.
+            sampling = Sampling.of(plays, [ID], table_rows)
+            is_sampled = sampling.is_sampled if sampling else F.lit(False)
+            sample = materialize(plays.where(is_sampled).select(ID, *large))
+            rows = self._look_up_each(large, sample, rows, sampling)
 
         rest = self
         if large and len(small) > 1:
@@ -91,6 +99,12 @@ class Encoder:
         }
         return rows.withColumns(values).select(*output)
 
+    def only(self, names: Iterable[str]) -> Encoder:
+        """An encoder of just the named encodings, on the same table."""
+        encodings = {name: self.encodings[name] for name in names}
+        sizes = {one.column: self.column_bytes[one.column] for one in encodings.values()}
+        return replace(self, encodings=encodings, column_bytes=sizes)
+
     def save(self, folder: str) -> None:
         """Write the lookup table, the prior and the encodings, replacing earlier output."""
         write_table(self.table, f"{folder}/categories")
@@ -129,18 +143,24 @@ class Encoder:
     def _categories_of(self, columns: Sequence[str]) -> DataFrame:
         return self.table.where(F.col(COLUMN_NAME).isin(*columns))
 
-    def _look_up_each(self, columns: Sequence[str], plays: DataFrame, rows: DataFrame) -> DataFrame:
+    def _look_up_each(
+        self,
+        columns: Sequence[str],
+        plays: DataFrame,
+        rows: DataFrame,
+        sampling: Sampling | None = None,
+    ) -> DataFrame:
         """Add the values that are found for ``columns``, with one join per column."""
         for column in columns:
             entries = (e.entry(self.prior).alias(name) for name, e in self._found([column]).items())
             side = self._categories_of([column]).select(F.col(CATEGORY).alias(column), *entries)
             sized = SizedTable(side, self.column_bytes[column])
-            rows = lookup(plays, sized, [column], match_nulls=False, onto=rows)
+            rows = lookup(plays, sized, [column], match_nulls=False, onto=rows, sampling=sampling)
         found = self._found(columns)
         return rows.withColumns({name: e.pick(F.col(name)) for name, e in found.items()})
 
     def _look_up_together(
-        self, columns: Sequence[str], plays: DataFrame, rows: DataFrame
+        self, columns: Sequence[str], plays: DataFrame, rows: DataFrame, table_rows: int | None
     ) -> DataFrame:
         """The same in one join of all non-null values, which are then regrouped by play."""
         found, key = self._found(columns), [_COLUMN_NO, CATEGORY]
@@ -156,8 +176,10 @@ class Encoder:
         )
         table = self._categories_of(columns).select(number.alias(_COLUMN_NO), CATEGORY, *entries)
         sized = SizedTable(table, sum(self.column_bytes[column] for column in columns))
+        values = values.where(F.isnotnull(CATEGORY))
+        sampling = Sampling.of(values, [ID], table_rows * len(columns)) if table_rows else None
         by_play = (
-            lookup(values.where(F.isnotnull(CATEGORY)), sized, key, how="inner", match_nulls=False)
+            lookup(values, sized, key, how="inner", match_nulls=False, sampling=sampling)
             .withColumns({name: encoding.pick(F.col(name)) for name, encoding in found.items()})
             # A play's values are now in different tasks, so nothing combines before the shuffle.
             .repartition(*play_key)

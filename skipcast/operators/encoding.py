@@ -31,10 +31,12 @@ def target_encodings(
     return {f"{column}_te": SkipRate(column, smoothing, fold) for column in columns}
 
 
-def target_encoding_folds(plays: DataFrame, name: str = FOLD, folds: int = FOLDS) -> DataFrame:
+def target_encoding_folds(
+    plays: DataFrame, name: str = FOLD, folds: int = FOLDS, counts: DataFrame | None = None
+) -> DataFrame:
     """Folds by listener, so that no one's own habits leak; stratified ones without usernames."""
     if USER in plays.columns:
-        return group_kfold(plays, name, folds=folds, allow_empty_folds=True)
+        return group_kfold(plays, name, folds=folds, allow_empty_folds=True, counts=counts)
     return stratified_kfold(plays, name, folds, TARGET_ENCODING_SEED)
 
 

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from skipcast.functions.numbers import clip, log1p_nonnegative
 from skipcast.functions.times import seconds_between
+from skipcast.operators.census import Census
 from skipcast.operators.labels import is_labelled, label_prior
-from skipcast.operators.ordered_groups import OrderedGroups
+from skipcast.operators.ordered_groups import OrderedGroups, scan_table
 from skipcast.operators.scans import Scan, Step
 from skipcast.schema import ARTIST, ID, IS_TEST, TARGET, TIME, TRACK, USER
 
@@ -172,10 +173,26 @@ def order_events(plays: DataFrame) -> DataFrame:
     return plays.orderBy(F.asc_nulls_last(USER), F.asc_nulls_last(TIME), IS_TEST, ID)
 
 
-def histories_of(plays: DataFrame) -> OrderedGroups:
+def log_positions(plays: DataFrame) -> DataFrame:
+    """Add each play's place in the whole log, from 1: ``history_position`` in the order of
+    ``order_events``, and ``id_position`` in id order. Only the sort keys are ranked."""
+    no_user, user = F.isnull(USER).alias("_no_user"), F.coalesce(USER, F.lit("")).alias("_user")
+    ranked = plays.select(ID, IS_TEST, no_user, user, _sort_time().alias(_SORT_TIME))
+    orders = {"history_position": ("_no_user", "_user", *_TIME_ORDER), "id_position": _ID_ORDER}
+    for name, order in orders.items():
+        ranked = scan_table(ranked, [], order, lambda scan, name=name: {name: scan.position()})
+    return plays.join(ranked.select(*_ID_ORDER, *orders), list(_ID_ORDER))
+
+
+def histories_of(plays: DataFrame, census: Census | None = None) -> OrderedGroups:
     """The plays grouped by listener, each history in time order."""
-    sort_time = F.coalesce(F.unix_micros(TIME), F.lit(_AFTER_ALL_TIMES))
-    return OrderedGroups.of(plays.withColumn(_SORT_TIME, sort_time), [USER], _TIME_ORDER, [ID])
+    known = (census.rows, census.by_user) if census else ()
+    rows = plays.withColumn(_SORT_TIME, _sort_time())
+    return OrderedGroups.of(rows, [USER], _TIME_ORDER, [ID], *known)
+
+
+def _sort_time() -> Column:
+    return F.coalesce(F.unix_micros(TIME), F.lit(_AFTER_ALL_TIMES))
 
 
 def scan_histories(plays: DataFrame, *steps: Step) -> DataFrame:
@@ -190,11 +207,12 @@ def add_history(
     order: str = "time",
     session_gap: float = SESSION_GAP_SECONDS,
     prior: float | None = None,
+    census: Census | None = None,
 ) -> DataFrame:
     """Add the named history features, on one shuffle by listener.
 
     A feature whose input column is absent from the log gets a set constant. ``prior`` defaults
-    to the skip rate of ``plays``.
+    to the skip rate of ``plays``. Their ``census`` spares the search for hot listeners.
     """
     if order not in HISTORY_ORDERS:
         raise ValueError(f"The history order must be one of {HISTORY_ORDERS}, not {order!r}")
@@ -209,7 +227,7 @@ def add_history(
         if prior is None and "user_skip_cummean" in computed:
             prior = label_prior(plays)
         padded = plays.withColumns({name: F.lit(None).cast(_INPUT_TYPES[name]) for name in absent})
-        rows = _compute_history(padded, computed, order, session_gap, prior)
+        rows = _compute_history(histories_of(padded, census), computed, order, session_gap, prior)
     return with_defaults(rows, constant).select(*dict.fromkeys([*plays.columns, *features]))
 
 
@@ -221,7 +239,11 @@ def with_defaults(plays: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def _compute_history(
-    plays: DataFrame, features: set[str], order: str, session_gap: float, prior: float | None
+    histories: OrderedGroups,
+    features: set[str],
+    order: str,
+    session_gap: float,
+    prior: float | None,
 ) -> DataFrame:
     wanted = set(features)
     if wanted.intersection(SESSION_FEATURES):
@@ -251,7 +273,6 @@ def _compute_history(
         "session_len": session_length,
     }
 
-    histories = histories_of(plays)
     if order == "time":
         by_history = by_time | by_history
     else:

@@ -65,10 +65,11 @@ class HotGroups:
 
 @dataclass(frozen=True)
 class Sampling:
-    """A rule for sampling one table, under which ``per_piece`` rows stand for one piece."""
+    """A rule for sampling one table, under which ``per_piece`` rows stand for ``piece_rows``."""
 
     is_sampled: Column
     per_piece: int
+    piece_rows: int
 
     @classmethod
     def of(
@@ -84,7 +85,7 @@ class Sampling:
             return None
         piece_rows = max(limit // _PIECES_PER_LIMIT, 1)
         per_piece = min(_SAMPLES_PER_PIECE, piece_rows)
-        return cls(seeded_uniform(_SEED, *row_id) < per_piece / piece_rows, per_piece)
+        return cls(seeded_uniform(_SEED, *row_id) < per_piece / piece_rows, per_piece, piece_rows)
 
     def hot_keys(self, rows: DataFrame, keys: Sequence[str]) -> HotGroups | None:
         """The hot groups, each with the number of pieces to spread it over."""

@@ -99,18 +99,20 @@ def lookup(
     match_nulls: bool = True,
     row_id: Sequence[str] = (ID,),
     onto: DataFrame | None = None,
+    sampling: Sampling | None = None,
 ) -> DataFrame:
     """Attach the columns of ``table``, which has one row per key.
 
     ``how`` may also be ``inner``, ``left_semi`` or ``left_anti``. Null keys match each other
     unless ``match_nulls`` is off, which is cheaper. ``row_id`` names columns that tell the rows
     of one key apart; they spread a hot key. ``onto`` may be ``rows`` with further columns: it is
-    then joined in their place, while the cheaper ``rows`` show the hot keys.
+    then joined in their place, while the cheaper ``rows`` show the hot keys. With a ``sampling``
+    they are not counted, and need only hold the rows that it picks.
     """
     onto = rows if onto is None else onto
     join = join_on if match_nulls else DataFrame.join
     sized = table if isinstance(table, SizedTable) else SizedTable.of(table)
-    sampling = None if sized.is_small else Sampling.of(rows, row_id)
+    sampling = None if sized.is_small else sampling or Sampling.of(rows, row_id)
     hot = sampling.hot_keys(rows, keys) if sampling else None
     if hot is None:
         return join(onto, sized.for_join(), list(keys), how)

@@ -20,7 +20,7 @@ from skipcast.operators.hot_groups import CUTS, PIECES, HotGroups, Sampling
 from skipcast.operators.lookup import join_on
 from skipcast.operators.scans import SEGMENT, Scan, SegmentedScan, Step
 from skipcast.runtime import limits
-from skipcast.runtime.storage import materialize, materialize_with
+from skipcast.runtime.storage import materialize, materialize_with, stage
 
 _SORT_KEY = "_sort_key"
 _WHOLE_TABLE = "_whole_table"
@@ -51,16 +51,23 @@ class OrderedGroups:
         order: Sequence[str],
         row_id: Sequence[str] | None = None,
         table_rows: int | None = None,
+        sizes: DataFrame | None = None,
     ) -> OrderedGroups:
         """Look for hot groups and choose where to cut them.
 
         ``row_id`` may name columns that identify a row more cheaply than ``order`` does.
-        ``table_rows`` is the number of rows, if it is known.
+        ``table_rows`` is the number of rows, if it is known. If ``sizes`` gives each group's number
+        of ``rows`` too, the hot groups are staged in one pass, and no later step scans the rest.
         """
         sampling = Sampling.of(rows, row_id or [*keys, *order], table_rows)
-        hot = sampling.hot_ranges(rows, keys, order) if sampling else None
         parts = [_Part(rows)]
-        if hot:
+        if sampling and sizes is not None:
+            pieces = F.ceil(F.col("rows") / sampling.piece_rows).alias(PIECES)
+            if large := HotGroups.among(sizes.select(*keys, pieces), keys):
+                staged = stage(rows.where(large.covers), "hot-groups")
+                hot = sampling.hot_ranges(staged, keys, order)
+                parts = [_Part(rows.where(~large.covers)), _Part(staged, hot)]
+        elif sampling and (hot := sampling.hot_ranges(rows, keys, order)):
             parts = [_Part(rows.where(~hot.covers)), _Part(rows.where(hot.covers), hot)]
         return cls(tuple(keys), tuple(order), parts, sampling)
 

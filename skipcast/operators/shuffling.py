@@ -7,16 +7,17 @@ then on a row's side of the cut is a plain comparison that needs no shuffle and
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Each pass looks at 12 more bits of the hash, so it returns at most 4,096 buckets per cut.
-_SHIFTS = (52, 40, 28, 16, 4, 0)
+# A pass divides a span into at most 2 ** 12 buckets, or lists it if it has few enough rows.
+_BUCKET_BITS = 12
+_LISTED_ROWS = 8192
+_LOWEST, _HIGHEST = -(2**63), 2**63 - 1
 
 
 @dataclass(frozen=True)
@@ -42,29 +43,31 @@ def find_cuts(
     hashed: Column,
     goals: Callable[[int], Sequence[int]],
     weight: Column | None = None,
+    table_rows: int | None = None,
 ) -> list[Cut]:
     """Find the earliest places at which the weight so far reaches each of ``goals(total weight)``.
 
-    Every row weighs 1 unless ``weight`` says otherwise.
+    Every row weighs 1 unless ``weight`` says otherwise. Giving the number of such rows as
+    ``table_rows`` saves a pass or two, since a uniform hash then tells where to look first.
     """
     weight = F.lit(1) if weight is None else weight
     table = rows.select(hashed.alias("hash"), weight.alias("weight"))
-    buckets = _histogram(table, _SHIFTS[0])
+    if table_rows:
+        likely = [_likely_span(goal, table_rows) for goal in goals(table_rows)]
+        buckets = _histogram(table, likely, with_rest=True)
+    else:
+        buckets = _histogram(table, [_Span(_LOWEST, _HIGHEST, weight=_HIGHEST)])
     total = sum(bucket.weight for bucket in buckets)
     wanted = goals(total)
-    everything = _Span(-(2**63), 2**63 - 1, total)
+    everything = _Span(_LOWEST, _HIGHEST, total)
     spans = {goal: _narrow(everything, buckets, goal) for goal in wanted if goal > 0}
 
-    for shift in _SHIFTS[1:]:
-        unsettled = {
-            goal: span
-            for goal, span in spans.items()
-            if span.low < span.high and span.weight_before + span.weight > goal
-        }
-        if not unsettled:
-            break
-        inside = reduce(or_, (F.col("hash").between(s.low, s.high) for s in unsettled.values()))
-        buckets = _histogram(table.where(inside), shift)
+    while unsettled := {
+        goal: span
+        for goal, span in spans.items()
+        if span.low < span.high and span.weight_before + span.weight > goal
+    }:
+        buckets = _histogram(table, list(unsettled.values()))
         spans |= {goal: _narrow(span, buckets, goal) for goal, span in unsettled.items()}
 
     cuts = {goal: Cut(span.high, span.weight_before + span.weight) for goal, span in spans.items()}
@@ -78,11 +81,26 @@ def piece_number(hashed: Column, cuts: Sequence[Cut]) -> Column:
     return sum(passed, F.lit(leading))
 
 
-def _histogram(table: DataFrame, shift: int) -> list[_Span]:
-    buckets = table.groupBy(F.shiftright("hash", shift)).agg(
-        F.min("hash"), F.max("hash"), F.sum("weight")
-    )
-    return [_Span(low, high, weight) for _, low, high, weight in sorted(buckets.collect())]
+def _likely_span(goal: int, rows: int) -> _Span:
+    """Where the ``goal``-th of so many uniform hashes lies, give or take five deviations."""
+    slack = math.ceil(2.5 * math.sqrt(rows))
+    low, high = (_LOWEST + 2**64 * rank // rows for rank in (goal - slack, goal + slack))
+    return _Span(max(low, _LOWEST), min(high, _HIGHEST), 2 * slack)
+
+
+def _histogram(table: DataFrame, spans: Sequence[_Span], with_rest: bool = False) -> list[_Span]:
+    """Fine buckets inside the spans and, ``with_rest``, one for each stretch between them."""
+    hashed = F.col("hash")
+    stretch, fine = F.lit(0), []
+    for span in spans:
+        bits = 0 if span.weight <= _LISTED_ROWS else (span.high - span.low).bit_length()
+        bucket = F.shiftright(hashed, max(bits - _BUCKET_BITS, 0))
+        fine.append(F.when(hashed.between(span.low, span.high), bucket))
+        stretch += (hashed >= span.low).cast("int") + (hashed > span.high).cast("int")
+    rows = table.select("*", stretch.alias("stretch"), F.coalesce(*fine).alias("bucket"))
+    rows = rows if with_rest else rows.where(F.isnotnull("bucket"))
+    buckets = rows.groupBy("stretch", "bucket").agg(F.min(hashed), F.max(hashed), F.sum("weight"))
+    return [_Span(*bucket) for bucket in sorted(row[2:] for row in buckets.collect())]
 
 
 def _narrow(span: _Span, buckets: Sequence[_Span], goal: int) -> _Span:

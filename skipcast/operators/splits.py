@@ -86,9 +86,14 @@ def kfold(plays: DataFrame, name: str = FOLD, folds: int = FOLDS, seed: int = SE
     return plays.withColumn(name, kfold_rule(plays, folds, seed))
 
 
-def kfold_rule(plays: DataFrame, folds: int = FOLDS, seed: int = SEED) -> Column:
-    """The expression that ``kfold`` adds. It holds for any table of the same plays."""
-    return F.when(is_labelled(), _even_folds(plays.where(is_labelled()), folds, seed))
+def kfold_rule(
+    plays: DataFrame, folds: int = FOLDS, seed: int = SEED, labelled: int | None = None
+) -> Column:
+    """The expression that ``kfold`` adds. It holds for any table of the same plays.
+
+    ``labelled`` is the number of labelled plays, if it is known.
+    """
+    return F.when(is_labelled(), _even_folds(plays.where(is_labelled()), folds, seed, labelled))
 
 
 def stratified_kfold(
@@ -107,17 +112,22 @@ def group_kfold(
     group: str = USER,
     folds: int = FOLDS,
     allow_empty_folds: bool = False,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Split into folds that keep groups whole and differ by at most the largest group's size.
 
     The largest groups go one by one to the lightest fold. The many small ones are shuffled and
     cut into runs that level the folds. A cut can overshoot by one small group, so one large
-    group per fold is held back and placed last, which restores the bound.
+    group per fold is held back and placed last, which restores the bound. ``counts`` may give
+    each group's number of ``labelled`` plays, which spares a pass.
     """
     _check_folds(folds)
     hashed = seeded_hash(0, group)
     unit, size = F.col("unit"), F.col("count")
-    sizes = materialize(plays.where(is_labelled()).groupBy(hashed.alias("unit")).count())
+    if counts is None:
+        counts = plays.where(is_labelled()).withColumn("labelled", F.lit(1))
+    by_unit = counts.where(F.col("labelled") > 0).groupBy(hashed.alias("unit"))
+    sizes = materialize(by_unit.agg(F.sum("labelled").alias("count")))
     largest = sizes.orderBy(size.desc(), unit).take(folds * _PLACED_PER_FOLD)
     if not allow_empty_folds:
         _check_groups(len(largest), group, folds)
@@ -199,11 +209,13 @@ def _is_drawn(population: DataFrame, hashed: Column, fraction: float) -> Column:
     return piece_number(hashed, cuts) == 0
 
 
-def _even_folds(rows: DataFrame, folds: int, seed: int) -> Column:
+def _even_folds(rows: DataFrame, folds: int, seed: int, table_rows: int | None = None) -> Column:
+    def ends(size: int) -> list[int]:
+        return [size * fold // folds for fold in range(1, folds)]
+
     _check_folds(folds)
     hashed = seeded_hash(seed, ID)
-    cuts = find_cuts(rows, hashed, lambda size: [size * fold // folds for fold in range(1, folds)])
-    return piece_number(hashed, cuts)
+    return piece_number(hashed, find_cuts(rows, hashed, ends, table_rows=table_rows))
 
 
 def _place_on_lightest(groups: Sequence[Row], loads: list[int]) -> list[tuple[int, int]]:

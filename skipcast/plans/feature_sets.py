@@ -88,7 +88,7 @@ COMPACT = replace(
     codes={column: Ordinal(column) for column in CONTEXT_COLUMNS},
     narrow=True,
 )
-ENRICHED = replace(SESSION, name="enriched", attributes=_track_and_artist_attributes)
+ENRICHED = replace(SESSION, name="enriched", attributes=_track_and_artist_attributes, narrow=True)
 RECENCY = replace(
     SESSION,
     name="recency",

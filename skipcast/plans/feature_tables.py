@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skipcast.models.matrix import Matrix
+from skipcast.operators.census import Census
 from skipcast.operators.columns import (
     calendar_features,
     flags_to_int,
@@ -17,7 +20,7 @@ from skipcast.operators.columns import (
 from skipcast.operators.encoder import Encoder
 from skipcast.operators.encoding import target_encoding_folds
 from skipcast.operators.history import add_history
-from skipcast.operators.labels import is_labelled, label_prior
+from skipcast.operators.labels import is_labelled
 from skipcast.operators.splits import kfold_rule
 from skipcast.plans.attributes import Attributes
 from skipcast.plans.feature_sets import (
@@ -29,6 +32,7 @@ from skipcast.plans.feature_sets import (
     FeatureSet,
 )
 from skipcast.runtime.session import run_together
+from skipcast.runtime.storage import stage
 from skipcast.schema import PLAY_KEY, TARGET, USER
 from skipcast.sources.outputs import read_manifest, write_manifest
 from skipcast.sources.side_tables import NO_SIDE_TABLES, SideTables
@@ -82,6 +86,11 @@ class FeatureTable:
     rows: DataFrame
     features: list[str]
     lookups: Lookups
+    row_count: int | None = None
+
+    def matrix(self, keep: Sequence[str] = ()) -> Matrix:
+        """The feature vectors to train on, with the columns in ``keep``."""
+        return Matrix.of(self.rows, self.features, keep, self.row_count)
 
 
 def build_features(
@@ -96,18 +105,38 @@ def build_features(
     Beside the features, a row holds the play's key, target and username, the folds behind its
     out-of-fold rates, and the columns in ``keep``.
     """
-    prior, plays = _prior_and_folds(plays, feature_set)
-    encodings = {name: e for name, e in feature_set.encodings.items() if e.column in plays.columns}
-    history, log_encoder, (attributes, attribute_encoder, median_age) = run_together(
-        plays.sparkSession,
+    return build_feature_tables(plays, [feature_set], sides, history_order, keep)[0]
+
+
+def build_feature_tables(
+    plays: DataFrame,
+    feature_sets: Sequence[FeatureSet],
+    sides: SideTables = NO_SIDE_TABLES,
+    history_order: str = "time",
+    keep: Sequence[str] = (),
+) -> list[FeatureTable]:
+    """``build_features`` for several sets, which share their histories, folds and encoders."""
+    spark, census = plays.sparkSession, Census.of(plays)
+    plays = _with_rate_folds(plays, feature_sets, census)
+
+    def shared_history() -> DataFrame:
+        names = list(dict.fromkeys(name for one in feature_sets for name in one.history))
+        rows = add_history(plays, names, order=history_order, prior=census.prior, census=census)
+        return stage(rows, "history") if len(feature_sets) > 1 else rows
+
+    history, log_encoders, *fitted = run_together(
+        spark,
         [
-            lambda: add_history(plays, feature_set.history, order=history_order, prior=prior),
-            lambda: Encoder.fit(plays, encodings, prior=prior) if encodings else None,
-            lambda: _fit_attributes(plays, feature_set, sides),
+            shared_history,
+            partial(_fit_log_encoders, plays, feature_sets, census.prior),
+            *(partial(_fit_attributes, plays, one, sides) for one in feature_sets),
         ],
     )
-    lookups = Lookups(prior, log_encoder, attribute_encoder, median_age)
-    return _assemble(plays, history, attributes, feature_set, lookups, [ROW_FOLD, USER_FOLD, *keep])
+    tables, keep = [], [ROW_FOLD, USER_FOLD, *keep]
+    for one, encoder, (attributes, *fits) in zip(feature_sets, log_encoders, fitted, strict=True):
+        lookups = Lookups(census.prior, encoder, *fits)
+        tables.append(_assemble(plays, history, attributes, one, lookups, keep, census.rows))
+    return tables
 
 
 def apply_features(
@@ -127,18 +156,38 @@ def apply_features(
     return _assemble(new_plays, history.where(~is_labelled()), attributes, feature_set, lookups, [])
 
 
-def _prior_and_folds(plays: DataFrame, feature_set: FeatureSet) -> tuple[float, DataFrame]:
-    """The prior, and the plays with the folds that the set's out-of-fold rates need."""
-    needed = {rate.fold for rate in feature_set.rates.values()}
-    prior, row_folds, folded = run_together(
+def _with_rate_folds(
+    plays: DataFrame, feature_sets: Sequence[FeatureSet], census: Census
+) -> DataFrame:
+    """The plays with the folds that the sets' out-of-fold rates need."""
+    needed = {rate.fold for one in feature_sets for rate in one.rates.values()}
+    by_row = partial(kfold_rule, plays, labelled=census.labelled)
+    by_user = partial(target_encoding_folds, plays, USER_FOLD, counts=census.by_user)
+    row_folds, folded = run_together(
         plays.sparkSession,
         [
-            lambda: label_prior(plays),
-            lambda: {ROW_FOLD: kfold_rule(plays)} if ROW_FOLD in needed else {},
-            lambda: target_encoding_folds(plays, USER_FOLD) if USER_FOLD in needed else plays,
+            lambda: {ROW_FOLD: by_row()} if ROW_FOLD in needed else {},
+            lambda: by_user() if USER_FOLD in needed else plays,
         ],
     )
-    return prior, folded.withColumns(row_folds)
+    return folded.withColumns(row_folds)
+
+
+def _fit_log_encoders(
+    plays: DataFrame, feature_sets: Sequence[FeatureSet], prior: float
+) -> list[Encoder | None]:
+    """Each set's encoder. One whose encodings are among those of an earlier set needs no fit."""
+    encoders = []
+    for feature_set in feature_sets:
+        wanted = {name: e for name, e in feature_set.encodings.items() if e.column in plays.columns}
+        wider = [one for one in encoders if one and wanted.items() <= one.encodings.items()]
+        if not wanted:
+            encoders.append(None)
+        elif wider:
+            encoders.append(wider[0].only(wanted))
+        else:
+            encoders.append(Encoder.fit(plays, wanted, prior=prior))
+    return encoders
 
 
 def _fit_attributes(
@@ -158,18 +207,24 @@ def _assemble(
     feature_set: FeatureSet,
     lookups: Lookups,
     keep: Sequence[str],
+    row_count: int | None = None,
 ) -> FeatureTable:
-    rows, wishes = history, feature_set.log_features
+    rows = history
     if attributes:
         rows = attributes.attach(history, lookups.attribute_encoder, lookups.median_track_age)
-        wishes += rows.drop(*history.columns).columns
+    from_sides = rows.drop(*history.columns).columns
+    wishes = [*feature_set.log_features, *from_sides]
     rows = flags_to_int(calendar_features(rows))
     if lookups.log_encoder:
-        rows = lookups.log_encoder.transform(plays, onto=rows)
+        rows = lookups.log_encoder.transform(plays, onto=rows, table_rows=row_count)
 
     absent = _ZERO_IF_ABSENT.keys() & set(wishes).difference(rows.columns)
     rows = rows.withColumns({name: F.lit(0).cast(_ZERO_IF_ABSENT[name]) for name in absent})
     features = select_features(rows, wishes).columns
     leading = [*PLAY_KEY, TARGET] if USER in features else [*PLAY_KEY, TARGET, USER]
     rows = select_features(rows, [*leading, *keep, *features])
-    return FeatureTable(narrow_numerics(rows) if feature_set.narrow else rows, features, lookups)
+    if feature_set.narrow:
+        # A side table's counts, such as followers, can exceed 32 bits, and so become floats.
+        counts = [name for name, kind in rows.select(*from_sides).dtypes if kind == "bigint"]
+        rows = narrow_numerics(rows.withColumns({name: rows[name].cast("float") for name in counts}))
+    return FeatureTable(rows, features, lookups, row_count)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from skipcast.operators.history import ORDER_FEATURES, SESSION_FEATURES, add_history
 from skipcast.operators.lookup import SizedTable, join_on, lookup
 from skipcast.runtime.storage import stage
-from skipcast.schema import PLAY_KEY, TIME, USER
-from skipcast.sources.tables import KeyedTable
+from skipcast.schema import ID, PLAY_KEY, TIME, USER
+from skipcast.sources.tables import DELETED, KeyedTable, touching
 
 STORED_FEATURES = (*ORDER_FEATURES, *SESSION_FEATURES)
 
@@ -22,12 +22,12 @@ _BEFORE = "_features_before"
 class HistoryStore:
     """A table of history features that always equals one run over all plays added so far.
 
-    An update touches only the listeners with new plays, and of their histories only the part
-    from the last session that starts before those plays. Only rows that change are written.
+    An update reads only the listeners with new plays, once, and recomputes their histories from
+    the last session that starts before those plays. Only rows that change are written.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = KeyedTable(spark, folder, PLAY_KEY)
+        self.table = KeyedTable(spark, folder, [USER, *PLAY_KEY], sort_by=[USER], probed=[USER, ID])
 
     def read(self) -> DataFrame:
         """Every play with its listener, time and features."""
@@ -40,33 +40,34 @@ class HistoryStore:
             self.table.upsert(add_history(plays, STORED_FEATURES))
             return
         delivered, place = SizedTable.of(plays), F.struct(USER, TIME)
-        known = self.table.read(lambda rows: rows.join(delivered.for_join(), _KEY, "left_semi"))
+        known = self.table.read(
+            lambda rows: rows.join(delivered.for_join(), _KEY, "left_semi"),
+            where=touching(delivered.rows, ID),
+        )
         compared = delivered.rows.join(known.select(*_KEY, place.alias("was")), _KEY, "left")
         arrivals = SizedTable.of(compared.where(~place.eqNullSafe(F.col("was"))))
-        if arrivals.count:
-            self.table.upsert(_changed_features(self._affected_plays(arrivals)))
-
-    def _restart_points(self, arrivals: DataFrame) -> SizedTable:
-        """Per affected listener, the start of the last session that begins before any change."""
-        vacated = arrivals.where(F.isnotnull("was")).select("was.*")
-        changes = arrivals.select(USER, TIME).unionByName(vacated)
-        first_changes = SizedTable.of(changes.groupBy(USER).agg(F.min(TIME).alias("since")))
-
-        def earlier_session_starts(rows: DataFrame) -> DataFrame:
-            starts = rows.where((F.col("pos_in_session") == 0) & F.isnotnull(TIME))
-            is_earlier = F.isnull("since") | (F.col(TIME) < F.col("since"))
-            return lookup(starts, first_changes, [USER], how="inner").where(is_earlier)
-
-        latest = F.max(F.struct("user_order", "session_id", "user_dt_prev")).alias(_RESTART)
-        restarts = self.table.read(earlier_session_starts).groupBy(USER).agg(latest)
-        return SizedTable.of(join_on(first_changes.rows.select(USER), restarts, [USER], "left"))
+        if not arrivals.count:
+            return
+        moved = arrivals.rows.where(F.isnotnull("was") & ~F.equal_null(USER, f"was.{USER}"))
+        left_behind = moved.select(*_KEY, f"was.{USER}", F.lit(True).alias(DELETED))
+        changed = _changed_features(self._affected_plays(arrivals)).withColumn(DELETED, F.lit(False))
+        self.table.upsert(changed.unionByName(left_behind, allowMissingColumns=True))
 
     def _affected_plays(self, arrivals: SizedTable) -> DataFrame:
         """The arrivals, and the stored plays from their listeners' restart points on."""
-        restarts, restart = self._restart_points(arrivals.rows), F.col(_RESTART)
+        vacated = arrivals.rows.where(F.isnotnull("was")).select("was.*")
+        changes = arrivals.rows.select(USER, TIME).unionByName(vacated)
+        first_changes = SizedTable.of(changes.groupBy(USER).agg(F.min(TIME).alias("since")))
+        histories = self.table.read(
+            lambda rows: lookup(rows, first_changes, [USER], how="inner"),
+            where=touching(first_changes.rows, USER),
+        )
+        histories = stage(histories, "touched-histories")
+
+        restarts, restart = _restart_points(first_changes.rows, histories), F.col(_RESTART)
         is_affected = restart.isNull() | (F.col("user_order") >= restart["user_order"])
         stored = (
-            self.table.read(lambda rows: lookup(rows, restarts, [USER], how="inner"))
+            lookup(histories, restarts, [USER])
             .where(is_affected)
             .join(arrivals.for_join().select(*_KEY), _KEY, "left_anti")
             .select(*_PLAY_COLUMNS, restart, F.struct(*STORED_FEATURES).alias(_BEFORE))
@@ -75,6 +76,15 @@ class HistoryStore:
         return stage(stored.unionByName(added, allowMissingColumns=True), "affected-plays")
 
 
+def _restart_points(listeners: DataFrame, histories: DataFrame) -> SizedTable:
+    """Per affected listener, the start of the last session that begins before any change."""
+    is_start = (F.col("pos_in_session") == 0) & F.isnotnull(TIME)
+    is_earlier = F.isnull("since") | (F.col(TIME) < F.col("since"))
+    latest = F.max(F.struct("user_order", "session_id", "user_dt_prev")).alias(_RESTART)
+    restarts = histories.where(is_start & is_earlier).groupBy(USER).agg(latest)
+    return SizedTable.of(join_on(listeners.select(USER), restarts, [USER], "left"))
+
+
 def _changed_features(affected: DataFrame) -> DataFrame:
     """Continue each history from its restart point, and keep the rows that are new or differ."""
     restart, order = F.col(_RESTART), F.col("user_order")

@@ -133,8 +133,11 @@ def unseen_category_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def _track_rates(spark: SparkSession, folder: str, prior_outside_folds: bool) -> DataFrame:
     plays = splits.kfold(dataset.plays(spark, folder), ROW_FOLD)
-    rate = SkipRate(TRACK, fold=ROW_FOLD, prior_outside_folds=prior_outside_folds)
-    return _out_of_fold(plays, ROW_FOLD, {"track_skip_ratio": rate})
+    name, prior = "track_skip_ratio", label_prior(plays)
+    rated = encoding.oof_mean_encode(
+        plays, TRACK, name, ROW_FOLD, prior_outside_folds=prior_outside_folds, prior=prior
+    )
+    return rated.select(*PLAY_KEY, TARGET, F.lit(prior).alias("prior"), ROW_FOLD, name)
 
 
 def _out_of_fold(plays: DataFrame, fold: str, rates: Encodings) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skipcast.operators.encoder import Encoder
 from skipcast.operators.encoding_kinds import SkipRate
+from skipcast.operators.history import log_positions, order_events
 from skipcast.operators.labels import UNLABELLED, count_sides, split_labelled
 from skipcast.operators.validation import validate_logs
 from skipcast.plans.job_io import publish_report
@@ -33,6 +34,14 @@ def validate_play_files(spark: SparkSession, folder: str) -> DataFrame:
     return _delivery(spark, folder).validate()
 
 
+def misfit_play_values(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+    """The delivered ids, times and flags that do not fit their type. ``strict`` refuses them."""
+    delivery = _delivery(spark, folder)
+    if strict:
+        delivery.require_clean()
+    return delivery.misfits()
+
+
 def validate_play_log(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
     """Per log: missing and invalid values, shared ids and late plays."""
     return validate_logs(*dataset.inputs(folder).logs(spark), strict=strict)
@@ -45,9 +54,14 @@ def parse_play_times(spark: SparkSession, folder: str) -> DataFrame:
 
 def stack_and_label(spark: SparkSession, folder: str) -> DataFrame:
     """Both logs, stored as one typed table with the target in place of the outcome."""
-    columns = dict.fromkeys([*PLAY_KEY, TARGET, *(name for name in LOG_TYPES if name != OUTCOME)])
-    plays = dataset.plays(spark, folder).select(*columns)
-    return outputs.write_table(plays, scratch_folder(spark, "plays"))
+    return outputs.write_table(_stacked_log(spark, folder), scratch_folder(spark, "plays"))
+
+
+def ordered_play_log(spark: SparkSession, folder: str, by_id: bool = False) -> DataFrame:
+    """Both logs, stored by listener and time or else ``by_id``, with each play's place in both."""
+    plays = log_positions(_stacked_log(spark, folder))
+    ordered = plays.orderBy("id_position") if by_id else order_events(plays)
+    return outputs.write_table(ordered, scratch_folder(spark, "ordered-plays"))
 
 
 def split_by_outcome(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,5 +89,10 @@ def merge_play_files(spark: SparkSession, folder: str) -> DataFrame:
     return log.read()
 
 
+def _stacked_log(spark: SparkSession, folder: str) -> DataFrame:
+    columns = dict.fromkeys([*PLAY_KEY, TARGET, *(name for name in LOG_TYPES if name != OUTCOME)])
+    return dataset.plays(spark, folder).select(*columns)
+
+
 def _delivery(spark: SparkSession, folder: str) -> Delivery:
     return Delivery.of(dataset.table(spark, folder, dataset.LINES))

@@ -1,6 +1,6 @@
 """What the ingest queries return, in DuckDB's SQL."""
 
-from skipcast.queries.common_sql import PLAYS
+from skipcast.queries.common_sql import PARSED_TIMES, PLAYS, TIME_ORDER
 from skipcast.schema import LOG_TYPES
 
 _FIELD = r'"(?:[^"]|"")*"|[^\t"][^\t]*|'
@@ -72,6 +72,30 @@ FROM (
 GROUP BY file_name, missing_columns
 """
 
+MISFIT_VALUES_SQL = f"""
+WITH {PARSED_LINES},
+checked AS (
+    SELECT file_name, line_no, column_name,
+           nullif(fields[list_position(header, column_name)], '') AS field_text
+    FROM split_lines JOIN headers USING (file_name),
+         unnest(['obs_id', 'ts', 'shuffle', 'offline', 'incognito_mode']) AS names (column_name)
+    WHERE line_no > 1 AND len(fields) <= len(header) AND list_contains(header, column_name)
+),
+timed AS (
+    SELECT * REPLACE ({PARSED_TIMES})
+    FROM (SELECT *, field_text AS ts, 0::BIGINT AS offline_timestamp FROM checked)
+)
+SELECT file_name, line_no, column_name, field_text
+FROM timed
+WHERE CASE WHEN column_name = 'obs_id'
+               THEN TRY_CAST(regexp_extract(field_text, '^-?[0-9]+$') AS BIGINT) IS NULL
+           WHEN field_text IS NULL
+                OR field_text IN ('NaN', 'nan', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'None')
+               THEN false
+           WHEN column_name = 'ts' THEN ts IS NULL
+           ELSE lower(field_text) NOT IN ('true', 'false') END
+"""
+
 LOG_DEFECTS_SQL = f"""
 WITH {PLAYS},
 compared AS (
@@ -100,6 +124,13 @@ WITH {PLAYS}
 SELECT obs_id, is_test, target, * EXCLUDE (obs_id, is_test, target, reason_end) FROM plays
 """
 
+ORDERED_LOG_SQL = f"""
+SELECT *,
+       row_number() OVER (ORDER BY username NULLS LAST, {TIME_ORDER}) AS history_position,
+       row_number() OVER (ORDER BY obs_id, is_test) AS id_position
+FROM ({LABELLED_PLAYS_SQL})
+"""
+
 OUTCOME_SIDES_SQL = f"""
 WITH {PLAYS}
 SELECT obs_id, is_test, (reason_end IS NULL)::INT AS unlabelled,

@@ -1,12 +1,12 @@
-"""Whole modelling jobs, with budgets small enough to wait for.
+"""Whole modelling jobs.
 
-Each takes ``overrides`` of the model settings. Pass ``{}`` for the job's full budget.
+Each runs at its full budget of trees, which takes long. ``overrides`` changes any model setting,
+as in ``{"rounds": 50}``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from types import MappingProxyType
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,25 +17,22 @@ from skipcast.models.settings import HOLDOUT_BOOSTING, override
 from skipcast.plans import cross_validated_job as recipes
 from skipcast.plans import experiments
 from skipcast.plans.baseline_job import run_baseline
-from skipcast.plans.cross_validated_job import Recipe, run_cross_validated, train
+from skipcast.plans.cross_validated_job import Recipe, fold_group_key, run_cross_validated, train
 from skipcast.plans.holdout_features import holdout_features
 from skipcast.plans.holdout_job import fit_holdout_model, rank_features, run_holdout
 from skipcast.plans.job_io import JobResult
 from skipcast.plans.resumable import ResumableCrossValidation
+from skipcast.plans.retraining import run_retraining
 from skipcast.plans.saved_model import run_scoring, run_training
 from skipcast.queries import dataset
 from skipcast.runtime.storage import scratch_folder
-from skipcast.schema import ID, IS_TEST, PLAY_KEY, SCORE
+from skipcast.schema import FOLD, ID, IS_TEST, PLAY_KEY, SCORE, TARGET, USER
 
-Overrides = Mapping[str, Any]
-
-QUICK_BOOSTING = MappingProxyType({"rounds": 10})
-QUICK_FOREST = MappingProxyType({"trees": 40, "max_depth": 10})
-QUICK_CURVE = MappingProxyType({"rounds": 30, "patience": 5})
+Overrides = Mapping[str, Any] | None
 
 
 def skip_forest_baseline(
-    spark: SparkSession, folder: str, overrides: Overrides = QUICK_FOREST
+    spark: SparkSession, folder: str, overrides: Overrides = None
 ) -> DataFrame:
     """The test plays' skip probabilities from a forest on a fifth of the training log."""
     scores = _baseline(spark, folder, overrides).scores
@@ -43,30 +40,28 @@ def skip_forest_baseline(
 
 
 def baseline_feature_importance(
-    spark: SparkSession, folder: str, overrides: Overrides = QUICK_FOREST
+    spark: SparkSession, folder: str, overrides: Overrides = None
 ) -> DataFrame:
     """The four features of the baseline forest, ranked by their share of its split gain."""
     return _baseline(spark, folder, overrides).reports["importances"]
 
 
 def skip_holdout_boosting(
-    spark: SparkSession, folder: str, overrides: Overrides = QUICK_BOOSTING
+    spark: SparkSession, folder: str, overrides: Overrides = None
 ) -> DataFrame:
     """Every play's side and score under the temporal and the user holdout, by boosted trees."""
     output = scratch_folder(spark, "holdout-boosting")
     return run_holdout(spark, dataset.inputs(folder), output, overrides, kind="boosting").scores
 
 
-def skip_holdout_forest(
-    spark: SparkSession, folder: str, overrides: Overrides = QUICK_FOREST
-) -> DataFrame:
+def skip_holdout_forest(spark: SparkSession, folder: str, overrides: Overrides = None) -> DataFrame:
     """Every play's side and score under the temporal and the user holdout, by random forests."""
     output = scratch_folder(spark, "holdout-forest")
     return run_holdout(spark, dataset.inputs(folder), output, overrides, kind="forest").scores
 
 
 def holdout_feature_importance(
-    spark: SparkSession, folder: str, overrides: Overrides = QUICK_BOOSTING
+    spark: SparkSession, folder: str, overrides: Overrides = None
 ) -> DataFrame:
     """The boosted temporal-holdout model's features, ranked by their share of its split gain."""
     table = holdout_features(dataset.plays_by_outcome(spark, folder))
@@ -74,43 +69,49 @@ def holdout_feature_importance(
     return rank_features(spark, model).select("feature", "importance", "place")
 
 
-def skip_grouped_cv(
-    spark: SparkSession, folder: str, overrides: Overrides = QUICK_BOOSTING
-) -> DataFrame:
+def skip_grouped_cv(spark: SparkSession, folder: str, overrides: Overrides = None) -> DataFrame:
     """Cross-validated scores from the 32 gap, change and rate features."""
     return _cross_validated(spark, folder, recipes.GROUPED_CV, overrides)
 
 
-def skip_session_model(
-    spark: SparkSession, folder: str, overrides: Overrides = QUICK_BOOSTING
-) -> DataFrame:
+def skip_session_model(spark: SparkSession, folder: str, overrides: Overrides = None) -> DataFrame:
     """Cross-validated scores from the 38 session features."""
     return _cross_validated(spark, folder, recipes.SESSION, overrides)
 
 
-def skip_compact_model(
-    spark: SparkSession, folder: str, overrides: Overrides = QUICK_BOOSTING
-) -> DataFrame:
+def skip_compact_model(spark: SparkSession, folder: str, overrides: Overrides = None) -> DataFrame:
     """Cross-validated scores from the 27 compact features."""
     return _cross_validated(spark, folder, recipes.COMPACT, overrides)
 
 
-def skip_enriched_model(
-    spark: SparkSession, folder: str, overrides: Overrides = QUICK_BOOSTING
-) -> DataFrame:
+def skip_enriched_model(spark: SparkSession, folder: str, overrides: Overrides = None) -> DataFrame:
     """Cross-validated scores from the session features with track and artist attributes."""
     return _cross_validated(spark, folder, recipes.ENRICHED, overrides)
 
 
-def skip_recency_model(
-    spark: SparkSession, folder: str, overrides: Overrides = QUICK_BOOSTING
-) -> DataFrame:
+def skip_recency_model(spark: SparkSession, folder: str, overrides: Overrides = None) -> DataFrame:
     """Cross-validated scores from the session features with recency and audio attributes."""
     return _cross_validated(spark, folder, recipes.RECENCY, overrides)
 
 
+def skip_model_without_users(
+    spark: SparkSession, folder: str, overrides: Overrides = None
+) -> DataFrame:
+    """The user-grouped job on logs without usernames, where every play is a group of its own."""
+    plays = dataset.plays(spark, folder).drop(USER)
+    training = train(plays, recipes.GROUPED_CV.tuned(overrides))
+    scores = training.publish(scratch_folder(spark, "model-without-users")).scores
+    return scores.select(*PLAY_KEY, TARGET, fold_group_key(plays).alias("group_key"), FOLD, SCORE)
+
+
+def retrain_from_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Every play's score once the deliveries are applied and all 700 trees are fitted again."""
+    deliveries, output = dataset.path(folder, dataset.LINES), scratch_folder(spark, "retraining")
+    return run_retraining(spark, dataset.inputs(folder), deliveries, output).scores
+
+
 def mean_gain_importance(
-    spark: SparkSession, folder: str, overrides: Overrides = QUICK_BOOSTING
+    spark: SparkSession, folder: str, overrides: Overrides = None
 ) -> DataFrame:
     """The 20 features with the highest split gain over the fold models of the user-grouped job."""
     recipe = recipes.GROUPED_CV.tuned(overrides)
@@ -118,7 +119,7 @@ def mean_gain_importance(
 
 
 def early_stopping_curve(
-    spark: SparkSession, folder: str, overrides: Overrides = QUICK_CURVE
+    spark: SparkSession, folder: str, overrides: Overrides = None
 ) -> DataFrame:
     """Training and validation AUC of one compact model, tree by tree until it stops improving.
 
@@ -133,7 +134,7 @@ def early_stopping_curve(
 def seed_bagged_scores(
     spark: SparkSession,
     folder: str,
-    overrides: Overrides = QUICK_BOOSTING,
+    overrides: Overrides = None,
     seeds: Sequence[int] = (42, 43),
 ) -> DataFrame:
     """The compact model's cross-validated scores under each seed, and their mean."""
@@ -143,7 +144,7 @@ def seed_bagged_scores(
 
 
 def compare_feature_sets(
-    spark: SparkSession, folder: str, overrides: Overrides = QUICK_BOOSTING
+    spark: SparkSession, folder: str, overrides: Overrides = None
 ) -> DataFrame:
     """The AUC of the five feature sets on the same folds, to see which additions pay off."""
     inputs, recipe = dataset.inputs(folder), recipes.SESSION.tuned(overrides)
@@ -151,22 +152,20 @@ def compare_feature_sets(
 
 
 def compare_boosting_settings(
-    spark: SparkSession, folder: str, overrides: Overrides = QUICK_BOOSTING
+    spark: SparkSession, folder: str, overrides: Overrides = None
 ) -> DataFrame:
     """The AUC of the three boosting presets on the same folds, with the best one marked."""
     recipe = recipes.COMPACT.tuned(overrides)
     return experiments.compare_settings(dataset.plays(spark, folder), recipe)
 
 
-def backtest_auc(
-    spark: SparkSession, folder: str, overrides: Overrides = QUICK_BOOSTING
-) -> DataFrame:
+def backtest_auc(spark: SparkSession, folder: str, overrides: Overrides = None) -> DataFrame:
     """The compact model's out-of-fold AUC, and its AUC on later plays whose outcomes are hidden."""
     return experiments.backtest(dataset.plays(spark, folder), recipes.COMPACT.tuned(overrides))
 
 
 def score_with_saved_model(
-    spark: SparkSession, folder: str, overrides: Overrides = QUICK_BOOSTING
+    spark: SparkSession, folder: str, overrides: Overrides = None
 ) -> DataFrame:
     """The test plays' scores from a saved and reloaded model, beside the training run's own."""
     inputs, work = dataset.inputs(folder), scratch_folder(spark, "saved-model")
@@ -177,7 +176,7 @@ def score_with_saved_model(
 
 
 def resume_cross_validation(
-    spark: SparkSession, folder: str, overrides: Overrides = QUICK_BOOSTING
+    spark: SparkSession, folder: str, overrides: Overrides = None
 ) -> DataFrame:
     """Out-of-fold scores of a cross-validation done in two runs: two folds, then the rest."""
     work, recipe = scratch_folder(spark, "cross-validation"), recipes.COMPACT.tuned(overrides)

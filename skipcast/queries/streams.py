@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skipcast.queries import dataset
-from skipcast.queries.jobs import QUICK_BOOSTING, Overrides
+from skipcast.queries.jobs import Overrides
 from skipcast.runtime.storage import scratch_folder
 from skipcast.streaming.category_counts import CategoryCountsJob
 from skipcast.streaming.ingest import IngestJob
@@ -46,9 +46,7 @@ def stream_encode_plays(spark: SparkSession, folder: str) -> DataFrame:
     return job.catch_up(_stream(spark, folder, dataset.TEST))
 
 
-def stream_score_plays(
-    spark: SparkSession, folder: str, overrides: Overrides = QUICK_BOOSTING
-) -> DataFrame:
+def stream_score_plays(spark: SparkSession, folder: str, overrides: Overrides = None) -> DataFrame:
     """The streamed test plays' skip probabilities, from a model fitted on the training log."""
     job = ScoringJob(spark, scratch_folder(spark, "scoring"))
     job.fit_once(dataset.training_log(spark, folder), overrides)

@@ -39,6 +39,25 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files under ``folder``."""
+    file_system, location = _resolve(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
+def create_empty(spark: SparkSession, path: str) -> None:
+    """Write an empty file."""
+    file_system, location = _resolve(spark, path)
+    file_system.create(location).close()
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file another path on its file system."""
+    file_system, location = _resolve(spark, path)
+    if not file_system.rename(location, _resolve(spark, new_path)[1]):
+        raise OSError(f"Could not rename {path} to {new_path}")
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Make a new folder of a unique name inside ``parent``, and remove it afterwards."""

@@ -54,7 +54,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_with(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_with(rows: DataFrame, /, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
     """``materialize``, also returning some numeric aggregates, which cost no second pass.
 
     They are read from the finished plan. An ``Observation`` would wait for a listener event that

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skipcast.functions.fields import read_field, split_fields
 from skipcast.functions.numbers import lenient_cast
 from skipcast.runtime.storage import stage
 from skipcast.schema import EPISODE, ID, LOG_TYPES, TRACK
@@ -15,6 +16,7 @@ from skipcast.schema import EPISODE, ID, LOG_TYPES, TRACK
 CATALOG_PREFIX = "table:"
 
 _TEXT_LOG = re.compile(r"\.(txt|tsv)(\.(gz|bz2|zst))?/*\Z", re.IGNORECASE)
+_REFUSE_MALFORMED = {"mode": "FAILFAST", "unescapedQuoteHandling": "RAISE_ERROR"}
 
 
 def read_event_log(spark: SparkSession, location: str, multiline: bool = False) -> DataFrame:
@@ -24,16 +26,19 @@ def read_event_log(spark: SparkSession, location: str, multiline: bool = False)
     for tab-separated text with a header, or any other path for Parquet. Text is converted to
     Parquet once, because the jobs make several passes over a few columns each. ``multiline``
     allows line breaks in quoted fields, at the price of reading each file in one task.
+
+    A line of text with broken quoting, too many fields or no valid id fails the read, because its
+    outcome cannot be trusted; ``deliveries`` sets such lines aside instead. Blank lines are skipped.
+    A short line ends in nulls, except with ``multiline``, where it may be the rest of a broken one.
     """
     if location.startswith(CATALOG_PREFIX):
         return _conform(spark.read.table(location.removeprefix(CATALOG_PREFIX)))
     if not _TEXT_LOG.search(location):
         return _conform(spark.read.parquet(location))
 
-    text = spark.read.csv(
-        location, sep="\t", header=True, escape='"', multiLine=multiline, enforceSchema=False
-    )
-    log = _conform(text)
+    csv = spark.read.options(sep="\t", header=True, escape='"', multiLine=multiline)
+    text = csv.csv(location, enforceSchema=False, **_REFUSE_MALFORMED)
+    log = _conform(text if multiline else _checked_lines(spark, location, text.columns))
     no_id = F.raise_error(f"A line of {location} has no valid {ID}")
     return stage(log.withColumn(ID, F.coalesce(ID, no_id)), "log")
 
@@ -70,5 +75,22 @@ def strip_key_prefixes(table: DataFrame) -> DataFrame:
     return table.withColumnsRenamed(renamed)
 
 
+def _checked_lines(spark: SparkSession, location: str, names: Sequence[str]) -> DataFrame:
+    """The fields of every line but the headers, as text. Spark's CSV reader would let a quote run
+    to the end of its line unnoticed."""
+    line = F.col("value")
+    lines = spark.read.text(location).where(line != "")
+    body = lines.where(line != lines.first().value)
+    # As a generator's output the fields are split once, not again for every column.
+    rows = body.select(line, F.explode(F.array(split_fields(line))).alias("fields"))
+    fault = F.when(F.isnull("fields"), "broken quoting").when(
+        F.array_size("fields") > len(names), "too many fields"
+    )
+    message = F.concat(F.lit(f"A line of {location} has "), fault, F.lit(": "), line)
+    fields = F.when(fault.isNull(), F.col("fields")).otherwise(F.raise_error(message))
+    values = (read_field(F.get("fields", place), "string") for place in range(len(names)))
+    return rows.select(fields.alias("fields")).select(*values).toDF(*names)
+
+
 def _conform(log: DataFrame) -> DataFrame:
     return cast_columns(strip_key_prefixes(log))

@@ -1,12 +1,16 @@
 """Writing tables, prediction files and small manifests.
 
-Each writer replaces its own earlier output, including what a stopped run left behind. It
-refuses a location that holds anything else, so a mistyped path cannot cost other data.
+Each writer replaces its own earlier output, including what a stopped run left behind. It knows
+that output by a marker file and refuses any other location that is not empty, even another Spark
+table, so a mistyped path cannot cost other data.
 """
 
 from __future__ import annotations
 
 import json
+import posixpath
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,13 +19,15 @@ from skipcast.runtime import files
 from skipcast.runtime.session import small_table
 from skipcast.schema import ID, SCORE
 
-_OUTPUT_PREFIXES = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary", ".spark-staging")
+MARKER = "_SKIPCAST"
 
+_OUTPUT_PREFIXES = ("part-", "_SUCCESS", "_temporary", "spark-staging", MARKER)
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` as Parquet and return the stored table."""
-    _check_replaceable(rows.sparkSession, path)
-    rows.write.parquet(path, mode="overwrite")
+
+def write_table(rows: DataFrame, path: str, **options: object) -> DataFrame:
+    """Write ``rows`` as Parquet, with any options of the writer, and return the stored table."""
+    with _replacing(rows.sparkSession, path):
+        rows.write.options(**options).parquet(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -31,10 +37,10 @@ def write_predictions(scored: DataFrame, path: str, single_file: bool = False) -
     The folder's parts follow each other in name order. With ``single_file`` it has one part
     only, for tools that need that; one task then writes it all.
     """
-    _check_replaceable(scored.sparkSession, path)
     rows = scored.select(ID, SCORE)
     rows = rows.repartition(1).sortWithinPartitions(ID) if single_file else rows.orderBy(ID)
-    rows.write.csv(path, header=True, mode="overwrite")
+    with _replacing(scored.sparkSession, path):
+        rows.write.csv(path, header=True, mode="overwrite")
 
 
 def read_predictions(spark: SparkSession, path: str) -> DataFrame:
@@ -44,9 +50,9 @@ def read_predictions(spark: SparkSession, path: str) -> DataFrame:
 
 def write_manifest(spark: SparkSession, content: dict[str, Any], path: str) -> None:
     """Store a few settings as one line of JSON."""
-    _check_replaceable(spark, path)
     line = small_table(spark, [(json.dumps(content),)], "value string")
-    line.write.mode("overwrite").text(path)
+    with _replacing(spark, path):
+        line.write.mode("overwrite").text(path)
 
 
 def read_manifest(spark: SparkSession, path: str) -> dict[str, Any]:
@@ -54,7 +60,20 @@ def read_manifest(spark: SparkSession, path: str) -> dict[str, Any]:
     return json.loads(spark.read.text(path).first()[0])
 
 
-def _check_replaceable(spark: SparkSession, path: str) -> None:
-    for name in files.list_names(spark, path):
-        if not name.startswith(_OUTPUT_PREFIXES):
-            raise FileExistsError(f"Will not replace {path}: {name} is not earlier output")
+@contextmanager
+def _replacing(spark: SparkSession, path: str) -> Iterator[None]:
+    """Claim a location for a write.
+
+    Spark empties the folder first, so the marker waits beside it until the write is done. If the
+    write stops, the marker stays there and lets the next run take over.
+    """
+    parent, name = posixpath.split(path.rstrip("/"))
+    waiting = posixpath.join(parent, f"{MARKER}-{name}")
+    names = files.list_names(spark, path)
+    is_marked = MARKER in names or files.exists(spark, waiting)
+    for found in names:
+        if not (is_marked and found.removeprefix(".").startswith(_OUTPUT_PREFIXES)):
+            raise FileExistsError(f"Will not replace {path}: {found} is not earlier output")
+    files.create_empty(spark, waiting)
+    yield
+    files.rename(spark, waiting, f"{path}/{MARKER}")

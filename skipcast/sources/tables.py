@@ -10,9 +10,11 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import takewhile
+from functools import reduce
+from itertools import islice, takewhile
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skipcast.operators.lookup import SizedTable, join_on
@@ -22,12 +24,23 @@ from skipcast.sources.outputs import write_table
 DELETED = "_deleted"
 
 _VERSION = "_version"
-_FOLDER = re.compile(r"(\d{12})-(changes|snapshot)\Z")
+_CHANGES, _MERGED, _SNAPSHOT = "changes", "merged", "snapshot"
+_FOLDER = re.compile(rf"(\d{{12}})-({_CHANGES}|{_MERGED}|{_SNAPSHOT})\Z")
+# Writes are shelved by this many, so that finding the newest lists no others.
+_SHELF_VERSIONS = 256
+# A snapshot is rewritten only for changes of at least this share of its bytes.
+_REWRITE_SHARE = 0.25
+# A filter reads whole pages, so small ones make a lookup cheap.
+_PAGE_ROWS = 256
+# Spark gives Parquet the single values of a list only up to this length, and its range beyond.
+_VALUES_PER_LIST = 10
+_MAX_LISTED_VALUES = 500
 
 
 @dataclass(frozen=True)
 class _Write:
     version: int
+    kind: str
     folder: str
 
 
@@ -38,32 +51,33 @@ class _VersionedFolder:
 
     def version(self) -> int:
         """The number of the last finished write; -1 before the first."""
-        return next((write.version for write in self._newest_first()), -1)
+        newest = [*islice(self._finished(_SNAPSHOT), 1), *islice(self._finished(_CHANGES), 1)]
+        return max((write.version for write in newest), default=-1)
 
     def exists(self) -> bool:
         """Whether any write has finished."""
         return self.version() >= 0
 
-    def _newest_first(self) -> Iterator[_Write]:
-        """The finished writes, back to the last snapshot."""
-        for name in reversed(files.list_names(self.spark, self.path)):
-            match, folder = _FOLDER.match(name), f"{self.path}/{name}"
-            if match and files.is_complete(self.spark, folder):
-                yield _Write(int(match[1]), folder)
-                if match[2] == "snapshot":
-                    return
+    def _begun(self, branch: str) -> Iterator[_Write]:
+        """The snapshots, or the sets of changes, from the newest back; listed only as needed."""
+        for shelf in reversed(files.list_names(self.spark, f"{self.path}/{branch}")):
+            parent = f"{self.path}/{branch}/{shelf}"
+            for name in reversed(files.list_names(self.spark, parent)):
+                if match := _FOLDER.match(name):
+                    yield _Write(int(match[1]), match[2], f"{parent}/{name}")
 
-    def _live_writes(self, since: int = 0) -> list[_Write]:
-        return list(takewhile(lambda write: write.version >= since, self._newest_first()))[::-1]
+    def _finished(self, branch: str, since: int = 0) -> Iterator[_Write]:
+        recent = takewhile(lambda write: write.version >= since, self._begun(branch))
+        return (write for write in recent if files.is_complete(self.spark, write.folder))
 
-    def _writes_to_read(self, since: int = 0) -> list[_Write]:
-        writes = self._live_writes(since)
+    def _folder(self, version: int, kind: str) -> str:
+        branch = _SNAPSHOT if kind == _SNAPSHOT else _CHANGES
+        return f"{self.path}/{branch}/{version // _SHELF_VERSIONS:09d}/{version:012d}-{kind}"
+
+    def _scan(self, writes: Sequence[_Write]) -> DataFrame:
         if not writes:
             raise FileNotFoundError(f"Nothing has been written to {self.path}")
-        return writes
-
-    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        write_table(rows, f"{self.path}/{version:012d}-{kind}")
+        return self.spark.read.parquet(*(write.folder for write in writes))
 
 
 class AppendTable(_VersionedFolder):
@@ -72,19 +86,20 @@ class AppendTable(_VersionedFolder):
     def append(self, rows: DataFrame, version: int) -> None:
         """Add ``rows``, unless this version has been written before."""
         if version > self.version():
-            self._write(rows, version, "changes")
+            write_table(rows, self._folder(version, _CHANGES))
 
     def read(self, since: int = 0) -> DataFrame:
         """The rows of all versions from ``since`` on."""
-        return self.spark.read.parquet(*(write.folder for write in self._writes_to_read(since)))
+        return self._scan(list(self._finished(_CHANGES, since)))
 
 
 class KeyedTable(_VersionedFolder):
     """A table with one row per key: a snapshot, overlaid by the changes written since.
 
-    After ``compact_after`` sets of changes they are folded into a new snapshot. Earlier folders
-    are left for readers that still use them; ``obsolete_folders`` lists them for clean-up.
-    Every file is ordered by the ``sort_by`` columns, so that filters on them skip most of it.
+    After ``compact_after`` sets of changes they are merged into one, or into a new snapshot once
+    they have a quarter of its size. Earlier folders are left for readers that still use them;
+    ``obsolete_folders`` lists them for clean-up. Files are ordered by ``sort_by`` and have Bloom
+    filters for the ``probed`` columns, so that a ``touching`` filter on either skips most rows.
     """
 
     def __init__(
@@ -93,11 +108,13 @@ class KeyedTable(_VersionedFolder):
         path: str,
         key: Sequence[str],
         sort_by: Sequence[str] = (),
+        probed: Sequence[str] = (),
         compact_after: int = 32,
     ):
         super().__init__(spark, path)
         self.key = list(key)
         self.sort_by = list(sort_by)
+        self.probed = list(probed)
         self.compact_after = compact_after
 
     def upsert(self, changes: DataFrame, version: int | None = None) -> None:
@@ -105,44 +122,90 @@ class KeyedTable(_VersionedFolder):
 
         ``version`` defaults to the next one. One that has been written before is skipped.
         """
-        writes = self._live_writes()
-        latest = writes[-1].version if writes else -1
+        snapshot, later = self._live_writes()
+        latest = max((write.version for write in snapshot + later), default=-1)
         version = latest + 1 if version is None else version
         if version <= latest:
             return
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
-        if not writes:
-            self._write(changes.where(~F.col(DELETED)).drop(DELETED), version, "snapshot")
+        if not snapshot:
+            self._write(changes.where(~F.col(DELETED)).drop(DELETED), version, _SNAPSHOT)
             return
-        self._write(changes.withColumn(_VERSION, F.lit(version).cast("bigint")), version, "changes")
-        if len(writes) >= self.compact_after:
-            self._write(self.read(), version, "snapshot")
+        self._write(changes.withColumn(_VERSION, F.lit(version).cast("bigint")), version, _CHANGES)
+        if len(later) + 1 >= self.compact_after:
+            self._compact(version)
 
-    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    def read(
+        self,
+        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        where: Column | None = None,
+    ) -> DataFrame:
         """The current rows, passed through ``narrow``, a row-by-row filter or lookup.
 
         It is applied before the snapshot meets the changes, so rows that it drops are not shuffled.
+        ``where`` is a condition on key columns alone, which prunes the changes as well.
         """
-        first, *later = self._writes_to_read()
-        snapshot = self.spark.read.parquet(first.folder)
+        where = F.lit(True) if where is None else where
+        first, later = self._live_writes()
+        snapshot = self._scan(first).where(where)
         if not later:
             return narrow(snapshot)
-        changes = self.spark.read.parquet(*(write.folder for write in later))
+        changes = self._scan(later).where(where)
         changed_keys = SizedTable.of(changes.select(*self.key)).for_join()
         untouched = join_on(narrow(snapshot), changed_keys, self.key, "left_anti")
-        if len(later) > 1:
-            newest = F.max_by(F.struct(*changes.columns), _VERSION).alias("_newest")
-            changes = changes.groupBy(*self.key).agg(newest).select("_newest.*")
-        current = changes.where(~F.col(DELETED)).select(*snapshot.columns)
+        newest = self._newest(changes) if len(later) > 1 else changes
+        current = newest.where(~F.col(DELETED)).select(*snapshot.columns)
         return untouched.unionByName(narrow(current))
 
     def obsolete_folders(self) -> list[str]:
-        """The folders that the current rows no longer depend on."""
-        snapshot = self._writes_to_read()[0].folder
-        names = filter(_FOLDER.match, files.list_names(self.spark, self.path))
-        return [folder for name in names if (folder := f"{self.path}/{name}") < snapshot]
+        """The finished folders that the current rows no longer depend on."""
+        finished = {*self._finished(_SNAPSHOT), *self._finished(_CHANGES)}
+        return sorted(write.folder for write in finished.difference(*self._live_writes()))
+
+    def _live_writes(self) -> tuple[list[_Write], list[_Write]]:
+        """The newest snapshot, if any, and the sets of changes that overlay it."""
+        snapshot, later = list(islice(self._finished(_SNAPSHOT), 1)), []
+        for write in self._finished(_CHANGES, snapshot[0].version + 1) if snapshot else ():
+            later.append(write)
+            if write.kind == _MERGED:
+                break
+        return snapshot, later
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        newest = F.max_by(F.struct(*changes.columns), _VERSION).alias("_newest")
+        return changes.groupBy(*self.key).agg(newest).select("_newest.*")
+
+    def _compact(self, version: int) -> None:
+        snapshot, later = self._live_writes()
+        stored, changed = (
+            sum(files.total_bytes(self.spark, write.folder) for write in writes)
+            for writes in (snapshot, later)
+        )
+        if changed >= _REWRITE_SHARE * stored:
+            self._write(self.read(), version, _SNAPSHOT)
+        else:
+            self._write(self._newest(self._scan(later)), version, _MERGED)
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        ordered = rows.sortWithinPartitions(self.sort_by) if self.sort_by else rows
-        super()._write(ordered, version, kind)
+        options = {f"parquet.bloom.filter.enabled#{name}": True for name in self.probed}
+        options["parquet.bloom.filter.adaptive.enabled"] = True
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(self.sort_by)
+            options["parquet.page.row.count.limit"] = _PAGE_ROWS
+        write_table(rows, self._folder(version, kind), **options)
+
+
+def touching(rows: DataFrame, column: str) -> Column:
+    """A filter that Parquet can skip data by, and that passes all values of ``column`` in ``rows``.
+
+    It lists the values if there are a few hundred at most, and otherwise gives their range.
+    """
+    value = F.col(column)
+    found = [row[0] for row in rows.select(value).distinct().take(_MAX_LISTED_VALUES + 1)]
+    if len(found) > _MAX_LISTED_VALUES:
+        return value.between(*rows.agg(F.min(value), F.max(value)).first()) | value.isNull()
+    known = [one for one in found if one is not None]
+    starts = range(0, len(known), _VALUES_PER_LIST)
+    lists = (value.isin(known[start : start + _VALUES_PER_LIST]) for start in starts)
+    return reduce(or_, lists, value.isNull() if None in found else F.lit(False))

@@ -36,8 +36,8 @@ class IngestJob(StreamingJob):
     def process(self, batch: DataFrame, number: int) -> None:
         since = F.coalesce(F.min(_FIRST_BATCH), F.lit(number))
         files, totals = materialize_with(self._files_of(batch, number), since=since)
-        delivery = Delivery.of(batch, headers=files.drop(_FIRST_BATCH))
-        plays = derive_label(parse_times(delivery.accepted()))
+        accepted, rejected = Delivery.of(batch, headers=files.drop(_FIRST_BATCH)).split()
+        plays = derive_label(parse_times(accepted))
         leading = [*LINE_KEY, IS_TEST, ID, TARGET]
         plays = plays.select(*leading, *plays.drop(*leading).columns)
         append = partial(_append_new_lines, since=totals["since"], number=number)
@@ -46,7 +46,7 @@ class IngestJob(StreamingJob):
             [
                 lambda: self.files.upsert(files, number),
                 lambda: append(self.plays, plays),
-                lambda: append(self.quarantine, delivery.rejected()),
+                lambda: append(self.quarantine, rejected),
             ],
         )
 

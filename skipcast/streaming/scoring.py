@@ -9,7 +9,6 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from skipcast.models.boosting import fit_boosted_trees
-from skipcast.models.matrix import Matrix
 from skipcast.models.settings import HOLDOUT_BOOSTING, override
 from skipcast.operators.columns import calendar_features, flags_to_int, parse_times, select_features
 from skipcast.operators.encoder import Encoder
@@ -89,7 +88,7 @@ class ScoringJob(StreamingJob):
             return
         settings = override(HOLDOUT_BOOSTING, overrides)
         table = build_features(as_training_plays(parse_times(train)), ON_ARRIVAL)
-        trees = fit_boosted_trees(Matrix.of(table.rows, table.features), settings)
+        trees = fit_boosted_trees(table.matrix(), settings)
         model = SkipModel(ON_ARRIVAL, "time", table.lookups, [trees])
         model.save(self.spark, f"{self.folder}/model")
 

@@ -10,7 +10,7 @@ from skipcast.operators.history import RECENT_PLAYS
 from skipcast.operators.labels import as_training_plays
 from skipcast.operators.lookup import SizedTable, join_on
 from skipcast.schema import ID, TARGET, TIME, TRACK, USER
-from skipcast.sources.tables import KeyedTable
+from skipcast.sources.tables import KeyedTable, touching
 from skipcast.streaming.job import StreamingJob
 
 
@@ -23,7 +23,7 @@ class UserStateJob(StreamingJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.states = KeyedTable(spark, f"{folder}/states", [USER])
+        self.states = KeyedTable(spark, f"{folder}/states", [USER], sort_by=[USER], probed=[USER])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         plays = as_training_plays(parse_times(stream))
@@ -36,7 +36,10 @@ class UserStateJob(StreamingJob):
         if self.states.exists():
             news = SizedTable.of(states)
             users = news.for_join().select(USER)
-            known = self.states.read(lambda stored: join_on(stored, users, [USER], "left_semi"))
+            known = self.states.read(
+                lambda stored: join_on(stored, users, [USER], "left_semi"),
+                where=touching(news.rows, USER),
+            )
             states = _merge(news.rows.unionByName(known))
         self.states.upsert(states, number)
 

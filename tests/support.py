@@ -9,12 +9,16 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from skipcast.queries import dataset
 from skipcast.runtime import limits
 
+QUICK_BOOSTING = {"rounds": 10}
+QUICK_FOREST = {"trees": 40, "max_depth": 10}
+
 
 def data_folder(scale: str) -> str:
     """The folder of the sample tables at a scale such as ``sf0.01``."""
@@ -51,6 +55,13 @@ def column(table: DataFrame, name: str, order: str = "obs_id") -> list:
     return [row[name] for row in sorted(table.collect(), key=lambda row: row[order])]
 
 
+def shuffle_raises_scores(scores: pd.DataFrame, folder: str) -> bool:
+    """Whether the shuffled test plays, which are skipped more often, score higher on average."""
+    plays = scores.merge(pd.read_parquet(dataset.path(folder, dataset.TEST)), on="obs_id")
+    means = plays.groupby(plays.shuffle.eq(True)).pred_proba.mean()
+    return means[True] > means[False]
+
+
 def plan_of(table: DataFrame) -> str:
     """The physical plan as text."""
     with redirect_stdout(io.StringIO()) as text:

@@ -6,6 +6,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from skipcast.models.settings import HOLDOUT_BOOSTING
 from skipcast.operators.splits import temporal_holdout
 from skipcast.plans import cross_validated_job as recipes
 from skipcast.plans.baseline_job import run_baseline
@@ -14,10 +15,17 @@ from skipcast.plans.experiments import backtest, learning_curve
 from skipcast.plans.feature_sets import ON_ARRIVAL
 from skipcast.plans.holdout_job import run_holdout
 from skipcast.plans.resumable import ResumableCrossValidation
+from skipcast.plans.retraining import run_retraining
 from skipcast.plans.saved_model import SkipModel
-from skipcast.queries import dataset, jobs, splits
+from skipcast.queries import dataset, ingest_sql, jobs, splits
 from tests import brute_force
-from tests.support import assert_same_table
+from tests.support import (
+    QUICK_BOOSTING,
+    QUICK_FOREST,
+    assert_same_table,
+    run_sql,
+    shuffle_raises_scores,
+)
 
 # Enough to exercise a job's bookkeeping where its accuracy is not under test.
 STUMPS = {"rounds": 2, "max_depth": 2}
@@ -27,14 +35,8 @@ def read_predictions(output):
     return pd.concat(map(pd.read_csv, sorted((output / "predictions").glob("part-*"))))
 
 
-def shuffle_raises_scores(scores, folder):
-    plays = scores.merge(pd.read_parquet(dataset.path(folder, dataset.TEST)), on="obs_id")
-    means = plays.groupby(plays.shuffle.eq(True)).pred_proba.mean()
-    return means[True] > means[False]
-
-
 def test_baseline(spark, sample_folder, tmp_path):
-    result = run_baseline(spark, dataset.inputs(sample_folder), str(tmp_path), jobs.QUICK_FOREST)
+    result = run_baseline(spark, dataset.inputs(sample_folder), str(tmp_path), QUICK_FOREST)
     written, counts = read_predictions(tmp_path), result.reports["row_counts"].first()
     assert counts.labelled + counts.unlabelled == 2_000 + 2_500
     assert len(written) == counts.unlabelled > 2_500
@@ -52,7 +54,7 @@ def test_strict_jobs_need_every_log_column(spark, tiny_folder, tmp_path, job):
 
 
 @pytest.mark.parametrize(
-    ("kind", "budget"), [("boosting", jobs.QUICK_BOOSTING), ("forest", jobs.QUICK_FOREST)]
+    ("kind", "budget"), [("boosting", QUICK_BOOSTING), ("forest", QUICK_FOREST)]
 )
 def test_holdout(spark, sample_folder, tmp_path, kind, budget):
     result = run_holdout(spark, dataset.inputs(sample_folder), str(tmp_path), budget, kind=kind)
@@ -72,7 +74,7 @@ def test_holdout(spark, sample_folder, tmp_path, kind, budget):
 @pytest.mark.parametrize("name", ["grouped_cv", "enriched"])
 def test_cross_validated_job(spark, sample_folder, tmp_path, name):
     recipe, inputs = recipes.RECIPES[name], dataset.inputs(sample_folder)
-    result = run_cross_validated(spark, inputs, str(tmp_path), jobs.QUICK_BOOSTING, recipe=recipe)
+    result = run_cross_validated(spark, inputs, str(tmp_path), QUICK_BOOSTING, recipe=recipe)
     scores = result.scores.toPandas()
     assert len(scores) == 12_500
     assert scores.pred_proba.between(0, 1).all()
@@ -161,7 +163,34 @@ def test_a_failed_save_leaves_the_earlier_model_in_force(spark, tiny_folder, tmp
     broken = replace(model, lookups=replace(model.lookups, log_encoder=unwritable))
     with pytest.raises(Exception, match="stopped"):
         broken.save(spark, str(tmp_path))
+    # Made up for the test: what a save leaves behind if it stops while writing its manifest.
+    (tmp_path / "manifests" / "000000002").mkdir()
+    (tmp_path / "manifests" / "000000002" / "part-0.txt").write_text('{"version": ')
     assert_same_table(SkipModel.load(spark, str(tmp_path)).score(plays), model.score(plays))
+    replace(model, history_order="id").save(spark, str(tmp_path))
+    assert SkipModel.load(spark, str(tmp_path)).history_order == "id"
+
+
+def test_retraining_applies_the_deliveries_and_can_be_rerun(spark, tiny_folder, tmp_path):
+    inputs, output = dataset.inputs(tiny_folder), tmp_path / "output"
+    lines, twice = dataset.table(spark, tiny_folder, dataset.LINES), str(tmp_path / "lines.parquet")
+    lines.union(lines).write.parquet(twice)
+    first, second = (
+        run_retraining(spark, inputs, source, str(output), replace(HOLDOUT_BOOSTING, **STUMPS))
+        for source in (dataset.path(tiny_folder, dataset.LINES), twice)
+    )
+    assert_same_table(first.scores, second.scores)
+    stored = {"train_plays": ingest_sql.MERGED_LOG_SQL, "quarantine": ingest_sql.REJECTED_LINES_SQL}
+    for name, statement in stored.items():
+        assert_same_table(spark.read.parquet(str(output / name)), run_sql(statement, tiny_folder))
+
+    scores = second.scores.toPandas()
+    delivered = run_sql(ingest_sql.DELIVERED_PLAYS_SQL, tiny_folder).to_pandas()
+    touched = scores[scores.source_file.notna()]
+    assert {*touched.query("is_test == 1").obs_id} == {*delivered.query("is_test == 1").obs_id}
+    assert set(scores.rounds) == {2} and scores.is_validation.isna().equals(scores.target.isna())
+    assert list(read_predictions(output).obs_id) == sorted(scores[scores.target.isna()].obs_id)
+    assert second.reports["row_counts"].first().delivered == len(touched)
 
 
 def test_resuming_fits_only_the_unfinished_folds(spark, tiny_folder, tmp_path):

@@ -21,7 +21,7 @@ from skipcast.models.settings import SESSION_BOOSTING, ForestSettings, override
 from skipcast.runtime import limits
 from skipcast.runtime.session import small_table
 from tests import brute_force
-from tests.support import column
+from tests.support import column, plan_of
 
 FEATURES = ("signal", "gappy", "noise", "constant")
 BOOSTING = replace(SESSION_BOOSTING, rounds=5, max_depth=3)
@@ -68,20 +68,20 @@ def test_the_first_trees_score_like_a_shorter_fit_on_any_layout(table, matrix, b
     relaid = Matrix.of(table.repartition(7), FEATURES, keep=["fold"])
     shorter = fit_boosted_trees(relaid, replace(BOOSTING, rounds=2), F.col("fold") != 0)
     expected = column(shorter.predict_proba(matrix.unlabelled), "pred_proba")
-    scores = column(replace(boosted, rounds=2).predict_proba(matrix.unlabelled), "pred_proba")
+    scores = column(boosted.first(2).predict_proba(matrix.unlabelled), "pred_proba")
     assert scores == pytest.approx(expected, abs=1e-9)
 
 
 def test_the_curve_holds_the_auc_of_every_prefix(matrix, boosted, monkeypatch):
     monkeypatch.setattr(early_stopping, "_ROUNDS_PER_PASS", 2)
     held_out = matrix.labelled.where("fold = 0")
-    expected = [auc_of(replace(boosted, rounds=n).predict_proba(held_out)) for n in range(1, 6)]
+    expected = [auc_of(boosted.first(n).predict_proba(held_out)) for n in range(1, 6)]
     curve = list(early_stopping.auc_by_round(boosted, held_out))
     assert curve == pytest.approx(expected, abs=1e-12)
 
 
 def test_many_plays_are_measured_one_tree_at_a_time(matrix, boosted, monkeypatch):
-    model, held_out = replace(boosted, rounds=2), matrix.labelled.where("fold = 0")
+    model, held_out = boosted.first(2), matrix.labelled.where("fold = 0")
     expected = list(early_stopping.auc_by_round(model, held_out))
     monkeypatch.setattr(limits, "shuffle_rows", lambda spark: 10)
     with patch.object(early_stopping, "roc_auc", wraps=early_stopping.roc_auc) as passes:
@@ -104,10 +104,44 @@ def test_only_a_strictly_higher_auc_renews_patience(aucs, read, best):
 def test_training_ends_long_before_a_large_budget(matrix, monkeypatch):
     monkeypatch.setattr(early_stopping, "_SHORTEST_STRETCH", 1)
     settings = replace(BOOSTING, rounds=5_000, patience=1, max_depth=1, learning_rate=0.5)
-    fit = early_stopping.fit_early_stopped(matrix, settings, F.col("fold") == 0)
-    assert 2 < fit.model.ensemble.getNumTrees < 60
-    assert len(fit.valid_aucs) == fit.best_round + 2
-    assert fit.auc == max(fit.valid_aucs)
+    with patch.object(early_stopping, "fit_boosted_trees", wraps=fit_boosted_trees) as fits:
+        run = cross_val_predict(matrix, settings, folds=3)
+    assert 2 < max(call.args[1].rounds for call in fits.call_args_list) < 60
+    for fit in run.fits:
+        assert len(fit.valid_aucs) == fit.best_round + 2 == fit.model.ensemble.getNumTrees + 1
+        assert fit.auc == max(fit.valid_aucs)
+
+
+def test_the_curve_walks_each_tree_once(matrix, boosted, monkeypatch):
+    monkeypatch.setattr(early_stopping, "_ROUNDS_PER_PASS", 2)
+    with patch.object(early_stopping, "roc_auc", wraps=early_stopping.roc_auc) as passes:
+        list(early_stopping.auc_by_round(boosted, matrix.labelled))
+    assert [plan_of(call.args[0]).count("UDF(") for call in passes.call_args_list] == [0, 0, 1]
+
+
+def test_a_feature_of_discarded_trees_has_no_gain(spark, matrix):
+    stumps = replace(BOOSTING, max_depth=1, feature_share=1.0, learning_rate=0.5)
+    whole = fit_boosted_trees(matrix, stumps)
+    gains = feature_importance(spark, [whole, whole.first(1)]).where("importance > 0")
+    used = gains.toPandas().groupby("model").feature.apply(set)
+    assert len(used[1]) == 1 and used[1] < used[0]
+
+
+def test_a_large_fit_is_the_same_on_any_number_of_cores(spark, monkeypatch):
+    signal, noise = (F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(1_000)) for seed in (1, 2))
+    plays = spark.range(200_000).select(
+        F.col("id").alias("obs_id"),
+        F.lit(0).alias("is_test"),
+        (signal > noise).cast("int").alias("target"),
+        signal.alias("signal"),
+    )
+    scores = []
+    for cores in (2, 16):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        large = Matrix.of(plays.repartition(cores), ["signal"])
+        model = fit_boosted_trees(large, replace(BOOSTING, rounds=2))
+        scores += [column(model.predict_proba(large.labelled.where("obs_id < 300")), "pred_proba")]
+    assert scores[0] == pytest.approx(scores[1], abs=1e-9)
 
 
 def test_importance_follows_the_signal(spark, boosted):
@@ -130,10 +164,11 @@ def test_a_forest_learns_the_signal(matrix):
     assert auc_of(forest.predict_proba(matrix.labelled.where("fold = 0"))) > 0.7
 
 
-def test_a_forest_stays_within_its_leaves_however_deep_it_may_grow(matrix):
-    forest = fit_random_forest(matrix, ForestSettings(trees=4, max_leaves=100))
-    leaves = (forest.ensemble.totalNumNodes + 4) // 2
-    assert 20 < leaves <= 100
+def test_a_forest_grows_fully_unless_its_rows_are_bounded(matrix):
+    one_tree = ForestSettings(trees=1, features_per_split="all", bootstrap=False)
+    assert auc_of(fit_random_forest(matrix, one_tree).predict_proba(matrix.labelled)) > 0.98
+    bounded = fit_random_forest(matrix, replace(one_tree, max_rows=50))
+    assert 5 < (bounded.ensemble.totalNumNodes + 1) // 2 <= 50
 
 
 def test_a_forest_scores_in_a_session_that_observes_metrics(spark, matrix):

@@ -26,6 +26,8 @@ STATEMENTS = {
     ingest.read_play_files: ingest_sql.DELIVERED_PLAYS_SQL,
     ingest.rejected_play_lines: ingest_sql.REJECTED_LINES_SQL,
     ingest.validate_play_files: ingest_sql.FILE_VERDICTS_SQL,
+    ingest.misfit_play_values: ingest_sql.MISFIT_VALUES_SQL,
+    ingest.ordered_play_log: ingest_sql.ORDERED_LOG_SQL,
     ingest.validate_play_log: ingest_sql.LOG_DEFECTS_SQL,
     ingest.parse_play_times: ingest_sql.PLAY_TIMES_SQL,
     ingest.stack_and_label: ingest_sql.LABELLED_PLAYS_SQL,
@@ -83,6 +85,7 @@ STATEMENTS = {
 # Between them, these use every operator that changes its strategy on large or skewed data.
 SIZE_DEPENDENT = [
     ingest.read_play_files,
+    ingest.ordered_play_log,
     ingest.validate_play_log,
     feature_tables.holdout_feature_table,
     history.session_skip_history,

@@ -4,11 +4,12 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from skipcast.operators.validation import InvalidLogError, validate_logs
-from skipcast.queries import dataset
+from skipcast.queries import dataset, ingest
 from skipcast.runtime import files, storage
 from skipcast.runtime.session import run_together, small_table
 from skipcast.sources import deliveries, outputs
@@ -45,9 +46,45 @@ def test_a_text_log_may_have_line_breaks_in_quoted_fields(spark, tmp_path):
     assert read_event_log(spark, path, multiline=True).collect() == [(1, "two\nlines")]
 
 
-def test_a_text_log_needs_valid_ids(spark, tmp_path):
+@pytest.mark.parametrize("bad_id", ["x", "1.9", "NaN", "9223372036854775808"])
+def test_a_text_log_needs_valid_ids(spark, tmp_path, bad_id):
     with pytest.raises(Exception, match="no valid obs_id"):
-        read_event_log(spark, write(tmp_path / "log.tsv", "obs_id\tusername", "x\ta"))
+        read_event_log(spark, write(tmp_path / "log.tsv", "obs_id\tusername", f"{bad_id}\ta"))
+
+
+def test_flags_and_ids_are_never_guessed_or_rounded(spark, tmp_path):
+    lines = ["1\tNaN", "2\tnan", "3\t7", "4\t0.5", "", "5", "6\t0.0", "9007199254740993.0\t1.0"]
+    log = read_event_log(spark, write(tmp_path / "log.tsv", "obs_id\tshuffle", *lines))
+    assert dict(log.collect()) == {**dict.fromkeys(range(1, 6)), 6: False, 2**53 + 1: True}
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+@pytest.mark.parametrize(
+    ("line", "fault"), [("2\ta\tb\tfwdbtn", "too many fields"), ('2\t"a\tfwdbtn', "broken quoting")]
+)
+def test_a_malformed_line_fails_the_read(spark, tmp_path, line, fault, multiline):
+    path = write(tmp_path / "log.tsv", "obs_id\tusername\treason_end", "1\ta\tx", line, "3\ta\tx")
+    with pytest.raises(Exception, match="MALFORMED_RECORD" if multiline else fault):
+        read_event_log(spark, path, multiline)
+
+
+@pytest.mark.parametrize(("text", "kind"), [("1.9", "bigint"), ("NaN", "boolean"), ("7", "boolean")])
+def test_strict_casting_refuses_every_misfit(spark, text, kind):
+    table = small_table(spark, [(text,)], "value string")
+    with pytest.raises(Exception, match=f"value is no {kind}"):
+        cast_columns(table, {"value": kind}, strict=True).collect()
+
+
+@pytest.mark.parametrize(
+    ("line", "fault"),
+    [("3\t7", "a misfit in shuffle"), ("3\ttrue\t", "too_many_fields"), ('"3', "broken_quoting")],
+)
+def test_a_strict_delivery_names_its_first_bad_line(spark, line, fault):
+    lines = [("a.txt", *one) for one in enumerate(["obs_id\tshuffle", "1\tNaN", "", line], 1)]
+    table = small_table(spark, lines, "file_name string, line_no bigint, line_text string")
+    deliveries.Delivery.of(table.where("line_no < 4")).require_clean()
+    with pytest.raises(InvalidLogError, match=f"Line 4 of a.txt: {fault}"):
+        deliveries.Delivery.of(table).require_clean()
 
 
 def test_a_log_can_be_a_catalog_table(spark):
@@ -118,6 +155,14 @@ def test_lines_are_numbered_per_file(spark, tmp_path):
     assert rejected.select("line_no", "reason").collect() == [(2, "blank_lines")]
 
 
+@pytest.mark.parametrize(("by_id", "position"), [(False, "history_position"), (True, "id_position")])
+def test_the_ordered_log_is_stored_in_its_order(spark, awkward_folder, by_id, position):
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        parts = sorted(ingest.ordered_play_log(spark, awkward_folder, by_id).inputFiles())
+    stored = [place for part in parts for place in pq.read_table(part)[position].to_pylist()]
+    assert len(parts) > 1 and stored == list(range(1, 391))
+
+
 @pytest.mark.parametrize("single_file", [False, True])
 def test_predictions_are_ordered_and_replace_earlier_ones(spark, tmp_path, single_file):
     scores = spark.range(500).select(F.col("id").alias("obs_id"), F.rand(1).alias("pred_proba"))
@@ -139,6 +184,19 @@ def test_writers_refuse_a_location_with_other_files(spark, tmp_path):
     assert Path(notes).read_text() == "keep me\n"
 
 
+def test_writers_refuse_another_spark_table_but_take_over_from_a_stopped_run(spark, tmp_path):
+    foreign, own = str(tmp_path / "foreign"), str(tmp_path / "own")
+    spark.range(5).write.parquet(foreign)
+    with pytest.raises(FileExistsError):
+        outputs.write_table(spark.range(1), foreign)
+    assert spark.read.parquet(foreign).count() == 5
+
+    with pytest.raises(Exception, match="stopped"):
+        outputs.write_table(spark.range(1).where("raise_error('stopped') IS NULL"), own)
+    write(Path(own, "part-0.parquet"), "half a file")
+    assert outputs.write_table(spark.range(2), own).count() == 2
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     staged = storage.stage(spark.range(3), "numbers")
     folder = spark.conf.get(storage.CHECKPOINT_SETTING, None) or storage.shared_folder(spark)

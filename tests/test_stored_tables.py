@@ -1,6 +1,6 @@
 """Stored tables, and the batch jobs that keep them current."""
 
-from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,8 +9,9 @@ from skipcast.operators.history import add_history
 from skipcast.plans.history_store import STORED_FEATURES, HistoryStore
 from skipcast.plans.training_log import TrainingLog
 from skipcast.queries import dataset, ingest_sql
+from skipcast.runtime import files
 from skipcast.runtime.session import small_table
-from skipcast.sources.tables import DELETED, AppendTable, KeyedTable
+from skipcast.sources.tables import DELETED, AppendTable, KeyedTable, touching
 from tests.support import assert_same_table, run_sql
 
 
@@ -37,6 +38,32 @@ def test_upserts_insert_replace_and_delete(spark, tmp_path, changes):
     assert len(table.obsolete_folders()) == 4
 
 
+def test_small_changes_are_merged_without_rewriting_the_snapshot(spark, tmp_path, changes):
+    table = KeyedTable(spark, str(tmp_path), ["key"], compact_after=2)
+    many = spark.range(20_000).selectExpr("concat('k', id) AS key", "int(id) AS value")
+    for rows in (many, changes(k1=None, a=-1), changes(a=-2), changes(k2=-3)):
+        table.upsert(rows)
+    assert len(list(tmp_path.glob("snapshot/*/*"))) == 1
+    assert dict(table.read().where("value < 3").collect()) == {"a": -2, "k0": 0, "k2": -3}
+
+
+@pytest.mark.parametrize("count", [0, 25, 600])
+def test_a_touching_filter_passes_every_given_value(spark, count):
+    values = spark.range(count).select(F.nullif(F.col("id") * 7, F.lit(0)).alias("key"))
+    assert values.where(touching(values, "key")).count() == count
+
+
+def test_an_append_looks_only_at_the_newest_batches(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path))
+    for version in (0, 1, 5_000):
+        table.append(spark.range(1), version)
+    with patch.object(files, "list_names", wraps=files.list_names) as listings:
+        table.append(spark.range(1), 5_001)
+    first_shelf = str(min((tmp_path / "changes").iterdir()))
+    assert first_shelf not in [call.args[1] for call in listings.call_args_list]
+    assert table.read().count() == 4
+
+
 def test_a_failed_write_leaves_the_table_readable_and_can_be_repeated(spark, tmp_path, changes):
     table = KeyedTable(spark, str(tmp_path), ["key"])
     table.upsert(changes(a=1))
@@ -88,5 +115,5 @@ def test_a_history_update_writes_only_the_plays_that_change(spark, ten_plays, tm
     store = HistoryStore(spark, str(tmp_path))
     store.add(ten_plays.where("obs_id <> 6"))
     store.add(ten_plays.where("obs_id = 6"))
-    written = spark.read.parquet(str(max(Path(tmp_path).iterdir())))
+    written = spark.read.parquet(str(max(tmp_path.glob("changes/*/*"))))
     assert sorted(row.obs_id for row in written.collect()) == [5, 6]
