@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skipcast.llm.components import NODE, ROOT, connected_components, local_components
+from skipcast.llm.components import NODE, ROOT, local_components, merge_roots
 from skipcast.operators.lookup import lookup
 from skipcast.runtime.storage import materialize, materialize_with
 
@@ -97,12 +97,12 @@ class Collisions:
         """
         own = _piece("pieces")
         within = self.members.select(*_tile(own, own), F.lit(_BOTH).alias("side"))
-        found = connected_components(_compare(fetch(within), similar).select(NODE, ROOT))
+        found = merge_roots(_compare(fetch(within), similar))
         if not self.is_crowded:
             return found
         found = materialize(found)
         further = _compare(fetch(self._outsider_tiles(found)), similar)
-        return connected_components(found.union(further.select(NODE, ROOT)))
+        return merge_roots(found.union(further.select(NODE, ROOT)))
 
     def _outsider_tiles(self, found: DataFrame) -> DataFrame:
         """Set the members outside a crowded bucket's largest component against all members."""

@@ -32,23 +32,30 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     ``links`` has two columns of non-null long ids, in any direction, with or without repeats.
     A task holds about ``links_per_task`` links at a time; that never changes the result.
     """
-    contract = partial(_contract, links_per_task=links_per_task)
-    schema = f"{NODE} bigint, {ROOT} bigint"
+    return merge_roots(_local_roots(links, links_per_task), links_per_task)
+
+
+def merge_roots(roots: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+    """``connected_components`` of rows of ``node`` and ``root`` that tasks have merged already.
+
+    Each root must also occur as a node, under itself.
+    """
     smallest = F.array_min("roots").alias(ROOT)
     levels = []
     while True:
-        roots = links.mapInArrow(contract, schema).groupBy(NODE)
         level, totals = materialize_with(
-            roots.agg(F.collect_set(ROOT).alias("roots")),
+            roots.groupBy(NODE).agg(F.collect_set(ROOT).alias("roots")),
             open=F.zeroifnull(F.sum(F.size("roots") - 1)),
         )
         levels.append(level.select(NODE, smallest))
         links = level.select(F.explode("roots").alias(NODE), smallest).where(f"{NODE} != {ROOT}")
         if totals["open"] <= links_per_task:
             break
-        links = _deal(links.distinct(), math.ceil(totals["open"] / links_per_task), len(levels))
+        tasks = math.ceil(totals["open"] / links_per_task)
+        roots = _local_roots(_deal(links.distinct(), tasks, len(levels)), links_per_task)
     if totals["open"]:
-        levels.append(links.repartition(1).mapInArrow(contract, schema))
+        # What is left between the tasks' roots has just been measured to fit into one.
+        levels.append(_local_roots(links.repartition(1), links_per_task))
 
     result = levels.pop()
     for level in reversed(levels):
@@ -72,6 +79,11 @@ def local_components(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, n
     return nodes, nodes[parent]
 
 
+def _local_roots(links: DataFrame, links_per_task: int) -> DataFrame:
+    contract = partial(_contract, links_per_task=links_per_task)
+    return links.mapInArrow(contract, f"{NODE} bigint, {ROOT} bigint")
+
+
 def _deal(links: DataFrame, tasks: int, seed: int) -> DataFrame:
     """Bring links together at a random one of their ends, which shortens even a sorted chain.
 

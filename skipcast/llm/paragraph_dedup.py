@@ -118,10 +118,11 @@ def remove_repeated_paragraphs(
         .where(F.col("collides") | (F.col("occurrences") > 1))
         .select("digest", NODE, "first", "collides")
     )
-    found = lookup(
-        paragraphs, suspects, ["digest"], how="inner", match_nulls=False, row_id=[*KEY, PLACE]
-    )
-    is_compared = F.col("collides") & (F.struct(*KEY, PLACE) == F.col("first"))
+    # A colliding paragraph is shingled in the document that has it first.
+    source = F.when(F.col("collides"), F.col("first")[KEY[0]]).alias("source")
+    wanted = suspects.select("digest", NODE, source)
+    found = lookup(paragraphs, wanted, ["digest"], how="inner", match_nulls=False, row_id=KEY)
+    is_compared = F.col("source") == F.col(KEY[0])
     shingles = _shingle_set(F.when(is_compared, F.col("paragraph")), shingle_words)
     occurrences = stage(found.select(*KEY, PLACE, NODE, shingles.alias("shingles")), "suspects")
 
