@@ -125,7 +125,8 @@ def embedding_components(
         F.coalesce(ROOT, NODE).alias(ROOT),
     )
     digests = materialize(rows.select("id", *_DIGEST))
-    result = lookup(digests, classes.where("n_links > 0"), _DIGEST, match_nulls=False, row_id=["id"])
+    classes = classes.where(F.col("n_links") > 0)
+    result = lookup(digests, classes, _DIGEST, match_nulls=False, row_id=["id"])
     component = F.coalesce(ROOT, "id")
     return result.select(
         F.col("id").alias(id_column),

@@ -113,7 +113,8 @@ def classify_paragraphs(
     none = model.classes.index(NONE)
     chances = F.transform("chances", lambda chance, at: F.when(at != none, chance))
     best = F.array_position(chances, F.array_max(chances)).cast("int") - 1
-    is_confirmed = (F.col("probability") >= min_probability) & (F.col("similarity") >= min_similarity)
+    is_similar = F.col("similarity") >= min_similarity
+    is_confirmed = is_similar & (F.col("probability") >= min_probability)
     return (
         features.withColumn("chances", pinned(softmax(model.logits(F.col("features")))))
         .where(F.col("chances")[none] < 0.5)
@@ -124,7 +125,7 @@ def classify_paragraphs(
             F.col("chances")[best].alias("probability"),
             model.similarity(F.col("features"), best).alias("similarity"),
         )
-        .where((F.col("predicted") != UNKNOWN) | (F.col("similarity") >= min_similarity))
+        .where((F.col("predicted") != UNKNOWN) | is_similar)
         .withColumn("license", F.when(is_confirmed, F.col("predicted")).otherwise(UNKNOWN))
     )
 

@@ -68,8 +68,8 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
 
     name = unused_name(docs, "_passages")
     marked = attach(docs, wanted, lambda found: {name: found["anchors"]}).where(F.isnotnull(name))
-    per_document = marked.select(*key_columns(), _windows(name, min_words, factors).alias("windows"))
-    windows = stage(per_document, "windows").select(*KEY, F.inline("windows"))
+    listed = marked.select(*key_columns(), _windows(name, min_words, factors).alias("windows"))
+    windows = stage(listed, "windows").select(*KEY, F.inline("windows"))
     removals = later_places(windows, ["digest"]).withColumn(PLACES, F.flatten(PLACES))
 
     edited = attach(docs, removals, lambda removal: {name: _cut(removal[PLACES], min_words)})

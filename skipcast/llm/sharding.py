@@ -117,7 +117,8 @@ def write_shards(docs: DataFrame, manifest: DataFrame, path: str) -> None:
     whole = docs.select(ID, TEXT, F.struct(docs.drop(SHARD, "slot")["*"]).alias("row"))
     marked = attach(whole, places, lambda place: {"place": place})
     single = marked.where("place.rows = 1").select("row.*", f"place.{SHARD}", "place.slot")
-    repeated = marked.where("place.rows > 1").select(*key_columns(), "row").dropDuplicates(list(KEY))
+    repeated = marked.where("place.rows > 1").select(*key_columns(), "row")
+    repeated = repeated.dropDuplicates(list(KEY))
     spread = lookup(manifest, repeated, KEY, how="inner", match_nulls=False, row_id=[SHARD, "slot"])
     (
         single.union(spread.select("row.*", SHARD, "slot"))
@@ -259,4 +260,5 @@ def _with_slots(placed: DataFrame, shards: int) -> DataFrame:
     offsets = rows.groupBy(SHARD, "block").count().select(SHARD, "block", before.alias("before"))
     order = Window.partitionBy(SHARD, "block").orderBy("draw", *KEY)
     numbered = rows.withColumn("number", F.row_number().over(order))
-    return numbered.join(offsets, [SHARD, "block"]).withColumn("slot", F.expr("before + number - 1"))
+    slot = F.col("before") + F.col("number") - 1
+    return numbered.join(offsets, [SHARD, "block"]).withColumn("slot", slot)

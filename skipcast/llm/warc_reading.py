@@ -61,7 +61,8 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     # Spark never splits a gzipped file, so its pieces arrive in order and can be joined again.
     streamed = spark.read.text(path, lineSep=_MAGIC.decode()).where(is_gzipped)
     whole = spark.read.format("binaryFile").load(path).where(~is_gzipped)
-    pieces = streamed.select(file, F.col("value").cast("binary")).union(whole.select(file, "content"))
+    pieces = streamed.select(file, F.col("value").cast("binary"))
+    pieces = pieces.union(whole.select(file, "content"))
     return pieces.mapInArrow(_read_files, from_arrow_schema(_RECORD_SCHEMA))
 
 

@@ -58,7 +58,9 @@ def assemble_transactions(records: DataFrame) -> DataFrame:
     )
 
 
-def resolve_revisits(captures: DataFrame, refers_to: Column, values: Mapping[str, Column]) -> DataFrame:
+def resolve_revisits(
+    captures: DataFrame, refers_to: Column, values: Mapping[str, Column]
+) -> DataFrame:
     """Add ``revisited``: a struct of ``values`` taken from the capture that a row ``refers_to``.
 
     It is null if the row refers to nothing, or to a capture that is not there. Only captures that

@@ -77,7 +77,8 @@ def payload_digest(payload: Column) -> Column:
 def _record_id(role: str, page: Column, url: Column) -> Column:
     """A name-based UUID, so that a revisit can work out the id of its response."""
     name = F.md5(F.concat_ws(" ", F.lit(role), page, url, "digest"))
-    return F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    groups = "(.{8})(.{4}).(.{3}).(.{3})(.{12})"
+    return F.regexp_replace(name, groups, "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
 
 def _capture(date: str) -> Column:
@@ -102,10 +103,11 @@ def _capture(date: str) -> Column:
         "Content-Length": F.length("payload"),
     }
     body = F.when(is_revisit, "").otherwise(F.col("payload").cast("string"))
+    response_id = _record_id("capture", original[PAGE], original["url"])
     response_fields = {
         "WARC-Payload-Digest": F.concat(F.lit("sha1:"), "digest"),
         "WARC-Profile": F.when(is_revisit, _REVISIT_PROFILE),
-        "WARC-Refers-To": F.when(is_revisit, _record_id("capture", original[PAGE], original["url"])),
+        "WARC-Refers-To": F.when(is_revisit, response_id),
         "WARC-Refers-To-Target-URI": F.when(is_revisit, original["url"]),
         "WARC-Refers-To-Date": F.when(is_revisit, date),
         "Content-Type": F.lit("application/http; msgtype=response"),

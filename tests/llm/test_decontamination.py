@@ -20,7 +20,8 @@ QUESTION = (
 ORIGINAL = QUESTION.format("Alice", "Bob", "12", "5", "kg", "Alice", "12")
 SHORT = "Name the largest moon of that planet."
 FIGURES = "Add 1 2 3 4 5 6 7 8 9 10 11 12 13 14 15"
-BENCHMARK = [(1, ORIGINAL), (1, ORIGINAL), (2, SHORT), (3, FIGURES), (4, "Why not?"), (5, None), (6, "")]
+BENCHMARK = [(1, ORIGINAL), (1, ORIGINAL), (2, SHORT), (3, FIGURES)]
+BENCHMARK += [(4, "Why not?"), (5, None), (6, "")]
 
 # Each text, with the items that it holds and whether their parameters are changed.
 CASES = [

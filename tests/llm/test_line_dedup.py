@@ -37,7 +37,8 @@ def test_only_first_occurrences_stay(spark):
     blocks = [lines(number, rng.randrange(2, 25)) for number in range(6)]
     rows = []
     for doc in range(40):
-        parts = [rng.choice([*blocks, lines((doc, part), 3)]) for part in range(rng.randrange(1, 4))]
+        count = rng.randrange(1, 4)
+        parts = [rng.choice([*blocks, lines((doc, part), 3)]) for part in range(count)]
         rows.append((doc, "\n".join(sum(parts, []))))
     seen, expected = set(), []
     for doc, chunks in sorted(chunks_of(spark, rows, Chunking()).items()):

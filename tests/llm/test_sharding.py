@@ -46,7 +46,8 @@ def test_shards_are_even_despite_a_hot_source_and_a_hot_text(spark):
 
 
 def test_cuts_are_weighted_medians_of_the_widest_dimension(spark):
-    rows = [(doc, f"{doc:03}".ljust(292 if doc < 40 else 92), float(doc), "s") for doc in range(160)]
+    lengths = 40 * [292] + 120 * [92]
+    rows = [(doc, str(doc).ljust(length), float(doc), "s") for doc, length in enumerate(lengths)]
     manifest = assign_shards(table(spark, rows, SCHEMA), ["source", "year"], target_bytes=6000)
     shards = by_shard(manifest)
     assert [sorted(row.doc_id for row in shards[shard]) for shard in range(len(shards))] == [

@@ -37,7 +37,8 @@ def test_each_component_of_paragraphs_keeps_its_first(spark, piece_rows):
         for _ in range(rng.choice([0, 1, 1, 2, 6])):
             words[rng.randrange(120)] = prose(rng.random(), 1)
         paragraphs[place] = " ".join(words)
-    links = [(a, b) for a, b in combinations(paragraphs, 2) if jaccard(*map(paragraphs.get, (a, b))) >= 0.8]
+    pairs = combinations(paragraphs, 2)
+    links = [(a, b) for a, b in pairs if jaccard(paragraphs[a], paragraphs[b]) >= 0.8]
     firsts = set(support.components(paragraphs, links).values())
     assert 20 < len(firsts) < 60
 

@@ -61,7 +61,8 @@ def test_damage_is_reported_and_reading_goes_on(spark, tmp_path):
     # Deliberately corrupted: stray bytes, a wrong length and a file that ends early.
     too_long = record("resource", "b", block=b"abc").replace(b"Length: 3", b"Length: 9")
     cut_off = record("resource", "d", block=b"abcdef")[:-7]
-    parts = [record("resource", "a", block=binary), b"junk", too_long, record("resource", "c"), cut_off]
+    parts = [record("resource", "a", block=binary), b"junk", too_long]
+    parts += [record("resource", "c"), cut_off]
     (tmp_path / "plain.warc").write_bytes(b"".join(parts))
     (tmp_path / "members.warc.gz").write_bytes(b"".join(map(gzip.compress, parts)))
     (tmp_path / "empty.warc").write_bytes(b"")
