@@ -49,7 +49,8 @@ class BoostedTrees:
         jvm, whole = SparkSession.active()._jvm, self.ensemble._java_obj
 
         def head(values: JavaArray) -> JavaArray:
-            part = jvm.java.lang.reflect.Array.newInstance(values.getClass().componentType(), rounds)
+            kind = values.getClass().componentType()
+            part = jvm.java.lang.reflect.Array.newInstance(kind, rounds)
             jvm.java.lang.System.arraycopy(values, 0, part, 0, rounds)
             return part
 

@@ -28,7 +28,7 @@ class BoostingSettings:
     patience: int = 200
     skip_weight: float | None = None
     min_gain: float = 0.0
-    max_bins: int = 64
+    max_bins: int = 256
     seed: int = 42
 
     def __post_init__(self) -> None:
@@ -51,7 +51,7 @@ class ForestSettings:
     min_leaf_rows: int = 1
     max_rows: int | None = None
     bootstrap: bool = True
-    max_bins: int = 64
+    max_bins: int = 256
     seed: int = 42
 
 

@@ -226,5 +226,6 @@ def _assemble(
     if feature_set.narrow:
         # A side table's counts, such as followers, can exceed 32 bits, and so become floats.
         counts = [name for name, kind in rows.select(*from_sides).dtypes if kind == "bigint"]
-        rows = narrow_numerics(rows.withColumns({name: rows[name].cast("float") for name in counts}))
+        floats = {name: F.col(name).cast("float") for name in counts}
+        rows = narrow_numerics(rows.withColumns(floats))
     return FeatureTable(rows, features, lookups, row_count)

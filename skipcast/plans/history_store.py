@@ -50,7 +50,8 @@ class HistoryStore:
             return
         moved = arrivals.rows.where(F.isnotnull("was") & ~F.equal_null(USER, f"was.{USER}"))
         left_behind = moved.select(*_KEY, f"was.{USER}", F.lit(True).alias(DELETED))
-        changed = _changed_features(self._affected_plays(arrivals)).withColumn(DELETED, F.lit(False))
+        changed = _changed_features(self._affected_plays(arrivals))
+        changed = changed.withColumn(DELETED, F.lit(False))
         self.table.upsert(changed.unionByName(left_behind, allowMissingColumns=True))
 
     def _affected_plays(self, arrivals: SizedTable) -> DataFrame:

@@ -28,8 +28,8 @@ def read_event_log(spark: SparkSession, location: str, multiline: bool = False)
     allows line breaks in quoted fields, at the price of reading each file in one task.
 
     A line of text with broken quoting, too many fields or no valid id fails the read, because its
-    outcome cannot be trusted; ``deliveries`` sets such lines aside instead. Blank lines are skipped.
-    A short line ends in nulls, except with ``multiline``, where it may be the rest of a broken one.
+    outcome cannot be trusted; ``deliveries`` sets such lines aside. Blank lines are skipped. A
+    short line ends in nulls, but fails with ``multiline``, as it may be the rest of a broken one.
     """
     if location.startswith(CATALOG_PREFIX):
         return _conform(spark.read.table(location.removeprefix(CATALOG_PREFIX)))

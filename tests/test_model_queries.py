@@ -11,6 +11,7 @@ from tests.support import QUICK_BOOSTING, QUICK_FOREST, shuffle_raises_scores
 
 # The accuracy floors hold even for models this small.
 SMALL = {"rounds": 3, "max_depth": 5}
+SMALL_FOREST = {"trees": 10, "max_depth": 6}
 
 PLAY = "obs_id bigint, is_test int"
 PLAY_KEY = ["obs_id", "is_test"]
@@ -52,7 +53,7 @@ def test_without_usernames_every_play_is_its_own_group(spark, sample_folder):
 
 @pytest.mark.parametrize(
     ("query", "budget"),
-    [(jobs.skip_holdout_boosting, SMALL), (jobs.skip_holdout_forest, {"trees": 10, "max_depth": 6})],
+    [(jobs.skip_holdout_boosting, SMALL), (jobs.skip_holdout_forest, SMALL_FOREST)],
 )
 def test_holdout_models(spark, sample_folder, query, budget):
     columns = (
@@ -70,7 +71,8 @@ def test_holdout_models(spark, sample_folder, query, budget):
     [(jobs.skip_forest_baseline, QUICK_FOREST), (streams.stream_score_plays, QUICK_BOOSTING)],
 )
 def test_scores_of_test_plays_rise_with_shuffle(spark, sample_folder, query, budget):
-    rows = checked(query(spark, sample_folder, budget), "obs_id bigint, pred_proba double", "obs_id")
+    columns = "obs_id bigint, pred_proba double"
+    rows = checked(query(spark, sample_folder, budget), columns, "obs_id")
     assert len(rows) == 2_500 and shuffle_raises_scores(rows, sample_folder)
 
 
@@ -106,7 +108,9 @@ def test_comparisons(spark, sample_folder, query, name, columns):
 
 
 def test_the_best_round_of_the_curve(spark, sample_folder):
-    columns = "round_no int, train_auc double, valid_auc double, is_best int, budget int, patience int"
+    columns = (
+        "round_no int, train_auc double, valid_auc double, is_best int, budget int, patience int"
+    )
     rows = checked(jobs.early_stopping_curve(spark, sample_folder, SMALL), columns, "round_no")
     assert rows[rows.is_best == 1].valid_auc.item() > 0.65
 
@@ -120,7 +124,7 @@ def test_the_backtest(spark, sample_folder):
 @pytest.mark.parametrize(
     ("query", "budget", "places", "used"),
     [
-        (jobs.baseline_feature_importance, {"trees": 10, "max_depth": 4}, 4, {"shuffle"}),
+        (jobs.baseline_feature_importance, SMALL_FOREST, 4, {"shuffle"}),
         (jobs.holdout_feature_importance, SMALL, 10, {"dt_prev"}),
         (jobs.mean_gain_importance, SMALL, 20, {"user_dt_prev", "user_skip_ratio"}),
     ],
@@ -133,7 +137,7 @@ def test_importances(spark, sample_folder, query, budget, places, used):
 
 
 def test_no_query_lowers_a_budget_unasked():
-    for _, query in inspect.getmembers(jobs, inspect.isfunction) + [("", streams.stream_score_plays)]:
+    for query in [*filter(inspect.isfunction, vars(jobs).values()), streams.stream_score_plays]:
         overrides = inspect.signature(query).parameters.get("overrides")
         assert overrides is None or overrides.default in (None, overrides.empty)
 

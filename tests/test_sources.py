@@ -68,7 +68,9 @@ def test_a_malformed_line_fails_the_read(spark, tmp_path, line, fault, multiline
         read_event_log(spark, path, multiline)
 
 
-@pytest.mark.parametrize(("text", "kind"), [("1.9", "bigint"), ("NaN", "boolean"), ("7", "boolean")])
+@pytest.mark.parametrize(
+    ("text", "kind"), [("1.9", "bigint"), ("NaN", "boolean"), ("7", "boolean")]
+)
 def test_strict_casting_refuses_every_misfit(spark, text, kind):
     table = small_table(spark, [(text,)], "value string")
     with pytest.raises(Exception, match=f"value is no {kind}"):
@@ -155,7 +157,9 @@ def test_lines_are_numbered_per_file(spark, tmp_path):
     assert rejected.select("line_no", "reason").collect() == [(2, "blank_lines")]
 
 
-@pytest.mark.parametrize(("by_id", "position"), [(False, "history_position"), (True, "id_position")])
+@pytest.mark.parametrize(
+    ("by_id", "position"), [(False, "history_position"), (True, "id_position")]
+)
 def test_the_ordered_log_is_stored_in_its_order(spark, awkward_folder, by_id, position):
     with settings(spark, {"spark.sql.adaptive.enabled": False}):
         parts = sorted(ingest.ordered_play_log(spark, awkward_folder, by_id).inputFiles())
