@@ -55,6 +55,19 @@ class HotGroups:
         hashes, pieces = zip(*found, strict=True)
         return cls(rows, key_hash.isin(*hashes), sum(pieces), max(pieces))
 
+    @classmethod
+    def counted(
+        cls, groups: DataFrame, keys: Sequence[str], size: str, table_rows: int | None = None
+    ) -> HotGroups | None:
+        """``among`` groups whose numbers of rows are known, and stand in the column ``size``."""
+        if table_rows is None:
+            table_rows = groups.agg(F.zeroifnull(F.sum(size))).first()[0]
+        sampling = Sampling.of(groups, keys, table_rows)
+        if sampling is None:
+            return None
+        pieces = F.ceil(F.col(size) / sampling.piece_rows).alias(PIECES)
+        return cls.among(groups.select(*keys, pieces), keys)
+
     def for_join(self, per_piece: DataFrame) -> DataFrame:
         """Mark for broadcast a table with one entry per piece at most.
 

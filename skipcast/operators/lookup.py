@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from skipcast.functions.keys import same_keys
-from skipcast.operators.hot_groups import PIECES, Sampling
+from skipcast.operators.hot_groups import PIECES, HotGroups, Sampling
 from skipcast.runtime import limits
 from skipcast.runtime.storage import materialize_with
 from skipcast.schema import ID
@@ -100,6 +100,7 @@ def lookup(
     row_id: Sequence[str] = (ID,),
     onto: DataFrame | None = None,
     sampling: Sampling | None = None,
+    key_rows: str | None = None,
 ) -> DataFrame:
     """Attach the columns of ``table``, which has one row per key.
 
@@ -107,13 +108,22 @@ def lookup(
     unless ``match_nulls`` is off, which is cheaper. ``row_id`` names columns that tell the rows
     of one key apart; they spread a hot key. ``onto`` may be ``rows`` with further columns: it is
     then joined in their place, while the cheaper ``rows`` show the hot keys. With a ``sampling``
-    they are not counted, and need only hold the rows that it picks.
+    they are not counted, and need only hold the rows that it picks. They are not read for
+    that at all if ``key_rows`` names a column of ``table`` that counts each key's rows; it is not
+    attached.
     """
     onto = rows if onto is None else onto
     join = join_on if match_nulls else DataFrame.join
     sized = table if isinstance(table, SizedTable) else SizedTable.of(table)
-    sampling = None if sized.is_small else sampling or Sampling.of(rows, row_id)
-    hot = sampling.hot_keys(rows, keys) if sampling else None
+    if sized.is_small:
+        hot = None
+    elif key_rows:
+        hot = HotGroups.counted(sized.rows, keys, key_rows)
+    else:
+        sampling = sampling or Sampling.of(rows, row_id)
+        hot = sampling.hot_keys(rows, keys) if sampling else None
+    if key_rows:
+        sized = replace(sized, rows=sized.rows.drop(key_rows))
     if hot is None:
         return join(onto, sized.for_join(), list(keys), how)
 

@@ -62,8 +62,7 @@ class OrderedGroups:
         sampling = Sampling.of(rows, row_id or [*keys, *order], table_rows)
         parts = [_Part(rows)]
         if sampling and sizes is not None:
-            pieces = F.ceil(F.col("rows") / sampling.piece_rows).alias(PIECES)
-            if large := HotGroups.among(sizes.select(*keys, pieces), keys):
+            if large := HotGroups.counted(sizes, keys, "rows", table_rows):
                 staged = stage(rows.where(large.covers), "hot-groups")
                 hot = sampling.hot_ranges(staged, keys, order)
                 parts = [_Part(rows.where(~large.covers)), _Part(staged, hot)]
