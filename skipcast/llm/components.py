@@ -32,7 +32,9 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     ``links`` has two columns of non-null long ids, in any direction, with or without repeats.
     A task holds about ``links_per_task`` links at a time; that never changes the result.
     """
-    return merge_roots(_local_roots(links, links_per_task), links_per_task)
+    # In a fixed order, a repeated task names the same roots as the attempt that was lost.
+    ordered = links.sortWithinPartitions(*links.columns)
+    return merge_roots(_local_roots(ordered, links_per_task), links_per_task)
 
 
 def merge_roots(roots: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:

@@ -12,7 +12,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skipcast.operators.lookup import SizedTable
+from skipcast.operators.lookup import SizedTable, lookup
 
 ID = "doc_id"
 TEXT = "text"
@@ -20,6 +20,7 @@ TEXT = "text"
 KEY = ("doc", "version")
 PLACE = "place"
 PLACES = "places"
+ROWS = "rows"
 
 LAST_ID = 2**63 - 1
 
@@ -81,9 +82,17 @@ def later_places(occurrences: DataFrame, content: Sequence[str]) -> DataFrame:
     return places_except(occurrences, firsts)
 
 
-def repeated_values(rows: DataFrame, column: str) -> DataFrame:
-    """The values that ``column`` has more than once."""
-    return rows.groupBy(column).count().where(F.col("count") > 1).select(column)
+def join_groups(
+    rows: DataFrame, groups: DataFrame, key: str, row_id: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Join rows with an aggregate of themselves, whose counts of ``ROWS`` show the keys to salt."""
+    return lookup(rows, groups, [key], how=how, match_nulls=False, row_id=row_id, key_rows=ROWS)
+
+
+def with_repeated(rows: DataFrame, column: str, row_id: Sequence[str]) -> DataFrame:
+    """The rows whose value of ``column`` occurs more than once."""
+    repeated = rows.groupBy(column).agg(F.count("*").alias(ROWS)).where(F.col(ROWS) > 1)
+    return join_groups(rows, repeated, column, row_id, "left_semi")
 
 
 def bounded_sample(rows: DataFrame, limit: int, key: Sequence[str]) -> DataFrame:

@@ -4,6 +4,11 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from collections.abc import Iterator
+
+import pyarrow as pa
+
+from skipcast.llm.arrays import utf8_texts
 
 # For each Latin letter, the Cyrillic, Greek and phonetic letters that look like it. "l" is folded
 # with "i", because "1" stands in for both.
@@ -73,6 +78,11 @@ def folded_words(text: str | None) -> list[str]:
     return _SUBSTITUTE_RUN.sub(_substitute, f" {plain} ").split()
 
 
+def folded_texts(texts: pa.Array) -> Iterator[list[str]]:
+    """The ``folded_words`` of each text of a batch. Bytes that are not UTF-8 separate words."""
+    return (folded_words(text.decode(errors="replace")) for text in utf8_texts(texts))
+
+
 def _substitute(run: re.Match) -> str:
     before, after = run.string[run.start() - 1], run.string[run.end()]
     if after.isalpha():

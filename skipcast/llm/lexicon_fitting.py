@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skipcast.llm.documents import ID, TEXT, bounded_sample
-from skipcast.llm.folding import folded_words
+from skipcast.llm.folding import folded_texts
 from skipcast.llm.toxicity import STARTER_LEXICON, Lexicon, build_matcher, intensity, matched_terms
 from skipcast.runtime.storage import materialize_with
 
@@ -111,8 +111,8 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     by_label = (Counter(), Counter())
     for batch in batches:
-        for text, label in zip(batch[TEXT], batch[LABEL].to_pylist(), strict=True):
-            by_label[label].update(set(folded_words(text.as_py())))
+        for words, label in zip(folded_texts(batch[TEXT]), batch[LABEL].to_pylist(), strict=True):
+            by_label[label].update(set(words))
             if len(by_label[label]) > _WORDS_HELD:
                 yield drained(by_label)
     yield drained(by_label)
@@ -126,8 +126,7 @@ def _intensities(examples: DataFrame, by_label: tuple[dict, dict], base: Lexicon
     def held_out_intensity(texts: pa.Array, labels: pa.Array) -> pa.Array:
         automaton, weights = shared.value
         values = []
-        for text, label in zip(texts, labels.to_pylist(), strict=True):
-            words = folded_words(text.as_py())
+        for words, label in zip(folded_texts(texts), labels.to_pylist(), strict=True):
             weight = sum(weights[label].get(term, 0) for term in matched_terms(automaton, words))
             values.append(intensity(weight, len(words)))
         return pa.array(values, pa.float64())

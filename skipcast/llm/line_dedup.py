@@ -21,10 +21,9 @@ from skipcast.llm.documents import (
     attach,
     key_columns,
     later_places,
-    repeated_values,
+    with_repeated,
 )
 from skipcast.llm.expressions import indexes, let, size_or_zero
-from skipcast.operators.lookup import lookup
 from skipcast.runtime.storage import stage
 
 _TWO_FILLED_LINES = r"^\s*+\S[^\n]*+\n\s*+\S"
@@ -105,14 +104,7 @@ def remove_repeated_chunks(
         .where(F.col("chunk").rlike(_TWO_FILLED_LINES))
         .select("key.*", PLACE, "chunk", F.xxhash64("chunk").alias("hash"))
     )
-    candidates = lookup(
-        occurrences,
-        repeated_values(occurrences, "hash"),
-        ["hash"],
-        how="left_semi",
-        match_nulls=False,
-        row_id=[*KEY, PLACE],
-    )
+    candidates = with_repeated(occurrences, "hash", [*KEY, PLACE])
     removals = later_places(stage(candidates, "line-chunks"), ["hash", "chunk"])
 
     def edited(removal: Column) -> dict[str, Column]:

@@ -31,14 +31,15 @@ from skipcast.llm.documents import (
     KEY,
     PLACE,
     PLACES,
+    ROWS,
     TEXT,
     attach,
     earliest,
+    join_groups,
     key_columns,
     places_except,
 )
 from skipcast.llm.expressions import indexes, let, size_or_zero
-from skipcast.operators.lookup import lookup
 from skipcast.runtime.storage import materialize, stage
 
 # A paragraph counts as one more row of a tile for each this many bytes.
@@ -106,7 +107,7 @@ def remove_repeated_paragraphs(
     )
     distinct = signed.groupBy("digest").agg(
         earliest().alias("first"),
-        F.count("*").alias("occurrences"),
+        F.count("*").alias(ROWS),
         *(F.first(name).alias(name) for name in (BUCKETS, "weight")),
     )
     distinct = stage(distinct.withColumn(NODE, F.monotonically_increasing_id()), "paragraphs")
@@ -115,13 +116,13 @@ def remove_repeated_paragraphs(
     colliding = collisions.members.select(NODE, F.lit(True).alias("collides")).distinct()
     suspects = materialize(
         distinct.join(colliding, NODE, "left")
-        .where(F.col("collides") | (F.col("occurrences") > 1))
-        .select("digest", NODE, "first", "collides")
+        .where(F.col("collides") | (F.col(ROWS) > 1))
+        .select("digest", NODE, ROWS, "first", "collides")
     )
     # A colliding paragraph is shingled in the document that has it first.
     source = F.when(F.col("collides"), F.col("first")[KEY[0]]).alias("source")
-    wanted = suspects.select("digest", NODE, source)
-    found = lookup(paragraphs, wanted, ["digest"], how="inner", match_nulls=False, row_id=KEY)
+    wanted = suspects.select("digest", NODE, ROWS, source)
+    found = join_groups(paragraphs, wanted, "digest", KEY, "inner")
     is_compared = F.col("source") == F.col(KEY[0])
     shingles = _shingle_set(F.when(is_compared, F.col("paragraph")), shingle_words)
     occurrences = stage(found.select(*KEY, PLACE, NODE, shingles.alias("shingles")), "suspects")

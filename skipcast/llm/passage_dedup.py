@@ -26,11 +26,10 @@ from skipcast.llm.documents import (
     attach,
     key_columns,
     later_places,
-    repeated_values,
     unused_name,
+    with_repeated,
 )
 from skipcast.llm.paragraph_dedup import remove_repeated_paragraphs
-from skipcast.operators.lookup import lookup
 from skipcast.runtime.storage import stage
 
 # The share of a window that an anchor's shingle spans. Longer ones recur less by chance, shorter
@@ -59,12 +58,8 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     factors = odd_multipliers(max(int(min_words * _SHINGLE_SHARE), 1), seed=0)
     per_document = docs.select(*key_columns(), _anchors(min_words, factors).alias("anchors"))
     anchors = stage(per_document, "anchors").select(*KEY, F.explode("anchors").alias("anchor"))
-    recurring = repeated_values(anchors, "anchor")
-    wanted = (
-        lookup(anchors, recurring, ["anchor"], how="left_semi", match_nulls=False, row_id=KEY)
-        .groupBy(*KEY)
-        .agg(F.collect_set("anchor").alias("anchors"))
-    )
+    recurring = with_repeated(anchors, "anchor", KEY)
+    wanted = recurring.groupBy(*KEY).agg(F.collect_set("anchor").alias("anchors"))
 
     name = unused_name(docs, "_passages")
     marked = attach(docs, wanted, lambda found: {name: found["anchors"]}).where(F.isnotnull(name))

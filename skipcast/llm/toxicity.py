@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skipcast.llm.documents import TEXT, unused_name
-from skipcast.llm.folding import folded_words
+from skipcast.llm.folding import folded_texts, folded_words
 
 THRESHOLD = 0.5
 # Added to every text's length, so that one weak term cannot condemn a text of a few words.
@@ -121,8 +121,7 @@ def _assessment(spark: SparkSession, lexicon: Lexicon) -> Column:
     def toxicity(texts: pa.Array) -> pa.Array:
         matcher, weights = shared.value
         scores, hits = [], []
-        for text in texts:
-            words = folded_words(text.as_py())
+        for words in folded_texts(texts):
             terms = matched_terms(matcher, words)
             logit = intercept + slope * intensity(sum(map(weights.get, terms)), len(words))
             scores.append((1 + math.tanh(logit / 2)) / 2)

@@ -7,8 +7,8 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skipcast.llm.documents import ROWS, join_groups
 from skipcast.llm.expressions import let
-from skipcast.operators.lookup import lookup
 
 PAGE = "page_id"
 PAGE_FIELD = "page-id"
@@ -48,13 +48,12 @@ def write_archives(
     originals = (
         rows.where(F.length("payload") >= min_revisit_bytes)
         .groupBy("digest")
-        .agg(F.max(F.struct(PAGE, "url")).alias("original"), F.count("*").alias("pages"))
-        .where(F.col("pages") > 1)
-        .drop("pages")
+        .agg(F.max(F.struct(PAGE, "url")).alias("original"), F.count("*").alias(ROWS))
+        .where(F.col(ROWS) > 1)
     )
     moment = (captured_at or datetime.now(timezone.utc)).astimezone(timezone.utc)
     (
-        lookup(rows, originals, ["digest"], match_nulls=False, row_id=[PAGE])
+        join_groups(rows, originals, "digest", [PAGE])
         .withColumn("capture", _record_id("capture", F.col(PAGE), F.col("url")))
         .select(_capture(moment.strftime("%Y-%m-%dT%H:%M:%SZ")))
         .write.option("maxRecordsPerFile", captures_per_file)

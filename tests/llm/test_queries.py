@@ -12,7 +12,7 @@ from skipcast.llm import queries, queries_sql
 from skipcast.queries.dataset import path
 from skipcast.runtime.storage import stage
 from tests.llm.support import as_bag, odd_documents, prose, table, with_clashing_columns
-from tests.support import assert_same_table, plan_of, run_sql
+from tests.support import as_if_large, assert_same_table, plan_of, run_sql
 
 TABLES = (queries.BENCHMARK, queries.DOCUMENTS, queries.EMBEDDINGS, queries.LABELS, queries.PAGES)
 SQL_ONLY = (
@@ -40,6 +40,18 @@ def empty_corpus(tmp_path_factory, tiny_folder) -> str:
     return folder
 
 
+@pytest.fixture(scope="module")
+def skewed_corpus(tmp_path_factory, tiny_folder) -> str:
+    """Tables in which a third of the rows are copies of the first."""
+    folder = str(tmp_path_factory.mktemp("skewed-corpus"))
+    for name in (queries.DOCUMENTS, queries.EMBEDDINGS, queries.PAGES):
+        rows = pq.read_table(path(tiny_folder, name))
+        rows = rows.take([*range(len(rows)), *[0] * (len(rows) // 2)])
+        ids = pa.array(range(len(rows)))
+        pq.write_table(rows.set_column(0, rows.schema.names[0], ids), path(folder, name))
+    return folder
+
+
 @pytest.mark.parametrize("query", SQL_ONLY + WITH_PYTHON, ids=lambda query: query.__name__)
 def test_empty_tables_give_empty_results(spark, empty_corpus, query):
     result = query(spark, empty_corpus)
@@ -48,6 +60,22 @@ def test_empty_tables_give_empty_results(spark, empty_corpus, query):
         assert "Python" not in plan_of(result) and "Arrow" not in plan_of(result)
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.embedding_near_duplicates,
+        queries.archived_pages,
+        queries.deduplicated_substrings,
+        queries.simhash_near_duplicates,
+    ],
+    ids=lambda query: query.__name__,
+)
+def test_salted_shuffles_give_the_same_result_as_broadcasts(spark, skewed_corpus, query):
+    expected = query(spark, skewed_corpus).toArrow()
+    with as_if_large(spark, group_rows=16):
+        assert_same_table(query(spark, skewed_corpus), expected)
+
+
 def test_embedding_components_match_sql(spark, tiny_folder, tmp_path):
     rows = pq.read_table(path(tiny_folder, queries.EMBEDDINGS))
     noise = np.random.default_rng(14).normal(scale=0.02, size=(90, len(rows["embedding"][0])))
