@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import os
+import re
+import string
+import struct
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -18,15 +21,17 @@ from skipcast.llm.arrays import byte_slices
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 ID_TYPE = np.dtype("<u4")
 
-_BYTES_AT_ONCE = 4_000_000
-_WORDS_AT_ONCE = 10_000
-# The word cache of one Python worker stays below about 100 MB.
-_CACHED_WORDS = 600_000
+_BYTES_AT_ONCE = 8_000_000
+# The word cache of one Python worker stays below about 60 MB.
+_CACHED_WORDS = 340_000
 _CACHED_WORD_BYTES = 32
 _PROBE = (
     "It's THE end,  of a\r\nline:\x0b12\t34\x0c(naïve) café. \u0301x 漢 字; Yes; New York! Why? ! ?"
 )
-_CLOSING_MARK = r"([a-zß-öø-ÿ])([.,;:!?])$"
+# The lower-case letters of Latin-1.
+_LETTERS = string.ascii_lowercase + "".join(filter(str.islower, map(chr, range(0xDF, 0x100))))
+_PLAIN_WORD = re.compile(f"[{_LETTERS}]+")
+_CLOSING_MARK = f"([{_LETTERS}])([.,;:!?])$"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -40,12 +45,14 @@ class TextEncoder:
 
     If the tokenizer drops white space, a text's ids are those of its words in a row. Each distinct
     word is then encoded once, which is several times faster. If it also ignores case and parts
-    punctuation from words, "Word," and "word" share an entry. Other tokenizers see whole texts.
+    punctuation from words, "Word," and "word" share an entry. With a ``spelling``, words of plain
+    letters go straight to its model. ``load`` probes for all three; none of them changes an id.
     """
 
     shared: Broadcast
     by_word: bool
     by_bare_word: bool
+    spelling: dict[int, str] | None
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> TextEncoder:
@@ -56,7 +63,7 @@ class TextEncoder:
         (whole,), words = _encode(tokenizer, [_PROBE]), _PROBE.split()
         bare = " ".join(_bare(pa.array(words)).to_pylist()).split()
         agreements = (whole == b"".join(_encode(tokenizer, parts)) for parts in (words, bare))
-        return cls(spark.sparkContext.broadcast((tokenizer, {})), *agreements)
+        return cls(spark.sparkContext.broadcast((tokenizer, {})), *agreements, _spelling(tokenizer))
 
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
         """Each text's ids as ``ID_TYPE`` bytes, without added special tokens. Null is empty."""
@@ -78,16 +85,34 @@ class TextEncoder:
     def _cached_ids(self, distinct: pa.Array) -> pa.Array:
         tokenizer, cache = self.shared.value
         words = distinct.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()
-        ids = list(map(cache.get, words))
-        unknown = [number for number, found in enumerate(ids) if found is None]
-        for start in range(0, len(unknown), _WORDS_AT_ONCE):
-            numbers = unknown[start : start + _WORDS_AT_ONCE]
-            texts = [words[number].decode(errors="replace") for number in numbers]
-            for number, encoded in zip(numbers, _encode(tokenizer, texts), strict=True):
-                ids[number] = encoded
-                if len(cache) < _CACHED_WORDS and len(words[number]) <= _CACHED_WORD_BYTES:
-                    cache[words[number]] = encoded
-        return pa.array(ids, pa.large_binary())
+        model, spelling = tokenizer.model, self.spelling
+
+        def learn(word: bytes) -> bytes:
+            text = word.decode(errors="replace")
+            if spelling and _PLAIN_WORD.fullmatch(text):
+                ids = [token.id for token in model.tokenize(text.translate(spelling))]
+            else:
+                ids = tokenizer.encode(text, add_special_tokens=False).ids
+            packed = struct.pack(f"<{len(ids)}I", *ids)
+            if len(cache) < _CACHED_WORDS and len(word) <= _CACHED_WORD_BYTES:
+                cache[word] = packed
+            return packed
+
+        return pa.array([cache.get(word) or learn(word) for word in words], pa.large_binary())
+
+
+def _spelling(tokenizer: Tokenizer) -> dict[int, str] | None:
+    """How each plain letter reaches the model; None unless a word of them arrives in one piece."""
+    normalizer, splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+    added = (token.content.lower() for token in tokenizer.get_added_tokens_decoder().values())
+    if normalizer is None or splitter is None or any(map(_PLAIN_WORD.fullmatch, added)):
+        return None
+
+    def pieces(text: str) -> list[str]:
+        return [piece for piece, _ in splitter.pre_tokenize_str(normalizer.normalize_str(text))]
+
+    table = {ord(letter): "".join(pieces(letter)) for letter in _LETTERS}
+    return table if pieces(_LETTERS) == [_LETTERS.translate(table)] else None
 
 
 def _bare(words: pa.Array) -> pa.Array:

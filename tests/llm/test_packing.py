@@ -73,10 +73,11 @@ def test_an_endless_flood_of_equal_documents_still_gives_sequences():
 def test_ids_equal_those_of_the_tokenizer(spark, vocabulary):
     rng = random.Random(12)
     parts = [*" \t\n\r\x0b\x0c\x1c\x00\xa0\u0338\u0301'.,!<=-09sStTÉéßΣİ漢🙂", "'re", ". ", ", "]
-    parts += ["<|endoftext|>", "<|ENDOFTEXT|>"]
+    parts += ["<|endoftext|>", "<|ENDOFTEXT|>", " mañana ", " größer. ", " très, "]
     texts = [None, "", *("".join(rng.choices(parts, k=rng.randrange(30))) for _ in range(2000))]
     encoder = TextEncoder.load(spark, tokenizer_file(vocabulary))
     assert encoder.by_word == encoder.by_bare_word == (vocabulary == WORD_VOCABULARY)
+    assert bool(encoder.spelling) == encoder.by_word
     plain = Tokenizer.from_file(tokenizer_file(vocabulary))
     expected = [plain.encode(text or "", add_special_tokens=False).ids for text in texts]
     for start in (1000, 0, 2001):
