@@ -18,6 +18,7 @@ from skipcast.plans.resumable import ResumableCrossValidation
 from skipcast.plans.retraining import run_retraining
 from skipcast.plans.saved_model import SkipModel
 from skipcast.queries import dataset, ingest_sql, jobs, splits
+from skipcast.sources.outputs import write_table
 from tests import brute_force
 from tests.support import (
     QUICK_BOOSTING,
@@ -199,7 +200,9 @@ def test_resuming_fits_only_the_unfinished_folds(spark, tiny_folder, tmp_path):
     assert first.run(max_folds=2) == [0, 1]
     early_scores = first.out_of_fold_scores().toArrow()
     # Made up for the test: what a run leaves behind if it stops while writing a fold.
-    (tmp_path / "fold-2" / "scores").mkdir(parents=True)
+    failing = spark.range(1).where("raise_error('stopped') IS NULL")
+    with pytest.raises(Exception, match="stopped"):
+        write_table(failing, str(tmp_path / "fold-2" / "scores"))
     (tmp_path / "fold-2" / "scores" / "part-0.parquet").write_text("half a file")
 
     changed = ResumableCrossValidation(spark, inputs, str(tmp_path), recipe.tuned({"seed": 1}))
