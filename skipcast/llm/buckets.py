@@ -41,7 +41,10 @@ _PAIRS_HELD = 250_000
 
 @dataclass(frozen=True)
 class Collisions:
-    """The ``members`` of all buckets with several nodes: ``bucket``, ``node`` and ``pieces``."""
+    """The ``members`` of all buckets with several nodes.
+
+    Each has a ``bucket``, a ``node``, and the bucket's numbers of ``nodes`` and ``pieces``.
+    """
 
     members: DataFrame
     is_crowded: bool
@@ -67,7 +70,7 @@ class Collisions:
             .where(F.col("nodes") > 1)
             .groupBy("membership", "nodes", "pieces")
             .agg(F.min(BUCKET).alias(BUCKET))
-            .select(BUCKET, "pieces")
+            .select(BUCKET, "nodes", "pieces")
         )
         members = lookup(
             entries.drop("weight"), shared, [BUCKET], how="inner", match_nulls=False, row_id=[NODE]
@@ -75,14 +78,24 @@ class Collisions:
         stored, totals = materialize_with(members, pieces=F.zeroifnull(F.max("pieces")))
         return cls(stored, totals["pieces"] > 1)
 
-    def links(self, fetch: Fetch, similar: Similar) -> DataFrame:
+    def crowded(self) -> DataFrame:
+        """The members of the buckets that have several pieces."""
+        return self.members.where(F.col("pieces") > 1)
+
+    def links(self, fetch: Fetch, similar: Similar, cliques: DataFrame | None = None) -> DataFrame:
         """Compare all members of each bucket.
 
         Gives rows of ``node``, a ``root`` that it can reach, and a number of ``partners``. Summed
         per node, these count its links, each partner with its ``copies`` if those are fetched.
+
+        ``cliques`` may give a shared ``root`` to nodes whose links with each other are known, and
+        which ``similar`` then rejects. A crowded bucket's largest clique meets only the rest.
         """
-        own, other = _piece("pieces"), F.col("other")
-        tiles = self.members.withColumn("other", _each_piece("pieces")).select(
+        own, other = F.col("own"), F.col("other")
+        rows = self.members.select(NODE, BUCKET, _piece("pieces").alias("own"), "pieces")
+        if cliques is not None:
+            rows = rows.where(F.col("pieces") == 1).union(self._outsiders_first(cliques))
+        tiles = rows.withColumn("other", _each_piece("pieces")).select(
             *_tile(F.least(own, other), F.greatest(own, other)),
             F.when(own == other, _BOTH).when(own < other, _LEFT).otherwise(_RIGHT).alias("side"),
         )
@@ -104,27 +117,48 @@ class Collisions:
         further = _compare(fetch(self._outsider_tiles(found)), similar)
         return merge_roots(found.union(further.select(NODE, ROOT)))
 
+    def _outsiders_first(self, cliques: DataFrame) -> DataFrame:
+        """Give crowded members their ``own`` piece, and the number of leading ``pieces`` to meet.
+
+        The pieces of a bucket's largest clique come last, and so never meet each other.
+        """
+        is_outside, outside = F.col("is_outside"), F.col("outside")
+        own = F.when(is_outside, _piece("outside")).otherwise(outside + _piece("inside"))
+        to_meet = F.when(is_outside, outside + F.col("inside")).otherwise(outside)
+        rows = self._divided(cliques)
+        return rows.select(NODE, BUCKET, own.alias("own"), to_meet.alias("pieces"))
+
     def _outsider_tiles(self, found: DataFrame) -> DataFrame:
         """Set the members outside a crowded bucket's largest component against all members."""
-        crowded = self.members.where(F.col("pieces") > 1).join(found, NODE, "left")
+        rows = self._divided(found)
+        outsiders = rows.where("is_outside").select(
+            *_tile(_piece("outside"), _each_piece("pieces")), F.lit(_LEFT).alias("side")
+        )
+        everyone = rows.select(*_tile(_each_piece("outside"), _piece("pieces")), F.lit(_RIGHT))
+        return outsiders.union(everyone)
+
+    def _divided(self, groups: DataFrame) -> DataFrame:
+        """The members of the crowded buckets in which not all have one ``root`` in ``groups``.
+
+        Adds whether a member ``is_outside`` the bucket's largest group, and how many pieces the
+        members ``outside`` and ``inside`` of it fill.
+        """
+        crowded = self.crowded().join(groups.select(NODE, ROOT), NODE, "left")
         crowded = materialize(crowded.withColumn(ROOT, F.coalesce(ROOT, NODE)))
-        share_outside = 1 - F.max("count") / F.sum("count")
+        share_inside = F.max("count") / F.sum("count")
         divided = (
             crowded.groupBy(BUCKET, "pieces", ROOT)
             .count()
             .groupBy(BUCKET)
             .agg(
                 F.max_by(ROOT, "count").alias("largest"),
-                F.ceil(F.max("pieces") * share_outside).alias("outside"),
+                F.ceil(F.max("pieces") * (1 - share_inside)).alias("outside"),
+                F.ceil(F.max("pieces") * share_inside).alias("inside"),
             )
             .where(F.col("outside") > 0)
         )
         rows = lookup(crowded, divided, [BUCKET], how="inner", match_nulls=False, row_id=[NODE])
-        outsiders = rows.where(F.col(ROOT) != F.col("largest")).select(
-            *_tile(_piece("outside"), _each_piece("pieces")), F.lit(_LEFT).alias("side")
-        )
-        everyone = rows.select(*_tile(_each_piece("outside"), _piece("pieces")), F.lit(_RIGHT))
-        return outsiders.union(everyone)
+        return rows.withColumn("is_outside", F.col(ROOT) != F.col("largest"))
 
 
 def _piece(count: str) -> Column:

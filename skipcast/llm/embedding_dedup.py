@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from skipcast.llm.arrays import list_array, odd_multipliers, overlaps
 from skipcast.llm.buckets import BUCKET, BUCKETS, COPIES, PARTNERS, PIECE_ROWS, Collisions
 from skipcast.llm.components import NODE, ROOT, connected_components
+from skipcast.llm.embedding_cliques import tight_cliques
 from skipcast.operators.lookup import lookup
 from skipcast.runtime.storage import materialize, stage
 
@@ -91,7 +92,7 @@ def embedding_components(
     A row links with nothing if its id is null, or if its vector is null, empty, zero or has a null
     or non-finite component. Vectors of different lengths never link. Repeated rows link with each
     other; different vectors under one id pool their links. Equal vectors are hashed and compared
-    once, however many there are.
+    once, however many there are, and a crowd of near-equal ones is verified against its centre.
     """
     family = family or CrossPolytope()
     own_id, vector = F.col(id_column).cast("bigint"), F.col(vector_column)
@@ -109,14 +110,22 @@ def embedding_components(
         .agg(F.min("id").alias(NODE), F.count("*").alias(COPIES))
     )
     distinct = stage(distinct.withColumn(BUCKETS, _buckets(family)), "distinct-vectors")
+    collisions = Collisions.among(distinct, piece_rows)
+    cliques, compared = None, distinct.withColumn("clique", F.col(NODE))
+    if collisions.is_crowded:
+        cliques = materialize(tight_cliques(collisions, distinct, threshold))
+        compared = distinct.join(cliques.drop(PARTNERS), NODE, "left")
+        compared = compared.withColumn("clique", F.coalesce(ROOT, NODE)).drop(ROOT)
 
     def fetch(tiles: DataFrame) -> DataFrame:
         earlier = F.filter(BUCKETS, lambda key: key < F.col(BUCKET))
-        joined = tiles.join(distinct.drop(*_DIGEST), NODE)
+        joined = tiles.join(compared.drop(*_DIGEST), NODE)
         return joined.where(F.array_contains(BUCKETS, F.col(BUCKET))).withColumn(BUCKETS, earlier)
 
     similar = partial(_newly_linked, threshold=threshold)
-    links = materialize(Collisions.among(distinct, piece_rows).links(fetch, similar))
+    links = materialize(collisions.links(fetch, similar, cliques))
+    if cliques is not None:
+        links = links.union(cliques)
     degrees = links.groupBy(NODE).agg(F.sum(PARTNERS).alias(PARTNERS))
     linked = degrees.join(connected_components(links.select(NODE, ROOT)), NODE)
     classes = distinct.join(linked, NODE, "left").select(
@@ -183,11 +192,12 @@ def _rotate(vectors: np.ndarray, signs: np.ndarray) -> np.ndarray:
 
 
 def _newly_linked(left: pa.RecordBatch, right: pa.RecordBatch, threshold: float) -> np.ndarray:
-    """Verify pairs, leaving each to the smallest bucket that it shares so that it counts once."""
+    """Verify pairs. Each counts once: in its clique, or else in the smallest bucket it shares."""
     ours, theirs = _scaled_rows(left["vector"]), _scaled_rows(right["vector"])
     norms = np.sqrt(np.outer((ours * ours).sum(axis=1), (theirs * theirs).sum(axis=1)))
     linked = ours @ theirs.T / norms >= threshold
     linked &= np.equal.outer(left["space"].to_numpy(), right["space"].to_numpy())
-    if linked.sum() > (len(left) if left is right else 0):
+    linked &= np.not_equal.outer(left["clique"].to_numpy(), right["clique"].to_numpy())
+    if linked.any():
         linked &= overlaps(left[BUCKETS], right[BUCKETS]) == 0
     return linked

@@ -63,3 +63,15 @@ def test_a_crowded_bucket_loses_no_link(spark):
     assert dict(found.collect()) == components({end for link in links for end in link}, links)
     counted = collisions.links(lambda tiles: tiles, adjacent).agg(F.sum("partners"))
     assert counted.first()[0] == 2 * len(links)
+
+
+def test_the_largest_clique_of_a_bucket_meets_only_the_other_members(spark):
+    def always(left, right):
+        return np.ones((len(left), len(right)), bool)
+
+    nodes = table(spark, [(node, [1]) for node in range(70)], "node bigint, buckets array<bigint>")
+    clique = table(spark, [(node, 0) for node in range(50)], "node bigint, root bigint")
+    met = Collisions.among(nodes, piece_rows=8).links(lambda tiles: tiles, always, clique)
+    assert dict(met.groupBy("node").sum("partners").collect()) == {
+        node: 20 if node < 50 else 69 for node in range(70)
+    }

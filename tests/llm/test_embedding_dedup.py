@@ -5,8 +5,11 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from skipcast.llm.buckets import Collisions
+from skipcast.llm.embedding_cliques import tight_cliques
 from skipcast.llm.embedding_dedup import CrossPolytope, embedding_components
 from tests.llm.support import as_bag, components, table, with_clashing_columns
+from tests.support import as_if_large
 
 SCHEMA = "vec_id bigint, embedding array<double>, label int"
 
@@ -54,6 +57,38 @@ def test_links_and_components_equal_brute_force(spark, piece_rows):
     ]
 
 
+def test_tight_families_and_their_fringes_equal_brute_force(spark):
+    rng = np.random.default_rng(7)
+    first = unit(rng.normal(size=(1, 32)))
+    centres = np.concatenate([first, at_cosine(first, 0.982, rng)])
+    shells = [(40, 0.999), (10, 0.9951), (10, 0.9949), (10, 0.985)]
+    vectors = np.concatenate([at_cosine(centres.repeat(n, axis=0), c, rng) for n, c in shells])
+    vectors = np.concatenate([vectors, vectors[::9]])
+    linked = vectors @ vectors.T >= 0.98
+    roots = components(range(len(vectors)), np.argwhere(linked).tolist())
+
+    scaled = vectors * rng.choice([1e-300, 1.0, 1.0, 1e300], size=(len(vectors), 1))
+    rows = [(node, vector, 0) for node, vector in enumerate(scaled.tolist())]
+    with as_if_large(spark):
+        found = embedding_components(table(spark, rows, SCHEMA), piece_rows=16).collect()
+    assert sorted(map(tuple, found)) == [
+        (node, linked[node].sum() - 1, root, root == node) for node, root in roots.items()
+    ]
+
+
+def test_a_clique_holds_the_vectors_near_its_centre_and_no_others(spark):
+    rng = np.random.default_rng(8)
+    centre = unit(rng.normal(size=(1, 32))).repeat(30, axis=0)
+    family, fringe = at_cosine(centre, 0.999, rng), at_cosine(centre[:3], 0.99, rng)
+    # Node 0 missed the fullest bucket, and node 29 stands for two different vectors.
+    rows = [(node, 0, vector, 2, [1, 2][not node :]) for node, vector in enumerate(family.tolist())]
+    rows += [(node, 0, vector, 1, [1]) for node, vector in enumerate(fringe.tolist(), 29)]
+    schema = "node bigint, space int, vector array<double>, copies bigint, buckets array<bigint>"
+    vectors = table(spark, rows, schema)
+    found = tight_cliques(Collisions.among(vectors, piece_rows=8), vectors, threshold=0.98)
+    assert sorted(map(tuple, found.collect())) == [(node, 0, 2 * 28) for node in range(29)]
+
+
 def test_unusable_vectors_link_with_nothing(spark):
     nan, inf = float("nan"), float("inf")
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, nan], [1.0, inf], [-inf, 1.0]]
