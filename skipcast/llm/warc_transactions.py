@@ -1,7 +1,8 @@
 """Assembling WARC records into captures, through their ``WARC-Concurrent-To`` fields.
 
 The records of a capture may lie in any order and in different files. Ids alone are joined to find
-each record's capture, so that payloads, if the caller keeps them, are shuffled only once.
+each record's capture, so that payloads, if the caller keeps them, are shuffled only once. An id
+that very many records name is salted in those joins, and its records are never gathered in one row.
 """
 
 from __future__ import annotations
@@ -11,17 +12,18 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skipcast.llm.documents import unused_name
-from skipcast.operators.lookup import lookup
-from skipcast.runtime.storage import materialize_with, stage
+from skipcast.llm.documents import ROWS, unused_name
+from skipcast.operators.lookup import SizedTable, lookup
+from skipcast.runtime.storage import materialize, materialize_with, stage
 
 CAPTURE = "capture_id"
+PART = "part"
 
 _CAPTURE_TYPES = ("response", "revisit", "resource")
 _COMPANION_TYPES = ("request", "metadata")
 
 
-def assemble_transactions(records: DataFrame) -> DataFrame:
+def assemble_transactions(records: DataFrame, metadata_per_row: int = 1000) -> DataFrame:
     """One row per capture: ``capture_id``, ``request``, ``response`` and an array of ``metadata``,
     which nest all columns of ``records``. Drop the columns that you do not need beforehand.
 
@@ -32,29 +34,38 @@ def assemble_transactions(records: DataFrame) -> DataFrame:
 
     Records of other types or without an id are left out. Records with one id count once, and of
     several requests that with the smallest id is shown.
+
+    That row has ``part`` 0. Only a capture with more than ``metadata_per_row`` metadata records
+    has further parts, which hold about that many each and no request or response.
     """
+    if metadata_per_row < 1:
+        raise ValueError("metadata_per_row must be positive")
     kind, record = F.col("record_type"), F.col("record")
     is_capture = kind.isin(*_CAPTURE_TYPES)
     is_wanted = F.isnotnull("record_id") & (is_capture | kind.isin(*_COMPANION_TYPES))
     records = stage(records.where(is_wanted), "warc-records")
     nested = records.select("record_id", kind, F.struct("*").alias("record"))
 
+    owners = _owners(records, is_capture)
     capture_id = F.coalesce(CAPTURE, F.array_min(record["concurrent_to"]), "record_id")
     companions = (
         nested.where(~is_capture)
         .groupBy("record_id")
         .agg(F.min(record).alias("record"))
-        .join(_owners(records, is_capture), "record_id", "left")
+        .join(owners, "record_id", "left")
         .select(capture_id.alias(CAPTURE), record["record_type"].alias("record_type"), record)
     )
+    crowded = _crowded_captures(records.where(kind == "metadata"), owners, metadata_per_row)
     return (
-        companions.union(nested.where(is_capture))
-        .groupBy(CAPTURE)
+        _with_parts(companions, crowded)
+        .union(nested.where(is_capture).withColumn(PART, F.lit(0)))
+        .groupBy(CAPTURE, PART)
         .agg(
             F.min_by(record, F.when(kind == "request", record["record_id"])).alias("request"),
             F.min(F.when(is_capture, record)).alias("response"),
             F.sort_array(F.collect_list(F.when(kind == "metadata", record))).alias("metadata"),
         )
+        .select(CAPTURE, "request", "response", "metadata", PART)
     )
 
 
@@ -75,25 +86,49 @@ def resolve_revisits(
     return lookup(captures, originals, [target], match_nulls=False, row_id=[CAPTURE]).drop(target)
 
 
+def _crowded_captures(metadata: DataFrame, owners: DataFrame, limit: int) -> SizedTable:
+    """The captures with more than ``limit`` metadata records, and the ``parts`` that they need."""
+    return SizedTable.of(
+        metadata.groupBy("record_id")
+        .agg(F.min(F.array_min("concurrent_to")).alias("named"))
+        .join(owners, "record_id", "left")
+        .groupBy(F.coalesce(CAPTURE, "named", "record_id").alias(CAPTURE))
+        .agg(F.count("*").alias(ROWS), F.ceil(F.count("*") / limit).alias("parts"))
+        .where(F.col("parts") > 1)
+    )
+
+
+def _with_parts(companions: DataFrame, crowded: SizedTable) -> DataFrame:
+    """Deal the metadata records of crowded captures over their parts. All others get part 0."""
+    if not crowded.count:
+        return companions.withColumn(PART, F.lit(0))
+    own_id = "record.record_id"
+    part = F.when(F.col("record_type") == "metadata", F.pmod(F.xxhash64(own_id), F.col("parts")))
+    rows = lookup(companions, crowded, [CAPTURE], match_nulls=False, row_id=[own_id], key_rows=ROWS)
+    return rows.select(*companions.columns, F.zeroifnull(part).cast("int").alias(PART))
+
+
 def _owners(records: DataFrame, is_capture: Column) -> DataFrame:
     """Per linked ``record_id`` that is no capture, the ``capture_id`` within two links, if any."""
     named = records.select("record_id", F.explode("concurrent_to").alias("other"))
     links = named.union(named.select("other", "record_id"))
-    captures = records.where(is_capture).select(F.col("record_id").alias(CAPTURE)).distinct()
+    captures = records.where(is_capture).select(F.col("record_id").alias("other")).distinct()
+    marks = captures.withColumn("is_capture", F.lit(True))
     direct, totals = materialize_with(
-        links.join(captures, F.col("other") == F.col(CAPTURE), "left")
+        lookup(links, marks, ["other"], match_nulls=False, row_id=["record_id"])
         .groupBy("record_id")
-        .agg(F.min(CAPTURE).alias(CAPTURE))
+        .agg(F.min(F.when(F.col("is_capture"), F.col("other"))).alias(CAPTURE))
         .join(captures.toDF("record_id"), "record_id", "left_anti"),
         loose=F.count_if(F.isnull(CAPTURE)),
     )
     if not totals["loose"]:
         return direct
     settled = direct.where(F.isnotnull(CAPTURE))
+    offered = settled.toDF("other", CAPTURE)
     indirect = (
-        links.join(direct.where(F.isnull(CAPTURE)), "record_id", "left_semi")
-        .join(settled.toDF("other", CAPTURE), "other")
+        lookup(links, offered, ["other"], how="inner", match_nulls=False, row_id=["record_id"])
         .groupBy("record_id")
-        .agg(F.min(CAPTURE))
+        .agg(F.min(CAPTURE).alias(CAPTURE))
+        .join(direct.where(F.isnull(CAPTURE)), "record_id", "left_semi")
     )
-    return settled.union(indirect)
+    return settled.union(materialize(indirect))

@@ -11,8 +11,10 @@ from skipcast.llm.warc_reading import read_records
 from skipcast.llm.warc_transactions import assemble_transactions
 from skipcast.llm.warc_writing import write_archives
 from tests.llm.support import as_bag, prose, table, with_clashing_columns
+from tests.support import as_if_large
 
 PAGES = "page_id bigint, url string, html string"
+RECORD_IDS = ("request.record_id", "response.record_id", "metadata.record_id")
 
 
 def record(kind: str, name: str, *concurrent_to: str, block: bytes = b"") -> bytes:
@@ -92,7 +94,7 @@ def test_records_find_their_capture_across_files_and_in_either_direction(spark,
     for number in range(3):
         (tmp_path / f"{number}.warc").write_bytes(b"".join(records[number::3]))
     captures = assemble_transactions(read_records(spark, str(tmp_path)))
-    ids = captures.select("capture_id", *(f"{part}.record_id" for part in captures.columns[1:]))
+    ids = captures.select("capture_id", *RECORD_IDS)
     assert sorted(map(tuple, ids.collect())) == [
         ("<lost>", "<q4>", None, ["<m4>"]),
         ("<m5>", None, None, ["<m5>"]),
@@ -100,3 +102,28 @@ def test_records_find_their_capture_across_files_and_in_either_direction(spark,
         ("<r2>", "<q2>", "<r2>", ["<m3>"]),
         ("<r3>", None, "<r3>", []),
     ]
+
+
+def test_a_capture_with_very_many_metadata_records_is_split_and_loses_none(spark, tmp_path):
+    notes = {f"m{number}": ("r1", "q1", "lost")[number % 3] for number in range(300)}
+    records = [record("response", "r1"), record("request", "q1", "r1"), record("response", "r2")]
+    records += [record("metadata", name, target) for name, target in notes.items()]
+    records += 50 * [record("metadata", "repeated", "r2")]
+    (tmp_path / "crowded.warc").write_bytes(b"".join(records))
+
+    def assembled() -> list[tuple]:
+        captures = assemble_transactions(read_records(spark, str(tmp_path)), metadata_per_row=20)
+        return sorted(map(tuple, captures.select("capture_id", "part", *RECORD_IDS).collect()))
+
+    rows = assembled()
+    assert max(len(row[-1]) for row in rows) <= 40
+    assert sorted((name, row[0]) for row in rows for name in row[-1]) == sorted(
+        [(f"<{name}>", "<lost>" if target == "lost" else "<r1>") for name, target in notes.items()]
+        + [("<repeated>", "<r2>")]
+    )
+    assert [row[:4] for row in rows if row[2] or row[3]] == [
+        ("<r1>", 0, "<q1>", "<r1>"),
+        ("<r2>", 0, None, "<r2>"),
+    ]
+    with as_if_large(spark):
+        assert assembled() == rows
