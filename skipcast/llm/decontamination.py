@@ -141,7 +141,7 @@ def _windows(texts: DataFrame, width: Column) -> DataFrame:
 
 
 def _index(benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """Per window hash, the ``entries`` that say where items have it.
+    """One row per window of an item, with its ``hash``; a shared window is never gathered.
 
     Items are also indexed in lower case, as a document without capitals shows no names. A template
     window that is mostly placeholders would match any table of figures, and is left out.
@@ -149,16 +149,14 @@ def _index(benchmark: DataFrame, matching: Matching) -> DataFrame:
     spellings = F.explode(F.array(TEXT, F.lower(TEXT))).alias(TEXT)
     items = benchmark.select(ITEM, F.xxhash64(TEXT).alias("item_version"), spellings)
     slots = F.size(F.filter("kinds", lambda kind: kind.isin(*PLACEHOLDERS)))
-    entry = F.struct(
-        *_ITEM_KEY, F.col("start").alias("item_start"), F.col("values").alias("originals"), "kinds"
-    )
+    place = F.col("start").alias("item_start")
     return (
         _windows(items, F.least(F.array_size("lowered"), F.lit(matching.window)))
         .withColumn("item_tokens", F.array_size("lowered"))
         .where(F.col("item_tokens") >= matching.min_item_tokens)
         .where(~F.col("is_template") | (2 * slots <= F.col("width")))
-        .groupBy("hash")
-        .agg(F.max("width").alias("width"), F.collect_set(entry).alias("entries"))
+        .select("hash", "width", *_ITEM_KEY, place, F.col("values").alias("originals"), "kinds")
+        .distinct()
     )
 
 
@@ -180,8 +178,7 @@ def _occurrences(hits: DataFrame) -> DataFrame:
     slots = F.filter(F.transform("kinds", filling), lambda slot: slot["kind"].isin(*PLACEHOLDERS))
     names = F.filter("slots", lambda slot: slot["kind"] == NAME)
     return (
-        hits.select(*KEY, "is_template", "start", "values", F.inline("entries"))
-        .groupBy(*KEY, *_ITEM_KEY, "is_template", (F.col("start") - start).alias("shift"))
+        hits.groupBy(*KEY, *_ITEM_KEY, "is_template", (F.col("start") - start).alias("shift"))
         .agg(
             merged(F.sequence(start, start + F.size("kinds") - 1)).alias("covered"),
             merged(slots).alias("slots"),

@@ -71,3 +71,10 @@ def test_only_contaminated_rows_go_even_under_a_shared_id(spark):
 
 def test_an_empty_benchmark_contaminates_nothing(spark):
     assert drop_contaminated(table(spark, [(1, ORIGINAL)]), table(spark, [], ITEMS)).count() == 1
+
+
+def test_every_item_of_a_much_used_template_is_listed(spark):
+    items = [(n, QUESTION.format("Ann", "Ben", n, 500, "kg", "Ann", n)) for n in range(200)]
+    docs = table(spark, [(1, ORIGINAL), (2, prose(2, 50))])
+    found = flag_contaminated(docs, table(spark, items, ITEMS)).select("doc_id", "item_ids")
+    assert dict(found.collect()) == {1: list(range(200)), 2: []}
