@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skipcast.operators.lookup import SizedTable, lookup
+from skipcast.runtime.storage import stage
 
 ID = "doc_id"
 TEXT = "text"
@@ -40,18 +41,25 @@ def unused_name(rows: DataFrame, name: str) -> str:
 
 
 def attach(
-    docs: DataFrame, results: DataFrame, columns: Callable[[Column], Mapping[str, Column]]
+    docs: DataFrame,
+    results: DataFrame,
+    columns: Callable[[Column], Mapping[str, Column]],
+    *,
+    for_reuse: bool = False,
 ) -> DataFrame:
     """Set ``columns(result)`` on every document, given at most one row of results per ``KEY``.
 
     ``result`` is that row as a struct, or null. The results are computed once and measured, and
-    the texts stay where they are if the results are small enough to be broadcast.
+    the texts stay where they are if the results are small enough to be broadcast. If they must
+    be shuffled, ``for_reuse`` stages the outcome, so that later passes do not shuffle them again.
     """
     name = unused_name(docs, "_result")
-    packed = SizedTable.of(results).for_join().select(F.struct("*").alias(name))
+    sized = SizedTable.of(results)
+    packed = sized.for_join().select(F.struct("*").alias(name))
     result = F.col(name)
     same = [own == result[field] for own, field in zip(key_columns(), KEY, strict=True)]
-    return docs.join(packed, same, "left").withColumns(dict(columns(result))).drop(name)
+    joined = docs.join(packed, same, "left").withColumns(dict(columns(result))).drop(name)
+    return stage(joined, "documents") if for_reuse and not sized.is_small else joined
 
 
 def earliest() -> Column:

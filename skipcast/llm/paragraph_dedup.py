@@ -81,6 +81,7 @@ def remove_repeated_paragraphs(
     max_hashes: int = 64,
     min_bytes: int = 150,
     piece_rows: int = PIECE_ROWS,
+    for_reuse: bool = False,
 ) -> DataFrame:
     """Remove from ``text`` the paragraphs that repeat an earlier one; add ``removed_paragraphs``.
 
@@ -90,7 +91,8 @@ def remove_repeated_paragraphs(
     keeps its first occurrence in the document with the smallest id; null ids come last.
 
     Null and empty texts are unchanged, and an emptied document keeps its row. Rows equal in id and
-    text are one document and do not empty each other.
+    text are one document and do not empty each other. Set ``for_reuse`` if the result will be read
+    several times.
     """
     banding = Banding.tuned(threshold, recall, max_hashes)
     paragraphs = (
@@ -137,7 +139,7 @@ def remove_repeated_paragraphs(
         .agg(F.min("first").alias("first"))
         .select("first.*")
     )
-    return attach(docs, places_except(occurrences, kept), _without_paragraphs)
+    return attach(docs, places_except(occurrences, kept), _without_paragraphs, for_reuse=for_reuse)
 
 
 def _without_paragraphs(removal: Column) -> dict[str, Column]:

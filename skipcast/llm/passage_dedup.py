@@ -42,7 +42,7 @@ def remove_repeated_substrings(
     docs: DataFrame, *, passage_words: int = 50, **paragraph_settings: float
 ) -> DataFrame:
     """``remove_repeated_paragraphs``, then ``remove_repeated_passages`` from what is left."""
-    thinned = remove_repeated_paragraphs(docs, **paragraph_settings)
+    thinned = remove_repeated_paragraphs(docs, for_reuse=True, **paragraph_settings)
     return remove_repeated_passages(thinned, passage_words)
 
 
