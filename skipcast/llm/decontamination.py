@@ -14,13 +14,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skipcast.llm.documents import KEY, TEXT, attach, key_columns, unused_name
-from skipcast.llm.expressions import indexes
-from skipcast.llm.templates import NAME, PLACEHOLDERS, canonical, tokens
+from skipcast.llm.expressions import indexes, let
+from skipcast.llm.templates import NAME, PLACEHOLDERS, canonical, forms, tokens
 from skipcast.operators.lookup import SizedTable, lookup
 
 ITEM = "item_id"
 
 _ITEM_KEY = (ITEM, "item_version", "item_tokens")
+# An item that merged slots would shorten below this share, such as a title, is not indexed so.
+_MIN_MERGED_SHARE = 0.75
 
 
 @dataclass(frozen=True)
@@ -46,7 +48,8 @@ def flag_contaminated(
     docs: DataFrame, benchmark: DataFrame, matching: Matching | None = None
 ) -> DataFrame:
     """Add ``contaminated``, the ``item_ids`` found, the highest ``coverage`` of one of them, and
-    whether one is ``reparameterised``, that is, has other values in its slots.
+    whether one is ``reparameterised``, that is, has other values in its slots. A name or spelled
+    number may be replaced by one of more or fewer words.
 
     ``benchmark`` has ``item_id`` and ``text``. Case, punctuation and white space do not matter.
     Null and empty texts, on either side, match nothing. Repeated documents and those without an id
@@ -108,7 +111,11 @@ def find_items(
         .groupBy(*KEY, *_ITEM_KEY)
         .agg(covered.alias("covered"), F.max("reparameterised").alias("reparameterised"))
         .where(F.col("covered") >= F.least("item_tokens", F.lit(matching.min_tokens)))
-        .select(*KEY, ITEM, F.expr("covered / item_tokens AS coverage"), "reparameterised")
+        .groupBy(*KEY, ITEM)
+        .agg(
+            F.max(F.col("covered") / F.col("item_tokens")).alias("coverage"),
+            F.max("reparameterised").alias("reparameterised"),
+        )
     )
 
 
@@ -121,11 +128,13 @@ def _windows(texts: DataFrame, width: Column) -> DataFrame:
     def window_of(values: str) -> Column:
         return F.slice(values, F.col("start") + 1, F.col("width"))
 
-    readings = F.array(hashed("lowered"), hashed("template"))
+    readings = F.array(F.when(~F.col("is_merged"), hashed("lowered")), hashed("template"))
     return (
         texts.withColumn("tokens", tokens(F.col(TEXT)))
         .withColumn("lowered", F.transform("tokens", lambda token: F.lower(token)))
         .withColumn("template", F.zip_with("tokens", "lowered", canonical))
+        .withColumn("words", F.array_size("lowered"))
+        .select(*texts.columns, "words", F.inline(forms(F.col("lowered"), F.col("template"))))
         .withColumn("width", width)
         .select("*", F.posexplode(readings).alias("reading", "hashes"))
         .withColumn("start", F.explode(indexes(F.array_size("hashes") - F.col("width") + 1)))
@@ -154,6 +163,7 @@ def _index(benchmark: DataFrame, matching: Matching) -> DataFrame:
         _windows(items, F.least(F.array_size("lowered"), F.lit(matching.window)))
         .withColumn("item_tokens", F.array_size("lowered"))
         .where(F.col("item_tokens") >= matching.min_item_tokens)
+        .where(F.col("item_tokens") >= _MIN_MERGED_SHARE * F.col("words"))
         .where(~F.col("is_template") | (2 * slots <= F.col("width")))
         .select("hash", "width", *_ITEM_KEY, place, F.col("values").alias("originals"), "kinds")
         .distinct()
@@ -169,6 +179,23 @@ def _occurrences(hits: DataFrame) -> DataFrame:
         old, new = F.col("originals")[at], F.col("values")[at]
         return F.struct(kind.alias("kind"), old.alias("old"), new.alias("new"))
 
+    def is_changed(slot: Column) -> Column:
+        # A merged slot at the edge of an occurrence may have taken in a neighbouring word.
+        old, new = (F.concat(F.lit(" "), slot[side], F.lit(" ")) for side in ("old", "new"))
+        return ~old.contains(new) & ~new.contains(old)
+
+    def without_run_ins(slots: Column) -> Column:
+        """Drop a filling that only adds leading words, such as a heading, to another one."""
+
+        def is_run_in(slot: Column) -> Column:
+            def is_its_end(other: Column) -> Column:
+                ends_so = slot["new"].endswith(F.concat(F.lit(" "), other["new"]))
+                return (slot["old"] == other["old"]) & ends_so
+
+            return (slot["kind"] == NAME) & slot["new"].contains(" ") & F.exists(slots, is_its_end)
+
+        return F.filter(slots, lambda slot: ~is_run_in(slot))
+
     def surplus(values: Column) -> Column:
         return F.size(values) - F.size(F.array_distinct(values))
 
@@ -181,12 +208,12 @@ def _occurrences(hits: DataFrame) -> DataFrame:
         hits.groupBy(*KEY, *_ITEM_KEY, "is_template", (F.col("start") - start).alias("shift"))
         .agg(
             merged(F.sequence(start, start + F.size("kinds") - 1)).alias("covered"),
-            merged(slots).alias("slots"),
+            let(merged(slots), without_run_ins).alias("slots"),
         )
         .withColumns(
             {
                 "conflicts": surplus(F.col("slots.old")) + surplus(names["new"]),
-                "reparameterised": F.exists("slots", lambda slot: slot["old"] != slot["new"]),
+                "reparameterised": F.exists("slots", is_changed),
             }
         )
     )

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from skipcast.llm.expressions import indexes, let
+
 NUMBER = "<number>"
 UNIT = "<unit>"
 NAME = "<name>"
@@ -59,3 +61,33 @@ def canonical(token: Column, lowered: Column) -> Column:
 def template(text: Column) -> Column:
     """The canonical tokens of a text: "Ann ran 5 km." gives <name> ran <number> <unit>."""
     return F.transform(tokens(text), lambda token: canonical(token, F.lower(token)))
+
+
+def forms(lowered: Column, kinds: Column) -> Column:
+    """The ways to read some tokens, as structs of ``is_merged``, ``lowered`` and ``template``.
+
+    The first has a slot per word. If a name or spelled number has several words, as "Mary Lee" and
+    "twenty five" do, a second form gives each a single slot.
+    """
+    count = F.array_size(kinds)
+
+    def continues(at: Column) -> Column:
+        is_spelled = (kinds[at] == NUMBER) & lowered[at].isin(NUMBER_WORDS)
+        return ((kinds[at] == NAME) | is_spelled) & kinds[at].eqNullSafe(F.get(kinds, at - 1))
+
+    def form(is_merged: bool, values: Column, slots: Column) -> Column:
+        flag = F.lit(is_merged).alias("is_merged")
+        return F.struct(flag, values.alias("lowered"), slots.alias("template"))
+
+    def of_starts(starts: Column) -> Column:
+        def words(start: Column, number: Column) -> Column:
+            length = F.coalesce(F.get(starts, number + 1), count) - start
+            joined = F.array_join(F.slice(lowered, start + 1, length), " ")
+            return F.when(length == 1, lowered[start]).otherwise(joined)
+
+        plain = form(False, lowered, kinds)
+        merged = form(True, F.transform(starts, words), F.transform(starts, lambda at: kinds[at]))
+        has_runs = F.array_size(starts) < count
+        return F.when(has_runs, F.array(plain, merged)).otherwise(F.array(plain))
+
+    return let(F.filter(indexes(count), lambda at: ~continues(at)), of_starts)

@@ -61,6 +61,21 @@ def test_items_are_found_if_their_slots_are_consistent(spark):
         assert flags() == expected
 
 
+def test_names_and_numbers_of_several_words_fill_one_slot(spark):
+    question = "{0} paid {1} dollars to {2} for {3} red hats. What did {0} pay per hat?"
+    short = question.format("Ann", "12", "Bob", "3")
+    long = question.format("Mary Lee", "twenty-five", "Omar Khan", "5")
+    inconsistent = question.format("Jo Park", "forty two", "Li Wei", "7").replace("Jo", "Al", 1)
+    docs = table(spark, enumerate([short, long, f"Hard Sums: {long}", inconsistent]))
+
+    def flags(item: str) -> dict[int, bool]:
+        found = flag_contaminated(docs, table(spark, [(1, item)], ITEMS)).where("contaminated")
+        return dict(found.select("doc_id", "reparameterised").collect())
+
+    assert flags(long) == {0: True, 1: False, 2: False}
+    assert flags(short) == {0: False, 1: True, 2: True}
+
+
 def test_only_contaminated_rows_go_even_under_a_shared_id(spark):
     rows = [*odd_documents(), (906, ORIGINAL), (None, ORIGINAL), (7, SHORT), (7, SHORT)]
     docs = support.with_clashing_columns(table(spark, rows))
