@@ -32,6 +32,7 @@ class Matching:
     Windows of ``window`` tokens must cover ``min_tokens`` of an item, or all of a shorter item.
     Items below ``min_item_tokens`` are too common a wording to prove anything. An occurrence may
     have ``max_conflicts``: equal slots of the item filled differently, or two names made one.
+    Windows that are mostly placeholders count neither towards coverage nor towards conflicts.
     """
 
     window: int = 8

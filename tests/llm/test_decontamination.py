@@ -62,17 +62,19 @@ def test_items_are_found_if_their_slots_are_consistent(spark):
 
 
 def test_names_and_numbers_of_several_words_fill_one_slot(spark):
-    question = "{0} paid {1} dollars to {2} for {3} red hats. What did {0} pay per hat?"
+    question = "{0} has just paid {1} dollars to {2} for {3} red hats. What did {0} pay per hat?"
     short = question.format("Ann", "12", "Bob", "3")
     long = question.format("Mary Lee", "twenty-five", "Omar Khan", "5")
-    inconsistent = question.format("Jo Park", "forty two", "Li Wei", "7").replace("Jo", "Al", 1)
-    docs = table(spark, enumerate([short, long, f"Hard Sums: {long}", inconsistent]))
+    inconsistent = question.format("Jo Park", "40", "Li", "7").replace("Jo", "Al", 1)
+    # This fits the long question word by word but for its first, which no indexed window holds.
+    partial = question.format("Jo Park", "forty two", "Li Wei", "7").replace("Jo", "Al", 1)
+    docs = table(spark, enumerate([short, long, f"Hard Sums: {long}", inconsistent, partial]))
 
     def flags(item: str) -> dict[int, bool]:
         found = flag_contaminated(docs, table(spark, [(1, item)], ITEMS)).where("contaminated")
         return dict(found.select("doc_id", "reparameterised").collect())
 
-    assert flags(long) == {0: True, 1: False, 2: False}
+    assert flags(long) == {0: True, 1: False, 2: False, 4: True}
     assert flags(short) == {0: False, 1: True, 2: True}
 
 
