@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from skipcast.llm.documents import KEY, TEXT, attach, key_columns, unused_name
 from skipcast.llm.expressions import indexes, let
-from skipcast.llm.templates import NAME, PLACEHOLDERS, canonical, forms, tokens
+from skipcast.llm.templates import NAME, PLACEHOLDERS, is_placeholder, readings, tokens
 from skipcast.operators.lookup import SizedTable, lookup
 
 ITEM = "item_id"
@@ -98,13 +98,13 @@ def find_items(
     texts = docs.select(F.struct(*key_columns()).alias("key"), TEXT)
     windows = _windows(texts, F.explode(F.lit(widths).cast("array<int>")))
     hits = lookup(
-        windows.select("key.*", "is_template", "start", "hash", "values"),
+        windows.select("key.*", "is_template", "start", "hash", "span", "cuts"),
         SizedTable(index.rows.drop("width"), index.bytes),
         ["hash"],
         how="inner",
         match_nulls=False,
         row_id=[*KEY, "start"],
-    )
+    ).withColumn("values", _values())
     covered = F.size(F.array_distinct(F.flatten(F.collect_set("covered"))))
     return (
         _occurrences(hits)
@@ -121,35 +121,41 @@ def find_items(
 
 
 def _windows(texts: DataFrame, width: Column) -> DataFrame:
-    """Add, per window and reading, its ``hash``, its lower-case ``values`` and their ``kinds``."""
-
-    def hashed(values: str) -> Column:
-        return F.transform(values, lambda value: F.xxhash64(value))
-
-    def window_of(values: str) -> Column:
-        return F.slice(values, F.col("start") + 1, F.col("width"))
+    """Add, per window and reading, its ``hash``, the hashes in it as ``kinds``, its lower-case
+    tokens as ``span``, and the ``cuts`` between its slots if these may have several tokens.
 
-    readings = F.array(F.when(~F.col("is_merged"), hashed("lowered")), hashed("template"))
+    All are plain slices, which generated code computes only for the windows that a join keeps.
+    """
+    start, size = F.col("start"), F.col("width")
+    first, end = (F.coalesce(F.col("bounds")[at], at) for at in (start, start + size))
     return (
         texts.withColumn("tokens", tokens(F.col(TEXT)))
         .withColumn("lowered", F.transform("tokens", lambda token: F.lower(token)))
-        .withColumn("template", F.zip_with("tokens", "lowered", canonical))
-        .withColumn("words", F.array_size("lowered"))
-        .select(*texts.columns, "words", F.inline(forms(F.col("lowered"), F.col("template"))))
+        .select(*texts.columns, "lowered", F.inline(readings(F.col("tokens"), F.col("lowered"))))
         .withColumn("width", width)
-        .select("*", F.posexplode(readings).alias("reading", "hashes"))
-        .withColumn("start", F.explode(indexes(F.array_size("hashes") - F.col("width") + 1)))
+        .withColumn("start", F.explode(indexes(F.array_size("hashes") - size + 1)))
         .withColumns(
             {
-                "is_template": F.col("reading") == 1,
-                "hash": F.xxhash64("reading", window_of("hashes")),
-                "values": window_of("lowered"),
-                "kinds": window_of("template"),
+                "hash": F.xxhash64("is_template", F.slice("hashes", start + 1, size)),
+                "kinds": F.slice("hashes", start + 1, size),
+                "span": F.slice("lowered", first + 1, end - first),
+                "cuts": F.slice("bounds", start + 1, size + 1),
             }
         )
     )
 
 
+def _values() -> Column:
+    """The words behind each of a window's ``kinds``."""
+    cuts = F.col("cuts")
+
+    def words(at: Column) -> Column:
+        return F.array_join(F.slice("span", cuts[at] - cuts[0] + 1, cuts[at + 1] - cuts[at]), " ")
+
+    joined = F.transform(indexes(F.array_size(cuts) - 1), words)
+    return F.when(cuts.isNull(), F.col("span")).otherwise(joined)
+
+
 def _index(benchmark: DataFrame, matching: Matching) -> DataFrame:
     """One row per window of an item, with its ``hash``; a shared window is never gathered.
 
@@ -158,15 +164,15 @@ def _index(benchmark: DataFrame, matching: Matching) -> DataFrame:
     """
     spellings = F.explode(F.array(TEXT, F.lower(TEXT))).alias(TEXT)
     items = benchmark.select(ITEM, F.xxhash64(TEXT).alias("item_version"), spellings)
-    slots = F.size(F.filter("kinds", lambda kind: kind.isin(*PLACEHOLDERS)))
+    slots = F.size(F.filter("kinds", lambda kind: is_placeholder(kind, *PLACEHOLDERS)))
     place = F.col("start").alias("item_start")
     return (
-        _windows(items, F.least(F.array_size("lowered"), F.lit(matching.window)))
-        .withColumn("item_tokens", F.array_size("lowered"))
+        _windows(items, F.least(F.array_size("hashes"), F.lit(matching.window)))
+        .withColumn("item_tokens", F.array_size("hashes"))
         .where(F.col("item_tokens") >= matching.min_item_tokens)
-        .where(F.col("item_tokens") >= _MIN_MERGED_SHARE * F.col("words"))
+        .where(F.col("item_tokens") >= _MIN_MERGED_SHARE * F.array_size("lowered"))
         .where(~F.col("is_template") | (2 * slots <= F.col("width")))
-        .select("hash", "width", *_ITEM_KEY, place, F.col("values").alias("originals"), "kinds")
+        .select("hash", "width", *_ITEM_KEY, place, _values().alias("originals"), "kinds")
         .distinct()
     )
 
@@ -180,6 +186,12 @@ def _occurrences(hits: DataFrame) -> DataFrame:
         old, new = F.col("originals")[at], F.col("values")[at]
         return F.struct(kind.alias("kind"), old.alias("old"), new.alias("new"))
 
+    def is_slot(filled: Column) -> Column:
+        return is_placeholder(filled["kind"], *PLACEHOLDERS)
+
+    def is_name(slot: Column) -> Column:
+        return is_placeholder(slot["kind"], NAME)
+
     def is_changed(slot: Column) -> Column:
         # A merged slot at the edge of an occurrence may have taken in a neighbouring word.
         old, new = (F.concat(F.lit(" "), slot[side], F.lit(" ")) for side in ("old", "new"))
@@ -193,7 +205,7 @@ def _occurrences(hits: DataFrame) -> DataFrame:
                 ends_so = slot["new"].endswith(F.concat(F.lit(" "), other["new"]))
                 return (slot["old"] == other["old"]) & ends_so
 
-            return (slot["kind"] == NAME) & slot["new"].contains(" ") & F.exists(slots, is_its_end)
+            return is_name(slot) & slot["new"].contains(" ") & F.exists(slots, is_its_end)
 
         return F.filter(slots, lambda slot: ~is_run_in(slot))
 
@@ -203,8 +215,8 @@ def _occurrences(hits: DataFrame) -> DataFrame:
     def merged(arrays: Column) -> Column:
         return F.array_distinct(F.flatten(F.collect_set(arrays)))
 
-    slots = F.filter(F.transform("kinds", filling), lambda slot: slot["kind"].isin(*PLACEHOLDERS))
-    names = F.filter("slots", lambda slot: slot["kind"] == NAME)
+    slots = F.filter(F.transform("kinds", filling), is_slot)
+    names = F.filter("slots", is_name)
     return (
         hits.groupBy(*KEY, *_ITEM_KEY, "is_template", (F.col("start") - start).alias("shift"))
         .agg(

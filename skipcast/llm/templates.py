@@ -63,31 +63,44 @@ def template(text: Column) -> Column:
     return F.transform(tokens(text), lambda token: canonical(token, F.lower(token)))
 
 
-def forms(lowered: Column, kinds: Column) -> Column:
-    """The ways to read some tokens, as structs of ``is_merged``, ``lowered`` and ``template``.
+def is_placeholder(token_hash: Column, *placeholders: str) -> Column:
+    """Whether a hash from ``readings`` is that of one of the given placeholders."""
+    return token_hash.isin(*(F.xxhash64(F.lit(placeholder)) for placeholder in placeholders))
 
-    The first has a slot per word. If a name or spelled number has several words, as "Mary Lee" and
-    "twenty five" do, a second form gives each a single slot.
-    """
-    count = F.array_size(kinds)
-
-    def continues(at: Column) -> Column:
-        is_spelled = (kinds[at] == NUMBER) & lowered[at].isin(NUMBER_WORDS)
-        return ((kinds[at] == NAME) | is_spelled) & kinds[at].eqNullSafe(F.get(kinds, at - 1))
-
-    def form(is_merged: bool, values: Column, slots: Column) -> Column:
-        flag = F.lit(is_merged).alias("is_merged")
-        return F.struct(flag, values.alias("lowered"), slots.alias("template"))
 
-    def of_starts(starts: Column) -> Column:
-        def words(start: Column, number: Column) -> Column:
-            length = F.coalesce(F.get(starts, number + 1), count) - start
-            joined = F.array_join(F.slice(lowered, start + 1, length), " ")
-            return F.when(length == 1, lowered[start]).otherwise(joined)
+def readings(own_case: Column, lowered: Column) -> Column:
+    """The ways to read some tokens, as structs of ``is_template``, ``hashes`` and ``bounds``.
 
-        plain = form(False, lowered, kinds)
-        merged = form(True, F.transform(starts, words), F.transform(starts, lambda at: kinds[at]))
-        has_runs = F.array_size(starts) < count
-        return F.when(has_runs, F.array(plain, merged)).otherwise(F.array(plain))
-
-    return let(F.filter(indexes(count), lambda at: ~continues(at)), of_starts)
+    They are read as written, and as a template with a slot per word. If a name or spelled number
+    has several words, as "Mary Lee" and "twenty five" do, a third reading gives each a single slot;
+    otherwise its hashes are null. Only that reading has ``bounds``: the number of tokens before
+    each hash, and then the number of all.
+    """
+    count = F.array_size(lowered)
+
+    def reading(is_template: bool, hashes: Column, bounds: Column | None = None) -> Column:
+        return F.struct(
+            F.lit(is_template).alias("is_template"),
+            hashes.alias("hashes"),
+            F.lit(bounds).cast("array<int>").alias("bounds"),
+        )
+
+    def of_template(kinds: Column) -> Column:
+        def continues(at: Column) -> Column:
+            is_spelled = lowered[at].isin(NUMBER_WORDS)
+            is_repeated = kinds[at].eqNullSafe(F.get(kinds, at - 1))
+            return is_repeated & (is_placeholder(kinds[at], NAME) | is_spelled)
+
+        def of_starts(starts: Column) -> Column:
+            written = reading(False, F.transform(lowered, lambda token: F.xxhash64(token)))
+            merged = F.transform(starts, lambda at: kinds[at])
+            merged = F.when(F.array_size(starts) < count, merged)
+            bounds = F.concat(starts, F.array(count))
+            return F.array(written, reading(True, kinds), reading(True, merged, bounds))
+
+        return let(F.filter(indexes(count), lambda at: ~continues(at)), of_starts)
+
+    def hashed(token: Column, lower: Column) -> Column:
+        return F.xxhash64(canonical(token, lower))
+
+    return let(F.zip_with(own_case, lowered, hashed), of_template)
