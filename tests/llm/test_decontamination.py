@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from skipcast.llm.decontamination import drop_contaminated, flag_contaminated
-from skipcast.llm.templates import template
+from skipcast.llm.templates import readings, template, tokens
 from tests.llm import support
 from tests.llm.support import as_bag, odd_documents, prose, table
 from tests.support import as_if_large
@@ -48,6 +48,16 @@ def test_numbers_units_and_names_become_placeholders(spark):
     )
 
 
+def test_only_runs_of_names_or_spelled_numbers_get_a_merged_reading(spark):
+    texts = ["Mary Lee owes twenty five", "Ann owes 25", "ann owes 20 5", "", None]
+    own_case = tokens(F.col("text"))
+    ways = readings(own_case, F.transform(own_case, lambda token: F.lower(token)))
+    found = dict(table(spark, enumerate(texts)).select("doc_id", ways).collect())
+    merged, single_words = found[0][2], found[1][1]
+    assert merged.bounds == [0, 2, 3, 5] and merged.hashes == single_words.hashes
+    assert [found[number][2].hashes for number in range(1, 5)] == [None] * 4
+
+
 def test_items_are_found_if_their_slots_are_consistent(spark):
     rows = [(n, f"{prose(n, 30)} {case[0]} {prose(-n, 30)}") for n, case in enumerate(CASES)]
     expected = [(n, bool(items), items, changed) for n, (_, items, changed) in enumerate(CASES)]
