@@ -73,32 +73,40 @@ class Banding:
 
 
 def remove_repeated_paragraphs(
+    docs: DataFrame, *, for_reuse: bool = False, **settings: float
+) -> DataFrame:
+    """Remove from ``text`` the ``repeated_paragraphs``; add ``removed_paragraphs``.
+
+    Null and empty texts are unchanged, and an emptied document keeps its row. Rows equal in id and
+    text are one document and do not empty each other. Set ``for_reuse`` if the result will be read
+    several times.
+    """
+    removals = repeated_paragraphs(docs, **settings)
+    return attach(docs, removals, _without_paragraphs, for_reuse=for_reuse)
+
+
+def repeated_paragraphs(
     docs: DataFrame,
     *,
     shingle_words: int = 5,
     threshold: float = 0.8,
     recall: float = 0.99,
     max_hashes: int = 64,
-    min_bytes: int = 150,
     piece_rows: int = PIECE_ROWS,
-    for_reuse: bool = False,
 ) -> DataFrame:
-    """Remove from ``text`` the paragraphs that repeat an earlier one; add ``removed_paragraphs``.
-
-    A paragraph is a line of at least ``min_bytes``; shorter lines, such as headings, always stay.
-    Paragraphs link if the Jaccard similarity of their word shingles is at least ``threshold``. A
-    pair exactly there is found with chance ``recall``, and closer pairs almost surely. A component
-    keeps its first occurrence in the document with the smallest id; null ids come last.
+    """Per document ``KEY``, the ``PLACES`` of the lines that repeat an earlier paragraph.
 
-    Null and empty texts are unchanged, and an emptied document keeps its row. Rows equal in id and
-    text are one document and do not empty each other. Set ``for_reuse`` if the result will be read
-    several times.
+    A paragraph is any line that is not blank, however short. Paragraphs link if the Jaccard
+    similarity of their word shingles is at least ``threshold``; one with fewer words than a shingle
+    links only to the same words. A pair exactly at the threshold is found with chance ``recall``,
+    closer pairs almost surely, and equal ones always. A component keeps its first occurrence in the
+    document with the smallest id; null ids come last.
     """
     banding = Banding.tuned(threshold, recall, max_hashes)
     paragraphs = (
         docs.select(F.struct(*key_columns()).alias("key"), TEXT)
         .select("key", F.posexplode(F.split(TEXT, "\n")).alias(PLACE, "paragraph"))
-        .where(F.octet_length("paragraph") >= min_bytes)
+        .where(F.col("paragraph").rlike(r"\S"))
         .select("key.*", PLACE, "paragraph", F.unhex(F.md5("paragraph")).alias("digest"))
     )
     signed = paragraphs.withColumns(
@@ -139,7 +147,7 @@ def remove_repeated_paragraphs(
         .agg(F.min("first").alias("first"))
         .select("first.*")
     )
-    return attach(docs, places_except(occurrences, kept), _without_paragraphs, for_reuse=for_reuse)
+    return places_except(occurrences, kept)
 
 
 def _without_paragraphs(removal: Column) -> dict[str, Column]:

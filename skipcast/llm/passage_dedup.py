@@ -2,7 +2,8 @@
 
 Such a passage leaves its paragraphs too unlike to link, so it takes a MinHash of its own: every
 window of words is represented by its smallest shingle hash, its *anchor*. Neighbouring windows
-share theirs, so there are few. Only the windows whose anchor recurs are then compared in full.
+share theirs and form a *stretch*, so there are few. Equal stretches are collapsed first, and only
+the windows whose anchor recurs in different stretches are then compared one by one.
 See Schleimer, Wilkerson and Aiken, "Winnowing" (2003).
 """
 
@@ -10,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +26,15 @@ from skipcast.llm.documents import (
     PLACES,
     TEXT,
     attach,
+    earliest,
     key_columns,
     later_places,
+    places_except,
     unused_name,
     with_repeated,
 )
-from skipcast.llm.paragraph_dedup import remove_repeated_paragraphs
+from skipcast.llm.expressions import let, size_or_zero
+from skipcast.llm.paragraph_dedup import repeated_paragraphs
 from skipcast.runtime.storage import stage
 
 # The share of a window that an anchor's shingle spans. Longer ones recur less by chance, shorter
@@ -41,9 +46,14 @@ _WORD = re.compile(rb"\S+")
 def remove_repeated_substrings(
     docs: DataFrame, *, passage_words: int = 50, **paragraph_settings: float
 ) -> DataFrame:
-    """``remove_repeated_paragraphs``, then ``remove_repeated_passages`` from what is left."""
-    thinned = remove_repeated_paragraphs(docs, for_reuse=True, **paragraph_settings)
-    return remove_repeated_passages(thinned, passage_words)
+    """Make the cuts of ``remove_repeated_paragraphs`` and ``remove_repeated_passages`` together.
+
+    Both search the original texts, so neither's cuts hide a repeat from the other. A passage that
+    lies wholly in removed paragraphs does not count towards ``removed_passages``.
+    """
+    passages = _repeated_spans(docs, passage_words)
+    paragraphs = repeated_paragraphs(docs, **paragraph_settings)
+    return _without(docs, passages.join(paragraphs, list(KEY), "full"))
 
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
@@ -53,26 +63,64 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     Documents are ordered by id, with null ids last. Null, empty and short texts are unchanged, and
     an emptied document keeps its row. Rows equal in id and text are one document.
     """
+    return _without(docs, _repeated_spans(docs, min_words))
+
+
+def _repeated_spans(docs: DataFrame, min_words: int) -> DataFrame:
+    """Per document ``KEY``, the ``spans`` of words that an earlier one has. They may overlap."""
     if min_words < 1:
         raise ValueError("A passage needs at least one word")
     factors = odd_multipliers(max(int(min_words * _SHINGLE_SHARE), 1), seed=0)
-    per_document = docs.select(*key_columns(), _anchors(min_words, factors).alias("anchors"))
-    anchors = stage(per_document, "anchors").select(*KEY, F.explode("anchors").alias("anchor"))
-    recurring = with_repeated(anchors, "anchor", KEY)
-    wanted = recurring.groupBy(*KEY).agg(F.collect_set("anchor").alias("anchors"))
-
+    per_document = docs.select(*key_columns(), _stretches(min_words, factors).alias("stretches"))
+    stretches = stage(per_document, "stretches").select(*KEY, F.inline("stretches"))
+    recurring = stage(
+        with_repeated(stretches, "anchor", KEY)
+        .groupBy(*KEY, "anchor", "digest")
+        .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias(PLACE)),
+        "recurring-stretches",
+    )
+    firsts = recurring.groupBy("anchor", "digest").agg(earliest().alias("first"))
+    firsts = stage(firsts.select("anchor", "first.*"), "first-stretches")
+    copied = places_except(recurring, firsts).select(*KEY, F.flatten(PLACES).alias("spans"))
+
+    contested = with_repeated(firsts, "anchor", KEY)
+    wanted = contested.groupBy(*KEY).agg(F.collect_set("anchor").alias("anchors"))
     name = unused_name(docs, "_passages")
     marked = attach(docs, wanted, lambda found: {name: found["anchors"]}).where(F.isnotnull(name))
     listed = marked.select(*key_columns(), _windows(name, min_words, factors).alias("windows"))
     windows = stage(listed, "windows").select(*KEY, F.inline("windows"))
-    removals = later_places(windows, ["digest"]).withColumn(PLACES, F.flatten(PLACES))
+    spans = let(F.sort_array(F.flatten(PLACES)), lambda starts: _window_spans(starts, min_words))
+    found = copied.union(later_places(windows, ["digest"]).select(*KEY, spans))
+    return found.groupBy(*KEY).agg(F.flatten(F.collect_list("spans")).alias("spans"))
+
+
+def _window_spans(starts: Column, min_words: int) -> Column:
+    """One span of words for each run of consecutive windows, given their sorted ``starts``."""
+
+    def edges(step: int) -> Column:
+        return F.filter(starts, lambda word, at: ~F.get(starts, at + step).eqNullSafe(word + step))
+
+    def span(first: Column, last: Column) -> Column:
+        return F.struct(first.alias("start"), (last + min_words).alias("end"))
+
+    return F.zip_with(edges(-1), edges(1), span)
+
+
+def _without(docs: DataFrame, removals: DataFrame) -> DataFrame:
+    """Cut out and count the ``spans`` of words, and the lines at ``PLACES`` if those are given."""
+    name = unused_name(docs, "_passages")
+    has_lines = PLACES in removals.columns
+
+    def edited(removal: Column) -> dict[str, Column]:
+        lines = removal[PLACES] if has_lines else F.lit(None).cast("array<int>")
+        counts = {"removed_paragraphs": size_or_zero(lines)} if has_lines else {}
+        return {name: _cut(lines, removal["spans"]), **counts}
 
-    edited = attach(docs, removals, lambda removal: {name: _cut(removal[PLACES], min_words)})
     results = {
         TEXT: F.coalesce(F.col(name)[TEXT], TEXT),
         "removed_passages": F.zeroifnull(F.col(name)["passages"]),
     }
-    return edited.withColumns(results).drop(name)
+    return attach(docs, removals, edited).withColumns(results).drop(name)
 
 
 def _window_anchors(words: list[bytes], min_words: int, factors: np.ndarray) -> np.ndarray:
@@ -88,17 +136,28 @@ def _window_anchors(words: list[bytes], min_words: int, factors: np.ndarray) ->
     return minima
 
 
-def _anchors(min_words: int, factors: np.ndarray) -> Column:
-    def distinct(text: bytes) -> np.ndarray:
-        minima = _window_anchors(lower_words(text), min_words, factors)
-        return np.union1d(minima[:1], minima[1:][minima[1:] != minima[:-1]])
+def _stretches(min_words: int, factors: np.ndarray) -> Column:
+    """Each run of windows with one ``anchor``: the span of its words, and their ``digest``."""
+
+    def of_document(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
+        words = lower_words(text)
+        anchors = _window_anchors(words, min_words, factors)
+        is_bound = np.ones(len(anchors) + 1, bool)
+        is_bound[1:-1] = anchors[1:] != anchors[:-1]
+        bounds = np.flatnonzero(is_bound).astype(np.int32)
+        starts, ends = bounds[:-1], bounds[1:] + (min_words - 1)
+        spans = zip(starts.tolist(), ends.tolist(), strict=True)
+        digests = [xxhash.xxh3_128_digest(b" ".join(words[start:end])) for start, end in spans]
+        return anchors[starts], starts, ends, pa.array(digests, pa.binary())
 
-    @F.arrow_udf("array<bigint>")
-    def distinct_anchors(texts: pa.Array) -> pa.Array:
-        sets = list(map(distinct, utf8_texts(texts)))
-        return list_array(np.concatenate(sets), list(map(len, sets)))
+    @F.arrow_udf("array<struct<anchor: bigint, start: int, end: int, digest: binary>>")
+    def anchored_stretches(texts: pa.Array) -> pa.Array:
+        *numbers, digests = zip(*map(of_document, utf8_texts(texts)), strict=True)
+        fields = [*map(np.concatenate, numbers), pa.concat_arrays(digests)]
+        stretches = pa.StructArray.from_arrays(fields, ["anchor", "start", "end", "digest"])
+        return list_array(stretches, list(map(len, digests)))
 
-    return distinct_anchors(TEXT)
+    return anchored_stretches(TEXT)
 
 
 def _windows(anchors: str, min_words: int, factors: np.ndarray) -> Column:
@@ -120,25 +179,42 @@ def _windows(anchors: str, min_words: int, factors: np.ndarray) -> Column:
     return anchored_windows(TEXT, anchors)
 
 
-def _cut(starts: Column, min_words: int) -> Column:
-    """The text without the windows at ``starts``, and the number of passages that they form."""
+def _cut(lines: Column, spans: Column) -> Column:
+    """The text without some lines and spans of words, both numbered as in the whole text, and the
+    number of passages that the spans take from the remaining lines."""
     result_type = pa.struct([(TEXT, pa.string()), ("passages", pa.int32())])
 
-    def of_document(text: bytes, window_starts: pa.ListScalar) -> tuple[str | None, int]:
-        if not window_starts.is_valid:
+    def of_document(
+        text: bytes, cut_lines: pa.ListScalar, cut_spans: pa.ListScalar
+    ) -> tuple[str | None, int]:
+        if not cut_lines.is_valid and not cut_spans.is_valid:
             return None, 0
-        begins = np.unique(window_starts.values.to_numpy())
-        breaks = np.diff(begins) > min_words
-        firsts, ends = begins[np.r_[True, breaks]], begins[np.r_[breaks, True]] + min_words
-        spans = [word.span() for word in _WORD.finditer(text)]
-        kept, position = [], 0
-        for first, end in zip(firsts, ends, strict=True):
-            kept.append(text[position : spans[first - 1][1] if first else 0])
-            position = spans[end][0] if not first and end < len(spans) else spans[end - 1][1]
-        return b"".join([*kept, text[position:]]).decode(errors="replace"), len(firsts)
+        parts = text.split(b"\n")
+        sizes = [len(part.split()) for part in parts]
+        stays, is_cut = np.ones(len(parts), bool), np.zeros(sum(sizes), bool)
+        stays[cut_lines.as_py() or []] = False
+        for span in cut_spans.as_py() or []:
+            is_cut[span["start"] : span["end"]] = True
+        thinned = b"\n".join(compress(parts, stays))
+        remainder, passages = _without_words(thinned, is_cut[np.repeat(stays, sizes)])
+        return remainder.decode(errors="replace"), passages
 
     @F.arrow_udf(f"{TEXT} string, passages int")
-    def cut_passages(texts: pa.Array, window_starts: pa.Array) -> pa.Array:
-        return pa.array(list(map(of_document, utf8_texts(texts), window_starts)), result_type)
-
-    return cut_passages(F.when(starts.isNotNull(), F.col(TEXT)), starts)
+    def cut_repeats(texts: pa.Array, cut_lines: pa.Array, cut_spans: pa.Array) -> pa.Array:
+        results = map(of_document, utf8_texts(texts), cut_lines, cut_spans)
+        return pa.array(list(results), result_type)
+
+    return cut_repeats(F.when(lines.isNotNull() | spans.isNotNull(), F.col(TEXT)), lines, spans)
+
+
+def _without_words(text: bytes, is_cut: np.ndarray) -> tuple[bytes, int]:
+    """The text without the marked words, and the number of runs that they form."""
+    if not is_cut.any():
+        return text, 0
+    runs = np.flatnonzero(np.diff(is_cut, prepend=False, append=False)).reshape(-1, 2)
+    spans = [word.span() for word in _WORD.finditer(text)]
+    kept, position = [], 0
+    for first, end in runs:
+        kept.append(text[position : spans[first - 1][1] if first else 0])
+        position = spans[end][0] if not first and end < len(spans) else spans[end - 1][1]
+    return b"".join([*kept, text[position:]]), len(runs)

@@ -42,12 +42,14 @@ def test_each_component_of_paragraphs_keeps_its_first(spark, piece_rows):
     firsts = set(support.components(paragraphs, links).values())
     assert 20 < len(firsts) < 60
 
-    def texts(places) -> list[tuple[int, str]]:
+    def texts(places, headed) -> list[tuple[int, str]]:
         own = [[paragraphs[p] for p in sorted(places) if p[0] == doc] for doc in range(30)]
-        return [(doc, "\n".join(["Heading", *lines])) for doc, lines in enumerate(own)]
+        own = [["Heading", *lines] if doc in headed else lines for doc, lines in enumerate(own)]
+        return [(doc, "\n".join(lines)) for doc, lines in enumerate(own)]
 
-    found = remove_repeated_paragraphs(table(spark, texts(paragraphs)), piece_rows=piece_rows)
-    assert as_bag(found.select("doc_id", "text").collect()) == as_bag(texts(firsts))
+    docs = table(spark, texts(paragraphs, headed=range(30)))
+    found = remove_repeated_paragraphs(docs, piece_rows=piece_rows)
+    assert as_bag(found.select("doc_id", "text").collect()) == as_bag(texts(firsts, headed=[0]))
 
 
 def test_every_window_of_an_earlier_document_goes(spark):
@@ -71,6 +73,20 @@ def test_every_window_of_an_earlier_document_goes(spark):
     assert {row.doc_id: row.text.split() for row in found} == expected
 
 
+def test_short_paragraphs_go_and_blank_lines_stay(spark):
+    line = prose("line", 15)
+    rows = [(1, f"Menu\n{line}"), (2, f"Menu\n{line}"), (3, f"{line} too\n \nEnd"), (4, " \n\nNew")]
+    found = remove_repeated_substrings(table(spark, rows)).collect()
+    assert as_bag(found) == [(*rows[0], 0, 0), (2, "", 2, 0), (3, " \nEnd", 1, 0), (*rows[3], 0, 0)]
+
+
+def test_a_removed_paragraph_does_not_hide_the_passage_around_it(spark):
+    passage = f"{prose('head', 15)}\n{prose('middle', 30)}\n{prose('tail', 15)}"
+    rows = [(doc, f"{prose(doc, 40)} {passage} {prose(-doc, 40)}") for doc in (1, 2)]
+    found = remove_repeated_substrings(table(spark, rows)).collect()
+    assert as_bag(found) == [(*rows[0], 0, 0), (2, f"{prose(2, 40)} {prose(-2, 40)}", 1, 1)]
+
+
 def test_a_passage_inside_other_text_goes_and_odd_rows_stay(spark):
     passage, too_short = prose("passage", 50), prose("short", 49)
     before, after = prose("before", 80), prose("after", 80)
