@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from skipcast.llm import queries
 from skipcast.llm.decontamination import drop_contaminated
-from skipcast.llm.line_dedup import remove_repeated_chunks
+from skipcast.llm.line_dedup import remove_repeated_blocks
 from skipcast.llm.simhash import drop_near_duplicates
 from skipcast.llm.toxicity import drop_toxic
 from skipcast.queries.dataset import table
@@ -26,8 +26,8 @@ def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out chunks of lines that occur earlier. Every row stays, even if its text is emptied."""
-    shortened = remove_repeated_chunks(docs, with_counts=False)
+    """Cut out blocks of lines that occur earlier. Every row stays, even if its text is emptied."""
+    shortened = remove_repeated_blocks(docs, with_counts=False)
     if "n_chars" not in docs.columns:
         return shortened
     return shortened.withColumn("n_chars", F.length("text").cast("bigint"))

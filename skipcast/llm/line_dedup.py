@@ -3,6 +3,8 @@
 A rolling hash over the hashes of the last few lines decides where a chunk ends. A block is
 therefore cut at the same lines wherever it stands, and its inner chunks come out equal. Chunk
 hashes find the candidates; only their text is shuffled, to be compared byte by byte.
+Pairs of neighbouring lines, compared in the same way, find what no whole chunk covers: short
+blocks, and the edges of long ones.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ from skipcast.llm.documents import (
 from skipcast.llm.expressions import indexes, let, size_or_zero
 from skipcast.runtime.storage import stage
 
+_FILLED = r"\S"
 _TWO_FILLED_LINES = r"^\s*+\S[^\n]*+\n\s*+\S"
 
 
@@ -49,19 +52,21 @@ class Chunking:
     def chunks(self, text: Column) -> Column:
         """The chunks of a text, which give it back when joined by line feeds."""
 
-        def cut(lines: Column, bounds: Column) -> Column:
-            def chunk(number: Column) -> Column:
-                start, end = bounds[number], bounds[number + 1]
-                return F.array_join(F.slice(lines, start + 1, end - start), "\n")
-
-            return F.transform(indexes(F.array_size(bounds) - 1), chunk)
-
         def of_lines(lines: Column) -> Column:
-            marks = let(F.transform(lines, lambda line: F.xxhash64(line)), self._marks)
-            return let(let(marks, self._bounds), lambda bounds: cut(lines, bounds))
+            return F.transform(self.spans(lines), lambda span: _joined(lines, span))
 
         return let(F.split(text, "\n"), of_lines)
 
+    def spans(self, lines: Column) -> Column:
+        """The ``start`` and ``end`` of each chunk among some lines."""
+
+        def between(bounds: Column) -> Column:
+            numbers = indexes(F.array_size(bounds) - 1)
+            return F.transform(numbers, lambda at: _span(bounds[at], bounds[at + 1], is_chunk=True))
+
+        marks = let(F.transform(lines, lambda line: F.xxhash64(line)), self._marks)
+        return let(let(marks, self._bounds), between)
+
     def _marks(self, hashes: Column) -> Column:
         """Mark lines by a cyclic polynomial: the XOR of line hashes, each rotated by its age."""
 
@@ -87,6 +92,57 @@ class Chunking:
         return F.concat(F.array(F.lit(0)), F.filter(indexes(lines), starts_chunk), F.array(lines))
 
 
+def remove_repeated_blocks(
+    docs: DataFrame, chunking: Chunking | None = None, *, with_counts: bool = True
+) -> DataFrame:
+    """Remove from ``text`` every block of lines whose exact bytes also start earlier in the corpus.
+
+    A block needs two lines that are not blank, and none is missed, wherever its chunks end. Blank
+    lines around it go only with a repeated chunk. ``with_counts`` adds ``removed_chunks``, which
+    counts whole chunks only, ``removed_bytes`` and ``removed_lines``. Order, nulls, empty texts and
+    repeated rows are treated as in ``remove_repeated_chunks``.
+    """
+    chunking = chunking or Chunking()
+    all_lines = F.split(TEXT, "\n")
+
+    def blocks(lines: Column) -> Column:
+        def block(span: Column) -> Column:
+            return F.struct(span.alias(PLACE), _joined(lines, span).alias("block"))
+
+        return F.transform(F.concat(chunking.spans(lines), _pairs(lines)), block)
+
+    is_chunk = F.col(PLACE)["is_chunk"]
+    occurrences = (
+        docs.select(F.struct(*key_columns()).alias("key"), TEXT)
+        .select("key", F.inline(let(all_lines, blocks)))
+        .where(F.col("block").rlike(_TWO_FILLED_LINES))
+        .select("key.*", PLACE, "block", F.xxhash64("block", is_chunk).alias("hash"))
+    )
+    candidates = with_repeated(occurrences, "hash", [*KEY, PLACE])
+    removals = later_places(stage(candidates, "line-blocks"), ["hash", "block"])
+    numbers = F.transform(PLACES, lambda span: F.sequence(span["start"], span["end"] - 1))
+    removals = removals.select(
+        *KEY,
+        F.array_distinct(F.flatten(numbers)).alias("lines"),
+        F.array_size(F.filter(PLACES, lambda span: span["is_chunk"])).alias("chunks"),
+    )
+
+    def edited(removal: Column) -> dict[str, Column]:
+        def remainder(lines: Column) -> Column:
+            kept = F.array_except(indexes(F.array_size(lines)), removal["lines"])
+            return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
+
+        text = F.when(removal.isNull(), F.col(TEXT)).otherwise(let(all_lines, remainder))
+        counts = {
+            "removed_chunks": F.zeroifnull(removal["chunks"]),
+            "removed_bytes": F.zeroifnull(F.octet_length(TEXT) - F.octet_length(text)),
+            "removed_lines": size_or_zero(removal["lines"]),
+        }
+        return {TEXT: text, **(counts if with_counts else {})}
+
+    return attach(docs, removals, edited)
+
+
 def remove_repeated_chunks(
     docs: DataFrame, chunking: Chunking | None = None, *, with_counts: bool = True
 ) -> DataFrame:
@@ -120,3 +176,21 @@ def remove_repeated_chunks(
         return {TEXT: text, **(counts if with_counts else {})}
 
     return attach(docs, removals, edited)
+
+
+def _pairs(lines: Column) -> Column:
+    """The span from each line that is not blank to the next such line."""
+
+    def between(filled: Column) -> Column:
+        numbers = indexes(F.array_size(filled) - 1)
+        return F.transform(numbers, lambda at: _span(filled[at], filled[at + 1] + 1))
+
+    return let(F.filter(indexes(F.array_size(lines)), lambda at: lines[at].rlike(_FILLED)), between)
+
+
+def _span(start: Column, end: Column, is_chunk: bool = False) -> Column:
+    return F.struct(start.alias("start"), end.alias("end"), F.lit(is_chunk).alias("is_chunk"))
+
+
+def _joined(lines: Column, span: Column) -> Column:
+    return F.array_join(F.slice(lines, span["start"] + 1, span["end"] - span["start"]), "\n")

@@ -11,7 +11,7 @@ from skipcast.llm.embedding_dedup import embedding_components
 from skipcast.llm.lexicon_fitting import fit_lexicon
 from skipcast.llm.license_fitting import fit_license_model
 from skipcast.llm.licenses import scan_licenses
-from skipcast.llm.line_dedup import remove_repeated_chunks
+from skipcast.llm.line_dedup import remove_repeated_blocks
 from skipcast.llm.packing import pack_documents
 from skipcast.llm.passage_dedup import remove_repeated_substrings
 from skipcast.llm.sharding import assign_shards
@@ -118,8 +118,8 @@ def deduplicated_substrings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without the chunks of lines that occur earlier in the corpus."""
-    return remove_repeated_chunks(_texts(spark, folder))
+    """Every document without the blocks of lines that occur earlier in the corpus."""
+    return remove_repeated_blocks(_texts(spark, folder))
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:

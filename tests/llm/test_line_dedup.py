@@ -7,7 +7,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from skipcast.llm.line_dedup import Chunking, remove_repeated_chunks
+from skipcast.llm import queries
+from skipcast.llm.line_dedup import Chunking, remove_repeated_blocks, remove_repeated_chunks
+from skipcast.queries.dataset import path
 from tests.llm import support
 from tests.llm.support import as_bag, odd_documents, prose, table
 from tests.support import as_if_large
@@ -53,16 +55,35 @@ def test_only_first_occurrences_stay(spark):
         assert as_bag(remove_repeated_chunks(table(spark, rows)).collect()) == as_bag(expected)
 
 
-def test_single_lines_and_other_bytes_stay(spark):
+def test_repeated_blocks_go_whole_wherever_their_chunks_end(spark, tmp_path):
+    blocks = [lines(("block", size), size) for size in range(2, 10)] + [["left", "", "right"]]
+    rows, expected = [], []
+    for doc, block in enumerate(blocks * 4):
+        before, after = lines(("before", doc), doc % 3 + 1), [*lines(("after", doc), 2), "menu"]
+        rows.append((doc, "\n".join(before + block + after)))
+        kept = block if doc < len(blocks) else []
+        expected.append((doc, "\n".join(before + kept + after), len(block) - len(kept)))
+    table(spark, rows).write.parquet(path(str(tmp_path), queries.DOCUMENTS))
+
+    found = queries.deduplicated_lines(spark, str(tmp_path)).collect()
+    assert as_bag(row[:2] for row in found) == as_bag(row[:2] for row in expected)
+    with as_if_large(spark):
+        found = remove_repeated_blocks(table(spark, rows))
+        assert as_bag(found.select("doc_id", "text", "removed_lines").collect()) == as_bag(expected)
+
+
+@pytest.mark.parametrize("remove", [remove_repeated_chunks, remove_repeated_blocks])
+def test_single_lines_and_other_bytes_stay(spark, remove):
     rows = [(1, "menu\n\n"), (2, "menu\n\n"), (3, "a b\nc d"), (4, "a b\nc D"), (5, "a b\nc d")]
-    found = remove_repeated_chunks(table(spark, rows), with_counts=False)
+    found = remove(table(spark, rows), with_counts=False)
     assert as_bag(found.collect()) == as_bag([*rows[:4], (5, "")])
 
 
-def test_odd_rows_pass_unchanged_and_ids_do_not_share_edits(spark):
+@pytest.mark.parametrize("remove", [remove_repeated_chunks, remove_repeated_blocks])
+def test_odd_rows_pass_unchanged_and_ids_do_not_share_edits(spark, remove):
     copy = "first line\nsecond line"
     rows = [*odd_documents(), (1, copy)]
     docs = support.with_clashing_columns(table(spark, [*rows, (906, copy), (None, copy)]))
-    found = remove_repeated_chunks(docs).collect()
+    found = remove(docs).collect()
     assert as_bag(row[:2] for row in found) == as_bag([*rows, (906, ""), (None, "")])
     assert support.keeps_clashing_columns(found)
