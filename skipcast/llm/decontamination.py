@@ -32,7 +32,10 @@ class Matching:
     Windows of ``window`` tokens must cover ``min_tokens`` of an item, or all of a shorter item.
     Items below ``min_item_tokens`` are too common a wording to prove anything. An occurrence may
     have ``max_conflicts``: equal slots of the item filled differently, or two names made one.
-    Windows that are mostly placeholders count neither towards coverage nor towards conflicts.
+
+    A window that is mostly placeholders counts only within a wide one, of ``min_tokens`` or a whole
+    shorter item, that has at least ``window / 2`` plain words. Wide windows only add matches: if
+    they show a conflict, the occurrence is judged by its other windows.
     """
 
     window: int = 8
@@ -97,6 +100,7 @@ def find_items(
     widths = [row.width for row in index.rows.select("width").distinct().collect()]
     texts = docs.select(F.struct(*key_columns()).alias("key"), TEXT)
     windows = _windows(texts, F.explode(F.lit(widths).cast("array<int>")))
+    windows = windows.where(F.col("is_template") | (F.col("width") <= matching.window))
     hits = lookup(
         windows.select("key.*", "is_template", "start", "hash", "span", "cuts"),
         SizedTable(index.rows.drop("width"), index.bytes),
@@ -107,7 +111,7 @@ def find_items(
     ).withColumn("values", _values())
     covered = F.size(F.array_distinct(F.flatten(F.collect_set("covered"))))
     return (
-        _occurrences(hits)
+        _occurrences(hits, matching)
         .where(F.col("conflicts") <= matching.max_conflicts)
         .groupBy(*KEY, *_ITEM_KEY)
         .agg(covered.alias("covered"), F.max("reparameterised").alias("reparameterised"))
@@ -160,26 +164,39 @@ def _index(benchmark: DataFrame, matching: Matching) -> DataFrame:
     """One row per window of an item, with its ``hash``; a shared window is never gathered.
 
     Items are also indexed in lower case, as a document without capitals shows no names. A template
-    window that is mostly placeholders would match any table of figures, and is left out.
+    window that is mostly placeholders would match any table of figures. It is left out, and the
+    wide windows around it that have enough plain words stand in for it.
     """
     spellings = F.explode(F.array(TEXT, F.lower(TEXT))).alias(TEXT)
     items = benchmark.select(ITEM, F.xxhash64(TEXT).alias("item_version"), spellings)
-    slots = F.size(F.filter("kinds", lambda kind: is_placeholder(kind, *PLACEHOLDERS)))
+    limits = (matching.window, max(matching.window, matching.min_tokens))
+    widths = F.array(*(F.least(F.array_size("hashes"), F.lit(limit)) for limit in limits))
+
+    def has_words(kinds: Column) -> Column:
+        words = F.size(F.filter(kinds, lambda kind: ~is_placeholder(kind, *PLACEHOLDERS)))
+        return 2 * words >= F.least(F.size(kinds), F.lit(matching.window))
+
+    def is_left_out(at: Column) -> Column:
+        return ~has_words(F.slice("kinds", at + 1, matching.window))
+
+    is_narrow = F.col("width") <= matching.window
+    stands_in = F.exists(indexes(F.col("width") - matching.window + 1), is_left_out)
+    is_telling = has_words(F.col("kinds")) & (is_narrow | stands_in)
     place = F.col("start").alias("item_start")
     return (
-        _windows(items, F.least(F.array_size("hashes"), F.lit(matching.window)))
+        _windows(items, F.explode(F.array_distinct(widths)))
         .withColumn("item_tokens", F.array_size("hashes"))
         .where(F.col("item_tokens") >= matching.min_item_tokens)
         .where(F.col("item_tokens") >= _MIN_MERGED_SHARE * F.array_size("lowered"))
-        .where(~F.col("is_template") | (2 * slots <= F.col("width")))
+        .where(F.when(F.col("is_template"), is_telling).otherwise(is_narrow))
         .select("hash", "width", *_ITEM_KEY, place, _values().alias("originals"), "kinds")
         .distinct()
     )
 
 
-def _occurrences(hits: DataFrame) -> DataFrame:
+def _occurrences(hits: DataFrame, matching: Matching) -> DataFrame:
     """Per alignment of an item with a document, the item's ``covered`` tokens and the number of
-    ``conflicts`` among the ways in which its slots are filled."""
+    ``conflicts`` among the ways in which its slots are filled: with wide windows, and without."""
     start = F.col("item_start")
 
     def filling(kind: Column, at: Column) -> Column:
@@ -216,13 +233,20 @@ def _occurrences(hits: DataFrame) -> DataFrame:
         return F.array_distinct(F.flatten(F.collect_set(arrays)))
 
     slots = F.filter(F.transform("kinds", filling), is_slot)
+    covered = F.sequence(start, start + F.size("kinds") - 1)
+
+    def occurrence(counts: Column) -> Column:
+        return F.struct(
+            merged(F.when(counts, covered)).alias("covered"),
+            let(merged(F.when(counts, slots)), without_run_ins).alias("slots"),
+        )
+
+    extents = F.array(occurrence(F.lit(True)), occurrence(F.size("kinds") <= matching.window))
     names = F.filter("slots", is_name)
     return (
         hits.groupBy(*KEY, *_ITEM_KEY, "is_template", (F.col("start") - start).alias("shift"))
-        .agg(
-            merged(F.sequence(start, start + F.size("kinds") - 1)).alias("covered"),
-            let(merged(slots), without_run_ins).alias("slots"),
-        )
+        .agg(F.array_distinct(extents).alias("extents"))
+        .select(*KEY, *_ITEM_KEY, F.inline("extents"))
         .withColumns(
             {
                 "conflicts": surplus(F.col("slots.old")) + surplus(names["new"]),

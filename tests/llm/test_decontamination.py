@@ -76,7 +76,7 @@ def test_names_and_numbers_of_several_words_fill_one_slot(spark):
     short = question.format("Ann", "12", "Bob", "3")
     long = question.format("Mary Lee", "twenty-five", "Omar Khan", "5")
     inconsistent = question.format("Jo Park", "40", "Li", "7").replace("Jo", "Al", 1)
-    # This fits the long question word by word but for its first, which no indexed window holds.
+    # This fits the long question word by word but for its first, which only a wide window holds.
     partial = question.format("Jo Park", "forty two", "Li Wei", "7").replace("Jo", "Al", 1)
     docs = table(spark, enumerate([short, long, f"Hard Sums: {long}", inconsistent, partial]))
 
@@ -88,6 +88,24 @@ def test_names_and_numbers_of_several_words_fill_one_slot(spark):
     assert flags(short) == {0: False, 1: True, 2: True}
 
 
+def test_questions_full_of_numbers_are_found_with_other_parameters(spark):
+    items = [
+        (1, "Tom ran 5 km in 20 minutes. How fast did Tom run?"),
+        (2, "Tom ran 5 km in 20 minutes, Bob ran 3 km in 10 minutes."),
+    ]
+    cases = {
+        "Ann ran 7 km in 30 minutes. How fast did Ann run?": ([1], 1.0, True),
+        "Ann ran 7 km in 30 minutes, Li ran 2 km in 9 minutes.": ([2], 1.0, True),
+        items[0][1]: ([1], 1.0, False),
+        "Ann ran 7 km in 30 minutes. How fast did Bob run?": ([], 0.0, False),
+        "Ann swam 7 km in 30 minutes. How fast did Ann run?": ([], 0.0, False),
+        "Ann ran 7 km in 30 minutes.": ([], 0.0, False),
+    }
+    rows = [(n, f"{prose(n, 30)} {text} {prose(-n, 30)}") for n, text in enumerate(cases)]
+    found = flag_contaminated(table(spark, rows), table(spark, items, ITEMS)).orderBy("doc_id")
+    assert found.select("item_ids", "coverage", "reparameterised").collect() == [*cases.values()]
+
+
 def test_only_contaminated_rows_go_even_under_a_shared_id(spark):
     rows = [*odd_documents(), (906, ORIGINAL), (None, ORIGINAL), (7, SHORT), (7, SHORT)]
     docs = support.with_clashing_columns(table(spark, rows))
