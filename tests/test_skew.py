@@ -139,3 +139,17 @@ def test_exact_median(spark, values, median):
 def test_the_number_of_hot_groups_is_bounded_at_any_size(spark):
     for table_rows in (10**3, 10**7, 10**12, 10**15):
         assert table_rows // limits.group_rows(spark, table_rows) <= limits.MAX_HOT_GROUPS
+
+
+@pytest.mark.parametrize("keys", [1, 1_000])
+def test_sorting_tasks_stay_small_with_few_shuffle_partitions(spark, monkeypatch, keys):
+    monkeypatch.setattr(limits, "SMALL_GROUP_ROWS", 2_000)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    rows = spark.range(ROWS).withColumn("key", F.col("id") % keys)
+    with as_if_large(spark, group_rows=2_000), settings(spark, {"spark.sql.shuffle.partitions": 2}):
+        groups = OrderedGroups.of(rows, ["key"], ["id"])
+        numbered = groups.with_columns(lambda scan: {"position": scan.position()})
+        for part in numbered.parts:
+            assert plan_of(part.rows).count("Exchange hashpartitioning") == 1
+        assert largest_task_share(numbered.rows, "position") < 0.15
+        assert numbered.rows.where(f"position = id div {keys} + 1").count() == ROWS
