@@ -1,16 +1,20 @@
 """Large lookups about what was played cost the plays a single shuffle."""
 
 import re
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
 from skipcast.operators.encoder import Encoder, ItemTable
 from skipcast.operators.encoding_kinds import Ordinal, SkipRate
+from skipcast.plans.feature_sets import RECENCY
+from skipcast.plans.feature_tables import build_features
 from skipcast.runtime.session import small_table
 from skipcast.runtime.storage import materialize
-from skipcast.schema import ARTIST, TRACK
-from tests.support import as_if_large, assert_same_table, plan_of
+from skipcast.schema import ARTIST, SOURCE_ORDER, TRACK
+from skipcast.sources.side_tables import NO_SIDE_TABLES
+from tests.support import as_if_large, assert_same_table, column, plan_of
 
 ENCODINGS = {
     "rate": SkipRate(TRACK, fold="fold"),
@@ -49,3 +53,11 @@ def test_attributes_share_that_join_also_for_hot_and_null_items(spark, ten_plays
         assert len(re.findall("SortMergeJoin|ShuffledHashJoin", plan_of(encoded))) == 1
         assert "_salt" in plan_of(encoded)
         assert_same_table(encoded.where("id = 0").drop("id"), expected)
+
+
+def test_the_recency_table_has_one_join_by_track_or_artist(spark, ten_plays):
+    audio = small_table(spark, [(1, "t1", 7)], f"{SOURCE_ORDER} bigint, {TRACK} string, key int")
+    with as_if_large(spark, group_rows=1_000):
+        rows = build_features(ten_plays, RECENCY, replace(NO_SIDE_TABLES, audio=audio)).rows
+        assert len(re.findall(f"Join .*(?:{TRACK}|{ARTIST})#", plan_of(rows))) == 1
+        assert column(rows, "key") == [7, 7, None, None, None, 7, None, None, None, None]
