@@ -37,8 +37,9 @@ def test_large_fits_overlap_but_all_callers_share_one_bound(spark, plays):
         seen.append(len(running))
         running.pop()
 
+    matrix.run_fits([fit, fit])
     run_together(spark, [partial(matrix.run_fits, [fit, fit])] * 2)
-    assert len(seen) == 4 and max(seen) == 2
+    assert len(seen) == 6 and max(seen) == 2
 
 
 def test_fits_take_turns_in_little_memory_and_give_the_same_scores(plays, monkeypatch):
